@@ -24,16 +24,14 @@ CALENDAR_FIELDS = {
 }
 CLOCK_PERIODS = {"hour": 24, "minute": 60, "second": 60}
 
-_YEAR = r"(?!0000)\d{4}"
-_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_TIME_TEXT = rf"\A{_YEAR}-\d\d-\d\d {_CLOCK}(?:\.\d{{1,6}})?\z"
-_POSITIONAL_TEXT = rf"(?s)\A\d\d.(?:{'|'.join(MONTHS)}).{_YEAR}.{_CLOCK}"
+_CLOCK = r"\d\d:\d\d:\d\d"
+_TIME_TEXT = rf"\A(?!0000)\d{{4}}-\d\d-\d\d {_CLOCK}(?:\.\d{{1,6}})?\z"
+_POSITIONAL_TEXT = rf"(?s)\A\d\d.{{5}}(?!0000)\d{{4}}.{_CLOCK}"
 
 
-def _seconds(date_text: Column, text: Column, clock_at: int) -> Column:
-    hour, minute, second = (text.substr(clock_at + offset, 2).try_cast("int") for offset in (0, 3, 6))
-    days = F.unix_date(date_text.try_cast("date")).cast("long")
-    return days * SECONDS_PER_DAY + hour * 3600 + minute * 60 + second
+def _in_utc(*pieces: Column) -> Column:
+    """Spark's cast checks the calendar and is quick, but takes many layouts; the patterns above don't."""
+    return F.concat(*pieces, F.lit("Z")).try_cast("timestamp_ltz")
 
 
 def parse_timestamp(text: Column, *, strict: bool = False) -> Column:
@@ -41,9 +39,7 @@ def parse_timestamp(text: Column, *, strict: bool = False) -> Column:
 
     The whole text must be a real time. Anything else gives null, or fails the job if ``strict``.
     """
-    fraction = F.rpad(text.substr(21, 6), 6, "0").try_cast("int")
-    micros = _seconds(text.substr(1, 10), text, clock_at=12) * MICROS + fraction
-    parsed = F.when(text.rlike(_TIME_TEXT), F.timestamp_micros(micros))
+    parsed = F.when(text.rlike(_TIME_TEXT), _in_utc(text))
     if not strict:
         return parsed
     return F.coalesce(parsed, F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("Not a time: "), text))))
@@ -55,9 +51,10 @@ def parse_positional_timestamp(text: Column) -> Column:
     The separators between the parts and anything after the seconds are ignored. Parts that form
     no real time give null.
     """
-    month = F.find_in_set(text.substr(4, 3), F.lit(",".join(MONTHS))).cast("string")
-    date_text = F.concat_ws("-", text.substr(8, 4), month, text.substr(1, 2))
-    return F.when(text.rlike(_POSITIONAL_TEXT), _seconds(date_text, text, clock_at=13))
+    month = F.find_in_set(text.substr(4, 3), F.lit(",".join(MONTHS)))
+    date = F.concat_ws("-", text.substr(8, 4), month.cast("string"), text.substr(1, 2))
+    timestamp = _in_utc(date, F.lit(" "), text.substr(13, 8))
+    return F.when(text.rlike(_POSITIONAL_TEXT), F.unix_seconds(timestamp))
 
 
 def epoch_seconds(timestamp: Column) -> Column:

@@ -121,13 +121,15 @@ def gradient(
     n, real, trail = len(y), x.dtype.type, []
     for layer, (slope, dropout) in enumerate(zip_longest(slopes, how.dropout[: len(slopes)], fillvalue=0.0)):
         weight, bias, gain, shift = state.weights[4 * layer : 4 * layer + 4]
-        mean, variance = running = state.norms[layer]
-        z = x @ weight.T + bias
+        running, z = state.norms[layer], x @ weight.T + bias
+        mean = running[0] if how.freeze_norm else z.sum(0) / n
+        z -= mean
+        variance = running[1] if how.freeze_norm else np.einsum("ij,ij->j", z, z) / n
         if not how.freeze_norm:
-            mean, variance = z.mean(0), z.var(0)
-            running += NORM_MOMENTUM * (np.stack([mean, variance * (n / max(n - 1, 1))]) - running)
+            running[0] += NORM_MOMENTUM * (mean - running[0])
+            running[1] += NORM_MOMENTUM * (variance * (n / max(n - 1, 1)) - running[1])
         inverse_deviation = 1 / np.sqrt(variance + NORM_EPSILON)
-        z = (z - mean) * inverse_deviation
+        z *= inverse_deviation
         u = z * gain + shift
         passed = (u > 0) * real(1 - slope) + real(slope)
         if dropout:
@@ -143,8 +145,9 @@ def gradient(
     while trail:
         x, z, passed, stretch, weight = trail.pop()
         d_u = d_x * passed
-        d_gain, d_shift = np.einsum("ij,ij->j", d_u, z), d_u.sum(0)
+        d_gain = d_shift = np.zeros_like(stretch)
         if not how.freeze_norm:
+            d_gain, d_shift = np.einsum("ij,ij->j", d_u, z), d_u.sum(0)
             d_u -= z * (d_gain / n) + d_shift / n
         d_z = d_u * stretch
         pieces[:0] = [(d_z.T @ x).ravel(), d_z.sum(0), d_gain, d_shift]
@@ -152,17 +155,23 @@ def gradient(
     return float(losses.mean()), np.concatenate(pieces)
 
 
-def _descend(state: State, slope: np.ndarray, how: Optimisation) -> None:
-    if how.optimiser == "sgd":
-        state.flat_weights -= how.learning_rate * slope
-        return
-    state.steps += 1
-    (beta1, beta2), steps = ADAM_BETAS, float(state.steps[0])
-    state.momentum += (1 - beta1) * (slope - state.momentum)
-    state.spread += (1 - beta2) * (slope * slope - state.spread)
-    unbias = (1 - beta2**steps) ** 0.5
-    rate = how.learning_rate * unbias / (1 - beta1**steps)
-    state.flat_weights -= rate * state.momentum / (np.sqrt(state.spread) + ADAM_EPSILON * unbias)
+def _descend(state: State, step: np.ndarray, how: Optimisation) -> None:
+    """Turn a gradient, in place, into the optimiser's step and take it."""
+    rate = how.learning_rate
+    if how.optimiser == "adam":
+        # The moments are kept as decayed sums; dividing by the sums of their weights makes them unbiased means.
+        state.steps += 1
+        weight1, weight2 = ((1 - beta ** float(state.steps[0])) / (1 - beta) for beta in ADAM_BETAS)
+        state.momentum *= ADAM_BETAS[0]
+        state.momentum += step
+        state.spread *= ADAM_BETAS[1]
+        state.spread += np.square(step, out=step)
+        np.sqrt(state.spread, out=step)
+        step += ADAM_EPSILON * weight2**0.5
+        np.divide(state.momentum, step, out=step)
+        rate *= weight2**0.5 / weight1
+    step *= rate
+    state.flat_weights -= step
 
 
 def train_block(
@@ -172,10 +181,10 @@ def train_block(
 
     Less than half a batch left over joins the last one: on its own it would normalise badly.
     """
-    size = how.batch_size or len(y)
-    losses = []
-    for rows in np.split(rng.permutation(len(y)), range(size, len(y) - (size - 1) // 2, size)):
-        loss, slope = gradient(state, slopes, x[rows], y[rows], how, rng)
-        _descend(state, slope, how)
+    size, losses = how.batch_size, []
+    batches = np.split(rng.permutation(len(y)), range(size, len(y) - (size - 1) // 2, size)) if size else [slice(None)]
+    for rows in batches:
+        loss, step = gradient(state, slopes, x[rows], y[rows], how, rng)
+        _descend(state, step, how)
         losses.append(loss)
     return losses

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from groundtime.functions.values import named
 from groundtime.operators.columns import UNKNOWN
-from groundtime.operators.lookup import Lookup, row_bytes
+from groundtime.operators.lookup import Lookup, fits_broadcast, row_bytes
 from groundtime.operators.ordering import with_position
-from groundtime.session import checkpoint
 
 VOCABULARY_SCHEMA = "feature string, label string, code int"
 UNSEEN = -1
@@ -46,19 +45,29 @@ class Vocabulary:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Vocabulary:
         """Number each column's distinct labels from 0, in code point order."""
-        numbered = with_position(stack_labels(df, columns).distinct(), ["label"], "code", partition_by=["feature"])
-        return cls.of(checkpoint(numbered.selectExpr("feature", "label", "int(code) AS code")))
+        numbered = with_position(stack_labels(df, columns).distinct(), ["feature", "label"], "position")
+        features = numbered.groupBy("feature").agg(F.min("position"), F.sum(row_bytes(numbered))).collect()
+        firsts = (F.when(F.col("feature") == feature, first) for feature, first, _ in features)
+        code = (F.col("position") - F.coalesce(*firsts, F.lit(0))).cast("int").alias("code")
+        return cls(numbered.select("feature", "label", code), {feature: size for feature, _, size in features})
 
     def encode(self, df: DataFrame, codes: Mapping[str, str], identity: Sequence[str]) -> DataFrame:
         """Add a code column per entry ``new name: label column``. An unseen label gets -1."""
         for name, feature in codes.items():
-            df = self._lookup(feature, "label").attach(df, _label(feature), {f"_{name}": "code"}, identity)
+            df = self._attach(df, feature, "label", _label(feature), {f"_{name}": "code"}, identity)
         filled = df.withColumns({name: F.coalesce(named(f"_{name}"), F.lit(UNSEEN)) for name in codes})
         return filled.drop(*(f"_{name}" for name in codes))
 
     def decode(self, df: DataFrame, feature: str, code: str, name: str, identity: Sequence[str]) -> DataFrame:
         """Add as ``name`` the label of ``feature`` that column ``code`` stands for. -1 gives null."""
-        return self._lookup(feature, "code").attach(df, named(code).cast("int"), {name: "label"}, identity)
-
-    def _lookup(self, feature: str, key: str) -> Lookup:
-        return Lookup(self.table.where(F.col("feature") == feature), key, self.n_bytes.get(feature, 0))
+        return self._attach(df, feature, "code", named(code).cast("int"), {name: "label"}, identity)
+
+    def _attach(
+        self, df: DataFrame, feature: str, by: str, value: Column, columns: Mapping[str, str], identity: Sequence[str]
+    ) -> DataFrame:
+        # If the whole vocabulary is small, all features join the same table and Spark broadcasts it once.
+        table, n_bytes = self.table, sum(self.n_bytes.values())
+        if not fits_broadcast(n_bytes):
+            table, n_bytes = table.where(F.col("feature") == feature), self.n_bytes.get(feature, 0)
+        keyed = table.withColumn("key", F.expr(f"concat(feature, ':', {by})"))
+        return Lookup(keyed, "key", n_bytes).attach(df, F.concat(F.lit(f"{feature}:"), value), columns, identity)

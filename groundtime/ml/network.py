@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 from pyspark.sql.types import DoubleType
 
 from groundtime.functions.values import quoted
@@ -111,7 +110,7 @@ class Network:
         def score(batch: pa.Array) -> pa.Array:
             return pa.array(forward(folded, batch.flatten().to_numpy().reshape(len(batch), width)))
 
-        return self.label_scale.invert(F.arrow_udf(score, DoubleType(), ArrowUDFType.SCALAR)(features))
+        return self.label_scale.invert(F.arrow_udf(score, DoubleType())(features))
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Replace the column ``features``, of scaled inputs, by ``predicted_s``."""

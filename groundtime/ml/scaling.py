@@ -39,11 +39,11 @@ Scaler = dict[str, Scale]
 
 
 def scaler_name(name: str) -> str:
-    """Return the scaler that ``name`` means, in any case and with or without ``Scaler`` at its end."""
-    short = name.lower().removesuffix("scaler")
-    if short not in SCALERS:
+    """Return the one scaler that ``name`` mentions in any case, as ``MinMaxScaler`` does ``minmax``."""
+    mentioned = [scaler for scaler in SCALERS if scaler in name.lower()]
+    if len(mentioned) != 1:
         raise ValueError(f"Unknown scaler {name!r}; choose from {', '.join(SCALERS)}")
-    return short
+    return mentioned[0]
 
 
 def _from_moments(method: str, column: Row) -> tuple[float, float]:

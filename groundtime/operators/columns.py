@@ -13,8 +13,7 @@ from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 from groundtime.functions.values import named, nan_to_null
 
 UNKNOWN = "Unknown"
-
-_FLOATING = ("double", "float")
+FLOATING = ("double", "float")
 
 
 def share_of(n_rows: int, share: float) -> int:
@@ -62,7 +61,7 @@ def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 def without_nan(df: DataFrame) -> DataFrame:
     """Make NaN null in every floating-point column."""
-    return df.withColumns({name: nan_to_null(named(name)) for name, kind in df.dtypes if kind in _FLOATING})
+    return df.withColumns({name: nan_to_null(named(name)) for name, kind in df.dtypes if kind in FLOATING})
 
 
 def fill_missing(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
@@ -102,7 +101,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
     Null and NaN are not filled; empty text is.
     """
-    filled = [F.count(nan_to_null(named(name)) if kind in _FLOATING else named(name)) for name, kind in df.dtypes]
+    filled = [F.count(nan_to_null(named(name)) if kind in FLOATING else named(name)) for name, kind in df.dtypes]
     names, kinds = (F.lit(list(texts)) for texts in zip(*df.dtypes))
     counts = df.agg(F.count("*").alias("n_rows"), F.array(*filled).alias("filled"))
     return counts.select("n_rows", F.posexplode("filled").alias("index", "n_filled")).select(

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundtime.functions.times import floor_to
+from groundtime.operators.rows import require_not_null
 
 
 def summarise_slices(
@@ -25,7 +26,7 @@ def summarise_slices(
     The mark is the time itself unless given. Observations without a key or time are left out.
     """
     mark = F.col(time) if mark is None else F.when(F.col(time).isNotNull(), mark)
-    slices = df.dropna(subset=list(key)).groupBy(*key, floor_to(F.col(time), width).alias("slice"))
+    slices = require_not_null(df, key).groupBy(*key, floor_to(F.col(time), width).alias("slice"))
     # Testing the aggregate keeps Spark from parsing every time twice, once more in a pushed-down filter.
     return slices.agg(F.min(mark).alias("first"), F.max(mark).alias("last")).where(F.col("first").isNotNull())
 

@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundtime.functions.times import SECONDS_PER_DAY, floor_to
+from groundtime.operators.columns import computed_once
 from groundtime.operators.episodes import summarise_slices
 from groundtime.operators.lookup import Lookup
-from groundtime.session import parallelism
-
-MAX_COPIES_PER_CHUNK = 100_000
+from groundtime.operators.rows import repeat_rows, require_not_null
+from groundtime.session import checkpoint
 
 
 def _instants(df: DataFrame, key: str, time: str, *carried: str) -> DataFrame:
-    counted = df.where(F.col(key).isNotNull()).groupBy(key, time, *carried).agg(F.count(time).alias("copies"))
+    """Missing times count 0 and go after the aggregate, where testing them doesn't parse them again."""
+    counted = require_not_null(df, [key]).groupBy(key, time, *carried).agg(F.count(time).alias("copies"))
     return counted.where("copies > 0")
 
 
@@ -28,7 +29,7 @@ def instant_gaps(df: DataFrame, key: str, time: str) -> DataFrame:
     ``copies`` counts its observations, ``prev_time`` is the key's previous distinct time, and
     ``first_time`` its earliest. Observations without a key or time are left out.
     """
-    instants = _instants(df, key, time)
+    instants = checkpoint(_instants(df, key, time))
     days_in_order = Window.partitionBy(key).orderBy("slice")
     days = summarise_slices(instants, [key], time, SECONDS_PER_DAY).select(
         key,
@@ -50,15 +51,7 @@ def lag_gaps(df: DataFrame, key: str, time: str) -> DataFrame:
     ``elapsed`` is the running sum of the gaps. All three are null for a key's first observation.
     """
     instants = instant_gaps(df, key, time)
-    chunk = F.lit(MAX_COPIES_PER_CHUNK)
-    # Repeats are written out in chunks, so that one much-repeated observation is shared among tasks.
-    repeats = (
-        instants.where("copies > 1")
-        .withColumn("made", F.explode(F.sequence(F.lit(1), F.col("copies") - 1, chunk)))
-        .repartition(parallelism(df.sparkSession), key, time, "made")
-        .withColumn("prev_time", F.explode(F.array_repeat(time, F.least(F.expr("copies - made"), chunk).cast("int"))))
-        .drop("made")
-    )
+    repeats = repeat_rows(instants.withColumn("prev_time", F.col(time)), F.col("copies") - 1)
     now, previous = F.col(time), F.col("prev_time")
     elapsed = F.when(previous.isNotNull(), now - F.col("first_time"))
     return instants.unionByName(repeats).select(
@@ -75,7 +68,7 @@ def elapsed_episodes(df: DataFrame, key: str, time: str, shortest: int, longest:
     """
     first_times = Lookup.of(df.groupBy(key).agg(F.min(time).alias("first_time")), key)
     timed = first_times.attach(df.select(key, time), F.col(key), {"first_time": "first_time"}, spread_by=[time])
-    early = timed.withColumn("duration", F.col(time) - F.col("first_time")).where(F.col("duration") <= longest)
+    early = computed_once(timed, duration=F.col(time) - F.col("first_time")).where(F.col("duration") <= longest)
     previous = F.lag(time).over(Window.partitionBy(key).orderBy(time))
     starts = F.array_compact(F.array(previous, F.when(F.col("copies") > 1, F.col(time))))
     return (

@@ -11,13 +11,18 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from groundtime.functions.values import named
 from groundtime.operators.rows import dedup_first
-from groundtime.session import checkpoint, parallelism
+from groundtime.session import checkpoint, shuffle_tasks
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_HOT_KEYS = 512
 STREAM_SALTS = 16
 
 
+def fits_broadcast(n_bytes: int) -> bool:
+    """Tell whether a table of this measured size may be sent to every executor."""
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
 def row_bytes(df: DataFrame) -> Column:
     """Return a generous estimate of the bytes that a row of ``df`` takes in a broadcast."""
     size = F.lit(16 * (len(df.columns) + 1)).cast("long")
@@ -56,7 +61,7 @@ class Lookup:
         values = (named(source).alias(name) for name, source in columns.items())
         table = self.table.select(named(self.key).alias("_key"), *values)
         keyed = rows.withColumn("_key", on)
-        if self.n_bytes <= MAX_BROADCAST_BYTES:
+        if fits_broadcast(self.n_bytes):
             return keyed.join(F.broadcast(table), "_key", "left").drop("_key")
         salts = F.lit(STREAM_SALTS) if rows.isStreaming else _salts_per_key(keyed)
         keyed = keyed.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
@@ -72,7 +77,7 @@ def _salts_per_key(keyed: DataFrame) -> Column:
     digest = F.xxhash64("_key")
     counts = keyed.groupBy(digest.alias("digest")).count()
     hot = [key.digest for key in counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
-    return F.when(digest.isin(hot), parallelism(keyed.sparkSession)).otherwise(1)
+    return F.when(digest.isin(hot), shuffle_tasks(keyed.sparkSession)).otherwise(1)
 
 
 def lookup_first(table: DataFrame, key: str, order_by: Sequence[str]) -> Lookup:

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from groundtime.operators.lookup import Lookup
 from groundtime.session import checkpoint
 
 TRUE, PREDICTED = "true_s", "predicted_s"
@@ -71,17 +72,18 @@ def mean_loss(error: Column, huber_delta: float | None = None) -> Column:
     return F.avg(F.when(size <= huber_delta, size * size / 2).otherwise((size - huber_delta / 2) * huber_delta))
 
 
-def r2_within_range(df: DataFrame, by: Sequence[str], true: str = TRUE, predicted: str = PREDICTED) -> DataFrame:
+def r2_within_range(df: DataFrame, by: Sequence[str] = (), true: str = TRUE, predicted: str = PREDICTED) -> DataFrame:
     """Score each group on only the rows whose true value lies below the group's largest prediction.
 
     Returns ``max_predicted, n_rows, n_within, r2_within``. The rows are checkpointed, because they
     are needed twice and predictions are costly.
     """
     scored = checkpoint(df.select(*by, true, predicted))
-    ceilings = scored.groupBy(*by).agg(F.max(predicted).alias("max_predicted"))
+    group = F.struct(F.lit(0).alias("_all"), *by)
+    ceilings = Lookup.of(scored.groupBy(group.alias("group")).agg(F.max(predicted).alias("highest")), "group")
     within = F.when(F.col(true) < F.col("max_predicted"), F.col(true))
     return (
-        scored.join(ceilings, list(by))
+        ceilings.attach(scored, group, {"max_predicted": "highest"}, spread_by=[true, predicted])
         .groupBy(*by, "max_predicted")
         .agg(
             F.count("*").alias("n_rows"),

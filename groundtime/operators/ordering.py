@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from groundtime.operators.lookup import Lookup
-from groundtime.session import checkpoint
+from groundtime.session import checkpoint, shuffle_tasks
 
 
 def _cell(number: Column, partition_by: Sequence[str]) -> Column:
@@ -40,13 +41,23 @@ def with_position(
         .sortWithinPartitions(*sort_key)
         .withColumns({"_partition": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    cell = _cell(F.col("_partition"), partition_by)
-    cells = placed.groupBy(cell.alias("_cell")).agg(F.count("*").alias("_rows"), F.min("_serial").alias("_lowest"))
-    shifts = cells.select("_cell", (_rows_before() - F.col("_lowest") + start).alias("_shift"))
-    # Without groups there is one shift per partition, so there is nothing to measure.
-    lookup = Lookup.of(shifts, "_cell") if partition_by else Lookup(shifts, "_cell", n_bytes=0)
-    shifted = lookup.attach(placed, cell, {"_shift": "_shift"}, spread_by=["_serial"])
-    return shifted.withColumn(name, F.expr("_serial + _shift")).drop("_partition", "_serial", "_shift")
+    sizes = (F.count("*").alias("_rows"), F.min("_serial").alias("_lowest"))
+    if partition_by:
+        cell = _cell(F.col("_partition"), partition_by)
+        cells = placed.groupBy(cell.alias("_cell")).agg(*sizes)
+        shifts = Lookup.of(cells.select("_cell", (_rows_before() - F.col("_lowest")).alias("_shift")), "_cell")
+        shifted = shifts.attach(placed, cell, {"_shift": "_shift"}, spread_by=["_serial"])
+    else:
+        shifted = placed.withColumn("_shift", _partition_shift(placed.groupBy("_partition").agg(*sizes).collect()))
+    return shifted.withColumn(name, F.expr("_serial + _shift") + start).drop("_partition", "_serial", "_shift")
+
+
+def _partition_shift(partitions: Sequence[Row]) -> Column:
+    """Without groups there is one shift per partition, few enough to go into the plan as an array."""
+    number, rows, lowest = np.array(sorted(partitions), dtype=np.int64).reshape(-1, 3).T
+    shifts = np.zeros(number.max(initial=0) + 1, np.int64)
+    shifts[number] = rows.cumsum() - rows - lowest
+    return F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[_partition]")
 
 
 def random_draw(identity: Sequence[str], seed: int | str) -> Column:
@@ -66,7 +77,7 @@ def with_random_position(
     The cells are the leading bits of :func:`random_draw`, so they are even without any sampling.
     ``identity`` must be unique within a group. ``df`` is read twice.
     """
-    bits = (4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    bits = (4 * shuffle_tasks(df.sparkSession)).bit_length()
     draw = random_draw(identity, seed)
     dealt = df.withColumns({"_draw": draw, "_cell": _cell(F.shiftright(draw, 64 - bits), partition_by)})
     cells = dealt.groupBy("_cell").agg(F.count("*").alias("_rows")).select("_cell", _rows_before().alias("_before"))

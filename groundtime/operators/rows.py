@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundtime.functions.values import named, nan_to_null
-from groundtime.operators.columns import require_columns
+from groundtime.functions.values import named, nan_to_null, quoted
+from groundtime.operators.columns import FLOATING, require_columns
+from groundtime.session import shuffle_tasks
+
+MAX_COPIES_PER_CHUNK = 100_000
 
 
 def select_subset(df: DataFrame, columns: Sequence[str] | None = None, where: Column | str | None = None) -> DataFrame:
@@ -18,8 +21,10 @@ def select_subset(df: DataFrame, columns: Sequence[str] | None = None, where: Co
 
 
 def require_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop the rows in which any of the columns is missing."""
-    return df.dropna(subset=list(columns))
+    """Drop the rows in which any of the columns is missing. Unlike ``dropna``, this reaches the scan."""
+    floating = {name for name, kind in df.dtypes if kind in FLOATING}
+    tests = [f"{quoted(name)} IS NOT NULL" for name in columns]
+    return df.where(" AND ".join(tests + [f"NOT isnan({quoted(name)})" for name in columns if name in floating]))
 
 
 def all_missing(numbers: Sequence[str]) -> Column:
@@ -78,3 +83,12 @@ def dedup_first(df: DataFrame, key: Sequence[str], order_by: Sequence[Column | s
     others = F.struct(*(named(name) for name in df.columns if name not in key))
     first = require_not_null(df, key).groupBy(*key).agg(F.min_by(others, F.struct(*order_by)).alias("_first"))
     return first.select(*key, "_first.*").select(*map(named, df.columns))
+
+
+def repeat_rows(df: DataFrame, times: Column) -> DataFrame:
+    """Return each row ``times`` times. A much-repeated row is written out in chunks by many tasks."""
+    chunk = F.lit(MAX_COPIES_PER_CHUNK)
+    chunks = df.where(times > 0).withColumn("_made", F.explode(F.sequence(F.lit(0), times - 1, chunk)))
+    copies = F.sequence(F.lit(1), F.least(times - F.col("_made"), chunk))
+    spread = chunks.repartition(shuffle_tasks(df.sparkSession), *map(named, chunks.columns))
+    return spread.withColumn("_copy", F.explode(copies)).drop("_made", "_copy")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from groundtime.operators.columns import share_of
 from groundtime.operators.ordering import random_draw, with_position, with_random_position
+from groundtime.session import shuffle_tasks
 
 DEFAULT_SEED = 314
-
-_BITS_PER_PASS = 16
+BITS_PER_PASS = 16
 
 
 def _lowest_draws(draws: DataFrame, draw: Column, share: float) -> Column:
@@ -22,7 +22,7 @@ def _lowest_draws(draws: DataFrame, draw: Column, share: float) -> Column:
     Each pass counts the draws by 16 more of their leading bits, within the cell that holds the cut.
     """
     wanted = None
-    for shift in range(64 - _BITS_PER_PASS, -1, -_BITS_PER_PASS):
+    for shift in range(64 - BITS_PER_PASS, -1, -BITS_PER_PASS):
         prefix = F.shiftright(draw, shift)
         cells = draws.groupBy(prefix.alias("prefix")).count().toArrow().sort_by("prefix")
         before = np.concatenate([[0], np.cumsum(cells["count"].to_numpy())])
@@ -103,11 +103,8 @@ def with_donors(
         donors, ["repeat", *identity], f"donors {seed}", "_position", partition_by=["repeat", *within]
     )
     receivers = with_random_position(df, identity, f"receivers {seed}", "_position", partition_by=within)
-    return (
-        receivers.withColumn("_seat", seat)
-        .join(donors.select(seat.alias("_seat"), "repeat", "_gift"), "_seat")
-        .select(*df.columns, "repeat", "_gift.*")
-    )
+    gifts = donors.select(seat.alias("_seat"), "repeat", "_gift").repartition(shuffle_tasks(df.sparkSession), "_seat")
+    return gifts.join(receivers.withColumn("_seat", seat), "_seat", "left").select(*df.columns, "repeat", "_gift.*")
 
 
 def permute_column(

@@ -79,9 +79,13 @@ def mean_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.groupBy(SPLIT).agg(*(metrics.mean_loss(error, delta).alias(name) for name, delta in deltas.items()))
 
 
-def prediction_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make the table behind true-against-predicted charts: each test row's place by true value and by id."""
-    by_row = with_position(_scored_test(spark, data_dir).select(ROW_ID, TRUE, PREDICTED), [ROW_ID], "row_pos")
+def prediction_curve(spark: SparkSession, data_dir: str, *, n_samples: int | None = None) -> DataFrame:
+    """Make the table behind true-against-predicted charts: each test row's place by true value and by id.
+
+    ``n_samples`` restricts the chart to that many rows with the lowest ids.
+    """
+    scored = _scored_test(spark, data_dir).select(ROW_ID, TRUE, PREDICTED)
+    by_row = with_position(scored if n_samples is None else head_rows(scored, [ROW_ID], n_samples), [ROW_ID], "row_pos")
     return with_position(by_row, [TRUE, ROW_ID], "sorted_pos").select(ROW_ID, "sorted_pos", "row_pos", TRUE, PREDICTED)
 
 

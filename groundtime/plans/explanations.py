@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from groundtime.ml import FEATURES, importance
 from groundtime.ml.clustering import DEFAULT_CLUSTERS, cluster_rows
 from groundtime.ml.network import LEAKY_RELU, RELU, Network
+from groundtime.ml.preparation import TARGET
+from groundtime.ml.scaling import Scale, scale_columns
 from groundtime.ml.training import Training
-from groundtime.operators.shuffling import DEFAULT_SEED
+from groundtime.operators.shuffling import DEFAULT_SEED, assign_batches
 from groundtime.plans.evaluation import labelled, newest_network
 from groundtime.plans.networks import FOUR_BLOCKS, STANDARD_TRAINING, Architecture, PreparedRows, save_and_validate
 from groundtime.plans.samples import IS_TEST
@@ -60,6 +62,21 @@ def permutation_importance(
     return _importances(test, network, metrics=metrics, repeats=repeats, seed=seed)
 
 
+def permutation_importance_literal(
+    spark: SparkSession, data_dir: str, *, full_batches_of: int | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Measure permutation importance the legacy way: in scaled units, and ranked by the signed delta.
+
+    That ranks useful inputs last under R2. ``full_batches_of`` also leaves out the test rows of an
+    incomplete last batch.
+    """
+    test, network = labelled(MODEL_TEST.read(spark, data_dir)), newest_network(spark, data_dir)
+    if full_batches_of:
+        test = assign_batches(test, [ROW_ID], full_batches_of, shuffle=False, drop_last=True)
+    scaled = scale_columns(test, {TARGET: network.label_scale})
+    return _importances(scaled, replace(network, label_scale=Scale()), seed=seed, rank_by="delta")
+
+
 def conditional_importance(
     spark: SparkSession,
     data_dir: str,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from groundtime.operators.columns import union_labelled
 from groundtime.plans.cleaning import Feeds
 from groundtime.session import concurrently, output_folder
 from groundtime.sources.catalog import ADSB_MESSAGES, AIRPORTS, RADAR_PLOTS
-from groundtime.sources.stages import is_complete, resume_stage, save_stage
+from groundtime.sources.stages import is_complete, pin_settings, resume_stage, save_stage
 
 STAGES = ("clean_adsb", "plan_features", "adsb_turnarounds", "turnarounds")
 
@@ -49,8 +50,10 @@ def turnarounds(
     """The main job: find and save the turnarounds that both sensors confirm, matched one to one."""
     by_transponder, by_radar = both_sensors(spark, data_dir, rules)
     folder = output_folder(spark, output_dir)
-    saved = save_stage(by_transponder, f"{folder}/adsb_turnarounds")
-    return save_stage(reconciliation.confirmed(saved, by_radar, rules), f"{folder}/turnarounds")
+    sensors = concurrently(
+        spark, lambda: save_stage(by_transponder, f"{folder}/adsb_turnarounds"), lambda: checkpoint(by_radar)
+    )
+    return save_stage(reconciliation.confirmed(*sensors, rules), f"{folder}/turnarounds")
 
 
 def radar_turnarounds_literal(
@@ -114,6 +117,7 @@ def resume_turnarounds(
     The runs share nothing but the output folder, so any of them may as well follow a crash.
     """
     folder = output_folder(spark, output_dir)
+    pin_settings(spark, folder, asdict(rules))
     return [build_stage(spark, data_dir, folder, stage, rules) for stage in stops][-1]
 
 

@@ -75,10 +75,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """Return the number of tasks that keeps the cluster busy in a stage bound by computation."""
+    """Return how many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_tasks(spark: SparkSession, per_core: int = 1) -> int:
+    """Return a fixed number of tasks for a stage whose cost is computation.
+
+    Left alone, Spark merges shuffle partitions by their bytes, which would starve such a stage.
+    """
+    return max(per_core * parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -12,9 +12,11 @@ from pyspark.sql.types import StructType
 
 from groundtime.functions.values import quoted
 from groundtime.operators.columns import require_columns
+from groundtime.session import output_folder
 from groundtime.sources.csv_tables import scan_csv
 from groundtime.sources.deliveries import Delivery, parse_lines, scan_csv_dir
 from groundtime.sources.files import exists, require_path
+from groundtime.sources.stages import save_stage
 
 ROW_ID = "row_id"
 
@@ -55,16 +57,17 @@ class Table:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read ``<name>.parquet``, or else ``<name>.csv``, from ``data_dir`` and check its columns.
 
-        CSV rows without a ``row_id`` are numbered in file order. Those numbers have gaps that depend
-        on how Spark splits the file, so convert to Parquet once if seeded draws must be repeatable.
+        CSV rows that need a ``row_id`` are numbered in file order. The numbers depend on how Spark
+        splits the file, so they are fixed for this run in a Parquet copy in the shared folder.
         """
         stem = f"{data_dir}/{self.name}"
         if exists(spark, f"{stem}.parquet"):
             table = spark.read.parquet(f"{stem}.parquet")
         elif exists(spark, f"{stem}.csv"):
             table = scan_csv(spark, f"{stem}.csv", self.schema, rename=column_name, multi_line=self.multi_line)
-            if ROW_ID not in table.columns:
-                table = table.select(F.monotonically_increasing_id().alias(ROW_ID), "*")
+            if ROW_ID not in (*table.columns, *self.optional):
+                numbered = table.select(F.monotonically_increasing_id().alias(ROW_ID), "*")
+                table = save_stage(numbered, f"{output_folder(spark)}/{self.name}")
         else:
             raise FileNotFoundError(f"Neither {self.name}.parquet nor {self.name}.csv is in {data_dir}")
         required = [name for name in StructType.fromDDL(self.schema).names if name not in self.optional]

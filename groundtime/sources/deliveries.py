@@ -7,6 +7,7 @@ name, however many different headers there are. No record may span lines.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from groundtime.functions.values import null_if_missing, parse_number
-from groundtime.operators.columns import computed_once, require_columns
+from groundtime.operators.columns import computed_once
 from groundtime.operators.lookup import Lookup
-from groundtime.operators.rows import dedup_first
+from groundtime.operators.rows import dedup_first, repeat_rows, select_subset
+from groundtime.session import checkpoint
 from groundtime.sources.files import absolute_path, require_path
 
 MAX_COLUMNS = 2000
@@ -42,30 +44,15 @@ class Delivery:
         return self.lines.where("reason IS NOT NULL").select("file_name", "line_text", "reason")
 
 
-def read_lines(spark: SparkSession, path: str, line_separator: str | None = None) -> DataFrame:
-    """Read one file, or all files below a folder, as ``file_name, row_id, line_text``.
-
-    ``file_name`` is relative to the folder, and ``row_id`` sorts a file's lines as they were written.
-    """
-    text = spark.read.text(require_path(spark, path), recursiveFileLookup=True, lineSep=line_separator)
-    folder = absolute_path(spark, path) + "/"
-    full_name = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    below_folder = F.substr(full_name, F.instr(full_name, folder) + len(folder))
-    file_name = F.when(full_name.contains(folder), below_folder).otherwise(F.substring_index(full_name, "/", -1))
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("serial"))
-    return text.select(file_name.alias("file_name"), place.alias("row_id"), F.col("value").alias("line_text"))
-
-
-def split_fields(line: Column) -> Column:
-    """Split a CSV line at its commas. Double quotes may enclose a field and are doubled inside it."""
+def _split_fields(line: Column) -> Column:
+    """Split a line at the commas that no double quotes enclose. The fields keep their quotes."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
-    def unquoted(field: Column) -> Column:
-        enclosed = field.startswith('"') & field.endswith('"')
-        inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(enclosed, inside).otherwise(field)
 
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(quoted, unquoted)).otherwise(F.split(line, ","))
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
 
 
 def _further_columns(headers: DataFrame, declared: list[str]) -> dict[str, str]:
@@ -83,38 +70,70 @@ def _further_columns(headers: DataFrame, declared: list[str]) -> dict[str, str]:
     return further
 
 
-def parse_lines(lines: DataFrame, schema: str) -> Delivery:
-    """Parse ``file_name, row_id, line_text`` rows against a schema of text and numeric columns.
+def _without_headers(lines: DataFrame) -> DataFrame:
+    """Remove one line per file that equals its ``header_text``.
 
-    Empty lines are skipped and each file's first line is its header. A column that a file lacks is
-    null, as are missing trailing fields and tokens such as ``NA``. A nameless column is ignored.
+    The header is known by its text and not by its place, because line numbers from a text scan
+    change when Spark splits the files anew, as it may after losing executors.
     """
-    declared = StructType.fromDDL(schema)
-    numeric = [field.name for field in declared if isinstance(field.dataType, NumericType)]
+    is_header = F.col("line_text") == F.col("header_text")
+    body = lines.drop("row_id")
+    copies = checkpoint(body.where(is_header).groupBy(*body.columns).count())
+    return body.where(~is_header).unionByName(repeat_rows(copies, F.col("count") - 1).drop("count"))
+
+
+def _parse_fields(body: DataFrame, declared: StructType, columns: Mapping[str, str]) -> DataFrame:
+    """Add ``record`` and ``reason``, given each line's header ``width`` and the ``places`` of the columns."""
+    numeric = {field.name: field.dataType for field in declared if isinstance(field.dataType, NumericType)}
     line = F.col("line_text")
-    lines = require_columns(lines, ["file_name", "row_id", "line_text"], "The delivery").where(line != "")
+    in_order = (_unquoted(F.expr(f"get(fields, places[{index}])")) for index in range(len(columns)))
+    texts = {name: null_if_missing(F.col("texts")[index]) for index, name in enumerate(columns)}
+    values = texts | {name: parse_number(texts[name]).try_cast(data_type) for name, data_type in numeric.items()}
 
-    first_lines = dedup_first(lines, ["file_name"], ["row_id"])
-    headers = Lookup.of(first_lines.select("file_name", "row_id", split_fields(line).alias("header")), "file_name")
-    columns = {name: name for name in declared.names} | _further_columns(headers.table, declared.names)
-    body = headers.attach(lines, F.col("file_name"), {"header": "header", "header_id": "row_id"}, ["row_id"])
-    body = computed_once(body.where("row_id != header_id"), fields=split_fields(line))
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    reason = F.when(quotes % 2 == 1, "unclosed_quote").when(F.expr("size(fields) > width"), "too_many_fields")
+    for name in numeric:
+        reason = reason.when(F.col("record")[name].isNull() & texts[name].isNotNull(), "bad_number")
 
-    def text(name: str) -> Column:
-        return null_if_missing(F.get("fields", F.array_position("header", name).cast("int") - 1))
+    body = computed_once(body, fields=_split_fields(line))
+    body = computed_once(body, texts=F.array(*in_order))
+    body = computed_once(body, record=F.struct(*(values[name].alias(column) for name, column in columns.items())))
+    return body.withColumn("reason", reason)
 
-    def typed(name: str) -> Column:
-        return parse_number(text(name)).try_cast(declared[name].dataType) if name in numeric else text(name)
 
-    reason = F.when(F.regexp_count(line, F.lit('"')) % 2 == 1, "unclosed_quote")
-    reason = reason.when(F.size("fields") > F.size("header"), "too_many_fields")
-    for name in numeric:
-        reason = reason.when(text(name).isNotNull() & typed(name).isNull(), "bad_number")
-    record = F.struct(*(typed(name).alias(column) for name, column in columns.items()))
-    parsed = computed_once(body, reason=reason).select("file_name", line, "reason", record.alias("record"))
-    return Delivery(parsed, tuple(declared.names))
+def parse_lines(lines: DataFrame, schema: str, shown_name: Column | None = None) -> Delivery:
+    """Parse ``file_name, row_id, line_text`` rows against a schema of text and numeric columns.
+
+    Empty lines are skipped and each file's first line is its header. A column that a file lacks is
+    null, as are missing trailing fields and tokens such as ``NA``. A nameless column is ignored.
+    ``shown_name`` is worked out once per file and replaces ``file_name`` in the result.
+    """
+    declared, line = StructType.fromDDL(schema), F.col("line_text")
+    lines = select_subset(lines, ["file_name", "row_id", "line_text"]).where(line != "")
+
+    first_lines = dedup_first(lines, ["file_name"], ["row_id"])
+    headers = checkpoint(first_lines.withColumn("header", F.transform(_split_fields(line), _unquoted)))
+    columns = {name: name for name in declared.names} | _further_columns(headers, declared.names)
+    layout = {
+        "shown_name": F.col("file_name") if shown_name is None else shown_name,
+        "header_text": line,
+        "width": F.size("header"),
+        "places": F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns)),
+    }
+    layouts = Lookup.of(headers.withColumns(layout).select("file_name", *layout), "file_name")
+    body = _without_headers(layouts.attach(lines, F.col("file_name"), {name: name for name in layout}, ["row_id"]))
+    parsed = _parse_fields(body, declared, columns)
+    return Delivery(parsed.selectExpr("shown_name AS file_name", "line_text", "reason", "record"), tuple(declared.names))
 
 
 def scan_csv_dir(spark: SparkSession, path: str, schema: str) -> Delivery:
-    """Read and parse one CSV file, or every file below a folder."""
-    return parse_lines(read_lines(spark, path), schema)
+    """Read and parse one CSV file, or every file below a folder. File names are relative to the folder."""
+    text = spark.read.text(require_path(spark, path), recursiveFileLookup=True)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("serial"))
+    lines = text.select("_metadata.file_path", place, "value").toDF("file_name", "row_id", "line_text")
+
+    folder = absolute_path(spark, path) + "/"
+    full_name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+    below_folder = F.substr(full_name, F.instr(full_name, folder) + len(folder))
+    relative = F.when(full_name.contains(folder), below_folder).otherwise(F.substring_index(full_name, "/", -1))
+    return parse_lines(lines, schema, relative)

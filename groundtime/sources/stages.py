@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,12 +66,12 @@ def resume_stage(
     return save_stage(compute(), path, partition_by)
 
 
-def pin_settings(spark: SparkSession, folder: str, settings: Any) -> None:
-    """Record the dataclass of settings that a folder's content is made with, and refuse any other later.
+def pin_settings(spark: SparkSession, folder: str, settings: Mapping[str, Any]) -> None:
+    """Record the settings that a folder's content is made with, and refuse any other later.
 
     Going on from saved work under different settings would silently mix two kinds of result.
     """
-    path, wanted = f"{folder}/_settings.json", json.dumps(asdict(settings), sort_keys=True).encode()
+    path, wanted = f"{folder}/_settings.json", json.dumps(settings, sort_keys=True).encode()
     if not exists(spark, path):
         write_new_file(spark, path, wanted)
     elif (pinned := read_file(spark, path)) != wanted:

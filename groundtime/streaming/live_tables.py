@@ -10,6 +10,7 @@ not the length of the history. Applying a batch again changes nothing, which mak
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import asdict
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,7 +72,7 @@ class LiveTable(ABC):
 
     def apply(self, batch: DataFrame) -> None:
         """Take in a batch of observations, and insert, update and delete the rows it affects."""
-        pin_settings(self.spark, self.path, self.rules)
+        pin_settings(self.spark, self.path, asdict(self.rules))
         mark = signed_mark("micros", "row_id", "rate")
         added = self.evidence.append(summarise_slices(batch, _TRACK, "micros", self._slice_width(), mark))
 
