@@ -13,7 +13,8 @@ import numpy as np
 NORM_EPSILON, NORM_MOMENTUM = 1e-5, 0.1
 ADAM_BETAS, ADAM_EPSILON = (0.9, 0.999), 1e-8
 
-_VALUES_PER_CHUNK = 2**16
+# Arrays are worked through in pieces of this size, which stay in the CPU cache.
+_VALUES_PER_CHUNK = 2**15
 
 
 @dataclass(frozen=True)
@@ -101,9 +102,9 @@ def fold(state: State, slopes: Sequence[float]) -> list[tuple[np.ndarray, np.nda
 
 
 def forward(folded: Sequence[tuple[np.ndarray, np.ndarray, float]], x: np.ndarray) -> np.ndarray:
-    """Return the output for each row, without dropout. Rows go in chunks that stay in the CPU cache."""
+    """Return the output for each row, without dropout."""
     output = np.empty(len(x))
-    step = max(_VALUES_PER_CHUNK // max(len(bias) for _, bias, _ in folded), 64)
+    step = max(_VALUES_PER_CHUNK // max(len(bias) for _, bias, _ in folded), 128)
     for start in range(0, len(x), step):
         h = x[start : start + step]
         for weight, bias, slope in folded:
@@ -155,23 +156,26 @@ def gradient(
     return float(losses.mean()), np.concatenate(pieces)
 
 
-def _descend(state: State, step: np.ndarray, how: Optimisation) -> None:
-    """Turn a gradient, in place, into the optimiser's step and take it."""
-    rate = how.learning_rate
-    if how.optimiser == "adam":
-        # The moments are kept as decayed sums; dividing by the sums of their weights makes them unbiased means.
-        state.steps += 1
-        weight1, weight2 = ((1 - beta ** float(state.steps[0])) / (1 - beta) for beta in ADAM_BETAS)
-        state.momentum *= ADAM_BETAS[0]
-        state.momentum += step
-        state.spread *= ADAM_BETAS[1]
-        state.spread += np.square(step, out=step)
-        np.sqrt(state.spread, out=step)
-        step += ADAM_EPSILON * weight2**0.5
-        np.divide(state.momentum, step, out=step)
-        rate *= weight2**0.5 / weight1
-    step *= rate
-    state.flat_weights -= step
+def _descend(state: State, slope: np.ndarray, how: Optimisation) -> None:
+    """Take one step down the gradient ``slope``, which is overwritten."""
+    if how.optimiser == "sgd":
+        state.flat_weights -= how.learning_rate * slope
+        return
+    # The moments are kept as decayed sums; dividing by the sums of their weights makes them unbiased means.
+    state.steps += 1
+    total1, total2 = ((1 - beta ** float(state.steps[0])) / (1 - beta) for beta in ADAM_BETAS)
+    for start in range(0, len(slope), _VALUES_PER_CHUNK):
+        chunk = slice(start, start + _VALUES_PER_CHUNK)
+        step, momentum, spread = slope[chunk], state.momentum[chunk], state.spread[chunk]
+        momentum *= ADAM_BETAS[0]
+        momentum += step
+        spread *= ADAM_BETAS[1]
+        spread += np.square(step, out=step)
+        np.sqrt(spread, out=step)
+        step += ADAM_EPSILON * total2**0.5
+        np.divide(momentum, step, out=step)
+        step *= how.learning_rate * total2**0.5 / total1
+        state.flat_weights[chunk] -= step
 
 
 def train_block(
@@ -184,7 +188,7 @@ def train_block(
     size, losses = how.batch_size, []
     batches = np.split(rng.permutation(len(y)), range(size, len(y) - (size - 1) // 2, size)) if size else [slice(None)]
     for rows in batches:
-        loss, step = gradient(state, slopes, x[rows], y[rows], how, rng)
-        _descend(state, step, how)
+        loss, slope = gradient(state, slopes, x[rows], y[rows], how, rng)
+        _descend(state, slope, how)
         losses.append(loss)
     return losses

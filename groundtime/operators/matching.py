@@ -8,20 +8,21 @@ enough here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Walks a chain in time order; each episode takes the first of its candidates that no pair holds yet.
+# Walks a chain in time order. Each episode takes the first of its candidates that no pair holds yet;
+# only the pairs of its rivals, the episodes just before it, can hold one.
 _TAKE_IN_TURN = """
     aggregate(
-        sort_array(collect_list(struct(start, duration, candidates))),
+        sort_array(collect_list(struct(start, duration, candidates, rivals))),
         CAST(array() AS array<struct<start: bigint, duration: bigint,
                                      partner: struct<duration: bigint, start: bigint>>>),
-        (pairs, episode) -> concat(
-            pairs,
+        (newest_first, episode) -> concat(
             transform(
-                slice(array_except(episode.candidates, pairs.partner), 1, 1),
-                free -> struct(episode.start AS start, episode.duration AS duration, free AS partner))))
+                slice(array_except(episode.candidates, slice(newest_first, 1, episode.rivals).partner), 1, 1),
+                free -> struct(episode.start AS start, episode.duration AS duration, free AS partner)),
+            newest_first))
 """
 
 
@@ -30,7 +31,7 @@ def _timeline(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.select(*columns, F.lit(True).alias("is_left")).union(right.select(*columns, F.lit(False)))
 
 
-def _within(key: str, tolerance: int) -> Window:
+def _within(key: str, tolerance: int) -> WindowSpec:
     return Window.partitionBy(key).orderBy("start").rangeBetween(1 - tolerance, tolerance - 1)
 
 
@@ -51,9 +52,9 @@ def greedy_match(left: DataFrame, right: DataFrame, key: str, tolerance: int) ->
     )
     in_order = Window.partitionBy(key).orderBy("start")
     contested = F.array_min("candidates.start") <= F.lag(F.array_max("candidates.start")).over(in_order)
-    chains = choosers.withColumn("opens", F.when(contested, 0).otherwise(1)).withColumn(
-        "chain", F.sum("opens").over(in_order)
-    )
+    rivals = F.count("*").over(in_order.rangeBetween(-2 * tolerance, Window.currentRow)).cast("int")
+    linked = choosers.withColumns({"opens": F.when(contested, 0).otherwise(1), "rivals": rivals})
+    chains = linked.withColumn("chain", F.sum("opens").over(in_order))
     settled = chains.groupBy(key, "chain").agg(F.expr(_TAKE_IN_TURN).alias("pairs"))
     return settled.select(key, F.inline("pairs")).select(
         key,
@@ -94,9 +95,9 @@ def episode_outcomes(
     ``no_candidate``, ``not_chosen``, ``duration_mismatch`` and ``confirmed``. Both inputs are read twice.
     """
     pairs = reconcile_episodes(left, right, key, start_tolerance, duration_tolerance)
-    verdicts = pairs.select(key, "accepted", F.expr("stack(2, true, left_start, false, right_start) AS (is_left, start)"))
+    verdicts = pairs.selectExpr(key, "accepted", "stack(2, true, left_start, false, right_start) AS (is_left, start)")
 
-    def one_sided(window: Window):
+    def one_sided(window: WindowSpec) -> Column:
         return F.min("is_left").over(window) == F.max("is_left").over(window)
 
     episodes = _timeline(left, right, key).withColumns(

@@ -50,7 +50,7 @@ def _unscaled(rows: str, coded_on: str, fitted_on: str, codes: dict, features: d
     )
     dense = f"count({{}}) FILTER (fitting) OVER () >= floor({min_filled} * count(*) FILTER (fitting) OVER ())"
     columns = [f"coalesce(v_{name}.code, -1)::INT AS {name}" for name in codes]
-    columns += [f"CASE WHEN {dense.format(sql)} THEN coalesce({sql}, 0) END AS {name}" for name, sql in features.items()]
+    columns += [f"CASE WHEN {dense.format(x)} THEN coalesce({x}, 0) END AS {name}" for name, x in features.items()]
     return f"""
         WITH coded_on AS MATERIALIZED ({coded_on}), timed AS (
             SELECT *, {time_from("start_datetime")} AS start_at, {time_from("end_datetime")} AS end_at

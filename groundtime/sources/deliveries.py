@@ -122,8 +122,8 @@ def parse_lines(lines: DataFrame, schema: str, shown_name: Column | None = None)
     }
     layouts = Lookup.of(headers.withColumns(layout).select("file_name", *layout), "file_name")
     body = _without_headers(layouts.attach(lines, F.col("file_name"), {name: name for name in layout}, ["row_id"]))
-    parsed = _parse_fields(body, declared, columns)
-    return Delivery(parsed.selectExpr("shown_name AS file_name", "line_text", "reason", "record"), tuple(declared.names))
+    parsed = _parse_fields(body, declared, columns).withColumn("file_name", F.col("shown_name"))
+    return Delivery(parsed.select("file_name", "line_text", "reason", "record"), tuple(declared.names))
 
 
 def scan_csv_dir(spark: SparkSession, path: str, schema: str) -> Delivery:

@@ -152,4 +152,5 @@ def stream_scoring(
         ROW_ID, month.alias("start_month"), nan_to_null(F.col(TARGET)).alias(TRUE), PREDICTED
     )
     log = PredictionLog(spark, f"{output_dir}/live_predictions")
-    return RunningJob(_start(scored.writeStream.foreachBatch(log.add), output_dir, "live_predictions", pace), log.errors)
+    query = _start(scored.writeStream.foreachBatch(log.add), output_dir, "live_predictions", pace)
+    return RunningJob(query, log.errors)

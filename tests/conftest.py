@@ -3,10 +3,11 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from groundtime.session import build_session
-from tests.odd_rows import write_with_odd_rows
+from tests.odd_rows import ODD_ROWS, write_with_odd_rows
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +51,13 @@ def odd_tables(small_tables, tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd_tables")
     write_with_odd_rows(Path(small_tables), folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tiny_tables, tmp_path_factory):
+    """Tables without rows, apart from the saved networks."""
+    folder = tmp_path_factory.mktemp("empty_tables")
+    for name in ODD_ROWS:
+        table = pq.read_table(Path(tiny_tables) / f"{name}.parquet")
+        pq.write_table(table if name == "saved_networks" else table[:0], folder / f"{name}.parquet")
+    return str(folder)

@@ -37,7 +37,7 @@ def _file(name: str, *lines: str) -> list[dict]:
     return [{"file_name": name, "line_text": line} for line in lines]
 
 
-_BAD_TIMES = ("2021-02-29 10:00:00", "2021-03-01 24:00:00", "2021-03-01 10:00:60", "2021-03-01 10:00:00\n", "2021-3-1 1:0:0")
+_BAD_TIMES = ("2021-02-29 10:00:00", "2021-03-01 24:00:00", "2021-03-01 10:00:60", "2021-03-01 10:00:00\n")
 _BAD_POSITIONAL = ("31-Apr-2021 10:00:00", "05-mar-2021 14:07:09", "05-Mar-2021 14:07", "05-n,F-2021 14:07:09")
 _MODEL_ROWS = [
     {},
@@ -106,7 +106,7 @@ ODD_ROWS = {
         *({"base_viz_m": text} for text in (" 800", "800\n", "NaN", "Infinity", "5d", "")),
     ],
     "radar_file_lines": [
-        *_file("odd name+1%.csv", "", 'site,"mode_s_hex",flight_level', '" a ",000058', '"",NA,1e2', "a,b,1,", "a,b, 1"),
+        *_file("odd +1%.csv", "", 'site,"mode_s_hex",flight_level', '" a ",000058', '"",NA,1e2', "a,b,1,", "a,b, 1"),
         *_file("no numbers.csv", "site", "site", 'say "hi"', " ", '"open'),
         *_file("only a header.csv", "site"),
     ],

@@ -67,6 +67,13 @@ def test_matching_along_long_chains(spark, tolerance):
     assert_rows(pairs, plain_matches(left, right, tolerance))
 
 
+def test_one_chain_through_a_whole_year(spark):
+    left = [("busy", start, 900) for start in range(0, 365 * 86_400, 4501)]
+    right = [("busy", start + 2250, 4000 - number % 3000) for number, (_, start, _) in enumerate(left)]
+    pairs = greedy_match(small_frame(spark, left, EPISODES), small_frame(spark, right, EPISODES), "key", 3600)
+    assert_rows(pairs, [(*chooser, *partner[1:]) for chooser, partner in zip(left, right)])
+
+
 def test_the_shortest_wins_and_a_rejected_pair_uses_up_its_episodes(spark):
     left = [("a", 10_000, 3000), ("a", 10_500, 2000), ("b", 0, 900), ("b", 100, 3000), ("c", 0, 1000), ("d", 0, 1000)]
     right = [("a", 10_010, 5000), ("a", 13_000, 2500), ("b", 50, 7000), ("c", 3600, 1000)]
@@ -91,7 +98,8 @@ def test_asof_join(spark, direction, key):
     right = [(name, time and time / 2, seq) for seq, (name, time) in enumerate(random_pings(150, 250))]
 
     def partner(name, time):
-        offers = [row for row in right if None not in (time, row[1]) and (not key or name is not None and row[0] == name)]
+        timed = [row for row in right if None not in (time, row[1])]
+        offers = [row for row in timed if name is not None and row[0] == name] if key else timed
         near = [(sign * (at - time), -seq) for _, at, seq in offers if 0 <= sign * (at - time) <= 5]
         return -min(near)[1] if near else None
 

@@ -18,7 +18,8 @@ def scored(spark, odd_tables):
     """The labelled test rows with their clusters, their scaled inputs, and a function that scores inputs."""
     network = evaluation.newest_network(spark, odd_tables)
     rows = pd.read_parquet(f"{odd_tables}/model_test.parquet").dropna(subset="turnaroundtime_s")
-    rows = rows.merge(explanations.cluster_subgroups(spark, odd_tables).toPandas(), "outer", on="row_id", validate="1:1")
+    clusters = explanations.cluster_subgroups(spark, odd_tables).toPandas()
+    rows = rows.merge(clusters, "outer", on="row_id", validate="1:1")
     x = np.column_stack([(rows[name].fillna(0) - centre) / divisor for name, (centre, divisor) in network.inputs])
     layers = fold(State(network.widths, network.to_vector()), network.slopes)
 

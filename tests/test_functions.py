@@ -28,7 +28,7 @@ def test_a_time_must_be_whole_and_real(spark):
 
 
 def test_a_positional_time_ignores_separators_and_the_rest(spark):
-    readable = ["05-Mar-2021 14:07:09.750", "05 Mar 2021 14:07:09", "05/Mar/2021:14:07:09Z", "05\nMar920211" + "14:07:09"]
+    readable = ["05-Mar-2021 14:07:09.750", "05 Mar 2021 14:07:09", "05/Mar/2021:14:07:09Z", "05\nMar92021114:07:09"]
     unreadable = ["05-MAR-2021 14:07:09", "5-Mar-2021 14:07:09", "32-Mar-2021 10:00:00", "05-Mar-2021 14.07.09", None]
     check(spark, times.parse_positional_timestamp, dict.fromkeys(readable, 1614953229) | dict.fromkeys(unreadable))
 
@@ -50,7 +50,8 @@ def test_calendar_fields_are_utc(spark):
     def fields(text):
         return F.array(*times.calendar_parts(times.utc_clock(times.parse_timestamp(text))).values())
 
-    check(spark, fields, {"2021-01-01 00:10:59.9": [2021, 1, 1, 0, 10, 59], "2021-11-07 04:45:00": [2021, 11, 7, 4, 45, 0]})
+    new_year, clocks_go_back = "2021-01-01 00:10:59.9", "2021-11-07 04:45:00"
+    check(spark, fields, {new_year: [2021, 1, 1, 0, 10, 59], clocks_go_back: [2021, 11, 7, 4, 45, 0]})
     check(spark, lambda text: times.utc_month(times.parse_timestamp(text)), {"2021-02-01 00:00:00": "2021-02"})
 
 
@@ -66,7 +67,7 @@ def test_value_repairs(spark):
     check(spark, lambda text: values.replace_and_cast(text, "> 10k", 9999), numbers)
     check(spark, lambda text: values.ensure_suffix(text, "]"), {"[A B": "[A B]", "[A]": "[A]", "": "]", None: None})
     check(spark, lambda text: values.null_if_contains(text, "255"), {"1255": None, "255.0": None, "25.5": "25.5"})
-    check(spark, lambda text: values.equals_flag(text, "Long Haul"), {"Long Haul": True, "long haul": False, None: False})
+    check(spark, lambda text: values.equals_flag(text, "OVC"), {"OVC": True, "ovc": False, None: False})
 
 
 def test_airline_callsigns(spark):

@@ -21,8 +21,8 @@ def rank_correlation(a: pd.Series, b: pd.Series) -> float:
 
 @pytest.mark.parametrize("groups", [[], ["g"]])
 def test_positions_run_on_across_partitions(spark, many_partitions, groups):
-    rng = random.Random(0)
-    rows = [(rng.choice(["hot"] * 6 + ["a", "", None]), rng.choice([0, 0, 0, rng.randrange(50)]), i) for i in range(800)]
+    rng, names = random.Random(0), ["hot"] * 6 + ["a", "", None]
+    rows = [(rng.choice(names), rng.choice([0, 0, 0, rng.randrange(50)]), i) for i in range(800)]
     numbered = with_position(small_frame(spark, rows, "g string, x int, id int"), ["x", "id"], "n", partition_by=groups)
     earlier = (sum(other[1:] < row[1:] for other in rows if not groups or other[0] == row[0]) for row in rows)
     assert_rows(numbered, [(*row, n) for row, n in zip(rows, earlier)])

@@ -23,7 +23,8 @@ def test_only_the_first_run_needs_the_transponder_feed(spark, tiny_tables, tmp_p
 
     (output / "adsb_turnarounds/_SUCCESS").unlink()
     assert [stage for stage, done in turnarounds.stages_done(spark, str(output)).items() if done] == ["clean_adsb"]
-    assert_matches_sql(turnarounds.build_stage(spark, later_input, str(output), "turnarounds"), TURNAROUNDS, tiny_tables)
+    finished = turnarounds.build_stage(spark, later_input, str(output), "turnarounds")
+    assert_matches_sql(finished, TURNAROUNDS, tiny_tables)
     again = turnarounds.resume_turnarounds(spark, "nowhere", output_dir=str(output))
     assert_matches_sql(again, TURNAROUNDS, tiny_tables)
     with pytest.raises(ValueError, match="other settings"):

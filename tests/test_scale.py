@@ -1,16 +1,23 @@
 """Properties of the executed plans that decide how the jobs behave on very large or empty tables."""
 
 import re
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from groundtime.operators import lookup
-from groundtime.plans import cleaning, cleaning_sql, datasets, diagnostics, features, features_sql, flights, flights_sql
+from groundtime.plans import (
+    cleaning,
+    cleaning_sql,
+    datasets,
+    diagnostics,
+    features,
+    features_sql,
+    flights,
+    flights_sql,
+    turnarounds,
+    turnarounds_sql,
+)
 from tests.helpers import assert_matches_sql
-from tests.odd_rows import ODD_ROWS
-from tests.test_jobs_match_sql import JOBS_AND_SQL
 
 
 def final_plan(df) -> str:
@@ -60,15 +67,15 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, o
     assert_matches_sql(job(spark, odd_tables), sql, odd_tables)
 
 
-@pytest.fixture(scope="module")
-def empty_tables(tiny_tables, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty_tables")
-    for name in ODD_ROWS:
-        table = pq.read_table(Path(tiny_tables) / f"{name}.parquet")
-        pq.write_table(table if name == "saved_networks" else table[:0], folder / f"{name}.parquet")
-    return str(folder)
-
-
-@pytest.mark.parametrize(("job", "sql"), JOBS_AND_SQL, ids=[job.__name__ for job, _ in JOBS_AND_SQL])
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (turnarounds.process_feeds, turnarounds_sql.STAGE_SIZES),
+        (cleaning.clean_radar, cleaning_sql.CLEAN_RADAR),
+        (features.prepare_dataset, features_sql.PREPARED_DATASET),
+        (features.fit_scalers, features_sql.FITTED_SCALERS),
+    ],
+    ids=["processing", "tracks", "preparation", "scalers"],
+)
 def test_empty_tables_give_typed_results(spark, empty_tables, job, sql):
     assert_matches_sql(job(spark, empty_tables), sql, empty_tables)

@@ -22,7 +22,11 @@ def test_files_are_stacked_by_name_and_broken_lines_quarantined(spark, tmp_path)
     rows = cleaning.load_monthly_features(spark, str(tmp_path), output_dir=str(tmp_path / "out"))
     assert_rows(
         rows.select("file_name", "stand", "pax", "remark"),
-        [("jan +1%.csv", "007", 12.0, None), ("jan +1%.csv", None, None, None), ("feb.csv", None, 3.0, 'tow, then "push"')],
+        [
+            ("jan +1%.csv", "007", 12.0, None),
+            ("jan +1%.csv", None, None, None),
+            ("feb.csv", None, 3.0, 'tow, then "push"'),
+        ],
     )
     assert "tug_no" not in rows.columns
     assert list(pd.read_parquet(tmp_path / "out/monthly_features").tug_no.dropna()) == ["T1"]
@@ -62,7 +66,8 @@ def test_raw_csv_exports_give_the_same_turnarounds(spark, tiny_tables, tmp_path)
 
 
 def test_an_export_comes_back_unchanged_and_replaces_the_last(spark, tmp_path):
-    kept = ["a,b", '"', '""x', " pad ", "line\nbreak", "cr\rlf\r\n", "\\", '\\"', "#1", "007", "\t", "ЖУК\U0001d400", "\0"]
+    kept = ["a,b", '"', '""x', " pad ", "line\nbreak", "cr\rlf\r\n", "\\", '\\"']
+    kept += ["#1", "007", "\t", "ЖУК\U0001d400", "\0"]
     lost = ["", "NA", "null", None]
     rows = [(text, number, 0.1 * number + 1e-17) for number, text in enumerate(kept + lost)]
     path = str(tmp_path / "export.csv")
