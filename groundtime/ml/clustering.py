@@ -33,7 +33,8 @@ class Clusters(NamedTuple):
 def cluster_rows(df: DataFrame, n_clusters: int = DEFAULT_CLUSTERS, seed: int = DEFAULT_SEED) -> Clusters:
     """Cluster rows by their ``features``. A centre is the exact mean of its cluster's rows."""
     points = df.withColumn("_point", array_to_vector(F.col(FEATURES)))
-    if n_clusters == 1 or df.isEmpty():
+    # MLlib's k-means fails unless it can place at least two centres.
+    if n_clusters == 1 or not df.agg(F.min(FEATURES) != F.max(FEATURES)).first()[0]:
         assigned = points.withColumn("cluster", F.lit(0))
     else:
         k_means = KMeans(k=n_clusters, seed=seed, featuresCol="_point", predictionCol="cluster")

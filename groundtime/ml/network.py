@@ -22,6 +22,7 @@ from groundtime.operators.columns import require_columns
 from groundtime.operators.metrics import PREDICTED
 from groundtime.session import small_frame, timestamped
 from groundtime.sources.catalog import SAVED_NETWORKS
+from groundtime.sources.files import newest_version
 from groundtime.sources.stages import load_stage, save_stage
 
 # The slope of an activation below zero.
@@ -150,6 +151,11 @@ class Network:
         """Load what :meth:`save` wrote."""
         return cls.newest(load_stage(spark, path, SAVED_NETWORKS.schema))
 
+    @classmethod
+    def load_newest(cls, spark: SparkSession, folder: str) -> Network:
+        """Load the newest network in ``folder`` that was saved to its end."""
+        return cls.load(spark, newest_version(spark, folder, "network", "_SUCCESS"))
+
     def save(self, spark: SparkSession, folder: str) -> str:
         """Save as a one-row table under a new timestamped name in ``folder``, and return its path.
 

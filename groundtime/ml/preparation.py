@@ -26,7 +26,7 @@ from groundtime.ml.scaling import Scale, Scaler, fit_scaler, scale_columns
 from groundtime.operators.columns import fill_missing, require_columns, sparse_columns
 from groundtime.session import concurrently, timestamped
 from groundtime.sources.catalog import ROW_ID, saved_indexes
-from groundtime.sources.files import exists, list_names, read_file, write_new_file
+from groundtime.sources.files import newest_version, read_file, write_new_file
 from groundtime.sources.stages import load_stage, save_stage
 
 TARGET = "turnaroundtime_s"
@@ -42,13 +42,31 @@ LABEL_FEATURES = {
     "type": "flight_class",
     "cloud_det_lay_0": "cloud_quant_layer_0",
 }
-# Each time column under the prefix of its features. Both together give the target away; leave out
-# the end for a model that is to predict a turnaround while it is still going on.
+# Each time column under the prefix of its features.
 TIME_FEATURES = {"start": "start_datetime", "end": "end_datetime"}
 
 _DATE_FIELDS = ("month", "day")
 
 
+@dataclass(frozen=True)
+class Preparation:
+    """The choices in making the standard features.
+
+    Attributes:
+        trim_pct: The percent of targets to remove at each end. None removes only unlabelled rows.
+        min_filled: A feature with values in a smaller share of the training rows is dropped.
+        times: Which times give features. Both together give the target away, so a model for
+            turnarounds that are still going on must use only ``start``.
+    """
+
+    trim_pct: float | None = 1
+    min_filled: float = 0.35
+    times: tuple[str, ...] = ("start", "end")
+
+
+DEFAULT_PREPARATION = Preparation()
+
+
 def measures(df: DataFrame) -> list[str]:
     """Return the numeric columns that describe a turnaround: all but its id, target and saved indexes."""
     excluded = {ROW_ID, TARGET, *saved_indexes(df)}
@@ -66,15 +84,16 @@ class Recipe:
     codes: Mapping[str, str]
     measures: Mapping[str, str]
     times: Mapping[str, str]
+    min_filled: float
     flags: Mapping[str, Sequence[str]] = field(default_factory=dict)
     time_style: Literal["cyclical", "legacy", "calendar"] = "cyclical"
-    min_filled: float = 0.35
 
     @classmethod
-    def standard(cls, df: DataFrame) -> Recipe:
+    def standard(cls, df: DataFrame, preparation: Preparation = DEFAULT_PREPARATION) -> Recipe:
         """Six label codes, all measures, and dates with cyclical times of day."""
         renamed = {"cloud_h_lay_0" if name == "cloud_height_layer_0" else name: name for name in measures(df)}
-        return cls(LABEL_FEATURES, renamed, TIME_FEATURES)
+        times = {prefix: TIME_FEATURES[prefix] for prefix in preparation.times}
+        return cls(LABEL_FEATURES, renamed, times, min_filled=preparation.min_filled)
 
     @classmethod
     def calendar(cls, df: DataFrame) -> Recipe:
@@ -213,7 +232,4 @@ class Transforms:
     @classmethod
     def load_newest(cls, spark: SparkSession, folder: str) -> Transforms:
         """Load the newest version in ``folder`` that was saved to its end."""
-        for name in reversed(list_names(spark, folder)):
-            if name.startswith("transforms_") and exists(spark, f"{folder}/{name}/transforms.json"):
-                return cls.load(spark, f"{folder}/{name}")
-        raise FileNotFoundError(f"No saved transforms in {folder}")
+        return cls.load(spark, newest_version(spark, folder, "transforms", "transforms.json"))

@@ -2,8 +2,7 @@
 
 Spark's ``percentile`` gathers every distinct value in one task. Here a histogram is refined instead:
 each pass cuts the bins that hold a wanted rank into finer ones, until those hold a single value.
-A pass is one aggregate with at most :data:`BINS_PER_PASS` rows. Durations in whole seconds take two
-passes, and continuous columns a few more.
+A pass is one aggregate with at most :data:`BINS_PER_PASS` rows, and three or four passes are usual.
 """
 
 from __future__ import annotations
@@ -83,7 +82,8 @@ class OrderStatistics:
             wide = holding[holding.low < holding.high].drop_duplicates()
             if wide.empty:
                 return
-            parts = max(BINS_PER_PASS // len(wide), 2)
+            # A few times the root of a bin's rows lets two passes get down to single values.
+            parts = max(min(8 * math.isqrt(int(wide.rows.max())) + 256, BINS_PER_PASS // len(wide)), 2)
             cases = " ".join(
                 f"WHEN column = {column} AND value BETWEEN {low!r}D AND {high!r}D "
                 f"THEN {number * parts} + floor((value - ({low!r}D)) / {high - low!r}D * {parts - 1})"
@@ -109,7 +109,8 @@ def trim_percentiles(df: DataFrame, column: str, percent: float) -> DataFrame:
     The top goes first; the lower bound is then taken from what is left. Rows tied at a bound go too.
     """
     statistics = OrderStatistics(df, [column])
-    [upper] = statistics.percentiles([100 - percent])[column]
+    # The second percentile lies next to the lower bound, which is thus refined in the same passes.
+    upper, _ = statistics.percentiles([100 - percent, percent * (100 - percent) / 100])[column]
     [lower] = statistics.percentiles([percent], lowest=statistics.count(column, below=upper))[column]
     if lower is None:
         return df.where(F.lit(False))

@@ -13,16 +13,17 @@ from groundtime.operators.ordering import random_draw, with_position, with_rando
 from groundtime.session import shuffle_tasks
 
 DEFAULT_SEED = 314
-BITS_PER_PASS = 16
+MAX_BITS_PER_PASS = 16
 
 
 def _lowest_draws(draws: DataFrame, draw: Column, share: float) -> Column:
     """Return a condition that exactly ``floor(share * rows)`` rows meet: those with the lowest draws.
 
-    Each pass counts the draws by 16 more of their leading bits, within the cell that holds the cut.
+    Each pass counts the draws by some more of their leading bits, within the cell that holds the cut.
     """
-    wanted = None
-    for shift in range(64 - BITS_PER_PASS, -1, -BITS_PER_PASS):
+    wanted, shift, in_cell = None, 64, 0
+    while shift:
+        shift -= min(max(in_cell.bit_length() + 2, 10), MAX_BITS_PER_PASS, shift)
         prefix = F.shiftright(draw, shift)
         cells = draws.groupBy(prefix.alias("prefix")).count().toArrow().sort_by("prefix")
         before = np.concatenate([[0], np.cumsum(cells["count"].to_numpy())])
@@ -31,7 +32,7 @@ def _lowest_draws(draws: DataFrame, draw: Column, share: float) -> Column:
             if wanted == before[-1]:
                 return F.lit(True)
         index = int(np.searchsorted(before, wanted, side="right")) - 1
-        border = cells["prefix"][index].as_py()
+        border, in_cell = (column[index].as_py() for column in cells.columns)
         wanted -= int(before[index])
         if wanted == 0:
             return prefix < border

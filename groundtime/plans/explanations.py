@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from groundtime.ml import FEATURES, importance
 from groundtime.ml.clustering import DEFAULT_CLUSTERS, cluster_rows
 from groundtime.ml.network import LEAKY_RELU, RELU, Network
-from groundtime.ml.preparation import TARGET
+from groundtime.ml.preparation import DEFAULT_PREPARATION, TARGET, Preparation
 from groundtime.ml.scaling import Scale, scale_columns
 from groundtime.ml.training import Training
 from groundtime.operators.shuffling import DEFAULT_SEED, assign_batches
@@ -100,9 +100,10 @@ def network_importance_study(
     output_dir: str | None = None,
     architecture: Architecture = STUDY_ARCHITECTURE,
     training: Training = STUDY_TRAINING,
+    preparation: Preparation = DEFAULT_PREPARATION,
 ) -> DataFrame:
     """Prepare the data, train and validate a network, and rank all features by conditional importance."""
-    folder, prepared = output_folder(spark, output_dir), PreparedRows.of_splits(spark, data_dir)
+    folder, prepared = output_folder(spark, output_dir), PreparedRows.of_splits(spark, data_dir, preparation)
     trained = prepared.train(architecture, training)
     ranked, _ = concurrently(
         spark,

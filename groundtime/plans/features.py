@@ -12,7 +12,18 @@ from pyspark.sql import functions as F
 from groundtime.functions.values import nan_to_null, quoted
 from groundtime.ml import FEATURES, scaling
 from groundtime.ml.encoding import UNSEEN, Vocabulary, stack_labels
-from groundtime.ml.preparation import LABEL, LABEL_FEATURES, SPLIT, TARGET, FeatureModel, Recipe, Transforms, measures
+from groundtime.ml.preparation import (
+    DEFAULT_PREPARATION,
+    LABEL,
+    LABEL_FEATURES,
+    SPLIT,
+    TARGET,
+    FeatureModel,
+    Preparation,
+    Recipe,
+    Transforms,
+    measures,
+)
 from groundtime.operators.columns import fill_missing, union_all, union_labelled
 from groundtime.operators.ordering import with_position
 from groundtime.operators.rows import require_not_null
@@ -24,10 +35,10 @@ from groundtime.sources.files import write_new_file
 from groundtime.sources.stages import save_stage
 
 
-def prepare_splits(splits: DataFrame, trim_pct: float | None = 1) -> tuple[FeatureModel, DataFrame]:
+def prepare_splits(splits: DataFrame, preparation: Preparation = DEFAULT_PREPARATION) -> tuple[FeatureModel, DataFrame]:
     """Trim both splits, fit the standard features to train, and return the fit with the unscaled rows."""
-    trimmed = without_extremes(splits, trim_pct)
-    features = FeatureModel.fit(trimmed.where(IS_TRAIN), Recipe.standard(splits))
+    trimmed = without_extremes(splits, preparation.trim_pct)
+    features = FeatureModel.fit(trimmed.where(IS_TRAIN), Recipe.standard(splits, preparation))
     return features, features.transform(trimmed)
 
 
@@ -49,9 +60,11 @@ def _scaled_types(recipe: Recipe) -> dict[str, str]:
     return dict.fromkeys(recipe.types, "double")
 
 
-def prepare_features(spark: SparkSession, data_dir: str, *, trim_pct: float | None = 1) -> DataFrame:
+def prepare_features(
+    spark: SparkSession, data_dir: str, *, preparation: Preparation = DEFAULT_PREPARATION
+) -> DataFrame:
     """Turn raw rows into unscaled numbers: trim, encode labels, expand times, drop sparse columns, fill gaps."""
-    features, prepared = prepare_splits(both_splits(spark, data_dir), trim_pct)
+    features, prepared = prepare_splits(both_splits(spark, data_dir), preparation)
     return _full_width(prepared, [SPLIT, ROW_ID, LABEL], features.recipe.types)
 
 
@@ -61,11 +74,11 @@ def prepare_dataset(
     *,
     output_dir: str | None = None,
     scaler: str = "minmax",
-    trim_pct: float | None = 1,
+    preparation: Preparation = DEFAULT_PREPARATION,
 ) -> DataFrame:
     """Make model-ready train and test sets, and save the scalers and vocabularies fitted to train."""
     scaler = scaling.scaler_name(scaler)
-    features, prepared = prepare_splits(both_splits(spark, data_dir), trim_pct)
+    features, prepared = prepare_splits(both_splits(spark, data_dir), preparation)
     transforms = Transforms.fit(features, prepared.where(IS_TRAIN), scaler)
     transforms.save(output_folder(spark, output_dir))
     return _full_width(transforms.scale(prepared), [SPLIT, ROW_ID, LABEL], _scaled_types(features.recipe))

@@ -148,7 +148,7 @@ _LABELLED_TURNAROUNDS = (
     "turnaroundtime_s double, flight_type string, haul_type string, flight_class string, cloud_quant_layer_0 string"
 )
 MODEL_TRAIN = Table("model_train", _LABELLED_TURNAROUNDS)
-MODEL_TEST = Table("model_test", _LABELLED_TURNAROUNDS)
+MODEL_TEST = Table("model_test", _LABELLED_TURNAROUNDS, optional=("end_datetime", "turnaroundtime_s"))
 
 SAVED_NETWORKS = Table(
     "saved_networks",

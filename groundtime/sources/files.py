@@ -40,6 +40,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def newest_version(spark: SparkSession, folder: str, name: str, last_file: str) -> str:
+    """Return the newest timestamped version of ``name`` in ``folder`` whose ``last_file`` has been written."""
+    for entry in reversed(list_names(spark, folder)):
+        if entry.startswith(f"{name}_") and exists(spark, f"{folder}/{entry}/{last_file}"):
+            return f"{folder}/{entry}"
+    raise FileNotFoundError(f"No saved {name} in {folder}")
+
+
 def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. It gets its name only when it is complete, and never replaces another."""
     file_system, location = _locate(spark, path)

@@ -49,8 +49,10 @@ def save_stage(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Da
 
 def load_stage(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a saved stage. It is an error if it is missing, unfinished or has other columns."""
-    stage = spark.read.parquet(require_complete(spark, path))
-    expected = StructType.fromDDL(schema)
+    expected, path = StructType.fromDDL(schema), require_complete(spark, path)
+    # A partitioned table without rows has no file that could tell its schema.
+    has_files = any(not name.startswith(("_", ".")) for name in list_names(spark, path))
+    stage = (spark.read if has_files else spark.read.schema(expected)).parquet(path)
     if dict(stage.dtypes) != {field.name: field.dataType.simpleString() for field in expected}:
         raise ValueError(f"The stage at {path} has columns {stage.schema.simpleString()}, expected {schema}")
     return stage.select(*expected.names)

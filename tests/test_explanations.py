@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from groundtime.ml.backprop import State, fold, forward
+from groundtime.ml.clustering import cluster_rows
 from groundtime.ml.importance import permutation_importance
 from groundtime.plans import evaluation, evaluation_sql, explanations
-from tests.helpers import run_sql
+from tests.helpers import assert_rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +49,14 @@ def test_clusters_are_about_as_tight_as_the_best_of_ten_runs(scored):
     assert rows.sq_distance.sum() < 1.25 * min(map(lloyd, range(10)))
 
 
+@pytest.mark.parametrize("n_points", [0, 1, 3])
+def test_fewer_points_than_clusters(spark, n_points):
+    rows = spark.range(4 * n_points).selectExpr("array(double(id DIV 4), 1D) AS features")
+    clusters = cluster_rows(rows)
+    assert_rows(clusters.centres.drop("cluster", "centre"), [(4,)] * n_points)
+    assert_rows(clusters.with_distance().select("sq_distance"), [(0.0,)] * 4 * n_points)
+
+
 @pytest.mark.parametrize("job", [explanations.permutation_importance, explanations.conditional_importance])
 def test_importances_agree_with_many_plain_shuffles(spark, odd_tables, scored, job):
     rows, x, score, names = scored

@@ -56,7 +56,7 @@ def test_trimming_takes_the_top_first(spark, values, kept):
 
 @pytest.mark.parametrize(("n", "share", "first"), [(0, 0.8, 0), (1, 0.8, 0), (7, 1, 7), (3001, 0.8, 2400)])
 def test_a_split_has_exact_sizes(spark, monkeypatch, n, share, first):
-    monkeypatch.setattr(shuffling, "BITS_PER_PASS", 4)
+    monkeypatch.setattr(shuffling, "MAX_BITS_PER_PASS", 4)
     divided = shuffling.split_exact(spark.range(n), ["id"], "side", ("a", "b"), share=share)
     assert (divided.where("side = 'a'").count(), divided.count()) == (first, n)
 
