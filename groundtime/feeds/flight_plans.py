@@ -9,6 +9,7 @@ from groundtime.functions.aviation import callsign_prefix, flight_type, great_ci
 from groundtime.functions.values import ensure_suffix, null_if_contains
 from groundtime.operators.columns import without_nan
 from groundtime.operators.lookup import Lookup, lookup_first
+from groundtime.session import concurrently
 
 # Airport codes of the home country start with this.
 HOME_PREFIX = "EG"
@@ -54,25 +55,31 @@ def classify_routes(plans: DataFrame, positions: Lookup, country_prefix: str = H
     )
 
 
-def with_operator_class(plans: DataFrame, all_plans: DataFrame, *, whole_callsigns: bool = False) -> DataFrame:
-    """Add ``flight_class``: ``Commercial`` if an airline's callsign in ``all_plans`` has the same prefix.
+def airline_operators(plans: DataFrame, *, whole_callsigns: bool = False) -> Lookup:
+    """Collect the prefixes of all airline-style callsigns.
 
-    The legacy rule, ``whole_callsigns=True``, looks the prefix up among whole callsigns. Those are
-    always longer, so it finds no flight commercial.
+    The legacy rule collects ``whole_callsigns`` instead. No prefix equals one of those, so under it
+    no flight is commercial.
     """
-    if whole_callsigns:
-        return plans.withColumn("flight_class", F.lit("Non-Commercial"))
     callsign = F.col("callsign")
-    prefixes = all_plans.where(is_airline_callsign(callsign)).select(callsign_prefix(callsign).alias("prefix"))
-    airlines = Lookup.of(prefixes.distinct(), "prefix")
-    found = airlines.attach(plans, callsign_prefix(callsign), {"_airline": "prefix"}, spread_by=["row_id"])
+    operator = (callsign if whole_callsigns else callsign_prefix(callsign)).alias("operator")
+    return Lookup.of(plans.where(is_airline_callsign(callsign)).select(operator).distinct(), "operator")
+
+
+def with_operator_class(plans: DataFrame, airlines: Lookup) -> DataFrame:
+    """Add ``flight_class``: ``Commercial`` if the callsign's prefix is that of an airline."""
+    found = airlines.attach(plans, callsign_prefix(F.col("callsign")), {"_airline": "operator"}, spread_by=["row_id"])
     flight_class = F.when(F.col("_airline").isNotNull(), "Commercial").otherwise("Non-Commercial")
-    return found.select(*plans.columns, flight_class.alias("flight_class"))
+    return found.withColumn("flight_class", flight_class).drop("_airline")
 
 
 def enriched(
     plans: DataFrame, airports: DataFrame, country_prefix: str = HOME_PREFIX, *, whole_callsigns: bool = False
 ) -> DataFrame:
     """Turn raw plans into cleaned civil ones with ``flight_type``, ``haul_type`` and ``flight_class``."""
-    routed = classify_routes(plans, airport_positions(airports), country_prefix)
-    return with_operator_class(routed, plans, whole_callsigns=whole_callsigns)
+    positions, airlines = concurrently(
+        plans.sparkSession,
+        lambda: airport_positions(airports),
+        lambda: airline_operators(plans, whole_callsigns=whole_callsigns),
+    )
+    return with_operator_class(classify_routes(plans, positions, country_prefix), airlines)

@@ -63,6 +63,12 @@ class Preparation:
     min_filled: float = 0.35
     times: tuple[str, ...] = ("start", "end")
 
+    def __post_init__(self) -> None:
+        if not set(self.times) <= set(TIME_FEATURES):
+            raise ValueError(f"Unknown times {self.times}; choose from {', '.join(TIME_FEATURES)}")
+        if not 0 <= self.min_filled <= 1 or not 0 <= (self.trim_pct or 0) < 50:
+            raise ValueError("min_filled must lie between 0 and 1, and trim_pct from 0 to below 50")
+
 
 DEFAULT_PREPARATION = Preparation()
 

@@ -14,11 +14,12 @@ TRUE, PREDICTED = "true_s", "predicted_s"
 METRICS = ("mae", "mse", "rmse", "r2")
 
 
-def metric_name(name: str) -> str:
-    """Return the metric's name in lower case, or raise ``ValueError`` if there is no such metric."""
-    if name.lower() not in METRICS:
-        raise ValueError(f"Unknown metric {name!r}; choose from {', '.join(METRICS)}")
-    return name.lower()
+def metric_names(names: str | Iterable[str]) -> list[str]:
+    """Return one or several metrics' names in lower case, or raise ``ValueError`` for an unknown one."""
+    names = [name.lower() for name in ([names] if isinstance(names, str) else names)]
+    if unknown := [name for name in names if name not in METRICS]:
+        raise ValueError(f"Unknown metric {unknown[0]!r}; choose from {', '.join(METRICS)}")
+    return names
 
 
 def metric(name: str, true: Column, predicted: Column) -> Column:
@@ -27,7 +28,7 @@ def metric(name: str, true: Column, predicted: Column) -> Column:
     R2 is null for fewer than two rows. If the true value is constant, it is 1 for a perfect fit and
     otherwise 0.
     """
-    name = metric_name(name)
+    [name] = metric_names(name)
     error = predicted - true
     if name == "mae":
         return F.avg(F.abs(error))
@@ -41,15 +42,15 @@ def metric(name: str, true: Column, predicted: Column) -> Column:
     )
 
 
-def metric_columns(names: Iterable[str] = METRICS, true: str = TRUE, predicted: str = PREDICTED) -> list[Column]:
+def metric_columns(names: str | Iterable[str] = METRICS, true: str = TRUE, predicted: str = PREDICTED) -> list[Column]:
     """Return the aggregates for several metrics, each under its name."""
-    return [metric(name, F.col(true), F.col(predicted)).alias(metric_name(name)) for name in names]
+    return [metric(name, F.col(true), F.col(predicted)).alias(name) for name in metric_names(names)]
 
 
 def regression_metrics(
     df: DataFrame,
     by: Sequence[str] = (),
-    names: Iterable[str] = METRICS,
+    names: str | Iterable[str] = METRICS,
     *,
     true: str = TRUE,
     predicted: str = PREDICTED,

@@ -21,6 +21,7 @@ from groundtime.sources.catalog import (
     RADAR_PLOTS,
     ROW_ID,
     WEATHER_REPORTS,
+    read_all,
 )
 from groundtime.sources.deliveries import Delivery
 from groundtime.sources.stages import load_stage, save_stage
@@ -45,7 +46,7 @@ class Feeds:
         """
         inputs = (RADAR_PLOTS, ADSB_MESSAGES, WEATHER_REPORTS, FLIGHT_PLANS, FEATURE_FILES)
         saved_pings = load_stage(spark, pings_path, adsb.PING_SCHEMA) if pings_path else None
-        return cls(*(table.read(spark, data_dir) for table in inputs), saved_pings)
+        return cls(*read_all(spark, data_dir, *inputs), saved_pings)
 
     def with_pings_saved(self, path: str) -> Feeds:
         """Save the cleaned pings at ``path`` and go on from that copy."""
@@ -163,11 +164,8 @@ def clean_sources(
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the sensor and weather rows that later steps can't use, by reason."""
-    judged = {
-        "radar": radar.outcomes(RADAR_PLOTS.read(spark, data_dir)),
-        "adsb": adsb.outcomes(ADSB_MESSAGES.read(spark, data_dir)),
-        "weather": weather.outcomes(WEATHER_REPORTS.read(spark, data_dir)),
-    }
+    plots, messages, reports = read_all(spark, data_dir, RADAR_PLOTS, ADSB_MESSAGES, WEATHER_REPORTS)
+    judged = {"radar": radar.outcomes(plots), "adsb": adsb.outcomes(messages), "weather": weather.outcomes(reports)}
     outcomes = union_labelled({feed: rows.select("outcome") for feed, rows in judged.items()}, "feed")
     counts = outcomes.groupBy("feed", "outcome").agg(F.count("*").alias("n_rows"))
     return counts.withColumn("share", F.expr("n_rows / sum(n_rows) OVER (PARTITION BY feed)"))

@@ -11,13 +11,13 @@ from groundtime.functions.aviation import callsign_prefix, is_airline_callsign
 from groundtime.operators.ordering import with_position
 from groundtime.operators.rows import distinct_keys, require_not_null
 from groundtime.session import output_folder
-from groundtime.sources.catalog import AIRPORTS, FLIGHT_PLANS, ROW_ID
+from groundtime.sources.catalog import AIRPORTS, FLIGHT_PLANS, ROW_ID, read_all
 from groundtime.sources.csv_tables import read_exported_csv, write_csv
 
 
 def enriched_plans(spark: SparkSession, data_dir: str, *, country_prefix: str = HOME_PREFIX) -> DataFrame:
     """Label civil plans as domestic or international, short or long haul, and commercial or not."""
-    return flight_plans.enriched(FLIGHT_PLANS.read(spark, data_dir), AIRPORTS.read(spark, data_dir), country_prefix)
+    return flight_plans.enriched(*read_all(spark, data_dir, FLIGHT_PLANS, AIRPORTS), country_prefix)
 
 
 def plan_features(
@@ -31,7 +31,7 @@ def plan_features(
 
 def plan_features_literal(spark: SparkSession, data_dir: str, *, country_prefix: str = HOME_PREFIX) -> DataFrame:
     """Label the civil plans by the legacy operator rule, under which no flight is commercial."""
-    plans, airports = FLIGHT_PLANS.read(spark, data_dir), AIRPORTS.read(spark, data_dir)
+    plans, airports = read_all(spark, data_dir, FLIGHT_PLANS, AIRPORTS)
     return flight_plans.enriched(plans, airports, country_prefix, whole_callsigns=True)
 
 
@@ -51,8 +51,8 @@ def resume_plan_features(
 
 def route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up both airports of every plan and compute the great-circle distance between them."""
-    positions = flight_plans.airport_positions(AIRPORTS.read(spark, data_dir))
-    return flight_plans.with_distance(FLIGHT_PLANS.read(spark, data_dir).select(ROW_ID, "origin", "dest"), positions)
+    plans, airports = read_all(spark, data_dir, FLIGHT_PLANS, AIRPORTS)
+    return flight_plans.with_distance(plans.select(ROW_ID, "origin", "dest"), flight_plans.airport_positions(airports))
 
 
 def distinct_endpoints(spark: SparkSession, data_dir: str, *, country_prefix: str = HOME_PREFIX) -> DataFrame:

@@ -11,7 +11,7 @@ from groundtime.ml.preparation import LABEL, SPLIT, TARGET
 from groundtime.operators import columns, percentiles, rows, shuffling
 from groundtime.operators.shuffling import DEFAULT_SEED
 from groundtime.session import concurrently, small_frame
-from groundtime.sources.catalog import MODEL_TEST, MODEL_TRAIN, ROW_ID
+from groundtime.sources.catalog import MODEL_TEST, MODEL_TRAIN, ROW_ID, read_all
 
 IS_TRAIN, IS_TEST = f"{SPLIT} = 'train'", f"{SPLIT} = 'test'"
 
@@ -27,7 +27,7 @@ REGULAR_VALUES: Mapping[str, Collection] = {
 
 def each_split(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Return the two modelling tables by the name of their split."""
-    return {"train": MODEL_TRAIN.read(spark, data_dir), "test": MODEL_TEST.read(spark, data_dir)}
+    return dict(zip(("train", "test"), read_all(spark, data_dir, MODEL_TRAIN, MODEL_TEST)))
 
 
 def both_splits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from groundtime.feeds.rules import DEFAULT_RULES, TurnaroundRules
 from groundtime.operators.columns import union_labelled
 from groundtime.plans.cleaning import Feeds
 from groundtime.session import checkpoint, concurrently, output_folder
-from groundtime.sources.catalog import ADSB_MESSAGES, AIRPORTS, RADAR_PLOTS
+from groundtime.sources.catalog import ADSB_MESSAGES, AIRPORTS, RADAR_PLOTS, read_all
 from groundtime.sources.stages import is_complete, pin_settings, resume_stage, save_stage
 
 STAGES = ("clean_adsb", "plan_features", "adsb_turnarounds", "turnarounds")
@@ -27,8 +27,8 @@ def ground_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def both_sensors(spark: SparkSession, data_dir: str, rules: TurnaroundRules) -> tuple[DataFrame, DataFrame]:
     """Return the transponder turnarounds and the radar episodes, ready for ``reconciliation``."""
-    plots = RADAR_PLOTS.read(spark, data_dir)
-    return adsb.turnarounds(ground_pings(spark, data_dir), rules), radar.episodes(plots, rules)
+    messages, plots = read_all(spark, data_dir, ADSB_MESSAGES, RADAR_PLOTS)
+    return adsb.turnarounds(adsb.ground_pings(messages), rules), radar.episodes(plots, rules)
 
 
 def radar_turnarounds(spark: SparkSession, data_dir: str, *, rules: TurnaroundRules = DEFAULT_RULES) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from groundtime.functions.values import quoted
 from groundtime.operators.columns import require_columns
-from groundtime.session import output_folder
+from groundtime.session import concurrently, output_folder
 from groundtime.sources.csv_tables import scan_csv
 from groundtime.sources.deliveries import Delivery, parse_lines, scan_csv_dir
 from groundtime.sources.files import exists, require_path
@@ -111,6 +112,11 @@ class FileFeed:
         return parse_lines(spark.read.parquet(archive), self.schema)
 
 
+def read_all(spark: SparkSession, data_dir: str, *inputs: Table | FileFeed) -> list:
+    """Open several inputs side by side, since listing and checking each takes Spark a job."""
+    return concurrently(spark, *(partial(source.read, spark, data_dir) for source in inputs))
+
+
 RADAR_FILES = FileFeed(
     "radar",
     "mode_s_hex string, datetime_utc string, climb_rate_calc double, flight_level double, callsign string, site string",
