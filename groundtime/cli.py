@@ -81,16 +81,22 @@ def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for job_name, job in jobs.items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(job_name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(
+            job_name, help=about.splitlines()[0], description=about, formatter_class=argparse.RawTextHelpFormatter
+        )
         command.add_argument("--result", metavar="PATH", help="write the result to a new Parquet table")
         for parameter in _parameters(job):
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name)
                 continue
+            options = command
+            if is_dataclass(parameter.default):
+                options = command.add_argument_group(parameter.name, inspect.getdoc(parameter.default))
             for name, default in _settings(parameter.name, parameter.default):
                 is_text = isinstance(default, str) or parameter.annotation == "str | None"
                 read = str if is_text else _sequence if isinstance(default, tuple) else _literal
-                command.add_argument(f"--{name.replace('_', '-')}", type=read, default=default, help="%(default)s")
+                flag = f"--{name.replace('_', '-')}"
+                options.add_argument(flag, type=read, default=default, metavar="VALUE", help="default: %(default)s")
     return parser
 
 

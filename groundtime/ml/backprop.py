@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise, zip_longest
+from functools import cached_property
+from itertools import batched, chain, pairwise, repeat
 from math import prod
+from typing import NamedTuple
 
 import numpy as np
 
@@ -82,8 +84,15 @@ class State:
         self.vector = vector
         self.flat_weights, norms, self.momentum, self.spread, self.steps = _views(vector, layout)
         self.weights = _views(self.flat_weights, self.shapes)
+        self.layers = list(batched(self.weights[:-2], 4))
         self.norms = _views(norms, [(2, width) for width in widths[1:]])
 
+    @cached_property
+    def gradient_buffer(self) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Room for a gradient, flat and in the shapes of ``weights``. Every step reuses it."""
+        flat = np.zeros_like(self.flat_weights)
+        return flat, _views(flat, self.shapes)
+
     @staticmethod
     def pack(weights: Sequence[np.ndarray], norms: Sequence[np.ndarray]) -> np.ndarray:
         """Return the vector for these arrays and an optimiser that has not taken a step."""
@@ -94,8 +103,7 @@ class State:
 def fold(state: State, slopes: Sequence[float]) -> list[tuple[np.ndarray, np.ndarray, float]]:
     """Merge each layer's running normalisation into its linear map. The output is a layer of slope 1."""
     folded = []
-    for layer, (slope, (mean, variance)) in enumerate(zip(slopes, state.norms)):
-        weight, bias, gain, shift = state.weights[4 * layer : 4 * layer + 4]
+    for (weight, bias, gain, shift), (mean, variance), slope in zip(state.layers, state.norms, slopes):
         stretch = gain / np.sqrt(variance + NORM_EPSILON)
         folded.append((weight.T * stretch, (bias - mean) * stretch + shift, slope))
     return [*folded, (state.weights[-2].copy(), state.weights[-1].copy(), 1.0)]
@@ -115,14 +123,30 @@ def forward(folded: Sequence[tuple[np.ndarray, np.ndarray, float]], x: np.ndarra
     return output
 
 
-def gradient(
-    state: State, slopes: Sequence[float], x: np.ndarray, y: np.ndarray, how: Optimisation, rng: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Return a batch's mean loss and its gradient. Unless frozen, the running statistics move too."""
-    n, real, trail = len(y), x.dtype.type, []
-    for layer, (slope, dropout) in enumerate(zip_longest(slopes, how.dropout[: len(slopes)], fillvalue=0.0)):
-        weight, bias, gain, shift = state.weights[4 * layer : 4 * layer + 4]
-        running, z = state.norms[layer], x @ weight.T + bias
+class _Passage(NamedTuple):
+    """What a batch left behind in one hidden layer, for the way back."""
+
+    inputs: np.ndarray
+    normalised: np.ndarray
+    stretch: np.ndarray
+    passed: np.ndarray
+
+
+def _kept(shape: tuple[int, ...], dropout: float, rng: np.random.Generator) -> np.ndarray:
+    """Draw a dropout mask from 16 random bits per unit, which is several times quicker than from floats."""
+    size = prod(shape)
+    return rng.bit_generator.random_raw(size // 4 + 1).view(np.uint16)[:size].reshape(shape) >= int(dropout * 2**16)
+
+
+def _through_hidden_layers(
+    state: State, slopes: Sequence[float], x: np.ndarray, how: Optimisation, rng: np.random.Generator
+) -> tuple[np.ndarray, list[_Passage]]:
+    n, real, passages = len(x), x.dtype.type, []
+    for (weight, bias, gain, shift), running, slope, dropout in zip(
+        state.layers, state.norms, slopes, chain(how.dropout, repeat(0.0))
+    ):
+        z = x @ weight.T
+        z += bias
         mean = running[0] if how.freeze_norm else z.sum(0) / n
         z -= mean
         variance = running[1] if how.freeze_norm else np.einsum("ij,ij->j", z, z) / n
@@ -131,29 +155,40 @@ def gradient(
             running[1] += NORM_MOMENTUM * (variance * (n / max(n - 1, 1)) - running[1])
         inverse_deviation = 1 / np.sqrt(variance + NORM_EPSILON)
         z *= inverse_deviation
-        u = z * gain + shift
-        passed = (u > 0) * real(1 - slope) + real(slope)
+        output = z * gain + shift
+        passed = np.maximum(output > 0, real(slope)) if 0 <= slope <= 1 else np.where(output > 0, 1, real(slope))
         if dropout:
-            passed *= (rng.random(u.shape, dtype=np.float32) >= dropout) * real(1 / (1 - dropout))
-        trail.append((x, z, passed, gain * inverse_deviation, weight))
-        x = u * passed
+            passed *= _kept(output.shape, dropout, rng)
+            passed *= 1 / (1 - dropout)
+        passages.append(_Passage(x, z, gain * inverse_deviation, passed))
+        x = np.multiply(output, passed, out=output)
+    return x, passages
 
+
+def gradient(
+    state: State, slopes: Sequence[float], x: np.ndarray, y: np.ndarray, how: Optimisation, rng: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """Return a batch's mean loss and its gradient. Unless frozen, the running statistics move too."""
+    n, (hidden, passages) = len(y), _through_hidden_layers(state, slopes, x, how, rng)
     out_weight, out_bias = state.weights[-2:]
-    losses, d_output = how.losses(x @ out_weight + out_bias - y)
+    losses, d_output = how.losses(hidden @ out_weight + out_bias - y)
     d_output = d_output / n
-    pieces = [d_output @ x, d_output.sum(keepdims=True)]
-    d_x = np.outer(d_output, out_weight)
-    while trail:
-        x, z, passed, stretch, weight = trail.pop()
-        d_u = d_x * passed
-        d_gain = d_shift = np.zeros_like(stretch)
+
+    flat, pieces = state.gradient_buffer
+    pieces[-2][:], pieces[-1][:] = d_output @ hidden, d_output.sum()
+    d_units = np.outer(d_output, out_weight)
+    for layer, passage in reversed(list(enumerate(passages))):
+        d_weight, d_bias, d_gain, d_shift = pieces[4 * layer : 4 * layer + 4]
+        d_units *= passage.passed
         if not how.freeze_norm:
-            d_gain, d_shift = np.einsum("ij,ij->j", d_u, z), d_u.sum(0)
-            d_u -= z * (d_gain / n) + d_shift / n
-        d_z = d_u * stretch
-        pieces[:0] = [(d_z.T @ x).ravel(), d_z.sum(0), d_gain, d_shift]
-        d_x = d_z @ weight if trail else None
-    return float(losses.mean()), np.concatenate(pieces)
+            d_gain[:], d_shift[:] = np.einsum("ij,ij->j", d_units, passage.normalised), d_units.sum(0)
+            d_units -= passage.normalised * (d_gain / n) + d_shift / n
+        d_units *= passage.stretch
+        np.matmul(d_units.T, passage.inputs, out=d_weight)
+        d_bias[:] = d_units.sum(0)
+        if layer:
+            d_units = d_units @ state.layers[layer][0]
+    return float(losses.mean()), flat
 
 
 def _descend(state: State, slope: np.ndarray, how: Optimisation) -> None:

@@ -20,9 +20,8 @@ from groundtime.ml.backprop import NORM_EPSILON, State, fold, forward
 from groundtime.ml.scaling import Scale
 from groundtime.operators.columns import require_columns
 from groundtime.operators.metrics import PREDICTED
-from groundtime.session import small_frame, timestamped
+from groundtime.session import small_frame
 from groundtime.sources.catalog import SAVED_NETWORKS
-from groundtime.sources.files import newest_version
 from groundtime.sources.stages import load_stage, save_stage
 
 # The slope of an activation below zero.
@@ -92,10 +91,11 @@ class Network:
 
     def with_vector(self, vector: np.ndarray) -> Network:
         """Return a network of the same shape with the weights of a training state."""
-        state, layers = State(self.widths, vector.astype(np.float64)), []
-        for index, (slope, (mean, variance)) in enumerate(zip(self.slopes, state.norms)):
-            weight, bias, gain, shift = state.weights[4 * index : 4 * index + 4]
-            layers.append(Layer(weight, bias, mean, variance, gain, shift, slope))
+        state = State(self.widths, vector.astype(np.float64))
+        layers = [
+            Layer(weight, bias, mean, variance, gain, shift, slope)
+            for (weight, bias, gain, shift), (mean, variance), slope in zip(state.layers, state.norms, self.slopes)
+        ]
         return replace(self, layers=layers, out_weight=state.weights[-2], out_bias=float(state.weights[-1][0]))
 
     def scaled_inputs(self, df: DataFrame) -> Column:
@@ -151,19 +151,10 @@ class Network:
         """Load what :meth:`save` wrote."""
         return cls.newest(load_stage(spark, path, SAVED_NETWORKS.schema))
 
-    @classmethod
-    def load_newest(cls, spark: SparkSession, folder: str) -> Network:
-        """Load the newest network in ``folder`` that was saved to its end."""
-        return cls.load(spark, newest_version(spark, folder, "network", "_SUCCESS"))
-
-    def save(self, spark: SparkSession, folder: str) -> str:
-        """Save as a one-row table under a new timestamped name in ``folder``, and return its path.
-
-        The id is the time in microseconds, so the row is the newest of any table it is added to.
-        """
-        now, path = datetime.now(UTC), f"{folder}/{timestamped('network')}"
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save as a one-row table. The id is the time in microseconds, so later networks have higher ones."""
+        now = datetime.now(UTC)
         inputs = [(name, *scale) for name, scale in self.inputs]
         layers = [(list(layer.weight), *layer[1:]) for layer in self.layers]
         row = (int(now.timestamp() * 1e6), now, inputs, layers, self.out_weight, self.out_bias, *self.label_scale)
         save_stage(small_frame(spark, [row], SAVED_NETWORKS.schema), path)
-        return path

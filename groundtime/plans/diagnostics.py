@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from groundtime.operators.joins import semi_join_keys
 from groundtime.operators.ordering import with_position
 from groundtime.operators.summaries import cumulative_histogram
 from groundtime.plans.turnarounds import both_sensors, ground_pings, radar_turnarounds
-from groundtime.session import small_frame
+from groundtime.session import checkpoint, concurrently, small_frame
 
 
 def ping_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +131,7 @@ def match_threshold_sweep(
     Each start limit is matched afresh, because more candidates change the choices. The episodes are
     derived once.
     """
-    sensors = both_sensors(spark, data_dir, rules)
+    sensors = concurrently(spark, *(partial(checkpoint, found) for found in both_sensors(spark, data_dir, rules)))
     matchings = [
         reconciliation.matched(*sensors, replace(rules, start_tolerance_s=limit)).select(
             F.lit(limit).alias("start_limit_s"), "tt_diff"

@@ -7,6 +7,7 @@ removed. A table may have many readers but only one writer at a time.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from groundtime.operators.rows import dedup_first
 from groundtime.session import small_frame
-from groundtime.sources.files import list_names
 from groundtime.sources.stages import is_complete, save_stage
 
 COMMITS_PER_DIGEST = 16
@@ -35,10 +35,15 @@ class AppendLog:
     fold: Callable[[DataFrame], DataFrame]
 
     def version(self) -> int:
-        """Return the number of complete commits."""
-        commits = (name for name in reversed(list_names(self.spark, self.path)) if name.startswith("commit-"))
-        complete = (name for name in commits if is_complete(self.spark, f"{self.path}/{name}"))
-        return int(next(complete, "commit-0").removeprefix("commit-"))
+        """Return the number of complete commits. They have no gaps, so a binary search spares listing them all."""
+
+        def missing(version: int) -> bool:
+            return not is_complete(self.spark, self._folder("commit", version))
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
 
     def read(self) -> DataFrame:
         """Return the committed rows, partly folded."""

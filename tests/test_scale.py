@@ -30,7 +30,7 @@ def final_plan(df) -> str:
     [
         (diagnostics.greedy_match, 2),
         (diagnostics.unconfirmed_turnarounds, 2),
-        (diagnostics.match_threshold_sweep, 2),
+        (diagnostics.match_threshold_sweep, 0),
         (diagnostics.session_threshold_sweep, 1),
         (diagnostics.ping_gaps, 0),
         (diagnostics.ping_gap_histogram, 0),
