@@ -15,7 +15,7 @@ from groundtime.operators.columns import union_labelled
 from groundtime.plans.cleaning import Feeds
 from groundtime.session import checkpoint, concurrently, output_folder
 from groundtime.sources.catalog import ADSB_MESSAGES, AIRPORTS, RADAR_PLOTS, read_all
-from groundtime.sources.stages import is_complete, pin_settings, resume_stage, save_stage
+from groundtime.sources.stages import is_complete, resume_stage, save_stage
 
 STAGES = ("clean_adsb", "plan_features", "adsb_turnarounds", "turnarounds")
 
@@ -31,6 +31,10 @@ def both_sensors(spark: SparkSession, data_dir: str, rules: TurnaroundRules) ->
     return adsb.turnarounds(adsb.ground_pings(messages), rules), radar.episodes(plots, rules)
 
 
+def _save(found: DataFrame, folder: str, stage: str, rules: TurnaroundRules) -> DataFrame:
+    return save_stage(found, f"{folder}/{stage}", settings=asdict(rules))
+
+
 def radar_turnarounds(spark: SparkSession, data_dir: str, *, rules: TurnaroundRules = DEFAULT_RULES) -> DataFrame:
     """Find turnarounds in radar tracks: from an aircraft's last descending plot to its next climbing one."""
     return radar.episodes_as_turnarounds(radar.episodes(RADAR_PLOTS.read(spark, data_dir), rules))
@@ -41,7 +45,7 @@ def adsb_turnarounds(
 ) -> DataFrame:
     """Find and save turnarounds in transponder data: runs of ground pings without a long silence."""
     found = adsb.turnarounds(ground_pings(spark, data_dir), rules)
-    return save_stage(found, f"{output_folder(spark, output_dir)}/adsb_turnarounds")
+    return _save(found, output_folder(spark, output_dir), "adsb_turnarounds", rules)
 
 
 def turnarounds(
@@ -51,9 +55,9 @@ def turnarounds(
     by_transponder, by_radar = both_sensors(spark, data_dir, rules)
     folder = output_folder(spark, output_dir)
     sensors = concurrently(
-        spark, lambda: save_stage(by_transponder, f"{folder}/adsb_turnarounds"), lambda: checkpoint(by_radar)
+        spark, lambda: _save(by_transponder, folder, "adsb_turnarounds", rules), lambda: checkpoint(by_radar)
     )
-    return save_stage(reconciliation.confirmed(*sensors, rules), f"{folder}/turnarounds")
+    return _save(reconciliation.confirmed(*sensors, rules), folder, "turnarounds", rules)
 
 
 def radar_turnarounds_literal(
@@ -76,7 +80,7 @@ def turnarounds_literal(
     """Run the main job with the legacy rules on both sensors, to reproduce earlier results."""
     by_radar = radar.episodes(RADAR_PLOTS.read(spark, data_dir), rules, bridge_level=False)
     confirmed = reconciliation.confirmed(adsb_turnarounds_literal(spark, data_dir, rules=rules), by_radar, rules)
-    return save_stage(confirmed, f"{output_folder(spark, output_dir)}/turnarounds_literal")
+    return _save(confirmed, output_folder(spark, output_dir), "turnarounds_literal", rules)
 
 
 def build_stage(
@@ -84,7 +88,8 @@ def build_stage(
 ) -> DataFrame:
     """Return one stage of the main job, making only those stages that ``output_dir`` doesn't hold yet.
 
-    A half-written stage is made again. A raw feed is opened only if a stage has to be made from it.
+    A half-written stage is made again, and one made under other rules is an error. A raw feed is
+    opened only if a stage has to be made from it.
     """
 
     def earlier(name: str) -> DataFrame:
@@ -101,7 +106,8 @@ def build_stage(
     }
     if stage not in recipes:
         raise ValueError(f"Unknown stage {stage!r}; choose from {', '.join(recipes)}")
-    return resume_stage(spark, f"{output_dir}/{stage}", *recipes[stage])
+    settings = None if stage == "clean_adsb" else asdict(rules)
+    return resume_stage(spark, f"{output_dir}/{stage}", *recipes[stage], settings=settings)
 
 
 def resume_turnarounds(
@@ -117,7 +123,6 @@ def resume_turnarounds(
     The runs share nothing but the output folder, so any of them may as well follow a crash.
     """
     folder = output_folder(spark, output_dir)
-    pin_settings(spark, folder, asdict(rules))
     return [build_stage(spark, data_dir, folder, stage, rules) for stage in stops][-1]
 
 
@@ -144,9 +149,9 @@ def process_feeds(
     feeds = feeds.with_pings_saved(f"{folder}/clean_adsb")
 
     def derive_turnarounds() -> tuple[DataFrame, DataFrame]:
-        by_transponder = save_stage(adsb.turnarounds(feeds.adsb, rules), f"{folder}/adsb_turnarounds")
+        by_transponder = _save(adsb.turnarounds(feeds.adsb, rules), folder, "adsb_turnarounds", rules)
         confirmed = reconciliation.confirmed(by_transponder, radar.episodes(feeds.radar_plots, rules), rules)
-        return by_transponder, save_stage(confirmed, f"{folder}/turnarounds")
+        return by_transponder, _save(confirmed, folder, "turnarounds", rules)
 
     def enrich_plans() -> DataFrame:
         plans = flight_plans.enriched(feeds.flight_plans, airports, country_prefix)

@@ -38,34 +38,47 @@ def require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[s
     return str(path)
 
 
-def save_stage(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Save ``df`` in place of the table's old copy and return it as read back."""
+def save_stage(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), settings: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Save ``df`` in place of the table's old copy and return it as read back.
+
+    The ``settings`` it was made with go into the files' schema, where :func:`load_stage` can check them.
+    """
     spark = df.sparkSession
     path = require_replaceable(spark, path, partition_by)
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    stamped = df.withMetadata(df.columns[0], {"settings": dict(settings)}) if settings else df
+    stamped.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     log.info("Saved %s", path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def load_stage(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a saved stage. It is an error if it is missing, unfinished or has other columns."""
+def load_stage(spark: SparkSession, path: str, schema: str, settings: Mapping[str, Any] | None = None) -> DataFrame:
+    """Read a saved stage. It is an error if it is missing or unfinished, or has other columns or ``settings``."""
     expected, path = StructType.fromDDL(schema), require_complete(spark, path)
     # A partitioned table without rows has no file that could tell its schema.
     has_files = any(not name.startswith(("_", ".")) for name in list_names(spark, path))
-    stage = (spark.read if has_files else spark.read.schema(expected)).parquet(path)
-    if dict(stage.dtypes) != {field.name: field.dataType.simpleString() for field in expected}:
-        raise ValueError(f"The stage at {path} has columns {stage.schema.simpleString()}, expected {schema}")
-    return stage.select(*expected.names)
+    found = spark.read.parquet(path).schema if has_files else expected
+    if {field.simpleString() for field in found} != {field.simpleString() for field in expected}:
+        raise ValueError(f"The stage at {path} has columns {found.simpleString()}, expected {schema}")
+    if settings and (stamp := found[0].metadata.get("settings", settings)) != settings:
+        raise ValueError(f"The stage at {path} was made with other settings: {stamp}")
+    return spark.read.schema(expected).parquet(path)
 
 
 def resume_stage(
-    spark: SparkSession, path: str, schema: str, compute: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    compute: Callable[[], DataFrame],
+    partition_by: Sequence[str] = (),
+    settings: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Read the stage at ``path`` if it is complete. Otherwise compute and save it."""
     if is_complete(spark, path):
         log.info("Reusing %s", path)
-        return load_stage(spark, path, schema)
-    return save_stage(compute(), path, partition_by)
+        return load_stage(spark, path, schema, settings)
+    return save_stage(compute(), path, partition_by, settings)
 
 
 def pin_settings(spark: SparkSession, folder: str, settings: Mapping[str, Any]) -> None:
