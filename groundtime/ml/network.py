@@ -72,6 +72,7 @@ class Network:
 
     @property
     def feature_names(self) -> list[str]:
+        """The columns that the network reads, in order."""
         return [name for name, _ in self.inputs]
 
     @property
@@ -81,6 +82,7 @@ class Network:
 
     @property
     def slopes(self) -> list[float]:
+        """Each hidden layer's activation slope below zero."""
         return [layer.slope for layer in self.layers]
 
     def to_vector(self) -> np.ndarray:

@@ -51,33 +51,28 @@ def asof_join(
         raise ValueError(f"The direction must be 'forward' or 'backward', not {direction!r}")
     # Looking backward is looking forward on a mirrored time axis.
     sign = 1 if direction == "forward" else -1
-    width = tolerance_s + 1
+    asked, micros = left_seconds * sign, F.unix_micros(right_timestamp) * sign
+    spans = _spans(right.withColumn("_values", F.struct(*columns)), key, micros, tiebreak, tolerance_s)
+    same_key = [F.col(name) == F.col(f"_{name}") for name in key]
+    answers = [floor_to(asked, tolerance_s + 1) == F.col("_bucket"), asked.between(F.col("_since"), F.col("_second"))]
+    return left.join(spans, same_key + answers, "left").select(*left.columns, "_values.*")
+
 
-    micros = F.unix_micros(right_timestamp) * sign
+def _spans(right: DataFrame, key: Sequence[str], micros: Column, tiebreak: str, tolerance_s: int) -> DataFrame:
+    """Give each row the seconds ``_since`` to ``_second`` for which it is the next one, in each bucket they touch."""
     offers = right.select(
         *key,
-        F.struct(*columns).alias("_values"),
+        "_values",
         F.struct(micros, F.bitwise_not(tiebreak)).alias("_preference"),
         whole_seconds(micros).alias("_second"),
         (-whole_seconds(-micros) - tolerance_s).alias("_reach"),
     )
-    second, asked = F.col("_second"), left_seconds * sign
+    second, width = F.col("_second"), tolerance_s + 1
     buckets = F.array_distinct(F.array(floor_to(second - tolerance_s, width), floor_to(second, width)))
     previous = F.lag(second).over(Window.partitionBy(*key, "_bucket").orderBy(second))
-    spans = (
-        dedup_first(offers, [*key, "_second"], ["_preference"])
-        .withColumn("_bucket", F.explode(buckets))
-        .select(
-            *(F.col(name).alias(f"_{name}") for name in key),
-            "_bucket",
-            F.greatest(previous + 1, "_reach").alias("_since"),
-            "_second",
-            "_values",
-        )
-    )
-    same_key = [F.col(name) == F.col(f"_{name}") for name in key]
-    answers = [floor_to(asked, width) == F.col("_bucket"), asked.between(F.col("_since"), second)]
-    return left.join(spans, same_key + answers, "left").select(*left.columns, "_values.*")
+    best = dedup_first(offers, [*key, "_second"], ["_preference"]).withColumn("_bucket", F.explode(buckets))
+    since = F.greatest(previous + 1, "_reach").alias("_since")
+    return best.select(*(F.col(name).alias(f"_{name}") for name in key), "_bucket", since, second, "_values")
 
 
 def semi_join_keys(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:

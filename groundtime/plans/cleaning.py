@@ -29,7 +29,7 @@ from groundtime.sources.stages import load_stage, save_stage
 
 @dataclass(frozen=True)
 class Feeds:
-    """The five raw feeds, with their cleaned forms as ``radar, adsb, weather, plans`` and ``features``."""
+    """The five raw feeds, with their cleaned forms as properties."""
 
     radar_plots: DataFrame
     adsb_messages: DataFrame
@@ -54,22 +54,27 @@ class Feeds:
 
     @cached_property
     def radar(self) -> DataFrame:
+        """The numbered tracks. Numbering runs a job, so it happens on first use."""
         return radar.tracks(self.radar_plots)
 
     @property
     def adsb(self) -> DataFrame:
+        """The ground pings, from the saved copy if there is one."""
         return adsb.ground_pings(self.adsb_messages) if self.saved_pings is None else self.saved_pings
 
     @property
     def weather(self) -> DataFrame:
+        """The typed, usable weather reports."""
         return weather.cleaned(self.weather_reports)
 
     @property
     def plans(self) -> DataFrame:
+        """The repaired flight plans."""
         return flight_plans.cleaned(self.flight_plans)
 
     @property
     def features(self) -> DataFrame:
+        """The accepted lines of the monthly files."""
         return self.feature_files.accepted
 
     def row_counts(self) -> DataFrame:

@@ -28,7 +28,7 @@ from groundtime.operators.columns import fill_missing, union_all, union_labelled
 from groundtime.operators.ordering import with_position
 from groundtime.operators.rows import require_not_null
 from groundtime.plans.samples import IS_TEST, IS_TRAIN, both_splits, without_extremes
-from groundtime.session import concurrently, output_folder, small_frame, timestamped
+from groundtime.session import checkpoint, concurrently, output_folder, small_frame, timestamped
 from groundtime.sources.catalog import MODEL_TEST, MODEL_TRAIN, ROW_ID
 from groundtime.sources.csv_tables import read_exported_csv, write_csv
 from groundtime.sources.files import write_new_file
@@ -42,6 +42,15 @@ def prepare_splits(splits: DataFrame, preparation: Preparation = DEFAULT_PREPARA
     return features, features.transform(trimmed)
 
 
+def prepare_for_training(splits: DataFrame, preparation: Preparation, scaler: str) -> tuple[Transforms, DataFrame]:
+    """Fit all transforms to train, and return them with the checkpointed, unscaled rows of both splits."""
+    features, prepared = prepare_splits(splits, preparation)
+    rows = checkpoint(prepared)
+    if rows.where(IS_TRAIN).isEmpty() and not rows.isEmpty():
+        raise ValueError("There are test rows to predict but no training rows to learn from")
+    return Transforms.fit(features, rows.where(IS_TRAIN), scaler), rows
+
+
 def prepare_calendar(train: DataFrame) -> tuple[FeatureModel, DataFrame]:
     """Fit the calendar features to all labelled rows, and return the fit with the unscaled rows."""
     labelled = require_not_null(train, [TARGET])

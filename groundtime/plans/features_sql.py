@@ -65,7 +65,8 @@ def _scaled(
     scaler: str, rows: str, coded_on: str, fitted_on: str, codes: dict, features: dict, min_filled: float = 0.35
 ) -> str:
     names, (centre, divisor) = ["tt_s", *codes, *features], _SCALERS[scaler]
-    fitted = (f"{centre.format(n)} AS c_{n}, coalesce(nullif({divisor.format(n)}, 0), 1) AS d_{n}" for n in names)
+    fit = f"coalesce({centre}, 0) AS c_{{0}}, coalesce(nullif({divisor}, 0), 1) AS d_{{0}}"
+    fitted = (fit.format(name) for name in names)
     return f"""
         WITH prepared AS MATERIALIZED ({_unscaled(rows, coded_on, fitted_on, codes, features, min_filled)})
         SELECT split, row_id, {", ".join(f"({n} - c_{n}) / d_{n} AS {n}" for n in names)}
@@ -149,13 +150,18 @@ FITTED_SCALERS = " UNION ALL ".join(
     for scaler, (centre, divisor) in _SCALERS.items()
 )
 
+
+def _rescaled(value: str, name: str) -> str:
+    return f"({value} - coalesce(c['{name}'], 0)) / coalesce(d['{name}'], 1)"
+
+
 SCALED_MEASURES = f"""
     WITH scalers AS (
         SELECT scaler, map(list(column_name), list(centre)) AS c, map(list(column_name), list(divisor)) AS d
         FROM ({FITTED_SCALERS}) GROUP BY scaler
     )
-    SELECT row_id, scaler, {", ".join(f"(coalesce({filled(n)}, 0) - c['{n}']) / d['{n}'] AS {n}" for n in MEASURES)},
-           ({filled("turnaroundtime_s")} - c['turnaroundtime_s']) / d['turnaroundtime_s'] AS tt_scaled,
+    SELECT row_id, scaler, {", ".join(_rescaled(f"coalesce({filled(n)}, 0)", n) + f" AS {n}" for n in MEASURES)},
+           {_rescaled(filled("turnaroundtime_s"), "turnaroundtime_s")} AS tt_scaled,
            {filled("turnaroundtime_s")} AS restored_s
-    FROM (SELECT *, unnest({list(_SCALERS)}) AS scaler FROM model_test) JOIN scalers USING (scaler)
+    FROM (SELECT *, unnest({list(_SCALERS)}) AS scaler FROM model_test) LEFT JOIN scalers USING (scaler)
 """

@@ -146,6 +146,7 @@ class LiveConfirmedTurnarounds(LiveTable):
     schema, address, start = f"{reconciliation.MATCH_SCHEMA}, accepted boolean", "hex_code", "adsb_start_time"
 
     def read(self) -> DataFrame:
+        """Return the accepted pairs."""
         return super().read().where("accepted").drop("accepted")
 
     def _derive(self, evidence: DataFrame, scope: DataFrame, settled: DataFrame) -> DataFrame:
