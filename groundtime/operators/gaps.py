@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundtime.functions.times import SECONDS_PER_DAY, floor_to
-from groundtime.operators.columns import computed_once
 from groundtime.operators.episodes import summarise_slices
 from groundtime.operators.lookup import Lookup
 from groundtime.operators.rows import repeat_rows, require_not_null
 from groundtime.session import checkpoint
 
 
-def _instants(df: DataFrame, key: str, time: str, *carried: str) -> DataFrame:
-    """Missing times count 0 and go after the aggregate, where testing them doesn't parse them again."""
-    counted = require_not_null(df, [key]).groupBy(key, time, *carried).agg(F.count(time).alias("copies"))
-    return counted.where("copies > 0")
+def _instants(df: DataFrame, key: str, time: str) -> DataFrame:
+    """Count the ``copies`` of each key and time, and checkpoint them so that the input is read once."""
+    counted = require_not_null(df, [key]).groupBy(key, time).agg(F.count(time).alias("copies"))
+    # Missing times count 0. Testing that, and not the time, keeps Spark from parsing each time twice.
+    return checkpoint(counted.where("copies > 0"))
 
 
 def instant_gaps(df: DataFrame, key: str, time: str) -> DataFrame:
@@ -29,7 +29,7 @@ def instant_gaps(df: DataFrame, key: str, time: str) -> DataFrame:
     ``copies`` counts its observations, ``prev_time`` is the key's previous distinct time, and
     ``first_time`` its earliest. Observations without a key or time are left out.
     """
-    instants = checkpoint(_instants(df, key, time))
+    instants = _instants(df, key, time)
     days_in_order = Window.partitionBy(key).orderBy("slice")
     days = summarise_slices(instants, [key], time, SECONDS_PER_DAY).select(
         key,
@@ -66,13 +66,14 @@ def elapsed_episodes(df: DataFrame, key: str, time: str, shortest: int, longest:
     end, and must lie within the limits. Later observations are discarded before any is ordered,
     which leaves at most ``longest + 1`` rows per key.
     """
-    first_times = Lookup.of(df.groupBy(key).agg(F.min(time).alias("first_time")), key)
-    timed = first_times.attach(df.select(key, time), F.col(key), {"first_time": "first_time"}, spread_by=[time])
-    early = computed_once(timed, duration=F.col(time) - F.col("first_time")).where(F.col("duration") <= longest)
+    instants = _instants(df, key, time)
+    first_times = Lookup.of(instants.groupBy(key).agg(F.min(time).alias("first_time")), key)
     previous = F.lag(time).over(Window.partitionBy(key).orderBy(time))
     starts = F.array_compact(F.array(previous, F.when(F.col("copies") > 1, F.col(time))))
     return (
-        _instants(early, key, time, "duration")
+        first_times.attach(instants, F.col(key), {"first_time": "first_time"}, spread_by=[time])
+        .withColumn("duration", F.col(time) - F.col("first_time"))
+        .where(F.col("duration") <= longest)
         .withColumn("starts", starts)
         .where(F.col("duration") >= shortest)
         .select(key, F.explode("starts").alias("start"), F.col(time).alias("end"), "duration")

@@ -59,8 +59,9 @@ def test_sensor_rows_are_reduced_before_their_first_shuffle(spark, tiny_tables):
         (cleaning.load_monthly_features, cleaning_sql.MONTHLY_FEATURES),
         (flights.plan_features, flights_sql.PLAN_FEATURES),
         (features.label_decode, features_sql.DECODED_LABELS),
+        (turnarounds.adsb_turnarounds_literal, turnarounds_sql.LEGACY_ADSB_TURNAROUNDS),
     ],
-    ids=["tracks", "headers", "airports", "vocabularies"],
+    ids=["tracks", "headers", "airports", "vocabularies", "first pings"],
 )
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, odd_tables, monkeypatch, job, sql):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from groundtime.feeds.rules import TurnaroundRules
+from groundtime.operators import lookup
 from groundtime.plans import cleaning_sql, evaluation_sql, flights_sql, turnarounds_sql
 from groundtime.sources.catalog import ADSB_MESSAGES, RADAR_PLOTS
 from groundtime.sources.changelog import KeyedTable
@@ -48,6 +49,14 @@ def test_a_restarted_stream_ends_with_the_batch_result(spark, odd_tables, tmp_pa
     assert_matches_sql(job(spark, inbox.arrive(), *folders).result(), sql, odd_tables)
 
 
+def test_streamed_plans_find_their_airports_without_a_broadcast(spark, tiny_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    inbox = Inbox(tiny_tables, "flight_plans", tmp_path)
+    inbox.arrive()
+    plans = jobs.stream_plan_features(spark, inbox.arrive(), tiny_tables, str(tmp_path / "out")).result()
+    assert_matches_sql(plans, flights_sql.CLASSIFIED_ROUTES, tiny_tables)
+
+
 def test_one_sensor_runs_ahead_and_a_batch_fails_halfway(spark, odd_tables, tmp_path, monkeypatch):
     messages, plots = (Inbox(odd_tables, name, tmp_path) for name in ("adsb_messages", "radar_plots"))
     folders, pace = (messages.arrive(), plots.arrive(), str(tmp_path / "out")), jobs.Pace(max_files_per_batch=1)
