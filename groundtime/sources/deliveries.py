@@ -86,8 +86,9 @@ def _parse_fields(body: DataFrame, declared: StructType, columns: Mapping[str, s
     """Add ``record`` and ``reason``, given each line's header ``width`` and the ``places`` of the columns."""
     numeric = {field.name: field.dataType for field in declared if isinstance(field.dataType, NumericType)}
     line = F.col("line_text")
-    in_order = (_unquoted(F.expr(f"get(fields, places[{index}])")) for index in range(len(columns)))
-    texts = {name: null_if_missing(F.col("texts")[index]) for index, name in enumerate(columns)}
+    # A loop over an array, since code spelt out per column grows beyond what the JVM will compile.
+    in_order = F.transform(F.transform("places", lambda place: F.get("fields", place)), _unquoted)
+    texts = {name: F.col("texts")[index] for index, name in enumerate(columns)}
     values = texts | {name: parse_number(texts[name]).try_cast(data_type) for name, data_type in numeric.items()}
 
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
@@ -96,7 +97,7 @@ def _parse_fields(body: DataFrame, declared: StructType, columns: Mapping[str, s
         reason = reason.when(F.col("record")[name].isNull() & texts[name].isNotNull(), "bad_number")
 
     body = computed_once(body, fields=_split_fields(line))
-    body = computed_once(body, texts=F.array(*in_order))
+    body = computed_once(body, texts=F.transform(in_order, null_if_missing))
     body = computed_once(body, record=F.struct(*(values[name].alias(column) for name, column in columns.items())))
     return body.withColumn("reason", reason)
 
