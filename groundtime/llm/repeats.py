@@ -57,10 +57,11 @@ def remove_repeats(
     doc_type = texts.schema["doc"].dataType.simpleString()
 
     locate = partial(_locate_pieces, min_bytes=min_bytes)
-    places = stored(texts.mapInArrow(locate, f"doc {doc_type}, anchor long, digest long, at int, length int"))
+    schema = f"doc {doc_type}, anchor long, digest long, at int, length int, recurs boolean"
+    places = stored(texts.mapInArrow(locate, schema))
     # A window whose anchor occurs once has no equal, so most of a corpus needs no sorting.
-    shared = stored(places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
-    places = stored(places.join(shared, "anchor", "left_semi"))
+    shared = places.groupBy("anchor").agg(F.expr("count(*) > 1 OR any(recurs) AS twice")).where("twice")
+    places = stored(places.drop("recurs").join(stored(shared.select("anchor")), "anchor", "left_semi"))
 
     repeated = _repeated_in_pieces(_distinct_pieces(texts, places, max_anchor_pieces), min_bytes, shard_pieces)
     found = (
@@ -113,18 +114,21 @@ def _locate_pieces(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterato
             data = value.as_py()
             for at in range(0, len(data) - min_bytes + 1, _WINDOWS_AT_ONCE):
                 stretch = data[at : at + _WINDOWS_AT_ONCE + min_bytes - 1]
-                anchors, starts, stops = _pieces(stretch, min_bytes)
-                digests = [xxh3_64_intdigest(stretch[a:b]) for a, b in zip(starts.tolist(), stops.tolist(), strict=True)]
-                parts.append((anchors, np.array(digests, np.uint64), starts + at, stops - starts))
+                anchors, starts, stops, recurs = _pieces(stretch, min_bytes)
+                digests = [xxh3_64_intdigest(stretch[piece]) for piece in map(slice, starts.tolist(), stops.tolist())]
+                parts.append((anchors, np.array(digests, np.uint64), starts + at, stops - starts, recurs))
                 rows.extend([row] * len(anchors))
         if rows:
-            anchors, digests, starts, lengths = map(np.concatenate, zip(*parts, strict=True))
-            columns = [anchors.view(np.int64), digests.view(np.int64), starts.astype(np.int32), lengths.astype(np.int32)]
-            yield pa.record_batch([batch["doc"].take(rows), *columns], ["doc", *_PIECE, "at", "length"])
+            types = {"anchor": np.int64, "digest": np.int64, "at": np.int32, "length": np.int32, "recurs": bool}
+            columns = map(np.ndarray.astype, map(np.concatenate, zip(*parts, strict=True)), types.values())
+            yield pa.record_batch([batch["doc"].take(rows), *columns], ["doc", *types])
 
 
-def _pieces(data: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the anchor, start and stop of each piece of a text that holds at least one window."""
+def _pieces(data: bytes, min_bytes: int) -> tuple[np.ndarray, ...]:
+    """Return each piece's anchor, start and stop, and whether the anchor occurs in the text more than once.
+
+    It can do so within a single piece, whose windows may then repeat each other.
+    """
     width = 8 if min_bytes >= 16 else 1
     hashes = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=1).astype(np.uint64)
     while 4 * width <= min_bytes:
@@ -145,7 +149,10 @@ def _pieces(data: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.nda
     if (runs := edges[1:] - edges[:-1]).max() > per_window:
         cuts = -(-runs // per_window)
         edges = np.append(np.repeat(edges[:-1], cuts) + per_window * places_in_runs(cuts), len(anchors))
-    return anchors[edges[:-1]], edges[:-1], edges[1:] + (min_bytes - 1)
+    anchors = anchors[edges[:-1]]
+    small = np.sort(hashes[hashes <= anchors.max()])
+    recurs = small.searchsorted(anchors, side="right") - small.searchsorted(anchors) > 1
+    return anchors, edges[:-1], edges[1:] + (min_bytes - 1), recurs
 
 
 def _search_shards(batches: Iterable[pa.RecordBatch], min_bytes: int, shard_pieces: int) -> Iterator[pa.RecordBatch]:
