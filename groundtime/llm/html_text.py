@@ -55,6 +55,7 @@ _FURNITURE_WORDS = frozenset(
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_NAME = re.compile(r"\b(?:category|has|no|tag|with)-\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 GOOD, BAD, SHORT, NEARLY_GOOD = "good", "bad", "short", "nearly good"
 
@@ -179,8 +180,8 @@ class _BlockReader(HTMLParser):
     @classmethod
     def read(cls, html: str) -> list[Block]:
         reader = cls()
-        # Browsers read a marked section as a comment, while some versions of the parser reject unknown ones.
-        reader.feed(html.replace("<![", "<! ["))
+        # The parser raises on an unknown marked section and on a reference with thousands of digits. Browsers don't.
+        reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
         reader.close()
         reader._end_block()
         return reader._blocks
