@@ -92,9 +92,11 @@ def drop_contaminated(
     return contaminated.attach(rows, F.col("doc"), {"found": "doc"}, ["doc"]).where("found is null").select("row.*")
 
 
-def _overlaps(docs: DataFrame, items: DataFrame, rule: OverlapRule, id_col: str, item_col: str, text_col: str) -> DataFrame:
+def _overlaps(
+    docs: DataFrame, items: DataFrame, rule: OverlapRule, id_col: str, item_col: str, text_col: str
+) -> DataFrame:
     texts = docs.select(document_key(id_col, text_col).alias("doc"), text_or_empty(text_col).alias("text"))
-    tests = items.select(document_key(item_col, text_col).alias("item"), _tokens(text_or_empty(text_col)).alias("tokens"))
+    tests = items.select(document_key(item_col, text_col), _tokens(text_or_empty(text_col))).toDF("item", "tokens")
     tests = Lookup.of(tests.distinct().where(F.size("tokens") >= rule.min_tokens), "item")
 
     sized = F.struct(F.col("item").alias("key"), F.size("tokens").alias("length"))
@@ -116,7 +118,8 @@ def _overlaps(docs: DataFrame, items: DataFrame, rule: OverlapRule, id_col: str,
 
 
 def _tokens(text: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), lambda word: F.xxhash64(word))
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
 def _seeds(tokenised: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
@@ -132,13 +135,14 @@ def _seeds(tokenised: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
 
 
 def _join_seeds(corpus_seeds: DataFrame, test_seeds: DataFrame) -> DataFrame:
-    """Join on ``seed``. Test seeds too many to broadcast send a Bloom filter ahead, so few corpus seeds are shuffled."""
+    """Join on ``seed``. If the test seeds are too many to broadcast, a Bloom filter spares most of the shuffle."""
     if fits_broadcast(test_seeds.agg(F.sum(row_bytes(test_seeds))).first()[0] or 0):
         return corpus_seeds.join(F.broadcast(test_seeds), "seed")
     word = F.pmod(F.shiftright("seed", 24), F.lit(_FILTER_WORDS))
     bits = reduce(Column.bitwiseOR, (F.expr(f"shiftleft(1L, int(shiftright(seed, {6 * k}) & 63))") for k in range(4)))
     bloom = test_seeds.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-    likely = corpus_seeds.join(F.broadcast(bloom), (word == bloom.word) & (bloom.bits.bitwiseAND(bits) == bits), "left_semi")
+    passes = (word == bloom.word) & (bloom.bits.bitwiseAND(bits) == bits)
+    likely = corpus_seeds.join(F.broadcast(bloom), passes, "left_semi")
     return likely.join(test_seeds.hint("merge"), "seed")
 
 

@@ -55,7 +55,9 @@ class ChainModel:
         return scores, before + scores, _messages(scores, self.transitions.T, ends - 1, lengths, -1)
 
 
-def _messages(scores: np.ndarray, transitions: np.ndarray, origins: np.ndarray, lengths: np.ndarray, step: int) -> np.ndarray:
+def _messages(
+    scores: np.ndarray, transitions: np.ndarray, origins: np.ndarray, lengths: np.ndarray, step: int
+) -> np.ndarray:
     """Walk all chains, longest first, from their ``origins`` and return the log weight that reaches each row."""
     reaching = np.zeros_like(scores)
     rows, so_far = origins[lengths > 0], scores[:, origins[lengths > 0]]

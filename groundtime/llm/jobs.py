@@ -28,7 +28,9 @@ BENCHMARK = Table("benchmark", "item_id bigint, text string")
 PAGES = Table("pages", "page_id bigint, url string, html string")
 EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>")
 CONVERSATIONS = Table("conversations", "conv_id bigint, turn bigint, role string, text string")
-REVIEWED_FINDINGS = Table("reviewed_findings", "value string, before string, after string, path string, is_secret boolean")
+REVIEWED_FINDINGS = Table(
+    "reviewed_findings", "value string, before string, after string, path string, is_secret boolean"
+)
 
 MIN_QUALITY = 0.3
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
@@ -75,7 +77,7 @@ def archived_pages(
 def nearest_embeddings(
     spark: SparkSession, data_dir: str, *, k: int = 5, scale: int = 256, query_every: int = 50
 ) -> DataFrame:
-    """For each vector whose id is a multiple of ``query_every``, find the ``k`` others with the largest inner product."""
+    """For each vector whose id is a multiple of ``query_every``, find the ``k`` best others by inner product."""
     vectors = EMBEDDINGS.read(spark, data_dir).select("vec_id", quantise(F.col("embedding"), scale).alias("embedding"))
     return top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
@@ -86,7 +88,8 @@ def source_mix(
     """Mix the sources, weighted 1, 2 and 3 in turn, and report how many words of each document the mix takes."""
     text = F.col("text")
     docs = DOCUMENTS.read(spark, data_dir)
-    measured = stored(docs.select("doc_id", "source", word_count(text).alias("size"), prose_weight(text).alias("quality")))
+    measures = word_count(text).alias("size"), prose_weight(text).alias("quality")
+    measured = stored(docs.select("doc_id", "source", *measures))
     plan = plan_mix(
         measured,
         cyclic_weights(SOURCE_WEIGHT_CYCLE),
@@ -131,7 +134,8 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str, *, rule: OverlapRule
 
 def simhash_groups(spark: SparkSession, data_dir: str, *, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Give every document its SimHash fingerprint and the first document of its group of near duplicates."""
-    groups = near_duplicate_groups(DOCUMENTS.read(spark, data_dir), shingle_words=shingle_words, max_distance=max_distance)
+    docs = DOCUMENTS.read(spark, data_dir)
+    groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 

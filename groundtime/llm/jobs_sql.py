@@ -8,7 +8,8 @@ WITH payloads AS (
     FROM pages)
 SELECT page_id, payload_bytes,
        array_to_string([
-           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ((('0x' || substr(digest, 5 * k // 4 + 1, 2))::INT >> (3 - k % 4)) & 31)]
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+               1 + ((('0x' || substr(digest, 5 * k // 4 + 1, 2))::INT >> (3 - k % 4)) & 31)]
            FOR k IN range(32)], '') AS payload_digest,
        if(page_id = response, 'response', 'revisit') AS record_type,
        nullif(response, page_id) AS refers_to

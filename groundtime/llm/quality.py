@@ -83,7 +83,7 @@ class QualityModel:
         examples = stored(examples.select("id", "label", line_values("text").alias("values")))
         sizes = examples.select("id", (F.size("values") / len(LINE_FEATURES)).alias("lines"))
         so_far = F.sum("lines").over(Window.orderBy(draw, "id"))
-        sizes = sizes.where(F.col("lines") <= max_lines).withColumn("so_far", so_far).where(F.col("so_far") <= max_lines)
+        sizes = sizes.where(F.col("lines") <= max_lines).withColumn("fits", so_far <= max_lines).where("fits")
         sample = examples.join(F.broadcast(sizes), "id").toArrow().sort_by("id")
 
         lengths = sample["lines"].to_numpy().astype(np.int64)
@@ -118,7 +118,8 @@ class QualityModel:
         document = np.repeat(np.arange(len(texts)), lengths)
         good_chars, all_chars = (np.bincount(document, weights, len(texts)) for weights in (good * widths, widths))
         line_scores = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), good)
-        return pa.StructArray.from_arrays([good_chars / np.maximum(all_chars, 1), line_scores], ["score", "line_scores"])
+        scores = good_chars / np.maximum(all_chars, 1)
+        return pa.StructArray.from_arrays([scores, line_scores], ["score", "line_scores"])
 
 
 def _describe_lines(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -151,4 +152,5 @@ def _with_neighbours(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     before = np.roll(values, 1, axis=0) * ~is_first[:, None]
     after = np.roll(values * ~is_first[:, None], -1, axis=0)
     size = values[:, [LINE_FEATURES.index("log_words")]]
-    return np.hstack([values, values[:, _FIRST_SHARE:] * size, np.square(values[:, _FIRST_SHARE:]) * size, before, after])
+    shares = values[:, _FIRST_SHARE:]
+    return np.hstack([values, shares * size, np.square(shares) * size, before, after])

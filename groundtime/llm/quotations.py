@@ -46,9 +46,10 @@ def thread_messages(
     fenced code is never a quotation. Other columns are ignored; no rows give no rows.
     """
     turn, text = named(turn_col), text_or_empty(text_col)
+    version = F.xxhash64(named(role_col), text)
     keyed = messages.select(
         F.struct(named(conv_col).alias("id")).alias("conv"),
-        F.struct(turn.isNull().alias("last"), turn.alias("turn"), F.xxhash64(named(role_col), text).alias("version")).alias("message"),
+        F.struct(turn.isNull().alias("last"), turn.alias("turn"), version.alias("version")).alias("message"),
         named(role_col).alias("role"),
         text.alias("text"),
     )
@@ -99,19 +100,21 @@ def _parse(keyed: DataFrame, min_passage_chars: int) -> DataFrame:
     def lines_of(section: Column, number: Column) -> Column:
         def split_off_marks(line: Column) -> Column:
             marks = F.when(number % 2 == 0, F.regexp_extract(line, _QUOTE_MARKS, 0)).otherwise("")
-            return F.struct(F.regexp_count(marks, F.lit(">")).alias("level"), F.substr(line, F.length(marks) + 1).alias("body"))
+            level, body = F.regexp_count(marks, F.lit(">")), F.substr(line, F.length(marks) + 1)
+            return F.struct(level.alias("level"), body.alias("body"))
 
         fenced = F.concat(F.when(number > 0, _CODE_FENCE).otherwise(""), section)
         return F.transform(F.split(F.regexp_replace(fenced, r"\n\z", ""), "\n"), split_off_marks)
 
     def passages_at(level: Column) -> Column:
+        def hashed(passage: Column) -> Column:
+            return F.struct(level.alias("level"), F.xxhash64(passage).alias("hash"), F.length(passage).alias("chars"))
+
         bodies = F.transform(lines, lambda line: F.when(line["level"] == level, line["body"]).otherwise(""))
         passages = F.concat(bodies, F.split(F.array_join(bodies, "\n"), _PASSAGE_END))
-        normalised = F.array_distinct(F.transform(passages, lambda raw: F.regexp_replace(F.lower(raw), r"[^\p{L}\p{N}]+", "")))
-        return F.transform(
-            F.filter(normalised, lambda passage: F.length(passage) >= min_passage_chars),
-            lambda passage: F.struct(level.alias("level"), F.xxhash64(passage).alias("hash"), F.length(passage).alias("chars")),
-        )
+        normalised = F.transform(passages, lambda raw: F.regexp_replace(F.lower(raw), r"[^\p{L}\p{N}]+", ""))
+        telling = F.filter(F.array_distinct(normalised), lambda passage: F.length(passage) >= min_passage_chars)
+        return F.transform(telling, hashed)
 
     text = F.replace("text", F.lit("\r\n"), F.lit("\n"))
     text = F.when(F.col("text").contains(">"), F.regexp_replace(text, _ATTRIBUTION, "")).otherwise(text)
@@ -137,7 +140,8 @@ def _strongest_links(parsed: DataFrame) -> DataFrame:
     links = quoted.join(authors, ["conv", "hash"]).where(F.col("original") < F.col("message"))
     links = links.groupBy(*_MESSAGE, "original", "level").agg(F.sum("chars").alias("chars"))
     strongest = F.max(F.struct((-F.col("level")).alias("nearness"), "chars", "original"))
-    return links.groupBy(_MESSAGE).agg(strongest["original"].alias("original"), (-strongest["nearness"]).alias("quote_level"))
+    chosen = links.groupBy(_MESSAGE).agg(strongest.alias("link"))
+    return chosen.select(*_MESSAGE, "link.original", (-F.col("link.nearness")).alias("quote_level"))
 
 
 def _reply_order(tree: DataFrame) -> DataFrame:
@@ -156,7 +160,8 @@ def _reply_order(tree: DataFrame) -> DataFrame:
         return tree.select("conv", "number", F.col("number").alias("position")).limit(0)
     replies = stored(tree.join(branching.distinct(), "conv", "left_semi").select("conv", "number", "parent"))
     counts = replies.groupBy("conv", F.col("parent").alias("number")).agg(F.count("*").alias("n_replies"))
-    ranked = with_position(replies, ["number"], "rank", partition_by=["conv", "parent"]).join(counts, ["conv", "number"], "left")
+    ranked = with_position(replies, ["number"], "rank", partition_by=["conv", "parent"])
+    ranked = ranked.join(counts, ["conv", "number"], "left")
 
     rank = F.col("rank")
     entering = ranked.select("conv", stop("number", F.lit(0)), stop("parent", rank), F.lit(1).cast("long"))

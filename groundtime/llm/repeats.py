@@ -53,7 +53,7 @@ def remove_repeats(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    texts = docs.select(document_key(id_col, text_col).alias("doc"), text_or_empty(text_col).cast("binary").alias("data"))
+    texts = docs.select(document_key(id_col, text_col), text_or_empty(text_col).cast("binary")).toDF("doc", "data")
     doc_type = texts.schema["doc"].dataType.simpleString()
 
     locate = partial(_locate_pieces, min_bytes=min_bytes)
@@ -101,7 +101,8 @@ def _repeated_in_pieces(pieces: DataFrame, min_bytes: int, shard_pieces: int) ->
     dealt_out = distinct_windows.select("window", "anchor", "window", "copies", "content")
     shards = whole.union(dealt_out).repartition(shuffle_tasks(pieces.sparkSession), "shard_key")
     search = partial(_search_shards, min_bytes=min_bytes, shard_pieces=shard_pieces)
-    spans = stored(shards.sortWithinPartitions("shard_key").mapInArrow(search, "anchor long, digest long, start int, stop int"))
+    schema = "anchor long, digest long, start int, stop int"
+    spans = stored(shards.sortWithinPartitions("shard_key").mapInArrow(search, schema))
 
     repeated_windows = windows.join(spans.withColumnRenamed("digest", "window"), ["anchor", "window"], "left_semi")
     return spans.union(repeated_windows.select(*_PIECE, "shift", F.col("shift") + min_bytes))

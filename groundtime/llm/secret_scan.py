@@ -19,7 +19,7 @@ from groundtime.llm.frames import document_key, stored, text_or_empty
 from groundtime.session import output_folder
 
 # How the tokens of widely used services, and private keys, begin.
-ISSUER_PREFIXES = ("AKIA", "ASIA", "AIza", "eyJ", "ghp_", "gho_", "github_pat_", "glpat-", "sk_live_", "sk-", "xoxb-", "xoxp-")
+ISSUER_PREFIXES = tuple("AKIA ASIA AIza eyJ ghp_ gho_ github_pat_ glpat- sk_live_ sk- xoxb- xoxp-".split())
 # Words that placeholders and identifiers are made of.
 DICTIONARY = tuple(
     """abc access account admin and api app auth base build cache change client code com config content create data
@@ -107,7 +107,12 @@ class SecretScanner:
             return cls("1D")
 
         classifier = RandomForestClassifier(
-            labelCol="is_secret", numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="0.5", maxMemoryInMB=64, seed=seed
+            labelCol="is_secret",
+            numTrees=n_trees,
+            maxDepth=max_depth,
+            featureSubsetStrategy="0.5",
+            maxMemoryInMB=64,
+            seed=seed,
         )
         folder = output_folder(spark)
         classifier.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(sample)).save(folder)
@@ -119,16 +124,15 @@ class SecretScanner:
     def find(
         self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None
     ) -> DataFrame:
-        """Return a row per candidate: ``doc_id``, ``start`` (in characters from 0), ``length``, ``score``, ``is_secret``.
+        """Return each candidate's ``doc_id``, ``start`` (characters from 0), ``length``, ``score`` and ``is_secret``.
 
         The values themselves are left out, so that the report leaks nothing. Null ids are reported as
         null, and rows that repeat are reported once. Other columns are ignored; no rows give no rows.
         """
         scanned = self._scan(docs, document_key(id_col, text_col), text_col, path_col)
         each = scanned.select("row", "path", F.posexplode_outer(F.arrays_zip("candidates", "scores")).alias("n", "one"))
-        found = each.where("n is not null").select(
-            "row", "path", "n", "one.candidates.advance", F.length("one.candidates.value").alias("length"), F.col("one.scores").alias("score")
-        )
+        place = ("one.candidates.advance", "length(one.candidates.value) AS length")
+        found = each.where("n is not null").selectExpr("row", "path", "n", *place, "one.scores AS score")
         end = F.sum("advance").over(Window.partitionBy("row", "path").orderBy("n"))
         return found.distinct().select(
             F.col("row.id").alias("doc_id"),

@@ -74,7 +74,8 @@ def drop_near_duplicates(
     groups = _groups(docs, id_col, text_col, shingle_words, max_distance)
     firsts = groups.where(F.col("doc") == F.col("first")).select("doc")
     rows = docs.select(document_key(id_col, text_col).alias("doc"), F.struct("*").alias("row"))
-    return rows.join(firsts, "doc", "left_semi").groupBy("doc").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
+    one_row = F.min_by("row", F.to_json("row")).alias("row")
+    return rows.join(firsts, "doc", "left_semi").groupBy("doc").agg(one_row).select("row.*")
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, block_rows: int = 256) -> DataFrame:
@@ -88,14 +89,15 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, block_rows
     entries = fingerprints.select("fingerprint", F.explode(F.lit(_cell_masks(max_distance))).alias("mask"))
     entries = entries.withColumn("cell", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
     sizes = entries.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    entries = Lookup.of(sizes.where("blocks > 1"), "cell").attach(entries, F.col("cell"), {"blocks": "blocks"}, ["fingerprint"])
+    crowded = Lookup.of(sizes.where("blocks > 1"), "cell")
+    entries = crowded.attach(entries, F.col("cell"), {"blocks": "blocks"}, ["fingerprint"])
 
     blocks = F.coalesce("blocks", F.lit(1))
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
     entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     tile = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))
-    tiles = entries.select("fingerprint", "mask", tile.alias("tile"))
-    tiles = tiles.repartition(shuffle_tasks(tiles.sparkSession), "tile").sortWithinPartitions("tile", "mask", "fingerprint")
+    tiles = entries.select(tile.alias("tile"), "mask", "fingerprint")
+    tiles = tiles.repartition(shuffle_tasks(tiles.sparkSession), "tile").sortWithinPartitions(tiles.columns)
     return tiles.mapInArrow(partial(_link_tiles, max_distance=max_distance), "a long, b long")
 
 
@@ -106,7 +108,8 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array(np.array([fingerprint(text.as_py(), shingle_words) for text in texts], np.uint64).view(np.int64))
+        unsigned = np.array([fingerprint(text.as_py(), shingle_words) for text in texts], np.uint64)
+        return pa.array(unsigned.view(np.int64))
 
     data = text_or_empty(text_col).cast("binary")
     prints = stored(docs.select(document_key(id_col, text_col).alias("doc"), fingerprints(data).alias("fingerprint")))
@@ -147,7 +150,8 @@ def _tally_shared_bytes(prints: np.ndarray, masks: np.ndarray, tiles: np.ndarray
 
     n_later = np.searchsorted(lists, lists, side="right") - np.arange(len(lists)) - 1
     earlier = np.repeat(np.arange(len(lists)), n_later)
-    pairs, tally = np.unique(rows[earlier] * len(prints) + rows[earlier + 1 + places_in_runs(n_later)], return_counts=True)
+    later = earlier + 1 + places_in_runs(n_later)
+    pairs, tally = np.unique(rows[earlier] * len(prints) + rows[later], return_counts=True)
     left, right = np.divmod(pairs, len(prints))
     return left, right, tally + (_BYTES - is_free.sum(axis=1))[left]
 

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from groundtime.llm.secret_scan import DICTIONARY, ISSUER_PREFIXES
 
-_SECRET_NAMES = ("api_key", "apiKey", "token", "TOKEN", "access_token", "password", "DB_PASSWORD", "client_secret", "Bearer")
-_HARMLESS_NAMES = ("commit", "sha256", "md5", "checksum", "etag", "request_id", "uuid", "version", "integrity", "ID")
+_SECRET_NAMES = "api_key apiKey token TOKEN access_token password DB_PASSWORD client_secret Bearer".split()
+_HARMLESS_NAMES = "commit sha256 md5 checksum etag request_id uuid version integrity ID".split()
 _JOINTS = (' = "', "=", ": ", '": "', " ", " is ")
 _SECRET_PATHS = (".env", "config/production.yml", "deploy/credentials.json", "app/settings.py")
-_OTHER_PATHS = ("", "", "blog", "forum", "src/main.py", "notes.txt", "package.lock", "docs/setup.md", "tests/test_login.py")
+_PLAIN_PATHS = ("", "", "blog", "forum", "src/main.py", "notes.txt")
+_HARMLESS_PATHS = ("package.lock", "docs/setup.md", "tests/test_login.py")
 
 
 def starter_findings(spark: SparkSession, n_findings: int = 6000) -> DataFrame:
@@ -71,16 +72,17 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000) -> DataFrame:
 
     kind, naming, path = number("kind", 0, 6), number("naming", 0, 2), F.col("path")
     name = F.when(naming == 0, pick("name", _SECRET_NAMES)).when(naming == 1, pick("name", _HARMLESS_NAMES))
+    assignment = F.coalesce(F.concat(name, pick("joint", _JOINTS)), F.lit(""))
     is_exposed = (naming == 0) | ((naming == 2) & path.isin(*_SECRET_PATHS))
     return (
         spark.range(n_findings, numPartitions=1)
         .withColumn("hexadecimal", F.sha2(F.col("id").cast("string"), 512))
         .withColumn("base64", F.left(F.base64(F.unhex(hexadecimal)), F.lit(76)))
         .withColumn("letters", F.lower(F.regexp_replace(base64, "[^A-Za-z]", "")))
-        .withColumn("path", pick("path", _SECRET_PATHS + _OTHER_PATHS))
+        .withColumn("path", pick("path", _SECRET_PATHS + _PLAIN_PATHS + _HARMLESS_PATHS))
         .select(
             F.when(kind == 0, issued).when(kind <= 3, random).otherwise(harmless).alias("value"),
-            F.concat(prose("before"), F.lit(" "), F.coalesce(F.concat(name, pick("joint", _JOINTS)), F.lit(""))).alias("before"),
+            F.concat(prose("before"), F.lit(" "), assignment).alias("before"),
             F.concat(F.lit(" "), prose("after")).alias("after"),
             path,
             ((kind == 0) | ((kind <= 3) & is_exposed)).alias("is_secret"),

@@ -69,7 +69,8 @@ def top_inner_products(
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_tile(asking, offered.sort_by("id"), k, segment_lengths, skip_own_id)
 
-    tiles = in_tiles(queries, "row", rows, "column", columns).cogroup(in_tiles(candidates, "column", columns, "row", rows))
+    tiles = in_tiles(queries, "row", rows, "column", columns)
+    tiles = tiles.cogroup(in_tiles(candidates, "column", columns, "row", rows))
     found = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -93,12 +94,13 @@ def _search_tile(
     queries: pa.Table, candidates: pa.Table, k: int, segment_lengths: Sequence[int], skip_own_id: bool
 ) -> pa.Table:
     query_ids, ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
-    asking, offered = np.split(_matrix(pa.concat_tables([queries.select(["vector"]), candidates.select(["vector"])])), [len(queries)])
-    summaries = [summarise(offered, length) for length in segment_lengths]
+    both = pa.concat_tables([queries.select(["vector"]), candidates.select(["vector"])])
+    asking, offered = np.split(_matrix(both), [len(queries)])
+    summaries = {length: summarise(offered, length) for length in segment_lengths}
     scores, places = np.full((len(asking), k), _NO_SCORE), np.zeros((len(asking), k), np.int64)
     for start in range(0, len(asking), _QUERIES_AT_ONCE):
         some = slice(start, start + _QUERIES_AT_ONCE)
-        levels = [(summarise(asking[some], length), other) for length, other in zip(segment_lengths, summaries, strict=True)]
+        levels = [(summarise(asking[some], length), summary) for length, summary in summaries.items()]
         allowed = (query_ids[some, None] != ids) | (not skip_own_id)
         scores[some], places[some] = _best(asking[some], offered, levels, allowed, k)
     query, _ = filled = np.nonzero(scores != _NO_SCORE)
@@ -106,7 +108,11 @@ def _search_tile(
 
 
 def _best(
-    asking: np.ndarray, offered: np.ndarray, levels: Sequence[tuple[np.ndarray, np.ndarray]], allowed: np.ndarray, k: int
+    asking: np.ndarray,
+    offered: np.ndarray,
+    levels: Sequence[tuple[np.ndarray, np.ndarray]],
+    allowed: np.ndarray,
+    k: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return each query's ``k`` best scores and their places among the candidates.
 

@@ -111,7 +111,8 @@ class Archives:
 
     def without_payloads(self) -> Archives:
         """Read the files once, now, and keep everything but the payloads, which give way to ``payload_bytes``."""
-        return Archives(stored(self.content.withColumn("payload_bytes", F.length("payload").cast("long")).drop("payload")))
+        measured = self.content.withColumn("payload_bytes", F.length("payload").cast("long"))
+        return Archives(stored(measured.drop("payload")))
 
     @property
     def records(self) -> DataFrame:
@@ -178,7 +179,9 @@ def _page_record(date: str, id: object, url: str, payload: bytes, original: dict
     return headers | reference, http
 
 
-def _read_files(batches: Iterable[pa.RecordBatch], schema: pa.Schema, max_record_bytes: int) -> Iterator[pa.RecordBatch]:
+def _read_files(
+    batches: Iterable[pa.RecordBatch], schema: pa.Schema, max_record_bytes: int
+) -> Iterator[pa.RecordBatch]:
     rows, n_bytes = [], 0
     for location in (path for batch in batches for path in batch["path"].to_pylist()):
         store, path = _locate(location)

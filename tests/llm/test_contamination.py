@@ -45,7 +45,9 @@ def test_any_two_substitutions_in_a_window_are_tolerated_and_no_three(spark):
 def test_overlaps_equal_those_of_all_alignments(spark, monkeypatch, max_broadcast_bytes):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
     rng = random.Random(0)
-    docs, items = ([(n, " ".join(rng.choices(["yes", "No,"], k=rng.randrange(40)))) for n in range(size)] for size in (30, 15))
+    docs, items = (
+        [(n, " ".join(rng.choices(["yes", "No,"], k=rng.randrange(40)))) for n in range(size)] for size in (30, 15)
+    )
     expected = list(plain_overlaps(docs, items))
     assert len(expected) > 100
     assert_rows(find_overlaps(small_frame(spark, docs, DOCS), small_frame(spark, items, ITEMS)), expected)
@@ -54,8 +56,14 @@ def test_overlaps_equal_those_of_all_alignments(spark, monkeypatch, max_broadcas
 def test_only_contaminated_rows_go_however_odd_the_rows_are(spark):
     question = prose(30, "question")
     items = small_frame(spark, [(1, question), (1, question), (None, question), (2, None), (3, "too short")], ITEMS)
-    clean = [(1, None, 0), (2, "", 0), (3, "too short", None), (4, prose(90, 4), 1), (4, prose(90, 4), 1), (None, "a", 2)]
-    leaks = [(4, question.upper().replace(" ", " | "), 0), (None, question, 0), *[(5, f"{prose(50_000, 5)} {question}", 0)] * 2]
+    clean = [
+        (1, None, 0), (2, "", 0), (3, "too short", None), (4, prose(90, 4), 1), (4, prose(90, 4), 1), (None, "a", 2)
+    ]
+    leaks = [
+        (4, question.upper().replace(" ", " | "), 0),
+        (None, question, 0),
+        *[(5, f"{prose(50_000, 5)} {question}", 0)] * 2,
+    ]
     docs = small_frame(spark, clean + leaks, f"{DOCS}, seed int")
     assert_rows(drop_contaminated(docs, items), clean)
 
@@ -75,7 +83,10 @@ def test_a_rule_whose_masks_would_miss_overlaps_is_refused(wrong):
 def test_the_job_finds_exactly_the_items_that_documents_hold(spark, small_tables):
     def spelt_out(table):
         rows = pq.read_table(f"{small_tables}/{table}.parquet")
-        return [(key, f" {' '.join(tokens(text))} ") for key, text in zip(rows[0].to_pylist(), rows["text"].to_pylist(), strict=True)]
+        return [
+            (key, f" {' '.join(tokens(text))} ")
+            for key, text in zip(rows[0].to_pylist(), rows["text"].to_pylist(), strict=True)
+        ]
 
     items = spelt_out("benchmark")
     held = [(doc_id, item_id) for doc_id, doc in spelt_out("documents") for item_id, item in items if item in doc]

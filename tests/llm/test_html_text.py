@@ -9,7 +9,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from groundtime.llm import jobs
-from groundtime.llm.html_text import BAD, GOOD, NEARLY_GOOD, SHORT, Block, BlockRules, classify, extract_main_text, main_text
+from groundtime.llm.html_text import (
+    BAD,
+    GOOD,
+    NEARLY_GOOD,
+    SHORT,
+    Block,
+    BlockRules,
+    classify,
+    extract_main_text,
+    main_text,
+)
 from groundtime.session import small_frame
 from tests.helpers import assert_rows
 from tests.llm.texts import prose, words
@@ -27,7 +37,9 @@ def test_the_first_pass_judges_links_length_and_stop_words(text, link_density, l
 
 
 def test_without_telling_markup_short_blocks_follow_their_neighbours():
-    blocks = ['<a href="/">Home</a> | <a href="/n">News</a>', "Good morning", "<h1>Title</h1>", FIRST, "Between.", SECOND]
+    blocks = [
+        '<a href="/">Home</a> | <a href="/n">News</a>', "Good morning", "<h1>Title</h1>", FIRST, "Between.", SECOND
+    ]
     blocks += [MEDIUM, "Print this", KEYWORDS, MEDIUM, "© 2021"]
     page = "".join(f"<div>{block}</div>" for block in blocks)
     assert main_text(page).split("\n\n") == ["Title", FIRST, "Between.", SECOND, MEDIUM]
@@ -44,7 +56,8 @@ def test_furniture_goes_inside_and_outside_the_article():
 
 
 def test_references_white_space_breaks_and_unclosed_tags():
-    page = "<main><p> a&amp;b &lt;i&gt;\n\t&#233;&nbsp;&#x1F600; un<b>broken<br>line<br> <br>next<ul><li>one<li>two<!-- x -->"
+    page = "<main><p> a&amp;b &lt;i&gt;\n\t&#233;&nbsp;&#x1F600; un<b>broken<br>line<br> <br>next"
+    page += "<ul><li>one<li>two<!-- x -->"
     assert main_text(page) == "a&b <i> é 😀 unbroken line\n\nnext\n\none\n\ntwo"
 
 
@@ -70,7 +83,9 @@ def test_odd_rows(spark):
 def test_the_job_returns_each_pages_article(spark, small_tables):
     def article(page):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<br?>", "", block)).split()) for block in blocks)))
+        return "\n\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<br?>", "", block)).split()) for block in blocks))
+        )
 
     pages = pq.read_table(f"{small_tables}/pages.parquet").to_pylist()
     expected = [(page["page_id"], page["url"], text := article(page["html"]), len(text)) for page in pages]

@@ -37,7 +37,10 @@ def test_the_excess_of_full_sources_is_shared_again_until_none_is_above_its_limi
 
 def test_after_complete_epochs_documents_are_taken_in_key_order_and_by_quality(spark):
     docs = spark.range(3000, numPartitions=3).selectExpr(
-        "id AS doc_id", "if(id % 5 = 0, 'rare', 'hot') AS source", "1 + id % 7 AS size", "if(id % 2 = 0, 4D, 1D) AS quality"
+        "id AS doc_id",
+        "if(id % 5 = 0, 'rare', 'hot') AS source",
+        "1 + id % 7 AS size",
+        "if(id % 2 = 0, 4D, 1D) AS quality",
     )
     mixed = plan(docs, named_weights({"hot": 1, "rare": 6}), budget_share=0.55, seed=7)
     rows = mixed.withColumn("draw", F.xxhash64(F.lit(7), "doc_id", "size")).toPandas()
@@ -55,7 +58,9 @@ def test_odd_rows(spark):
     rows += [(4, "a", None, 1.0), (5, None, 10**15, 1.0), (6, "b", 5, 1.0)]
     docs = small_frame(spark, rows, DOCS).selectExpr("*", "'mine' AS key", "0 AS target")
     mixed = repeat_documents(plan(docs, named_weights({"a": 2, "b": 1}), budget_share=30 / (10**15 + 55)))
-    assert_rows(mixed.select("doc_id", "key", "epoch"), [(1, "mine", 0), (1, "mine", 0), (6, "mine", 0), (6, "mine", 1)])
+    assert_rows(
+        mixed.select("doc_id", "key", "epoch"), [(1, "mine", 0), (1, "mine", 0), (6, "mine", 0), (6, "mine", 1)]
+    )
 
 
 def test_no_rows_give_no_rows(spark):

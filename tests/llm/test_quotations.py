@@ -24,7 +24,8 @@ def test_nested_rewrapped_and_partial_quotations_link_to_their_originals(spark):
         "Which port should I use? The manual names two of them.",
         "> Which port should I use?\n\nTake the lower one.",
         "On Monday, Kim wrote:\r\n> the MANUAL names\r\n> two of them\r\n\r\nThat manual is outdated.",
-        "> > Which port should I use? The manual names two of them.\n> Take the lower one.\nThanks,\n> unknown words here\nit works.",
+        "> > Which port should I use? The manual names two of them.\n> Take the lower one.\n"
+        + "Thanks,\n> unknown words here\nit works.",
         ">> That manual is outdated.\n> Somebody we never heard from.\nSo it is.",
         code,
         "> Words that are only written later.",
@@ -87,4 +88,6 @@ def test_no_rows_give_no_rows(spark):
 def test_the_job_leaves_conversations_without_quotations_as_they_are(spark, tiny_tables):
     messages = pd.read_parquet(f"{tiny_tables}/conversations.parquet").sort_values("turn")
     lines = "<|" + messages.role + "|>\n" + messages.text + "<|end|>\n"
-    assert_rows(jobs.threaded_chats(spark, tiny_tables).select("conv_id", "text"), lines.groupby(messages.conv_id).sum().items())
+    assert_rows(
+        jobs.threaded_chats(spark, tiny_tables).select("conv_id", "text"), lines.groupby(messages.conv_id).sum().items()
+    )

@@ -31,7 +31,9 @@ def plain_roots(nodes, links):
 
 
 @pytest.mark.parametrize(
-    "text", ["", " \t\n", "One", "Two\vwords", "ÄB Cd e f\x1cg h", "a b a b a b a", "a b c d", prose(66_000, 0)], ids=len
+    "text",
+    ["", " \t\n", "One", "Two\vwords", "ÄB Cd e f\x1cg h", "a b a b a b a", "a b c d", prose(66_000, 0)],
+    ids=len,
 )
 def test_a_fingerprint_follows_its_definition(text):
     assert fingerprint(text.encode()) == plain_fingerprint(text)
@@ -74,6 +76,8 @@ def test_no_rows_give_no_rows(spark):
 def test_the_job_equals_comparing_all_pairs(spark, tiny_tables):
     rows = pq.read_table(f"{tiny_tables}/documents.parquet").to_pylist()
     prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in rows}
-    roots = plain_roots(prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3])
+    roots = plain_roots(
+        prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
+    )
     assert len(set(roots.values())) < len(roots)
     assert_rows(jobs.simhash_groups(spark, tiny_tables), [(doc, f"{prints[doc]:016x}", roots[doc]) for doc in prints])

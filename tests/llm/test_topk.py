@@ -14,8 +14,12 @@ VECTORS = "vec_id long, embedding array<long>"
 
 def plain_search(queries, candidates, k):
     for query_id, query in queries:
-        scores = [(-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
-        yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], start=1))
+        scores = [
+            (-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id
+        ]
+        yield from (
+            (query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], start=1)
+        )
 
 
 def test_finer_summaries_bound_the_distance_ever_more_tightly():
@@ -40,7 +44,9 @@ def test_search_is_exact_with_many_ties_and_copies(spark, blocks):
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
     table = small_frame(spark, rows, VECTORS)
-    assert_rows(top_inner_products(table.where("vec_id % 20 = 0"), table, 5, **blocks), plain_search(rows[::20], rows, 5))
+    assert_rows(
+        top_inner_products(table.where("vec_id % 20 = 0"), table, 5, **blocks), plain_search(rows[::20], rows, 5)
+    )
 
 
 def test_odd_rows(spark):

@@ -16,7 +16,9 @@ from groundtime.session import small_frame
 from tests.helpers import assert_matches_sql, assert_rows, write_rows
 
 PAGES = "page_id long, url string, html string"
-PAYLOADS = [b"first", b"looks like a start: WARC/1.1\r\n and \x1f\x8b\x08", b"", random.Random(0).randbytes(70_000), b"last"]
+PAYLOADS = [
+    b"first", b"looks like a start: WARC/1.1\r\n and \x1f\x8b\x08", b"", random.Random(0).randbytes(70_000), b"last"
+]
 LEVELS = pytest.mark.parametrize("level", [6, None], ids=["gzip", "plain"])
 
 
@@ -27,7 +29,8 @@ def records(level):
 
 def read(data):
     found = list(salvage(io.BufferedReader(io.BytesIO(data))))
-    return [item.payload for item in found if isinstance(item, Record)], [item for item in found if isinstance(item, Gap)]
+    payloads = [item.payload for item in found if isinstance(item, Record)]
+    return payloads, [item for item in found if isinstance(item, Gap)]
 
 
 @LEVELS
@@ -38,7 +41,8 @@ def test_no_changed_byte_costs_another_record_or_yields_a_wrong_payload(level):
         data[at] ^= 0x55
         payloads, gaps = read(data)
         # Some bytes, such as gzip's time stamp, are covered by no check.
-        assert (payloads, [gap[:2] for gap in gaps]) in [(PAYLOADS, []), (PAYLOADS[:1] + PAYLOADS[2:], [tuple(map(len, parts[:2]))])]
+        second_lost = (PAYLOADS[:1] + PAYLOADS[2:], [(len(parts[0]), len(parts[1]))])
+        assert (payloads, [gap[:2] for gap in gaps]) in [(PAYLOADS, []), second_lost]
 
 
 @LEVELS
@@ -68,7 +72,14 @@ def test_a_file_compressed_as_a_whole_and_an_empty_file():
 
 def test_odd_rows_come_back_and_files_of_lost_attempts_are_ignored(spark, tmp_path):
     long, folder = "<p>Größe 😀\r\n\r\n" * 300_000, tmp_path / "with space"
-    rows = [(1, "http://a/b c\r\nX: y", long), (2, "u", long), (None, "u", long), (3, None, None), (4, "u", ""), (5, "u", "tiny")]
+    rows = [
+        (1, "http://a/b c\r\nX: y", long),
+        (2, "u", long),
+        (None, "u", long),
+        (3, None, None),
+        (4, "u", ""),
+        (5, "u", "tiny"),
+    ]
     rows += [(6, "u", "tiny"), (7, "u", "repeated row"), (7, "u", "repeated row")]
     pages = small_frame(spark, rows, PAGES).selectExpr("*", "1 AS payload").coalesce(2)
     files = write_archives(pages, str(folder), min_revisit_bytes=5, file_bytes=600).collect()
@@ -77,7 +88,9 @@ def test_odd_rows_come_back_and_files_of_lost_attempts_are_ignored(spark, tmp_pa
 
     archives = Archives.read(spark, str(folder))
     found = archives.records.selectExpr("bigint(headers['page-id'])", "record_type", "string(payload)")
-    expected = [(page, "revisit", "") if page in (1, None) else (page, "response", html or "") for page, _, html in rows]
+    expected = [
+        (page, "revisit", "") if page in (1, None) else (page, "response", html or "") for page, _, html in rows
+    ]
     assert_rows(found, expected)
     with pytest.raises(FileExistsError):
         write_archives(pages, str(folder))
@@ -97,7 +110,9 @@ def test_a_folder_of_foreign_archives_is_salvaged(spark, tmp_path):
 def test_the_job_equals_its_sql_on_pages_with_many_copies(spark, tmp_path, monkeypatch, max_broadcast_bytes):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
     bodies = [None, "", "<p>é", *["<p>copied"] * 9, *map(str, range(9))]
-    write_rows(tmp_path / "pages.parquet", [{"page_id": 7 * n % 23, "html": html} for n, html in enumerate(bodies)], PAGES)
+    write_rows(
+        tmp_path / "pages.parquet", [{"page_id": 7 * n % 23, "html": html} for n, html in enumerate(bodies)], PAGES
+    )
     assert_matches_sql(jobs.archived_pages(spark, str(tmp_path)), jobs_sql.ARCHIVED_PAGES, str(tmp_path))
 
 
