@@ -14,7 +14,8 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -43,7 +44,8 @@ _BLOCK_TAGS = frozenset(
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN_TAGS = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_CONTAINER_TAGS = frozenset("div section td".split())
+_HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 _CLOSED_BY_SIBLING = frozenset("a dd dt li p td th tr".split())
 
 # Words in a class, id or ARIA role that mark an element as no part of the article.
@@ -74,13 +76,18 @@ class BlockRules:
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags. ``article`` numbers the enclosing article or main element from 1."""
+    """A run of text between block-level tags.
+
+    ``heading`` is its level, ``article`` numbers the enclosing article or main element, and ``container``
+    the nearest element that groups blocks. Each is 0 where there is none.
+    """
 
     text: str
     link_density: float
-    is_heading: bool
-    is_furniture: bool
-    article: int
+    heading: int = 0
+    is_furniture: bool = False
+    article: int = 0
+    container: int = 0
 
 
 def extract_main_text(pages: DataFrame, *, html_col: str = "html", rules: BlockRules = BlockRules()) -> DataFrame:
@@ -101,8 +108,7 @@ def extract_main_text(pages: DataFrame, *, html_col: str = "html", rules: BlockR
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """Return the main text of one page."""
-    blocks = _BlockReader.read(html)
-    has_article = any(block.article and not block.is_furniture for block in blocks)
+    blocks, has_article = _with_article(_BlockReader.read(html), rules)
     labels = inherit_labels(blocks, [classify(block, rules, has_article) for block in blocks])
     return "\n\n".join(block.text for block, label in zip(blocks, labels, strict=True) if label == GOOD)
 
@@ -133,25 +139,43 @@ def inherit_labels(blocks: Sequence[Block], labels: Sequence[str]) -> list[str]:
     def nearest(order: Sequence[int]) -> list[str]:
         def step(label: str, pair: tuple[int, int]) -> str:
             passed, reached = pair
-            if blocks[reached].article != blocks[passed].article:
-                return edge(reached)
+            if blocks[reached].article not in (0, blocks[passed].article):
+                return GOOD
             is_inset = blocks[passed].article and blocks[passed].is_furniture
             return labels[passed] if labels[passed] in (GOOD, BAD) and not is_inset else label
 
-        return list(accumulate(zip(order, order[1:], strict=False), step, initial=edge(order[0]))) if order else []
-
-    def edge(index: int) -> str:
-        return GOOD if blocks[index].article else BAD
+        edge = GOOD if blocks[order[0]].article else BAD
+        return list(accumulate(pairwise(order), step, initial=edge))
 
     def settle(block: Block, label: str, before: str, after: str) -> str:
         if label in (GOOD, BAD):
             return label
         if label == NEARLY_GOOD or block.article:
             return GOOD if GOOD in (before, after) else BAD
-        return after if block.is_heading or before == after else BAD
+        return after if block.heading or before == after else BAD
 
     order = range(len(blocks))
-    return list(map(settle, blocks, labels, nearest(order), reversed(nearest(order[::-1]))))
+    return list(map(settle, blocks, labels, nearest(order), reversed(nearest(order[::-1])))) if blocks else []
+
+
+def _with_article(blocks: list[Block], rules: BlockRules) -> tuple[list[Block], bool]:
+    """Settle which blocks lie in the article, and tell whether that is sure enough to reject all others.
+
+    Of several marked articles, the longest and those with a top heading count. If the markup names
+    none, the container with the most prose stands in, but is sure only if it holds the top heading.
+    """
+    content = [block for block in blocks if not block.is_furniture]
+    is_marked = any(block.article for block in content)
+    part = attrgetter("article" if is_marked else "container")
+    lengths: Counter[int] = Counter()
+    for block in content:
+        if block.article if is_marked else (block.heading == 1 or classify(block, rules) in (GOOD, NEARLY_GOOD)):
+            lengths[part(block)] += len(block.text)
+    longest = {number for number, _ in lengths.most_common(1)} - {0}
+    titled = {part(block) for block in content if block.heading == 1} - {0}
+    kept = longest | titled if is_marked else longest
+    settled = [block._replace(article=part(block) if part(block) in kept else 0) for block in blocks]
+    return settled, is_marked or bool(longest & titled)
 
 
 class _Element(NamedTuple):
@@ -160,9 +184,10 @@ class _Element(NamedTuple):
     tag: str
     is_unseen: bool = False
     is_link: bool = False
-    is_heading: bool = False
+    heading: int = 0
     is_furniture: bool = False
     article: int = 0
+    container: int = 0
 
 
 class _BlockReader(HTMLParser):
@@ -174,7 +199,7 @@ class _BlockReader(HTMLParser):
         self._open = [_Element("")]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._link_chars = self._articles = 0
+        self._link_chars = self._n_elements = 0
         self._after_break = False
 
     @classmethod
@@ -219,22 +244,23 @@ class _BlockReader(HTMLParser):
         is_marked = bool(attrs) and not is_main and tag not in ("html", "body") and _is_named_furniture(attrs)
         is_hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
         is_furniture = is_marked or (tag in _FURNITURE_TAGS and not (tag == "header" and self._open_tags["article"]))
-        opens_article = (is_main or tag == "article") and not parent.article
-        self._articles += opens_article
+        opens_article = is_main or tag == "article"
+        self._n_elements += 1
         return _Element(
             tag,
             is_unseen=parent.is_unseen or is_hidden or tag in _UNSEEN_TAGS or (is_marked and tag not in _BLOCK_TAGS),
             is_link=parent.is_link or (tag == "a" and "href" in attrs),
-            is_heading=tag in _HEADING_TAGS or (parent.is_heading and tag not in _BLOCK_TAGS),
+            heading=_HEADING_LEVELS.get(tag, 0) if tag in _BLOCK_TAGS else parent.heading,
             is_furniture=is_furniture or (parent.is_furniture and not is_main),
-            article=self._articles if opens_article else parent.article,
+            article=self._n_elements if opens_article else parent.article,
+            container=self._n_elements if tag in _CONTAINER_TAGS else parent.container,
         )
 
     def _end_block(self) -> None:
         inside = self._open[-1]
         if text := " ".join("".join(self._parts).split()):
-            density = self._link_chars / len(text)
-            self._blocks.append(Block(text, density, inside.is_heading, inside.is_furniture, inside.article))
+            place = (inside.heading, inside.is_furniture, inside.article, inside.container)
+            self._blocks.append(Block(text, self._link_chars / len(text), *place))
         self._parts, self._link_chars, self._after_break = [], 0, False
 
 

@@ -33,7 +33,7 @@ FIRST, SECOND, MEDIUM, KEYWORDS = prose(30, 1), prose(30, 2), prose(16, 3), " ".
     ids=["prose", "links", "medium", "no stop words", "short"],
 )
 def test_the_first_pass_judges_links_length_and_stop_words(text, link_density, label):
-    assert classify(Block(text, link_density, False, False, 0), BlockRules()) == label
+    assert classify(Block(text, link_density), BlockRules()) == label
 
 
 def test_without_telling_markup_short_blocks_follow_their_neighbours():
@@ -55,6 +55,15 @@ def test_furniture_goes_inside_and_outside_the_article():
     assert main_text(page).split("\n\n") == ["Title", FIRST, "Short.", KEYWORDS]
 
 
+@pytest.mark.parametrize("tag", ["div", "td", "article"])
+def test_the_part_with_the_title_is_told_from_unnamed_notices_and_comments(tag):
+    parts = [
+        f"<p>{SECOND}</p>", f"<h1>Title</h1><p>{FIRST}<p>{KEYWORDS}<p>{MEDIUM}<p>The end.", f"<p>Kim</p><p>{SECOND}</p>"
+    ]
+    page = "".join(f"<{tag}>{part}</{tag}>" for part in parts)
+    assert main_text(page).split("\n\n") == ["Title", FIRST, KEYWORDS, MEDIUM, "The end."]
+
+
 def test_references_white_space_breaks_and_unclosed_tags():
     page = "<main><p> a&amp;b &lt;i&gt;\n\t&#233;&nbsp;&#x1F600; un<b>broken<br>line<br> <br>next"
     page += "<ul><li>one<li>two<!-- x -->"
