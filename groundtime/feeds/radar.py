@@ -15,7 +15,7 @@ from groundtime.operators.rows import all_missing, drop_zero_signal, filter_dura
 TURNAROUND_SCHEMA = "mode_s_hex string, time_diff double, st_time double"
 
 _RATE = "climb_rate_calc"
-_NARROWEST_SLICE_S = 60
+NARROWEST_SLICE_S = 60
 
 
 def outcomes(plots: DataFrame) -> DataFrame:
@@ -29,21 +29,23 @@ def outcomes(plots: DataFrame) -> DataFrame:
     return plots.withColumn("outcome", outcome.otherwise("usable"))
 
 
-def untimed(plots: DataFrame) -> DataFrame:
-    """Return the raw plots whose time is missing or unreadable."""
-    return plots.where(parse_timestamp(F.col("datetime_utc")).isNull()).withColumn("reason", F.lit("bad_time"))
+def with_time(plots: DataFrame) -> DataFrame:
+    """Add the parsed ``time``, which is null where the text is missing or unreadable."""
+    return computed_once(plots, time=parse_timestamp(F.col("datetime_utc")))
 
 
-def tracks(plots: DataFrame) -> DataFrame:
-    """Reduce raw plots to timed, climbing or descending ones, numbered per aircraft as ``track_pos``.
+def untimed(parsed: DataFrame) -> DataFrame:
+    """Return, as they came, the plots for which :func:`with_time` found none."""
+    return parsed.where("time IS NULL").drop("time").withColumn("reason", F.lit("bad_time"))
+
+
+def tracks(parsed: DataFrame) -> DataFrame:
+    """Reduce plots :func:`with_time` to timed, climbing or descending ones, numbered per aircraft as ``track_pos``.
 
     Level plots are numbered before they are removed, so each leaves a hole in ``track_pos``.
     """
-    rated = require_not_null(plots.select("row_id", "mode_s_hex", "datetime_utc", _RATE), ["mode_s_hex", _RATE])
-    timed = computed_once(rated, time=parse_timestamp(F.col("datetime_utc"))).where("time IS NOT NULL")
-    numbered = with_position(
-        timed.drop("datetime_utc"), ["time", "row_id"], "track_pos", partition_by=["mode_s_hex"], start=1
-    )
+    timed = require_not_null(parsed.select("row_id", "mode_s_hex", "time", _RATE), ["mode_s_hex", "time", _RATE])
+    numbered = with_position(timed, ["time", "row_id"], "track_pos", partition_by=["mode_s_hex"], start=1)
     time = F.col("time")
     return drop_zero_signal(numbered, _RATE).select(
         "row_id", "mode_s_hex", time.alias("datetime_utc"), _RATE, epoch_seconds(time).alias("unix_time"), "track_pos"
@@ -78,7 +80,7 @@ def episodes(plots: DataFrame, rules: TurnaroundRules = DEFAULT_RULES, *, bridge
         time="micros",
         tiebreak="row_id",
         signal="rate",
-        slice_width=max(rules.min_duration_s, _NARROWEST_SLICE_S) * MICROS,
+        slice_width=max(rules.min_duration_s, NARROWEST_SLICE_S) * MICROS,
         min_duration=rules.min_duration_s * MICROS,
     )
     return plausible(swings, rules)

@@ -72,6 +72,16 @@ def swings_between_slices(summaries: DataFrame, key: str) -> DataFrame:
     return _swings(summaries, key, before, F.col("first"))
 
 
+def swings_between_narrow_slices(summaries: DataFrame, key: str, wider: int) -> DataFrame:
+    """Like :func:`swings_between_slices`, for slices so narrow that a key may have too many for one task.
+
+    They are ordered within ``wider`` slices, and only those are ordered per key.
+    """
+    wide = floor_to(F.col("slice"), wider)
+    inside = _swings(summaries, key, F.lag("last").over(Window.partitionBy(key, wide).orderBy("slice")), F.col("first"))
+    return swings_between_slices(merge_slices(summaries.withColumn("slice", wide), [key]), key).unionByName(inside)
+
+
 def sign_change_episodes(
     df: DataFrame, key: str, time: str, tiebreak: str, signal: str, *, slice_width: int, min_duration: int = 0
 ) -> DataFrame:
@@ -82,10 +92,9 @@ def sign_change_episodes(
     samples inside a slice need no second look.
     """
     mark = signed_mark(time, tiebreak, signal)
-    episodes = swings_between_slices(summarise_slices(df, [key], time, slice_width, mark), key)
-    if min_duration < slice_width:
+    if min_duration >= slice_width:
+        episodes = swings_between_slices(summarise_slices(df, [key], time, slice_width, mark), key)
+    else:
         # Of many samples at one instant, only the outer two can begin or end a swing that takes time.
-        instants = summarise_slices(df, [key], time, 1, mark)
-        inside = Window.partitionBy(key, floor_to(F.col("slice"), slice_width)).orderBy("slice")
-        episodes = episodes.unionByName(_swings(instants, key, F.lag("last").over(inside), F.col("first")))
+        episodes = swings_between_narrow_slices(summarise_slices(df, [key], time, 1, mark), key, slice_width)
     return episodes.where(F.col("duration") >= min_duration)

@@ -1,6 +1,6 @@
 """Lasting Parquet tables that change a little at a time.
 
-Each change is written to a new numbered folder and counts only once Spark has marked that folder
+Each change is written to a new numbered folder and counts only once that folder is marked
 complete, so a stop at any moment leaves the table as it was. Committed files are never rewritten or
 removed. A table may have many readers but only one writer at a time.
 """
@@ -8,15 +8,16 @@ removed. A table may have many readers but only one writer at a time.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.operators.rows import dedup_first
 from groundtime.session import small_frame
-from groundtime.sources.stages import is_complete, save_stage
+from groundtime.sources.files import list_names
+from groundtime.sources.stages import is_complete, write_stage
 
 COMMITS_PER_DIGEST = 16
 
@@ -26,13 +27,15 @@ class AppendLog:
     """Rows that arrive in commits. ``fold`` must shrink any run of commits without changing its meaning.
 
     Every 16th commit also writes a folded digest of the last 16, every 256th of the last 256, and so
-    on. A reader therefore opens a few dozen folders at most, however long the log has grown.
+    on. A reader therefore opens a few dozen folders at most, however long the log has grown. With a
+    ``period``, an integer worked out from each row, the folders are partitioned by it.
     """
 
     spark: SparkSession
     path: str
     schema: str
     fold: Callable[[DataFrame], DataFrame]
+    period: Column | None = None
 
     def version(self) -> int:
         """Return the number of complete commits. They have no gaps, so a binary search spares listing them all."""
@@ -45,31 +48,46 @@ class AppendLog:
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
 
-    def read(self) -> DataFrame:
-        """Return the committed rows, partly folded."""
-        return self._read(after=0, up_to=self.version())
+    def read(self, periods: Collection[int] | None = None) -> DataFrame:
+        """Return the committed rows, partly folded. Given ``periods``, no file of another one is opened."""
+        return self._read(0, self.version(), periods)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Commit ``rows`` and return them as read back."""
         version = self.version() + 1
-        committed = save_stage(rows, self._folder("commit", version))
+        self._write(rows, self._folder("commit", version))
+        if self.version() != version:
+            raise RuntimeError(f"Commit {version} to {self.path} did not take effect; is there a second writer?")
         if (span := _digest_span(version)) > 1:
-            save_stage(self.fold(self._read(after=version - span, up_to=version)), self._folder("digest", version))
-        return committed
+            self._write(self.fold(self._read(version - span, version)), self._folder("digest", version))
+        return self._scan([self._folder("commit", version)])
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self.period is None:
+            write_stage(rows, folder)
+        else:
+            write_stage(rows.withColumn("period", self.period), folder, partition_by=["period"])
 
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}-{version:010d}"
 
-    def _read(self, after: int, up_to: int) -> DataFrame:
+    def _read(self, after: int, up_to: int, periods: Collection[int] | None = None) -> DataFrame:
         folders = []
         while up_to > after:
             span = _digest_span(up_to)
             digested = span > 1 and is_complete(self.spark, self._folder("digest", up_to))
             folders.append(self._folder("digest" if digested else "commit", up_to))
             up_to -= span if digested else 1
+        if periods is not None:
+            wanted = {f"period={period}" for period in periods}
+            listed = ((folder, name) for folder in folders for name in list_names(self.spark, folder))
+            folders = [f"{folder}/{name}" for folder, name in listed if name in wanted]
+        return self._scan(folders)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
 
 def _digest_span(version: int) -> int:
@@ -83,30 +101,38 @@ class KeyedTable:
     """A table that is unique on ``key`` and stored as its inserts, updates and deletes.
 
     It starts empty and is created by the first write. A write costs only as much as it changes.
+    A ``period`` to partition by must be worked out from the key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], period: Column | None = None):
         self.key = list(key)
-        self.changes = AppendLog(spark, path, f"{schema}, change string, version bigint", self._latest)
+        self.changes = AppendLog(spark, path, f"{schema}, change string, version bigint", self._latest, period)
 
-    def read(self) -> DataFrame:
-        """Return the current rows. Filters on key columns reach the Parquet scan."""
-        return self._latest(self.changes.read()).where("change != 'delete'").drop("change", "version")
+    def read(
+        self, periods: Collection[int] | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Return the current rows, or those of some periods. ``only`` may select by key before changes are merged."""
+        return self._latest(only(self.changes.read(periods))).where("change != 'delete'").drop("change", "version")
 
     def insert_new(self, rows: DataFrame) -> None:
         """Insert the rows whose key is not stored yet, and leave stored rows as they are."""
-        self._commit(rows.join(self.read(), self.key, "left_anti").withColumn("change", F.lit("insert")))
+        self.commit(rows.join(self.read(), self.key, "left_anti").withColumn("change", F.lit("insert")))
 
     def replace(self, outdated: DataFrame, fresh: DataFrame) -> None:
-        """Turn ``outdated``, a part of :meth:`read`, into ``fresh`` by inserts, updates and deletes."""
+        """Turn ``outdated``, a part of :meth:`read`, into ``fresh``."""
+        self.commit(self.differences(outdated, fresh))
+
+    def differences(self, outdated: DataFrame, fresh: DataFrame) -> DataFrame:
+        """Return the rows to insert, update and delete, with that word as their ``change``."""
         values = F.struct(*(name for name in fresh.columns if name not in self.key))
         compared = outdated.select(*self.key, values.alias("old")).join(
             fresh.select(*self.key, values.alias("new")), self.key, "full"
         )
         change = F.expr("CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END")
-        self._commit(compared.where("old IS DISTINCT FROM new").select(*self.key, "new.*", change.alias("change")))
+        return compared.where("old IS DISTINCT FROM new").select(*self.key, "new.*", change.alias("change"))
 
-    def _commit(self, changes: DataFrame) -> None:
+    def commit(self, changes: DataFrame) -> None:
+        """Apply rows like those of :meth:`differences`, all or none."""
         self.changes.append(changes.withColumn("version", F.lit(self.changes.version() + 1).cast("long")))
 
     def _latest(self, changes: DataFrame) -> DataFrame:

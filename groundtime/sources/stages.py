@@ -14,12 +14,14 @@ from groundtime.sources.files import exists, list_names, read_file, require_path
 
 log = logging.getLogger(__name__)
 
+COMPLETE_MARKER = "_SUCCESS"
+
 _SPARK_OUTPUT_PREFIXES = ("part-", "_", ".part-", "._", ".spark-staging-")
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Tell whether a write to ``path`` ran to its end. Spark leaves the marker last."""
-    return exists(spark, f"{path}/_SUCCESS")
+    """Tell whether a write to ``path`` ran to its end. The marker is written last."""
+    return exists(spark, f"{path}/{COMPLETE_MARKER}")
 
 
 def require_complete(spark: SparkSession, path: str) -> str:
@@ -38,19 +40,32 @@ def require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[s
     return str(path)
 
 
-def save_stage(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), settings: Mapping[str, Any] | None = None
-) -> DataFrame:
-    """Save ``df`` in place of the table's old copy and return it as read back.
+def write_stage(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    settings: Mapping[str, Any] | None = None,
+    rows_per_file: int | None = None,
+) -> None:
+    """Save ``df`` in place of the table's old copy.
 
     The ``settings`` it was made with go into the files' schema, where :func:`load_stage` can check them.
     """
     spark = df.sparkSession
     path = require_replaceable(spark, path, partition_by)
     stamped = df.withMetadata(df.columns[0], {"settings": dict(settings)}) if settings else df
-    stamped.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    (writer.option("maxRecordsPerFile", rows_per_file) if rows_per_file else writer).parquet(path)
+    # Clusters may be set up not to mark finished writes.
+    if not is_complete(spark, path):
+        write_new_file(spark, f"{path}/{COMPLETE_MARKER}", b"")
     log.info("Saved %s", path)
-    return spark.read.schema(df.schema).parquet(path)
+
+
+def save_stage(df: DataFrame, path: str, partition_by: Sequence[str] = (), **options: Any) -> DataFrame:
+    """Save ``df`` by :func:`write_stage` and return it as read back."""
+    write_stage(df, path, partition_by, **options)
+    return df.sparkSession.read.schema(df.schema).parquet(str(path))
 
 
 def load_stage(spark: SparkSession, path: str, schema: str, settings: Mapping[str, Any] | None = None) -> DataFrame:
@@ -78,7 +93,7 @@ def resume_stage(
     if is_complete(spark, path):
         log.info("Reusing %s", path)
         return load_stage(spark, path, schema, settings)
-    return save_stage(compute(), path, partition_by, settings)
+    return save_stage(compute(), path, partition_by, settings=settings)
 
 
 def pin_settings(spark: SparkSession, folder: str, settings: Mapping[str, Any]) -> None:

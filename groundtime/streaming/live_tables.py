@@ -2,15 +2,17 @@
 
 A late ping can unite two sessions and a late plot can undo a match, so results must be revisable.
 Each table keeps the slice summaries of ``operators.episodes`` as its evidence; raw rows are never
-read twice. A batch adds its summaries, and only the aircraft it mentions are derived again, from
-shortly before their earliest new observation. Work thus follows the size and lateness of a batch,
-not the length of the history. Applying a batch again changes nothing, which makes retries safe.
+read twice. Time is cut into *spans* a little longer than the longest turnaround. A batch adds its
+summaries, and each aircraft it mentions is derived again in just the spans around its new observations.
+Both logs are partitioned by time, so work follows what a batch touches, not how late it is or how long
+the history has grown. Applying a batch again changes nothing, which makes retries safe.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from dataclasses import asdict
+from itertools import count
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,14 +26,18 @@ from groundtime.operators.episodes import (
     sessions_from_slices,
     signed_mark,
     summarise_slices,
+    swings_between_narrow_slices,
     swings_between_slices,
 )
+from groundtime.session import checkpoint
 from groundtime.sources.changelog import AppendLog, KeyedTable
 from groundtime.sources.files import exists, write_new_file
 from groundtime.sources.stages import pin_settings
 
 OBSERVATION_SCHEMA = "hex_code string, micros bigint, row_id bigint, rate double, sensor string"
 
+SPANS_PER_PERIOD = 16
+
 _TRACK = ("hex_code", "sensor")
 _MARK = "struct<time: bigint, tiebreak: bigint, sign: tinyint>"
 _EVIDENCE_SCHEMA = f"hex_code string, sensor string, slice bigint, first {_MARK}, last {_MARK}"
@@ -63,8 +69,13 @@ class LiveTable(ABC):
 
     def __init__(self, spark: SparkSession, path: str, rules: TurnaroundRules = DEFAULT_RULES):
         self.spark, self.path, self.rules = spark, str(path), rules
-        self.rows = KeyedTable(spark, f"{path}/rows", self.schema, [self.address, self.start])
-        self.evidence = AppendLog(spark, f"{path}/evidence", _EVIDENCE_SCHEMA, lambda log: merge_slices(log, _TRACK))
+        # Short of a chain of matches, nothing that an observation changes or an episode rests on is a span away.
+        self._span_s = rules.max_duration_s + 4 * max(rules.max_silence_s, rules.start_tolerance_s)
+        by_start, by_slice = self._period(F.col(self.start)), self._period(_slice_start())
+        self.rows = KeyedTable(spark, f"{path}/rows", self.schema, [self.address, self.start], by_start)
+        self.evidence = AppendLog(
+            spark, f"{path}/evidence", _EVIDENCE_SCHEMA, lambda log: merge_slices(log, _TRACK), by_slice
+        )
 
     def read(self) -> DataFrame:
         """Return what the batch job would make of all observations applied so far."""
@@ -72,28 +83,23 @@ class LiveTable(ABC):
 
     def apply(self, batch: DataFrame) -> None:
         """Take in a batch of observations, and insert, update and delete the rows it affects."""
-        pin_settings(self.spark, self.path, asdict(self.rules))
+        pin_settings(self.spark, self.path, asdict(self.rules) | {"spans_per_period": SPANS_PER_PERIOD})
         mark = signed_mark("micros", "row_id", "rate")
         added = self.evidence.append(summarise_slices(batch, _TRACK, "micros", self._slice_width(), mark))
 
-        # An observation can change an episode that began a full duration earlier, and through it a
-        # neighbour within the margin. Deriving those again takes one more margin of context.
-        margin_s = max(self.rules.max_silence_s, self.rules.start_tolerance_s) + 1
-        since = (whole_seconds(F.min("first.time")) - self.rules.max_duration_s - margin_s).alias("since")
-        horizon = added.agg(since).first().since
-        if horizon is None:
+        touched = added.select("hex_code", self._span(_slice_start()).alias("span"))
+        # The calendar bounds this list, at a few hundred spans a year under the usual rules.
+        spans = touched.agg(F.collect_set("span")).first()[0]
+        if not spans:
             return
-        scope = added.groupBy("hex_code").agg(since)
-
-        last = F.col("last.time")
-        recent = self.evidence.read().where(last >= (horizon - margin_s) * MICROS).join(scope, "hex_code")
-        needed = recent.where(last >= (F.col("since") - margin_s) * MICROS)
-        evidence = merge_slices(needed.repartition("hex_code"), _TRACK)
-
-        scope = scope.withColumnRenamed("hex_code", self.address)
-        stored = self.rows.read().where(F.col(self.start) >= horizon - 2 * margin_s).join(scope, self.address)
-        affected = F.col(self.start) >= F.col("since")
-        self.rows.replace(stored.where(affected), self._derive(evidence, scope, settled=stored.where(~affected)))
+        for reach in (4**attempt for attempt in count()):
+            scope, context = _around(touched, 1, reach), _around(touched, 2, reach + 1)
+            periods = {period for span in spans for period in _periods(span - 2, span + reach + 1)}
+            evidence = self._within(self.evidence.read(periods), context, _slice_start())
+            stored = self.rows.read(periods, lambda changes: self._within(changes, context))
+            if (changes := self._changes(merge_slices(evidence, _TRACK), stored, scope)) is not None:
+                self.rows.commit(changes)
+                return
 
     def deliver(self, name: str, batch: DataFrame) -> bool:
         """Apply a named delivery unless it has been applied to its end before. Tell whether it was new."""
@@ -105,8 +111,20 @@ class LiveTable(ABC):
         return True
 
     @abstractmethod
-    def _derive(self, evidence: DataFrame, scope: DataFrame, settled: DataFrame) -> DataFrame:
-        """Derive each aircraft's rows from its ``since`` in ``scope`` on. ``settled`` are the rows just before."""
+    def _changes(self, evidence: DataFrame, stored: DataFrame, scope: DataFrame) -> DataFrame | None:
+        """Return the changes to the rows that start in ``scope``, or None if later rows may have to change too."""
+
+    def _span(self, seconds: Column) -> Column:
+        return F.floor(seconds / self._span_s)
+
+    def _period(self, seconds: Column) -> Column:
+        return F.floor(self._span(seconds) / SPANS_PER_PERIOD)
+
+    def _within(self, rows: DataFrame, spans: DataFrame, seconds: Column | None = None, how: str = "semi") -> DataFrame:
+        """Keep the rows whose aircraft and time, by default their start, lie in one of the ``spans``."""
+        address = F.col(self.address if self.address in rows.columns else "hex_code")
+        span = self._span(F.col(self.start) if seconds is None else seconds)
+        return rows.join(spans, (address == F.col("aircraft")) & (span == F.col("span")), how)
 
     def _slice_width(self) -> Column:
         radar_width = max(self.rules.min_duration_s * MICROS, 1)
@@ -119,7 +137,12 @@ class LiveTable(ABC):
         return adsb.sessions_as_turnarounds(sessions, self.rules)
 
     def _radar_episodes(self, evidence: DataFrame) -> DataFrame:
-        return radar.plausible(swings_between_slices(evidence.where("sensor = 'radar'"), "hex_code"), self.rules)
+        slices = evidence.where("sensor = 'radar'")
+        if self.rules.min_duration_s >= radar.NARROWEST_SLICE_S:
+            swings = swings_between_slices(slices, "hex_code")
+        else:
+            swings = swings_between_narrow_slices(slices, "hex_code", radar.NARROWEST_SLICE_S * MICROS)
+        return radar.plausible(swings, self.rules)
 
 
 class LiveTransponderTurnarounds(LiveTable):
@@ -127,8 +150,9 @@ class LiveTransponderTurnarounds(LiveTable):
 
     schema, address, start = adsb.TURNAROUND_SCHEMA, "hex_code", "start_time"
 
-    def _derive(self, evidence: DataFrame, scope: DataFrame, settled: DataFrame) -> DataFrame:
-        return _in_scope(self._transponder_turnarounds(evidence), scope, self.address, self.start)
+    def _changes(self, evidence: DataFrame, stored: DataFrame, scope: DataFrame) -> DataFrame:
+        fresh = self._transponder_turnarounds(evidence)
+        return self.rows.differences(self._within(stored, scope), self._within(fresh, scope))
 
 
 class LiveRadarTurnarounds(LiveTable):
@@ -136,8 +160,9 @@ class LiveRadarTurnarounds(LiveTable):
 
     schema, address, start = radar.TURNAROUND_SCHEMA, "mode_s_hex", "st_time"
 
-    def _derive(self, evidence: DataFrame, scope: DataFrame, settled: DataFrame) -> DataFrame:
-        return _in_scope(radar.episodes_as_turnarounds(self._radar_episodes(evidence)), scope, self.address, self.start)
+    def _changes(self, evidence: DataFrame, stored: DataFrame, scope: DataFrame) -> DataFrame:
+        fresh = radar.episodes_as_turnarounds(self._radar_episodes(evidence))
+        return self.rows.differences(self._within(stored, scope), self._within(fresh, scope))
 
 
 class LiveConfirmedTurnarounds(LiveTable):
@@ -149,13 +174,28 @@ class LiveConfirmedTurnarounds(LiveTable):
         """Return the accepted pairs."""
         return super().read().where("accepted").drop("accepted")
 
-    def _derive(self, evidence: DataFrame, scope: DataFrame, settled: DataFrame) -> DataFrame:
-        # Matching runs forward in time, so settled pairs stand and only keep their radar episodes taken.
-        choosing = _in_scope(self._transponder_turnarounds(evidence), scope, "hex_code", "start_time")
+    def _changes(self, evidence: DataFrame, stored: DataFrame, scope: DataFrame) -> DataFrame | None:
+        # Matching runs forward in time. A pair can affect only those that start before this much later, so the
+        # pairs just before the scope stand and keep their radar episodes, and a change near its end may run on.
+        last_rival = F.col(self.start) + 2 * self.rules.start_tolerance_s
+        settled = self._within(self._within(stored, scope, last_rival), scope, how="anti")
+        choosing = self._within(self._transponder_turnarounds(evidence), scope, F.col("start_time"))
         offered = self._radar_episodes(evidence).withColumn("radar_start_time", F.col("start") / MICROS)
         free = offered.join(settled, ["hex_code", "radar_start_time"], "left_anti")
-        return reconciliation.matched(choosing, free, self.rules)
+        fresh = reconciliation.matched(choosing, free, self.rules)
+        changes = checkpoint(self.rows.differences(self._within(stored, scope), fresh))
+        return changes if self._within(changes, scope, last_rival, how="anti").isEmpty() else None
+
+
+def _slice_start() -> Column:
+    return whole_seconds(F.col("slice"))
+
+
+def _periods(first_span: int, last_span: int) -> range:
+    return range(first_span // SPANS_PER_PERIOD, last_span // SPANS_PER_PERIOD + 1)
 
 
-def _in_scope(rows: DataFrame, scope: DataFrame, address: str, start: str) -> DataFrame:
-    return rows.join(scope, address).where(F.col(start) >= F.col("since")).drop("since")
+def _around(touched: DataFrame, before: int, after: int) -> DataFrame:
+    """Return ``aircraft, span`` for the touched spans and so many on either side."""
+    spans = F.explode(F.sequence(F.col("span") - before, F.col("span") + after))
+    return touched.select(F.col("hex_code").alias("aircraft"), spans.alias("span")).distinct()

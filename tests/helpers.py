@@ -2,9 +2,11 @@
 
 import math
 from collections import defaultdict
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import pairwise
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import numpy as np
@@ -80,6 +82,19 @@ def linked_tables(source: str, target: Path, without: tuple[str, ...] = ()) -> s
     return str(target)
 
 
+@contextmanager
+def measured(spark):
+    """Count the ``jobs`` that run inside the block, and list the rows that each stage ``read`` from storage."""
+    context, work = spark.sparkContext._jsc.sc(), SimpleNamespace()
+    scheduler = context.dagScheduler()
+    first_job, first_stage = scheduler.numTotalJobs(), scheduler.nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first_stage, scheduler.nextStageId())
+    work.jobs = scheduler.numTotalJobs() - first_job
+    work.read = [context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages]
+
+
 def r2(predictions: pd.DataFrame) -> float:
     return 1 - np.mean((predictions.true_s - predictions.predicted_s) ** 2) / np.var(predictions.true_s)
 

@@ -10,12 +10,13 @@ from pyspark.errors import StreamingQueryException
 from groundtime.feeds.rules import TurnaroundRules
 from groundtime.operators import lookup
 from groundtime.plans import cleaning_sql, evaluation_sql, flights_sql, turnarounds_sql
+from groundtime.session import small_frame
 from groundtime.sources.catalog import ADSB_MESSAGES, RADAR_PLOTS
 from groundtime.sources.changelog import KeyedTable
 from groundtime.streaming import jobs, monitoring_sql
-from groundtime.streaming.live_tables import LiveConfirmedTurnarounds, observations
+from groundtime.streaming.live_tables import OBSERVATION_SCHEMA, LiveConfirmedTurnarounds, observations
 from groundtime.streaming.monitoring import PredictionLog
-from tests.helpers import assert_matches_sql, assert_rows, plain_matches, plain_sessions, plain_swings
+from tests.helpers import assert_matches_sql, assert_rows, measured, plain_matches, plain_sessions, plain_swings
 from tests.odd_rows import ORIGIN, message, plot
 
 
@@ -61,7 +62,7 @@ def test_one_sensor_runs_ahead_and_a_batch_fails_halfway(spark, odd_tables, tmp_
     messages, plots = (Inbox(odd_tables, name, tmp_path) for name in ("adsb_messages", "radar_plots"))
     folders, pace = (messages.arrive(), plots.arrive(), str(tmp_path / "out")), jobs.Pace(max_files_per_batch=1)
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
-        broken.delattr(KeyedTable, "replace")
+        broken.delattr(KeyedTable, "commit")
         jobs.stream_turnarounds(spark, *folders, pace=pace).result()
     plots.arrive()
     jobs.stream_turnarounds(spark, *folders, pace=pace).result()
@@ -109,6 +110,39 @@ def test_the_table_is_exact_after_every_delivery_even_where_one_cuts_a_chain(spa
 
     assert not table.deliver("delivery/3", batch)
     table.apply(batch)
-    assert pq.read_table(tmp_path / "rows/commit-0000000005").num_rows == 0
+    assert table.rows.changes.version() == 5 and not list(tmp_path.glob("rows/commit-0000000005/**/*.parquet"))
     with pytest.raises(ValueError, match="other settings"):
         LiveConfirmedTurnarounds(spark, str(tmp_path)).apply(batch)
+
+
+def visit(address, start, duration, *, radar_delay=0):
+    """Return both sensors' observations of one stay on the ground. Times are in seconds."""
+    pings = [(address, at * 10**6, 0, 0.0, "adsb") for at in (start, start + duration)]
+    return pings + [
+        (address, ping[1] + radar_delay * 10**6, 0, rate, "radar") for ping, rate in zip(pings, (-1.0, 1.0))
+    ]
+
+
+def test_a_late_ping_costs_no_more_after_a_year_of_history_than_after_a_month(spark, tmp_path):
+    def rows_read(n_days):
+        table = LiveConfirmedTurnarounds(spark, str(tmp_path / str(n_days)))
+        history = [row for day in range(n_days) for n in range(10) for row in visit(f"K{n}", day * 86_400, 1800)]
+        table.apply(small_frame(spark, history, OBSERVATION_SCHEMA))
+        with measured(spark) as work:
+            table.apply(small_frame(spark, [("K0", (9 * 86_400 + 2000) * 10**6, 0, 0.0, "adsb")], OBSERVATION_SCHEMA))
+        assert_rows(table.read().groupBy("adsb_time_diff").count(), [(1800, 10 * n_days - 1), (2000, 1)])
+        return sum(work.read)
+
+    assert 0 < rows_read(365) <= 1.1 * rows_read(30)
+
+
+def test_one_late_visit_shifts_every_match_of_a_long_chain(spark, tmp_path):
+    """Each transponder visit lies between two radar episodes, and takes the earlier one while that is free."""
+    rules = TurnaroundRules(2, max_duration_s=5, max_silence_s=3, start_tolerance_s=6)
+    first, *others = (visit("K", start, 3, radar_delay=5) for start in range(0, 900, 10))
+    table = LiveConfirmedTurnarounds(spark, str(tmp_path), rules)
+    for batch, expected in (([*first[2:], *sum(others, [])], (-5.0, 89)), (first[:2], (5.0, 90))):
+        table.apply(small_frame(spark, batch, OBSERVATION_SCHEMA))
+        assert_rows(
+            table.read().selectExpr("radar_start_time - adsb_start_time AS lag").groupBy("lag").count(), [expected]
+        )
