@@ -12,7 +12,7 @@ from groundtime.feeds import adsb, flight_plans, radar, weather
 from groundtime.functions.times import parse_positional_timestamp, utc_month
 from groundtime.operators.columns import empty_columns, union_labelled
 from groundtime.operators.summaries import approx_distinct_counts
-from groundtime.session import concurrently, output_folder
+from groundtime.session import checkpoint, concurrently, output_folder
 from groundtime.sources.catalog import (
     ADSB_MESSAGES,
     FEATURE_FILES,
@@ -23,7 +23,7 @@ from groundtime.sources.catalog import (
     WEATHER_REPORTS,
     read_all,
 )
-from groundtime.sources.deliveries import Delivery
+from groundtime.sources.deliveries import MAX_COLUMNS, Delivery
 from groundtime.sources.stages import load_stage, save_stage
 
 
@@ -55,7 +55,7 @@ class Feeds:
     @cached_property
     def radar(self) -> DataFrame:
         """The numbered tracks. Numbering runs a job, so it happens on first use."""
-        return radar.tracks(self.radar_plots)
+        return radar.tracks(radar.with_time(self.radar_plots))
 
     @property
     def adsb(self) -> DataFrame:
@@ -79,19 +79,19 @@ class Feeds:
 
     def row_counts(self) -> DataFrame:
         """Return ``feed, rows_in, rows_out``: each feed's rows before and after cleaning."""
-        usable = F.col("outcome") == "usable"
-        survival = {
-            "radar": radar.outcomes(self.radar_plots).select(usable),
-            "weather": weather.outcomes(self.weather_reports).select(usable),
-            "plans": self.flight_plans.select(F.lit(True)),
-            "features": self.feature_files.lines.select(F.col("reason").isNull()),
+        feeds = {
+            "radar": (self.radar_plots, self.radar),
+            "adsb": (self.adsb_messages, self.adsb),
+            "weather": (self.weather_reports, self.weather),
+            "plans": (self.flight_plans, self.plans),
+            "features": (self.feature_files.lines, self.features),
         }
-        flags = {feed: rows.toDF("kept").withColumn("raw", F.lit(True)) for feed, rows in survival.items()}
-        flags["adsb"] = self.adsb.selectExpr("true AS kept", "false AS raw").union(
-            self.adsb_messages.selectExpr("false", "true")
-        )
-        counts = (F.count_if("raw").alias("rows_in"), F.count_if("kept").alias("rows_out"))
-        return union_labelled({feed: rows.agg(*counts) for feed, rows in flags.items()}, "feed")
+
+        def counts(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
+            both = raw.selectExpr("true AS is_raw").union(cleaned.selectExpr("false"))
+            return both.selectExpr("count_if(is_raw) AS rows_in", "count_if(NOT is_raw) AS rows_out")
+
+        return union_labelled({feed: counts(*frames) for feed, frames in feeds.items()}, "feed")
 
 
 def save_delivery(delivery: Delivery, name: str, output_dir: str | None = None) -> DataFrame:
@@ -99,8 +99,8 @@ def save_delivery(delivery: Delivery, name: str, output_dir: str | None = None)
 
     The table gets every named column; returned are the file name and the declared ones.
     """
-    spark = delivery.lines.sparkSession
-    folder = output_folder(spark, output_dir)
+    spark = delivery.parsed.sparkSession
+    folder, delivery = output_folder(spark, output_dir), delivery.saved(output_folder(spark))
     saved, _ = concurrently(
         spark,
         lambda: save_stage(delivery.accepted, f"{folder}/{name}"),
@@ -109,19 +109,23 @@ def save_delivery(delivery: Delivery, name: str, output_dir: str | None = None)
     return saved.select("file_name", *delivery.declared)
 
 
-def ingest_radar_csv(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def ingest_radar_csv(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
     """Type a delivery of radar CSV files, keeping addresses as text and quarantining broken lines."""
-    return save_delivery(RADAR_FILES.read(spark, data_dir), "radar_delivery", output_dir)
+    return save_delivery(RADAR_FILES.read(spark, data_dir, max_columns), "radar_delivery", output_dir)
 
 
-def load_monthly_features(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def load_monthly_features(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
     """Stack the monthly ground-movement files by column name, quarantining broken lines."""
-    return save_delivery(FEATURE_FILES.read(spark, data_dir), "monthly_features", output_dir)
+    return save_delivery(FEATURE_FILES.read(spark, data_dir, max_columns), "monthly_features", output_dir)
 
 
 def clean_radar(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Number each aircraft's climbing and descending plots in time order, quarantining untimed ones."""
-    plots = RADAR_PLOTS.read(spark, data_dir)
+    plots = checkpoint(radar.with_time(RADAR_PLOTS.read(spark, data_dir)))
     quarantine = f"{output_folder(spark, output_dir)}/quarantine/radar_plots"
     tracks, _ = concurrently(spark, lambda: radar.tracks(plots), lambda: save_stage(radar.untimed(plots), quarantine))
     return tracks

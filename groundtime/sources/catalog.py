@@ -15,7 +15,7 @@ from groundtime.functions.values import quoted
 from groundtime.operators.columns import require_columns
 from groundtime.session import concurrently, output_folder
 from groundtime.sources.csv_tables import scan_csv
-from groundtime.sources.deliveries import Delivery, parse_lines, scan_csv_dir
+from groundtime.sources.deliveries import MAX_COLUMNS, Delivery, parse_lines, scan_csv_dir
 from groundtime.sources.files import exists, require_path
 from groundtime.sources.stages import save_stage
 
@@ -98,18 +98,18 @@ class FileFeed:
     name: str
     schema: str
 
-    def read(self, spark: SparkSession, data_dir: str) -> Delivery:
+    def read(self, spark: SparkSession, data_dir: str, max_columns: int = MAX_COLUMNS) -> Delivery:
         """Parse the folder ``<name>_files``, the single file ``<name>_files.csv``, or their archived lines.
 
         An archive is the table ``<name>_file_lines.parquet`` with ``file_name, row_id, line_text``.
         """
         for path in (f"{data_dir}/{self.name}_files", f"{data_dir}/{self.name}_files.csv"):
             if exists(spark, path):
-                return scan_csv_dir(spark, path, self.schema)
+                return scan_csv_dir(spark, path, self.schema, max_columns)
         archive = f"{data_dir}/{self.name}_file_lines.parquet"
         if not exists(spark, archive):
             raise FileNotFoundError(f"Neither {self.name}_files nor {self.name}_file_lines.parquet is in {data_dir}")
-        return parse_lines(spark.read.parquet(archive), self.schema)
+        return parse_lines(spark.read.parquet(archive), self.schema, max_columns=max_columns)
 
 
 def read_all(spark: SparkSession, data_dir: str, *inputs: Table | FileFeed) -> list:

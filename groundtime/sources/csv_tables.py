@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from groundtime.functions.values import named, null_if_missing, parse_number
+from groundtime.session import checkpoint
 from groundtime.sources.files import read_file, require_path, write_new_file
 from groundtime.sources.stages import require_replaceable
 
@@ -28,6 +29,42 @@ def _typed(name: str, data_type: DataType) -> Column:
     return F.coalesce(text.try_cast(data_type), F.when(text.isNotNull(), complaint))
 
 
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """Join the lines of CSV files into records: ``file``, ascending ``number`` and ``text``.
+
+    A line break ends a record where the quotes before it are even in number. Each split of a file
+    counts its own quotes and record ends, and only these counts are added up across the file.
+    """
+    text = spark.read.text(path, lineSep="\n").withColumn("serial", F.monotonically_increasing_id())
+    lines = text.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS split", "serial", "value")
+    in_split = Window.partitionBy("file", "split").orderBy("serial")
+    in_file = Window.partitionBy("file").orderBy("split")
+    lines = checkpoint(lines.withColumn("parity", F.sum(F.regexp_count("value", F.lit('"'))).over(in_split) % 2))
+
+    def earlier(count: Column, window: WindowSpec) -> Column:
+        return F.sum(count).over(window) - count
+
+    counts = ("max_by(parity, serial) AS quotes", "sum(parity) AS odd", "sum(1 - parity) AS even")
+    splits = lines.groupBy("file", "split").agg(*map(F.expr, counts))
+    splits = splits.withColumn("open", earlier(F.col("quotes"), in_file) % 2)
+    splits = splits.withColumn("first", earlier(F.expr("if(open = 1, odd, even)"), in_file))
+    number = F.col("first") + earlier(F.expr("int(parity = open)"), in_split)
+    in_order = F.sort_array(F.collect_list(F.struct("split", "serial", "value")))["value"]
+    records = lines.join(splits, ["file", "split"]).withColumn("number", number).groupBy("file", "number")
+    return records.agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("text")).where("text != ''")
+
+
+def _read_multi_line(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files whose fields hold line breaks, in file order. Spark's reader would give each a single task."""
+    schema = spark.read.csv(path, multiLine=True, **_DIALECT).schema
+    records = checkpoint(_records(spark, path))
+    headers = records.groupBy("file").agg(F.min("number").alias("number"))
+    options = {name: str(value) for name, value in _DIALECT.items()}
+    fields = F.from_csv("text", schema.toDDL(), options)
+    body = records.join(headers, ["file", "number"], "left_anti")
+    return body.orderBy("file", "number").select(F.inline(F.array(fields)))
+
+
 def scan_csv(
     spark: SparkSession,
     path: str,
@@ -41,9 +78,10 @@ def scan_csv(
     Header names go through ``rename`` first. Columns named in ``schema`` get their declared type,
     so an address like ``300E17`` stays text, and a value that doesn't fit fails the job. Any other
     column is a number if all its values are, which takes one more pass. Tokens such as ``NA`` are
-    null. Set ``multi_line`` only if fields hold line breaks: such files can't be split among tasks.
+    null. Set ``multi_line`` only if fields hold line breaks: finding their records takes shuffles.
     """
-    raw = spark.read.csv(require_path(spark, path), multiLine=multi_line, **_DIALECT)
+    path = require_path(spark, path)
+    raw = _read_multi_line(spark, path) if multi_line else spark.read.csv(path, **_DIALECT)
     texts = raw.select(*(null_if_missing(named(name)).alias(rename(name)) for name in raw.columns))
     types = {field.name: field.dataType for field in StructType.fromDDL(schema)} if schema else {}
     undeclared = [name for name in texts.columns if name not in types]

@@ -8,7 +8,7 @@ name, however many different headers there are. No record may span lines.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from groundtime.operators.lookup import Lookup
 from groundtime.operators.rows import dedup_first, repeat_rows, select_subset
 from groundtime.session import checkpoint
 from groundtime.sources.files import absolute_path, require_path
+from groundtime.sources.stages import save_stage
 
 MAX_COLUMNS = 2000
 
@@ -28,20 +29,38 @@ _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"[^,]*+|[^,]*+),'
 
 @dataclass(frozen=True)
 class Delivery:
-    """Parsed lines: ``file_name, line_text``, a ``reason`` if rejected, and the typed ``record``."""
+    """Parsed lines: ``file_name``, the typed ``record``, and for a rejected one its ``line_text`` and ``reason``.
 
-    lines: DataFrame
+    ``kind`` is ``accepted``, ``rejected``, or ``header`` for each line that equals its file's header.
+    The header is known by its text and not by its place, because line numbers from a text scan
+    change when Spark splits the files anew, as it may after losing executors.
+    """
+
+    parsed: DataFrame
     declared: tuple[str, ...]
 
+    def saved(self, path: str) -> Delivery:
+        """Parse the lines once, now, into a table from which each kind can be read by itself."""
+        return replace(self, parsed=save_stage(self.parsed, path, partition_by=["kind"]))
+
+    @property
+    def lines(self) -> DataFrame:
+        """All lines but each file's header."""
+        return self._lines("kind != 'header'")
+
     @property
     def accepted(self) -> DataFrame:
         """The file name, the declared columns and then any further named columns, as text."""
-        return self.lines.where("reason IS NULL").select("file_name", "record.*")
+        return self._lines("kind = 'accepted'").where("reason IS NULL").select("file_name", "record.*")
 
     @property
     def rejected(self) -> DataFrame:
-        """The lines set aside, with ``unclosed_quote``, ``too_many_fields`` or ``bad_number`` as reason."""
-        return self.lines.where("reason IS NOT NULL").select("file_name", "line_text", "reason")
+        """The lines set aside, for ``no_header``, ``unclosed_quote``, ``too_many_fields`` or ``bad_number``."""
+        return self._lines("kind = 'rejected'").where("reason IS NOT NULL").select("file_name", "line_text", "reason")
+
+    def _lines(self, of_kind: str) -> DataFrame:
+        copies = self.parsed.where("kind = 'header'").groupBy(*self.parsed.columns).count()
+        return self.parsed.where(of_kind).unionByName(repeat_rows(copies, F.col("count") - 1).drop("count"))
 
 
 def _split_fields(line: Column) -> Column:
@@ -55,11 +74,11 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
 
 
-def _further_columns(headers: DataFrame, declared: list[str]) -> dict[str, str]:
+def _further_columns(headers: DataFrame, declared: list[str], max_columns: int) -> dict[str, str]:
     """Map the undeclared header names to column names that differ even when case is ignored."""
-    names = headers.select(F.explode("header").alias("name")).distinct().limit(MAX_COLUMNS + 1).collect()
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"The headers name more than {MAX_COLUMNS} columns; do the files have headers?")
+    names = headers.select(F.explode("header").alias("name")).distinct().limit(max_columns + 1).collect()
+    if len(names) > max_columns:
+        raise ValueError(f"The headers name more than {max_columns} columns; raise max_columns if they are right")
     taken, further = {"file_name", *map(str.lower, declared)}, {}
     for name in sorted({row.name for row in names} - {"", *declared}):
         column = name
@@ -70,16 +89,11 @@ def _further_columns(headers: DataFrame, declared: list[str]) -> dict[str, str]:
     return further
 
 
-def _without_headers(lines: DataFrame) -> DataFrame:
-    """Remove one line per file that equals its ``header_text``.
-
-    The header is known by its text and not by its place, because line numbers from a text scan
-    change when Spark splits the files anew, as it may after losing executors.
-    """
-    is_header = F.col("line_text") == F.col("header_text")
-    body = lines.drop("row_id")
-    copies = checkpoint(body.where(is_header).groupBy(*body.columns).count())
-    return body.where(~is_header).unionByName(repeat_rows(copies, F.col("count") - 1).drop("count"))
+def _header(first_line: Column, declared: list[str]) -> Column:
+    """Return the names in a file's first line, or null if it names no declared column and holds numbers or dates."""
+    fields = F.transform(_split_fields(first_line), _unquoted)
+    holds_values = F.exists(fields, lambda field: field.rlike(r"\A[-+.]?\d"))
+    return F.when(F.arrays_overlap(fields, F.lit(declared)) | ~holds_values, fields)
 
 
 def _parse_fields(body: DataFrame, declared: StructType, columns: Mapping[str, str]) -> DataFrame:
@@ -92,7 +106,8 @@ def _parse_fields(body: DataFrame, declared: StructType, columns: Mapping[str, s
     values = texts | {name: parse_number(texts[name]).try_cast(data_type) for name, data_type in numeric.items()}
 
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    reason = F.when(quotes % 2 == 1, "unclosed_quote").when(F.expr("size(fields) > width"), "too_many_fields")
+    reason = F.when(F.isnull("header_text"), "no_header").when(quotes % 2 == 1, "unclosed_quote")
+    reason = reason.when(F.expr("size(fields) > width"), "too_many_fields")
     for name in numeric:
         reason = reason.when(F.col("record")[name].isNull() & texts[name].isNotNull(), "bad_number")
 
@@ -102,32 +117,43 @@ def _parse_fields(body: DataFrame, declared: StructType, columns: Mapping[str, s
     return body.withColumn("reason", reason)
 
 
-def parse_lines(lines: DataFrame, schema: str, shown_name: Column | None = None) -> Delivery:
+def parse_lines(
+    lines: DataFrame, schema: str, shown_name: Column | None = None, max_columns: int = MAX_COLUMNS
+) -> Delivery:
     """Parse ``file_name, row_id, line_text`` rows against a schema of text and numeric columns.
 
     Empty lines are skipped and each file's first line is its header. A column that a file lacks is
     null, as are missing trailing fields and tokens such as ``NA``. A nameless column is ignored.
-    ``shown_name`` is worked out once per file and replaces ``file_name`` in the result.
+    All lines of a file that starts with data are rejected. ``shown_name`` is worked out once per file
+    and replaces ``file_name`` in the result. More than ``max_columns`` different names are an error.
     """
     declared, line = StructType.fromDDL(schema), F.col("line_text")
     lines = select_subset(lines, ["file_name", "row_id", "line_text"]).where(line != "")
 
     first_lines = dedup_first(lines, ["file_name"], ["row_id"])
-    headers = checkpoint(first_lines.withColumn("header", F.transform(_split_fields(line), _unquoted)))
-    columns = {name: name for name in declared.names} | _further_columns(headers, declared.names)
+    headers = checkpoint(first_lines.withColumn("header", _header(line, declared.names)))
+    columns = {name: name for name in declared.names} | _further_columns(headers, declared.names, max_columns)
     layout = {
         "shown_name": F.col("file_name") if shown_name is None else shown_name,
-        "header_text": line,
+        "header_text": F.when(F.isnotnull("header"), line),
         "width": F.size("header"),
         "places": F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns)),
     }
     layouts = Lookup.of(headers.withColumns(layout).select("file_name", *layout), "file_name")
-    body = _without_headers(layouts.attach(lines, F.col("file_name"), {name: name for name in layout}, ["row_id"]))
-    parsed = _parse_fields(body, declared, columns).withColumn("file_name", F.col("shown_name"))
-    return Delivery(parsed.select("file_name", "line_text", "reason", "record"), tuple(declared.names))
-
-
-def scan_csv_dir(spark: SparkSession, path: str, schema: str) -> Delivery:
+    placed = layouts.attach(lines, F.col("file_name"), {name: name for name in layout}, ["row_id"])
+    is_rejected = F.isnotnull("reason")
+    kind = F.when(line == F.col("header_text"), "header").when(is_rejected, "rejected").otherwise("accepted")
+    parsed = _parse_fields(placed, declared, columns).select(
+        F.col("shown_name").alias("file_name"),
+        "record",
+        F.when(is_rejected, line).alias("line_text"),
+        "reason",
+        kind.alias("kind"),
+    )
+    return Delivery(parsed, tuple(declared.names))
+
+
+def scan_csv_dir(spark: SparkSession, path: str, schema: str, max_columns: int = MAX_COLUMNS) -> Delivery:
     """Read and parse one CSV file, or every file below a folder. File names are relative to the folder."""
     text = spark.read.text(require_path(spark, path), recursiveFileLookup=True)
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("serial"))
@@ -137,4 +163,4 @@ def scan_csv_dir(spark: SparkSession, path: str, schema: str) -> Delivery:
     full_name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
     below_folder = F.substr(full_name, F.instr(full_name, folder) + len(folder))
     relative = F.when(full_name.contains(folder), below_folder).otherwise(F.substring_index(full_name, "/", -1))
-    return parse_lines(lines, schema, relative)
+    return parse_lines(lines, schema, relative, max_columns)

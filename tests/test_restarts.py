@@ -4,13 +4,16 @@ from types import SimpleNamespace
 
 import pytest
 
+from groundtime.feeds import adsb, flight_plans, radar, weather
 from groundtime.feeds.rules import TurnaroundRules
 from groundtime.ml.preparation import Transforms
 from groundtime.plans import cleaning, cleaning_sql, features, features_sql, stores, stores_sql, turnarounds
 from groundtime.plans.turnarounds_sql import STAGE_SIZES, TURNAROUNDS
 from groundtime.session import CHECKPOINT_SETTING, output_folder, shared_folder
 from groundtime.sources.catalog import MODEL_TEST
+from groundtime.sources.deliveries import Delivery
 from groundtime.sources.stages import save_stage
+from groundtime.streaming.monitoring import PredictionLog
 from tests.helpers import assert_matches_sql, linked_tables
 
 
@@ -55,6 +58,32 @@ def test_repeated_runs_add_nothing_to_the_store(spark, odd_tables, tmp_path):
     assert stored.where("hex_code = 'DAY'").select("turnaround", "run_no").collect() == [(3600, 1)]
 
 
+def test_lasting_tables_keep_their_rows_where_hadoop_marks_no_finished_writes(spark, tiny_tables, tmp_path):
+    scored = spark.sql("SELECT '2021-01' AS start_month, 1D AS true_s, 3D AS predicted_s")
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        scored.write.parquet(str(tmp_path / "unmarked"))
+        assert not (tmp_path / "unmarked/_SUCCESS").exists()
+        assert_matches_sql(
+            stores.adsb_store_insert_new(spark, tiny_tables), stores_sql.STORED_ADSB_TURNAROUNDS, tiny_tables
+        )
+        assert_matches_sql(stores.turnarounds_upsert(spark, tiny_tables), TURNAROUNDS, tiny_tables)
+        log = PredictionLog(spark, str(tmp_path / "predictions"))
+        for batch_id in (0, 1, 1):
+            log.add(scored, batch_id)
+        assert log.errors().select("n_scored", "mae").collect() == [(2, 2.0)]
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+
+
+def test_a_broken_cleaner_shows_in_the_report_of_its_feed(spark, tiny_tables, monkeypatch):
+    for module, name in ((radar, "tracks"), (adsb, "ground_pings"), (weather, "cleaned"), (flight_plans, "cleaned")):
+        monkeypatch.setattr(module, name, lambda rows, clean=getattr(module, name): clean(rows).limit(3))
+    monkeypatch.setattr(Delivery, "accepted", property(lambda delivery: delivery.parsed.limit(3)))
+    counts = cleaning.clean_sources(spark, tiny_tables).collect()
+    assert len(counts) == 5 and all(feed.rows_in > feed.rows_out == 3 for feed in counts)
+
+
 def test_the_newest_complete_transforms_are_loaded_without_train(spark, tiny_tables, tmp_path):
     saved, test_only = tmp_path / "saved", linked_tables(tiny_tables, tmp_path / "in", without=("model_train",))
     for scaler in ("ROBUST", "StandardScaler"):

@@ -17,7 +17,8 @@ from groundtime.plans import (
     turnarounds,
     turnarounds_sql,
 )
-from tests.helpers import assert_matches_sql
+from groundtime.session import checkpoint
+from tests.helpers import assert_matches_sql, linked_tables, measured
 
 
 def final_plan(df) -> str:
@@ -46,6 +47,25 @@ def test_each_feed_is_scanned_once_narrowly_and_inside_the_jvm(spark, tiny_table
     assert not re.search(r"Python|InArrow|Cartesian|NestedLoop|frn131|ground_speed|route_grex", plan)
 
 
+def test_a_delivery_is_read_for_its_headers_and_then_parsed_just_once(spark, tmp_path):
+    """The blank lines tell the scans of the file apart from those of anything made from it."""
+    (tmp_path / "feature_files.csv").write_text("pax,stand\n" + "1,a\n\nmany,b\n" * 500)
+    with measured(spark) as work:
+        assert len(cleaning.load_monthly_features(spark, str(tmp_path)).collect()) == 500
+    assert sum(rows > 1001 for rows in work.read) == 2
+
+
+def test_radar_plots_are_needed_no_more_once_they_are_parsed(spark, tiny_tables, tmp_path, monkeypatch):
+    def checkpoint_and_withdraw(plots):
+        parsed = checkpoint(plots)
+        (tmp_path / "in/radar_plots.parquet").unlink()
+        return parsed
+
+    monkeypatch.setattr(cleaning, "checkpoint", checkpoint_and_withdraw)
+    tracks = cleaning.clean_radar(spark, linked_tables(tiny_tables, tmp_path / "in"))
+    assert_matches_sql(tracks, cleaning_sql.CLEAN_RADAR, tiny_tables)
+
+
 def test_sensor_rows_are_reduced_before_their_first_shuffle(spark, tiny_tables):
     stages = final_plan(diagnostics.greedy_match(spark, tiny_tables)).split("Exchange")
     reading = [stage for stage in stages if "FileScan" in stage]

@@ -48,6 +48,30 @@ def test_a_single_file_keeps_its_header_when_split_among_tasks(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_files_without_a_header_are_quarantined_and_name_no_columns(spark, tmp_path):
+    (tmp_path / "good.csv").write_text("stand,pax\n007,12\n")
+    (tmp_path / "other names.csv").write_text("tug_no\nT1\n")
+    for number in range(3):
+        (tmp_path / f"bare{number}.csv").write_text(f"{number}1,{number}2\n{number}3,{number}4\n")
+    delivery = scan_csv_dir(spark, str(tmp_path), "stand string, pax double", max_columns=3)
+    assert_rows(delivery.accepted, [("good.csv", "007", 12.0, None), ("other names.csv", None, None, "T1")])
+    assert_rows(delivery.rejected.select("reason"), [("no_header",)] * 6)
+    with pytest.raises(ValueError, match="max_columns"):
+        scan_csv_dir(spark, str(tmp_path), "stand string, pax double", max_columns=2)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_a_file_with_line_breaks_in_its_fields_is_split_among_tasks(spark, tmp_path, line_end):
+    texts = ["plain", 'a "b",\n\nc', '"\n"', "x\r\ny", "long,\n" * 700, " pad ", "\\"]
+    rows = [(number, texts[number % 7]) for number in range(40)]
+    pd.DataFrame(rows, columns=["n", "route"]).to_csv(tmp_path / "plans.csv", index=False, lineterminator=line_end)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    try:
+        assert scan_csv(spark, str(tmp_path / "plans.csv"), "n int, route string", multi_line=True).collect() == rows
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_csv_columns_are_declared_or_inferred(spark, tmp_path):
     path = tmp_path / "table.csv"
     path.write_text("address,speed,note\n300E17,1.5,x\n000058,NA,2\n")
