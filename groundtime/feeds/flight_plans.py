@@ -55,14 +55,10 @@ def classify_routes(plans: DataFrame, positions: Lookup, country_prefix: str = H
     )
 
 
-def airline_operators(plans: DataFrame, *, whole_callsigns: bool = False) -> Lookup:
-    """Collect the prefixes of all airline-style callsigns.
-
-    The legacy rule collects ``whole_callsigns`` instead. No prefix equals one of those, so under it
-    no flight is commercial.
-    """
+def airline_operators(plans: DataFrame) -> Lookup:
+    """Collect the prefixes of all airline-style callsigns."""
     callsign = F.col("callsign")
-    operator = (callsign if whole_callsigns else callsign_prefix(callsign)).alias("operator")
+    operator = callsign_prefix(callsign).alias("operator")
     return Lookup.of(plans.where(is_airline_callsign(callsign)).select(operator).distinct(), "operator")
 
 
@@ -73,13 +69,8 @@ def with_operator_class(plans: DataFrame, airlines: Lookup) -> DataFrame:
     return found.withColumn("flight_class", flight_class).drop("_airline")
 
 
-def enriched(
-    plans: DataFrame, airports: DataFrame, country_prefix: str = HOME_PREFIX, *, whole_callsigns: bool = False
-) -> DataFrame:
+def enriched(plans: DataFrame, airports: DataFrame, country_prefix: str = HOME_PREFIX) -> DataFrame:
     """Turn raw plans into cleaned civil ones with ``flight_type``, ``haul_type`` and ``flight_class``."""
-    positions, airlines = concurrently(
-        plans.sparkSession,
-        lambda: airport_positions(airports),
-        lambda: airline_operators(plans, whole_callsigns=whole_callsigns),
-    )
+    spark = plans.sparkSession
+    positions, airlines = concurrently(spark, lambda: airport_positions(airports), lambda: airline_operators(plans))
     return with_operator_class(classify_routes(plans, positions, country_prefix), airlines)

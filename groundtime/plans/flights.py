@@ -32,7 +32,8 @@ def plan_features(
 def plan_features_literal(spark: SparkSession, data_dir: str, *, country_prefix: str = HOME_PREFIX) -> DataFrame:
     """Label the civil plans by the legacy operator rule, under which no flight is commercial."""
     plans, airports = read_all(spark, data_dir, FLIGHT_PLANS, AIRPORTS)
-    return flight_plans.enriched(plans, airports, country_prefix, whole_callsigns=True)
+    routes = flight_plans.classify_routes(plans, flight_plans.airport_positions(airports), country_prefix)
+    return routes.withColumn("flight_class", F.lit("Non-Commercial"))
 
 
 def resume_plan_features(
