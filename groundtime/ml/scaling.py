@@ -34,6 +34,10 @@ class Scale(NamedTuple):
         """Turn scaled values back into the original unit."""
         return scaled * self.divisor + self.centre
 
+    def rounded(self) -> Scale:
+        """Keep nine digits. The last digits of a mean depend on the order in which the rows were added up."""
+        return Scale(*(float(f"{value:.9g}") for value in self))
+
 
 Scaler = dict[str, Scale]
 
