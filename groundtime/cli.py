@@ -12,11 +12,13 @@ import inspect
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
+from types import ModuleType
 from typing import Any
 
 from groundtime.plans import (
     cleaning,
     datasets,
+    deployment,
     diagnostics,
     evaluation,
     explanations,
@@ -32,14 +34,15 @@ from groundtime.session import build_session
 from groundtime.streaming import jobs as streams
 
 _PROCESSING = (cleaning, flights, turnarounds, stores, diagnostics, datasets)
-_MODELLING = (samples, features, forests, networks, evaluation, explanations)
+_MODELLING = (samples, features, forests, networks, evaluation, explanations, deployment)
+_MODULES = (*_PROCESSING, *_MODELLING, streams)
 
 
-def available_jobs() -> dict[str, Callable]:
+def available_jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable]:
     """Return the public functions that take a session and input folders and give a table, by name."""
     return {
         name: job
-        for module in (*_PROCESSING, *_MODELLING, streams)
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
         if "spark" in job.__annotations__ and job.__annotations__["return"] in ("DataFrame", "RunningJob")
@@ -76,8 +79,8 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
 
-def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="groundtime", description="Derive and predict aircraft turnaround times.")
+def _parser(jobs: Mapping[str, Callable], description: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="groundtime", description=description)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for job_name, job in jobs.items():
         about = inspect.getdoc(job)
@@ -100,10 +103,15 @@ def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, then show or save its result."""
-    jobs = available_jobs()
-    given = vars(_parser(jobs).parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    *,
+    modules: Sequence[ModuleType] = _MODULES,
+    description: str = "Derive and predict aircraft turnaround times.",
+) -> None:
+    """Run one of the modules' jobs, then show or save its result."""
+    jobs = available_jobs(modules)
+    given = vars(_parser(jobs, description).parse_args(arguments))
     job = jobs[given["job"]]
     keywords = {parameter.name: _chosen(parameter.name, parameter.default, given) for parameter in _parameters(job)}
 

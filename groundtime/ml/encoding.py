@@ -16,6 +16,7 @@ from groundtime.functions.values import named
 from groundtime.operators.columns import UNKNOWN
 from groundtime.operators.lookup import Lookup, fits_broadcast, row_bytes
 from groundtime.operators.ordering import with_position
+from groundtime.session import small_frame
 
 VOCABULARY_SCHEMA = "feature string, label string, code int"
 UNSEEN = -1
@@ -45,6 +46,8 @@ class Vocabulary:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Vocabulary:
         """Number each column's distinct labels from 0, in code point order."""
+        if not columns:
+            return cls(small_frame(df.sparkSession, [], VOCABULARY_SCHEMA), {})
         numbered = with_position(stack_labels(df, columns).distinct(), ["feature", "label"], "position")
         features = numbered.groupBy("feature").agg(F.min("position"), F.sum(row_bytes(numbered))).collect()
         firsts = (F.when(F.col("feature") == feature, first) for feature, first, _ in features)

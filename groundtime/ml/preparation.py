@@ -55,19 +55,22 @@ class Preparation:
     Attributes:
         trim_pct: The percent of targets to remove at each end. None removes only unlabelled rows.
         min_filled: A feature with values in a smaller share of the training rows is dropped.
-        times: Which times give features. Both together give the target away, so a model for
-            turnarounds that are still going on must use only ``start``.
+        leave_out: Input columns that give no features. Start and end time together give the target
+            away, so a model for turnarounds that are still going on must leave out ``end_datetime``.
+        above_s, below_s: Strict limits on the target of both splits, applied after trimming.
     """
 
     trim_pct: float | None = 1
     min_filled: float = 0.35
-    times: tuple[str, ...] = ("start", "end")
+    leave_out: tuple[str, ...] = ()
+    above_s: float | None = None
+    below_s: float | None = None
 
     def __post_init__(self) -> None:
-        if not set(self.times) <= set(TIME_FEATURES):
-            raise ValueError(f"Unknown times {self.times}; choose from {', '.join(TIME_FEATURES)}")
         if not 0 <= self.min_filled <= 1 or not 0 <= (self.trim_pct or 0) < 50:
             raise ValueError("min_filled must lie between 0 and 1, and trim_pct from 0 to below 50")
+        if None not in (self.above_s, self.below_s) and self.above_s >= self.below_s:
+            raise ValueError("No target lies between above_s and below_s")
 
 
 DEFAULT_PREPARATION = Preparation()
@@ -96,10 +99,13 @@ class Recipe:
 
     @classmethod
     def standard(cls, df: DataFrame, preparation: Preparation = DEFAULT_PREPARATION) -> Recipe:
-        """Six label codes, all measures, and dates with cyclical times of day."""
+        """Six label codes, all measures, and dates with cyclical times of day, less the columns left out."""
         renamed = {"cloud_h_lay_0" if name == "cloud_height_layer_0" else name: name for name in measures(df)}
-        times = {prefix: TIME_FEATURES[prefix] for prefix in preparation.times}
-        return cls(LABEL_FEATURES, renamed, times, min_filled=preparation.min_filled)
+        sources, left_out = (LABEL_FEATURES, renamed, TIME_FEATURES), set(preparation.leave_out)
+        if unknown := left_out.difference(*(source.values() for source in sources)):
+            raise ValueError(f"Unknown columns to leave out: {', '.join(sorted(unknown))}")
+        kept = ({name: column for name, column in source.items() if column not in left_out} for source in sources)
+        return cls(*kept, min_filled=preparation.min_filled)
 
     @classmethod
     def calendar(cls, df: DataFrame) -> Recipe:

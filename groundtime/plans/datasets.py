@@ -13,10 +13,15 @@ from groundtime.operators.shuffling import DEFAULT_SEED, split_exact
 from groundtime.plans.flights import enriched_plans
 from groundtime.plans.turnarounds import both_sensors
 from groundtime.session import output_folder
-from groundtime.sources.catalog import WEATHER_REPORTS
-from groundtime.sources.stages import save_stage
+from groundtime.sources.catalog import ROW_ID, WEATHER_REPORTS
+from groundtime.sources.stages import load_stage, save_stage
 
 VISIT_KEY = ("mode_s_hex", "start_datetime")
+SETS_SCHEMA = (
+    "mode_s_hex string, start_datetime timestamp, end_datetime timestamp, turnaroundtime_s bigint, callsign string, "
+    "flight_type string, haul_type string, flight_class string, datetime timestamp, windspeed_kts double, "
+    "base_viz_m double, temp_c double, cloud_height_layer_0 double, cloud_quant_layer_0 string, split string"
+)
 
 
 def _planned_visits(spark: SparkSession, data_dir: str, rules: TurnaroundRules, country_prefix: str) -> DataFrame:
@@ -55,6 +60,16 @@ def create_train_test(
     return save_stage(divided, f"{folder}/train_test", partition_by=["split"])
 
 
+def with_row_id(sets: DataFrame) -> DataFrame:
+    """Let the key of a turnaround from the feeds serve as the ``row_id`` that the models go by."""
+    return sets.withColumn(ROW_ID, F.struct(*VISIT_KEY))
+
+
+def written_sets(spark: SparkSession, sets_dir: str) -> DataFrame:
+    """Read the train and test sets that :func:`create_train_test` wrote to the output folder ``sets_dir``."""
+    return load_stage(spark, f"{sets_dir}/train_test", SETS_SCHEMA)
+
+
 def turnaround_summary(
     spark: SparkSession, data_dir: str, *, rules: TurnaroundRules = DEFAULT_RULES, country_prefix: str = HOME_PREFIX
 ) -> DataFrame:

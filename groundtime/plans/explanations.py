@@ -12,11 +12,13 @@ from groundtime.ml.clustering import DEFAULT_CLUSTERS, cluster_rows
 from groundtime.ml.network import LEAKY_RELU, RELU, Network
 from groundtime.ml.preparation import DEFAULT_PREPARATION, TARGET, Preparation
 from groundtime.ml.scaling import Scale, scale_columns
+from groundtime.ml.shapley import shapley_values
 from groundtime.ml.training import Training
+from groundtime.operators.metrics import PREDICTED, metric_names
 from groundtime.operators.shuffling import DEFAULT_SEED, assign_batches
 from groundtime.plans.evaluation import labelled, newest_network
 from groundtime.plans.networks import FOUR_BLOCKS, STANDARD_TRAINING, Architecture, PreparedRows, save_and_validate
-from groundtime.plans.samples import IS_TEST
+from groundtime.plans.samples import IS_TEST, both_splits
 from groundtime.session import concurrently, output_folder, timestamped
 from groundtime.sources.catalog import MODEL_TEST, ROW_ID
 from groundtime.sources.stages import save_stage
@@ -29,7 +31,8 @@ def _with_inputs(rows: DataFrame, network: Network) -> DataFrame:
     return labelled(rows).withColumn(FEATURES, network.scaled_inputs(rows))
 
 
-def _importances(rows: DataFrame, network: Network, **options) -> DataFrame:
+def network_importances(rows: DataFrame, network: Network, **options) -> DataFrame:
+    """Measure the permutation importance of a network's inputs on rows that hold them unscaled."""
     points = _with_inputs(rows, network)
     return importance.permutation_importance(points, [ROW_ID], network.feature_names, network.predict, **options)
 
@@ -59,7 +62,7 @@ def permutation_importance(
 ) -> DataFrame:
     """Measure how much the newest network's test score suffers when each input is shuffled across all rows."""
     test, network = MODEL_TEST.read(spark, data_dir), newest_network(spark, data_dir)
-    return _importances(test, network, metrics=metrics, repeats=repeats, seed=seed)
+    return network_importances(test, network, metrics=metrics, repeats=repeats, seed=seed)
 
 
 def permutation_importance_literal(
@@ -74,7 +77,7 @@ def permutation_importance_literal(
     if full_batches_of:
         test = assign_batches(test, [ROW_ID], full_batches_of, shuffle=False, drop_last=True)
     scaled = scale_columns(test, {TARGET: network.label_scale})
-    return _importances(scaled, replace(network, label_scale=Scale()), seed=seed, rank_by="delta")
+    return network_importances(scaled, replace(network, label_scale=Scale()), seed=seed, rank_by="delta")
 
 
 def conditional_importance(
@@ -90,7 +93,7 @@ def conditional_importance(
     """Measure permutation importance with the shuffles confined to clusters of similar rows."""
     test, network = MODEL_TEST.read(spark, data_dir), newest_network(spark, data_dir)
     options = {"metrics": metrics, "method": method, "repeats": repeats, "n_clusters": n_clusters, "seed": seed}
-    return _importances(test, network, **options)
+    return network_importances(test, network, **options)
 
 
 def network_importance_study(
@@ -101,14 +104,27 @@ def network_importance_study(
     architecture: Architecture = STUDY_ARCHITECTURE,
     training: Training = STUDY_TRAINING,
     preparation: Preparation = DEFAULT_PREPARATION,
+    metric: str = "mse",
+    method: str = "subgroup",
+    repeats: int = 10,
+    n_clusters: int = DEFAULT_CLUSTERS,
 ) -> DataFrame:
-    """Prepare the data, train and validate a network, and rank all features by conditional importance."""
-    folder, prepared = output_folder(spark, output_dir), PreparedRows.of_splits(spark, data_dir, preparation)
+    """Prepare the data, train and validate a network, and rank all features by permutation importance."""
+    [metric], method = metric_names(metric), importance.method_name(method)
+    options = {"metrics": [metric], "method": method, "repeats": repeats, "n_clusters": n_clusters}
+    folder = output_folder(spark, output_dir)
+    prepared = PreparedRows.of_splits(both_splits(spark, data_dir), preparation)
     trained = prepared.train(architecture, training)
     ranked, _ = concurrently(
         spark,
-        lambda: _importances(prepared.rows.where(IS_TEST), trained.network, metrics=["mse"], method="subgroup"),
+        lambda: network_importances(prepared.rows.where(IS_TEST), trained.network, **options),
         lambda: save_and_validate(prepared, folder, trained),
     )
-    ranked = ranked.drop("metric").withColumnRenamed("baseline", "baseline_mse")
+    ranked = ranked.drop("metric").withColumnRenamed("baseline", f"baseline_{metric}")
     return save_stage(ranked, f"{folder}/{timestamped('importances')}")
+
+
+def shapley_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every test row how many seconds each input of the newest network adds to its prediction."""
+    explained = shapley_values(newest_network(spark, data_dir), MODEL_TEST.read(spark, data_dir))
+    return explained.select(ROW_ID, "feature", "contribution_s", "base_s", PREDICTED)

@@ -26,7 +26,7 @@ from groundtime.ml.preparation import (
 )
 from groundtime.operators.columns import fill_missing, union_all, union_labelled
 from groundtime.operators.ordering import with_position
-from groundtime.operators.rows import require_not_null
+from groundtime.operators.rows import filter_target, require_not_null
 from groundtime.plans.samples import IS_TEST, IS_TRAIN, both_splits, without_extremes
 from groundtime.session import checkpoint, concurrently, output_folder, small_frame, timestamped
 from groundtime.sources.catalog import MODEL_TEST, MODEL_TRAIN, ROW_ID
@@ -35,9 +35,17 @@ from groundtime.sources.files import write_new_file
 from groundtime.sources.stages import save_stage
 
 
+def selected_rows(splits: DataFrame, preparation: Preparation) -> DataFrame:
+    """Trim the extreme targets of both splits, then apply the preparation's limits."""
+    rows = without_extremes(splits, preparation.trim_pct)
+    for operator, limit in ((">", preparation.above_s), ("<", preparation.below_s)):
+        rows = rows if limit is None else filter_target(rows, TARGET, operator, limit)
+    return rows
+
+
 def prepare_splits(splits: DataFrame, preparation: Preparation = DEFAULT_PREPARATION) -> tuple[FeatureModel, DataFrame]:
     """Trim both splits, fit the standard features to train, and return the fit with the unscaled rows."""
-    trimmed = without_extremes(splits, preparation.trim_pct)
+    trimmed = selected_rows(splits, preparation)
     features = FeatureModel.fit(trimmed.where(IS_TRAIN), Recipe.standard(splits, preparation))
     return features, features.transform(trimmed)
 

@@ -1,6 +1,7 @@
 """Clusters and permutation importance against the same computations in NumPy."""
 
 from dataclasses import replace
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -10,8 +11,12 @@ from pyspark.sql import functions as F
 from groundtime.ml.backprop import State, fold, forward
 from groundtime.ml.clustering import cluster_rows
 from groundtime.ml.importance import permutation_importance
+from groundtime.ml.network import Network
+from groundtime.ml.scaling import Scale
+from groundtime.ml.shapley import shapley_values
 from groundtime.plans import evaluation, evaluation_sql, explanations
-from tests.helpers import assert_rows, run_sql
+from groundtime.session import small_frame
+from tests.helpers import assert_matches_sql, assert_rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -98,8 +103,7 @@ def test_ignored_and_constant_features_have_no_importance(spark):
 
 
 def test_the_study_ranks_seats_above_the_seconds(spark, odd_tables, tmp_path):
-    brief = replace(explanations.STUDY_TRAINING, max_epochs=10)
-    ranked = explanations.network_importance_study(spark, odd_tables, output_dir=str(tmp_path), training=brief)
+    ranked = explanations.network_importance_study(spark, odd_tables, output_dir=str(tmp_path))
     deltas = ranked.toPandas().set_index("feature").sort_values("importance_rank").mean_delta
     assert len(deltas) == 29 and deltas.is_monotonic_decreasing
     assert deltas["seats"] > max(0, deltas.filter(like="second").max())
@@ -115,3 +119,39 @@ def test_legacy_importances_are_scaled_and_rank_useful_inputs_last_under_r2(spar
     errors = errors[errors.split == "test"].sort_values("row_id")
     errors = errors[: len(errors) // 64 * 64]
     assert seats.baseline["mae"] == pytest.approx((errors.abs_error / errors.label_divisor).mean())
+
+
+def test_seats_matter_less_within_clusters_than_across_all_rows(spark, medium_tables):
+    across, within = (
+        job(spark, medium_tables, metrics=["mae"]).where("feature = 'seats'").first().mean_delta
+        for job in (explanations.permutation_importance, explanations.conditional_importance)
+    )
+    assert 0 < within < across
+
+
+def test_shapley_values_are_the_mean_gain_over_all_orders(spark):
+    scales = {"a": Scale(1.0, 2.0), "b": Scale(), "c": Scale(5.0, 1.0), "again": Scale()}
+    network = Network.untrained(scales, Scale(100.0, 10.0), [6, 4], [0.01, 0.0], seed=3)
+    network = replace(network, inputs=[*network.inputs[:3], ("a", Scale(-1.0, 3.0))])
+    layers = fold(State(network.widths, network.to_vector()), network.slopes)
+
+    def value(row, kept):
+        x = [(row[name] - centre) / divisor if name in kept else 0 for name, (centre, divisor) in network.inputs]
+        return float(network.label_scale.invert(forward(layers, np.array([x], float))[0]))
+
+    expected = []
+    for number, row in enumerate([{"a": 3, "b": -2, "c": 5}, {"a": 0, "b": 0, "c": 7}]):
+        for name in "abc":
+            earlier = [order[: order.index(name)] for order in permutations("abc")]
+            gain = float(np.mean([value(row, (*kept, name)) - value(row, kept) for kept in earlier]))
+            expected.append((number, name, gain, value(row, ""), value(row, "abc")))
+    rows = small_frame(spark, [(0, 3, -2, 5), (1, None, float("nan"), 7)], "id int, a double, b double, c double")
+    assert_rows(shapley_values(network, rows).drop("a", "b", "c"), expected)
+    with pytest.raises(ValueError, match="3 features"):
+        shapley_values(network, rows, max_features=2)
+
+
+def test_each_rows_contributions_add_up_to_its_prediction(spark, odd_tables):
+    rows = explanations.shapley_contributions(spark, odd_tables).groupBy("row_id", "base_s").sum("contribution_s")
+    added_up = rows.selectExpr("row_id", "base_s + `sum(contribution_s)` AS predicted_s")
+    assert_matches_sql(added_up, evaluation_sql.TEST_PREDICTIONS, odd_tables)

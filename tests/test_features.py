@@ -26,7 +26,7 @@ def test_codes_follow_the_sorted_train_labels(spark):
     assert_rows(decoded, [(0, "b", 2, "b"), (1, "z", -1, None), (2, None, 1, "Unknown")])
 
 
-@pytest.mark.parametrize("wrong", [{"times": ("landing",)}, {"min_filled": 35}, {"trim_pct": 50}])
+@pytest.mark.parametrize("wrong", [{"above_s": 9, "below_s": 9}, {"min_filled": 35}, {"trim_pct": 50}])
 def test_impossible_preparations_are_refused(wrong):
     with pytest.raises(ValueError):
         Preparation(**wrong)
