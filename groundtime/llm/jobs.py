@@ -28,8 +28,8 @@ BENCHMARK = Table("benchmark", "item_id bigint, text string")
 PAGES = Table("pages", "page_id bigint, url string, html string")
 EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>")
 CONVERSATIONS = Table("conversations", "conv_id bigint, turn bigint, role string, text string")
-REVIEWED_FINDINGS = Table(
-    "reviewed_findings", "value string, before string, after string, path string, is_secret boolean"
+LABELLED_FINDINGS = Table(
+    "labelled_findings", "value string, before string, after string, path string, is_secret boolean"
 )
 
 MIN_QUALITY = 0.3
@@ -145,9 +145,9 @@ def fit_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Qu
 
 
 def fit_secret_scanner(spark: SparkSession, data_dir: str) -> SecretScanner:
-    """Fit the secret scanner on the folder's ``reviewed_findings``, or on the starter findings if it has none."""
-    is_reviewed = exists(spark, f"{data_dir}/{REVIEWED_FINDINGS.name}.parquet")
-    return SecretScanner.fit(REVIEWED_FINDINGS.read(spark, data_dir) if is_reviewed else starter_findings(spark))
+    """Fit the secret scanner on the folder's ``labelled_findings``, or on the starter findings if it has none."""
+    has_own = exists(spark, f"{data_dir}/{LABELLED_FINDINGS.name}.parquet")
+    return SecretScanner.fit(LABELLED_FINDINGS.read(spark, data_dir) if has_own else starter_findings(spark))
 
 
 def _is_held_out() -> Column:

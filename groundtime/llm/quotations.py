@@ -147,7 +147,7 @@ def _strongest_links(parsed: DataFrame) -> DataFrame:
 def _reply_order(tree: DataFrame) -> DataFrame:
     """Return the depth-first ``position`` of each message ``number`` in the conversations that branch.
 
-    A walk round the tree stops at a message on entering it and after each of its replies. Every stop
+    A walk through the tree stops at a message on entering it and after each of its replies. Every stop
     knows the one before it, and pointer doubling counts the messages entered up to there (Tarjan and
     Vishkin's Euler tour). It takes logarithmically many joins and gathers no conversation in one task.
     """

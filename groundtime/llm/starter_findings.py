@@ -1,4 +1,4 @@
-"""Labelled findings made by rule, to train a secret scanner before any real ones have been reviewed.
+"""Labelled findings made by rule, to train a secret scanner before any real ones have been labelled.
 
 Each finding pairs a kind of value with a kind of surroundings. All values are derived from hashes of
 row numbers, so none is a real credential.
