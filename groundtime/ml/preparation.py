@@ -22,7 +22,7 @@ from groundtime.functions.times import (
 from groundtime.functions.values import equals_flag, named, nan_to_null
 from groundtime.ml import FEATURES
 from groundtime.ml.encoding import VOCABULARY_SCHEMA, Vocabulary
-from groundtime.ml.scaling import Scale, Scaler, fit_scaler, scale_columns
+from groundtime.ml.scaling import Scale, Scaler, fit_dense_scaler, fit_scaler, scale_columns
 from groundtime.operators.columns import fill_missing, require_columns, sparse_columns
 from groundtime.session import concurrently, timestamped
 from groundtime.sources.catalog import ROW_ID, saved_indexes
@@ -203,6 +203,15 @@ class Transforms:
         scales = fit_scaler(prepared_train, [LABEL, *features.names], scaler)
         return cls(features, {name: scales[name] for name in features.names}, scales[LABEL])
 
+    @classmethod
+    def fit_raw(cls, train: DataFrame, recipe: Recipe, scaler: str) -> Transforms:
+        """Fit everything to labelled raw rows, finding sparse features and scales in the same pass."""
+        expanded, vocabulary = recipe.expand(train), Vocabulary.fit(train, list(recipe.codes.values()))
+        encoded = vocabulary.encode(expanded, recipe.codes, [ROW_ID])
+        scales = fit_dense_scaler(encoded, [TARGET, *recipe.types], scaler, recipe.min_filled)
+        label_scale = scales.pop(TARGET)
+        return cls(FeatureModel(recipe, vocabulary, list(scales)), scales, label_scale)
+
     def scale(self, prepared: DataFrame) -> DataFrame:
         """Scale the features and, if it is there, ``tt_s``."""
         label = {LABEL: self.label_scale} if LABEL in prepared.columns else {}

@@ -12,12 +12,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from groundtime.functions.values import quoted
+from groundtime.functions.values import named, nan_to_null, quoted
+from groundtime.operators.columns import fill_missing, share_of
 from groundtime.operators.percentiles import OrderStatistics, approx_percentiles, stack_numbers
 
 SCALERS = ("minmax", "maxabs", "robust", "standard")
 
 _QUARTILES = (25, 50, 75)
+_MOMENTS = ("min(value) low", "max(value) high", "avg(value) mean", "stddev_pop(value) deviation")
 
 
 class Scale(NamedTuple):
@@ -68,8 +70,7 @@ def fit_scalers(df: DataFrame, columns: Sequence[str], methods: Sequence[str] =
     """
     fitted: dict[str, dict[str, tuple[float, float]]] = {scaler_name(method): {} for method in methods}
     if by_moments := [method for method in fitted if method != "robust"]:
-        moments = ("min(value) low", "max(value) high", "avg(value) mean", "stddev_pop(value) deviation")
-        summary = sorted(stack_numbers(df, columns).groupBy("column").agg(*map(F.expr, moments)).collect())
+        summary = sorted(stack_numbers(df, columns).groupBy("column").agg(*map(F.expr, _MOMENTS)).collect())
         for method in by_moments:
             fitted[method] = {columns[row.column]: _from_moments(method, row) for row in summary}
     if "robust" in fitted:
@@ -87,6 +88,25 @@ def fit_scaler(df: DataFrame, columns: Sequence[str], method: str) -> Scaler:
     return {name: fitted.get(name, Scale()) for name in columns}
 
 
+def fit_dense_scaler(df: DataFrame, columns: Sequence[str], method: str, min_filled: float) -> Scaler:
+    """Fit one scaler, with gaps as 0, to the columns that have values in the share ``min_filled`` of the rows.
+
+    The pass that takes the moments also counts the values, so only the robust scaler needs further ones.
+    """
+    cells = df.select(F.posexplode(F.array(*map(named, columns)).cast("array<double>")).alias("column", "cell"))
+    cells = cells.withColumn("cell", nan_to_null(F.col("cell"))).withColumn("value", F.zeroifnull("cell"))
+    summary = sorted(
+        cells.groupBy("column").agg(*map(F.expr, (*_MOMENTS, "count(*) n", "count(cell) filled"))).collect()
+    )
+    if not summary:
+        return dict.fromkeys(columns, Scale())
+    dense = {columns[row.column]: row for row in summary if row.filled >= share_of(row.n, min_filled)}
+    if (method := scaler_name(method)) == "robust":
+        return fit_scaler(fill_missing(df, list(dense)), list(dense), method)
+    scales = {name: _from_moments(method, row) for name, row in dense.items()}
+    return {name: Scale(centre, divisor or 1.0) for name, (centre, divisor) in scales.items()}
+
+
 def scale_columns(df: DataFrame, scaler: Mapping[str, Scale]) -> DataFrame:
     """Scale the scaler's columns in place. Nothing is clipped."""
     return df.withColumns({name: F.expr(scale.sql(quoted(name))) for name, scale in scaler.items()})

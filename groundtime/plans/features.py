@@ -50,6 +50,12 @@ def prepare_splits(splits: DataFrame, preparation: Preparation = DEFAULT_PREPARA
     return features, features.transform(trimmed)
 
 
+def fit_transforms(splits: DataFrame, preparation: Preparation, scaler: str) -> tuple[Transforms, DataFrame]:
+    """Trim both splits, fit all transforms to train, and return them with the trimmed raw rows."""
+    trimmed = selected_rows(splits, preparation)
+    return Transforms.fit_raw(trimmed.where(IS_TRAIN), Recipe.standard(splits, preparation), scaler), trimmed
+
+
 def prepare_for_training(splits: DataFrame, preparation: Preparation, scaler: str) -> tuple[Transforms, DataFrame]:
     """Fit all transforms to train, and return them with the checkpointed, unscaled rows of both splits."""
     features, prepared = prepare_splits(splits, preparation)
@@ -95,10 +101,9 @@ def prepare_dataset(
 ) -> DataFrame:
     """Make model-ready train and test sets, and save the scalers and vocabularies fitted to train."""
     scaler = scaling.scaler_name(scaler)
-    features, prepared = prepare_splits(both_splits(spark, data_dir), preparation)
-    transforms = Transforms.fit(features, prepared.where(IS_TRAIN), scaler)
+    transforms, rows = fit_transforms(both_splits(spark, data_dir), preparation, scaler)
     transforms.save(output_folder(spark, output_dir))
-    return _full_width(transforms.scale(prepared), [SPLIT, ROW_ID, LABEL], _scaled_types(features.recipe))
+    return _full_width(transforms.transform(rows), [SPLIT, ROW_ID, LABEL], _scaled_types(transforms.features.recipe))
 
 
 def prepare_dataset_literal(spark: SparkSession, data_dir: str, *, scaler: str = "minmax") -> DataFrame:
@@ -129,9 +134,9 @@ def prepare_calendar_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str, *, scaler: str = "minmax") -> DataFrame:
     """Pack each prepared row into a label and one vector, whose column metadata lists the ``names``."""
-    features, prepared = prepare_splits(both_splits(spark, data_dir))
-    transforms = Transforms.fit(features, prepared.where(IS_TRAIN), scaler)
-    return transforms.assemble(transforms.scale(prepared)).select(
+    transforms, rows = fit_transforms(both_splits(spark, data_dir), DEFAULT_PREPARATION, scaler)
+    features = transforms.features
+    return transforms.assemble(transforms.transform(rows)).select(
         SPLIT,
         ROW_ID,
         F.col(LABEL).alias("label"),
@@ -158,8 +163,8 @@ def apply_saved_transforms(
     """
     if saved_dir is None:
         saved_dir = output_folder(spark, output_dir)
-        features, prepared = prepare_splits(both_splits(spark, data_dir))
-        Transforms.fit(features, prepared.where(IS_TRAIN), "standard").save(saved_dir)
+        fitted, _ = fit_transforms(both_splits(spark, data_dir), DEFAULT_PREPARATION, "standard")
+        fitted.save(saved_dir)
     transforms = Transforms.load_newest(spark, saved_dir)
     scaled = transforms.transform(MODEL_TEST.read(spark, data_dir))
     full = _full_width(scaled, [ROW_ID, LABEL], _scaled_types(transforms.features.recipe))
