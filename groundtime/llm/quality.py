@@ -37,8 +37,8 @@ LINE_FEATURES = (
     "repeated_words",
     "doubled_words",
 )
-# From here on the features are shares of a line, which say more the longer the line is.
-_FIRST_SHARE = LINE_FEATURES.index("capitals")
+# From here on the features are rates per word, which say more the longer the line is.
+_FIRST_RATE = LINE_FEATURES.index("capitals")
 _SYMBOLS = "".join(sorted(set(string.punctuation) - set(".,;:?'\"()-")))
 _CHARACTER_CLASSES = (string.ascii_uppercase.encode(), string.digits.encode(), _SYMBOLS.encode())
 _DOCUMENTS_AT_ONCE = 1000
@@ -61,6 +61,7 @@ class QualityModel:
         label_col: str = "quality",
         max_documents: int = 4000,
         max_lines: int = 100_000,
+        penalty: float = 0.1,
     ) -> QualityModel:
         """Learn from documents labelled 1 (good) or 0 (bad), whose lines take the document's label.
 
@@ -89,7 +90,7 @@ class QualityModel:
         lengths = sample["lines"].to_numpy().astype(np.int64)
         values = sample["values"].combine_chunks().flatten().to_numpy().reshape(-1, len(LINE_FEATURES))
         line_labels = np.repeat(sample["label"].to_numpy(), lengths)
-        return cls(ChainModel.fit(_with_neighbours(values, lengths), line_labels, lengths))
+        return cls(ChainModel.fit(_with_neighbours(values, lengths), line_labels, lengths, penalty))
 
     def score(self, docs: DataFrame, *, text_col: str = "text") -> DataFrame:
         """Add ``line_scores``, the chance of each non-blank line to be good, and their length-weighted mean ``score``.
@@ -140,17 +141,17 @@ def _describe(line: str, copies: int, document_chars: int) -> tuple[float, ...]:
         1 - 1 / copies,
         len(line) * copies / document_chars,
         min(len(line) / len(words), 40) / 10,
-        *[4 * min(1 - len(data.translate(None, members)) / len(data), 0.25) for members in _CHARACTER_CLASSES],
+        *[min(2 * (len(data) - len(data.translate(None, members))) / len(words), 1) for members in _CHARACTER_CLASSES],
         1 - len(set(words)) / len(words),
         sum(map(operator.eq, words, words[1:])) / len(words),
     )
 
 
 def _with_neighbours(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Return each line's features, its shares scaled by its size, and the features of the lines around it."""
+    """Return each line's features, its rates scaled by its size, and the features of the lines around it."""
     is_first = places_in_runs(lengths) == 0
     before = np.roll(values, 1, axis=0) * ~is_first[:, None]
     after = np.roll(values * ~is_first[:, None], -1, axis=0)
     size = values[:, [LINE_FEATURES.index("log_words")]]
-    shares = values[:, _FIRST_SHARE:]
-    return np.hstack([values, shares * size, np.square(shares) * size, before, after])
+    rates = values[:, _FIRST_RATE:]
+    return np.hstack([values, rates * size, np.square(rates) * size, before, after])
