@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from dataclasses import asdict
+from functools import partial
 from itertools import count
 from urllib.parse import quote
 
@@ -29,6 +30,7 @@ from groundtime.operators.episodes import (
     swings_between_narrow_slices,
     swings_between_slices,
 )
+from groundtime.operators.lookup import fits_broadcast, row_bytes
 from groundtime.session import checkpoint
 from groundtime.sources.changelog import AppendLog, KeyedTable
 from groundtime.sources.files import exists, write_new_file
@@ -36,7 +38,7 @@ from groundtime.sources.stages import pin_settings
 
 OBSERVATION_SCHEMA = "hex_code string, micros bigint, row_id bigint, rate double, sensor string"
 
-SPANS_PER_PERIOD = 16
+SPANS_PER_PERIOD = 24
 
 _TRACK = ("hex_code", "sensor")
 _MARK = "struct<time: bigint, tiebreak: bigint, sign: tinyint>"
@@ -71,7 +73,7 @@ class LiveTable(ABC):
         self.spark, self.path, self.rules = spark, str(path), rules
         # Short of a chain of matches, nothing that an observation changes or an episode rests on is a span away.
         self._span_s = rules.max_duration_s + 4 * max(rules.max_silence_s, rules.start_tolerance_s)
-        by_start, by_slice = self._period(F.col(self.start)), self._period(_slice_start())
+        by_start, by_slice = _period(self._span(F.col(self.start))), _period(self._span(_slice_start()))
         self.rows = KeyedTable(spark, f"{path}/rows", self.schema, [self.address, self.start], by_start)
         self.evidence = AppendLog(
             spark, f"{path}/evidence", _EVIDENCE_SCHEMA, lambda log: merge_slices(log, _TRACK), by_slice
@@ -88,16 +90,13 @@ class LiveTable(ABC):
         added = self.evidence.append(summarise_slices(batch, _TRACK, "micros", self._slice_width(), mark))
 
         touched = added.select("hex_code", self._span(_slice_start()).alias("span"))
-        # The calendar bounds this list, at a few hundred spans a year under the usual rules.
-        spans = touched.agg(F.collect_set("span")).first()[0]
-        if not spans:
-            return
         for reach in (4**attempt for attempt in count()):
-            scope, context = _around(touched, 1, reach), _around(touched, 2, reach + 1)
-            periods = {period for span in spans for period in _periods(span - 2, span + reach + 1)}
-            evidence = self._within(self.evidence.read(periods), context, _slice_start())
-            stored = self.rows.read(periods, lambda changes: self._within(changes, context))
-            if (changes := self._changes(merge_slices(evidence, _TRACK), stored, scope)) is not None:
+            spans, periods = _surroundings(touched, reach)
+            if not periods:
+                return
+            evidence = self._within(self.evidence.read(periods), spans, _slice_start())
+            stored = self.rows.read(periods, partial(self._within, spans=spans))
+            if (changes := self._changes(self._merged(evidence), stored, spans)) is not None:
                 self.rows.commit(changes)
                 return
 
@@ -111,20 +110,25 @@ class LiveTable(ABC):
         return True
 
     @abstractmethod
-    def _changes(self, evidence: DataFrame, stored: DataFrame, scope: DataFrame) -> DataFrame | None:
-        """Return the changes to the rows that start in ``scope``, or None if later rows may have to change too."""
+    def _changes(self, evidence: DataFrame, stored: DataFrame, spans: DataFrame) -> DataFrame | None:
+        """Return the changes to the rows that are ``in_scope``, or None if later rows may have to change too."""
 
     def _span(self, seconds: Column) -> Column:
         return F.floor(seconds / self._span_s)
 
-    def _period(self, seconds: Column) -> Column:
-        return F.floor(self._span(seconds) / SPANS_PER_PERIOD)
-
-    def _within(self, rows: DataFrame, spans: DataFrame, seconds: Column | None = None, how: str = "semi") -> DataFrame:
-        """Keep the rows whose aircraft and time, by default their start, lie in one of the ``spans``."""
+    def _within(self, rows: DataFrame, spans: DataFrame, seconds: Column | None = None) -> DataFrame:
+        """Keep the rows whose aircraft and time, by default their start, lie in one of the spans, and add its flags."""
         address = F.col(self.address if self.address in rows.columns else "hex_code")
         span = self._span(F.col(self.start) if seconds is None else seconds)
-        return rows.join(spans, (address == F.col("aircraft")) & (span == F.col("span")), how)
+        return rows.join(spans, (address == F.col("aircraft")) & (span == F.col("span"))).drop("aircraft", "span")
+
+    def _differences(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        return self.rows.differences(stored.where("in_scope"), fresh.drop("in_scope", "next_in_scope"))
+
+    def _merged(self, evidence: DataFrame) -> DataFrame:
+        """One shuffle by aircraft serves all later steps, unless slices are so narrow that one may have too many."""
+        is_bounded = self.rules.min_duration_s >= radar.NARROWEST_SLICE_S
+        return merge_slices(evidence.repartition("hex_code") if is_bounded else evidence, _TRACK)
 
     def _slice_width(self) -> Column:
         radar_width = max(self.rules.min_duration_s * MICROS, 1)
@@ -150,9 +154,9 @@ class LiveTransponderTurnarounds(LiveTable):
 
     schema, address, start = adsb.TURNAROUND_SCHEMA, "hex_code", "start_time"
 
-    def _changes(self, evidence: DataFrame, stored: DataFrame, scope: DataFrame) -> DataFrame:
+    def _changes(self, evidence: DataFrame, stored: DataFrame, spans: DataFrame) -> DataFrame:
         fresh = self._transponder_turnarounds(evidence)
-        return self.rows.differences(self._within(stored, scope), self._within(fresh, scope))
+        return self._differences(stored, self._within(fresh, spans).where("in_scope"))
 
 
 class LiveRadarTurnarounds(LiveTable):
@@ -160,9 +164,9 @@ class LiveRadarTurnarounds(LiveTable):
 
     schema, address, start = radar.TURNAROUND_SCHEMA, "mode_s_hex", "st_time"
 
-    def _changes(self, evidence: DataFrame, stored: DataFrame, scope: DataFrame) -> DataFrame:
+    def _changes(self, evidence: DataFrame, stored: DataFrame, spans: DataFrame) -> DataFrame:
         fresh = radar.episodes_as_turnarounds(self._radar_episodes(evidence))
-        return self.rows.differences(self._within(stored, scope), self._within(fresh, scope))
+        return self._differences(stored, self._within(fresh, spans).where("in_scope"))
 
 
 class LiveConfirmedTurnarounds(LiveTable):
@@ -174,28 +178,40 @@ class LiveConfirmedTurnarounds(LiveTable):
         """Return the accepted pairs."""
         return super().read().where("accepted").drop("accepted")
 
-    def _changes(self, evidence: DataFrame, stored: DataFrame, scope: DataFrame) -> DataFrame | None:
-        # Matching runs forward in time. A pair can affect only those that start before this much later, so the
-        # pairs just before the scope stand and keep their radar episodes, and a change near its end may run on.
-        last_rival = F.col(self.start) + 2 * self.rules.start_tolerance_s
-        settled = self._within(self._within(stored, scope, last_rival), scope, how="anti")
-        choosing = self._within(self._transponder_turnarounds(evidence), scope, F.col("start_time"))
+    def _changes(self, evidence: DataFrame, stored: DataFrame, spans: DataFrame) -> DataFrame | None:
+        # Matching runs forward in time, and only a pair near the end of its span can affect the next one. Those just
+        # before the scope stand and keep their radar episodes; a change to one at the scope's end may run on.
+        start = F.col(self.start)
+        is_near_end = self._span(start + 2 * self.rules.start_tolerance_s) > self._span(start)
+        settled = stored.where(is_near_end & F.expr("next_in_scope AND NOT in_scope"))
+        choosing = self._within(self._transponder_turnarounds(evidence), spans, F.col("start_time")).where("in_scope")
         offered = self._radar_episodes(evidence).withColumn("radar_start_time", F.col("start") / MICROS)
         free = offered.join(settled, ["hex_code", "radar_start_time"], "left_anti")
-        fresh = reconciliation.matched(choosing, free, self.rules)
-        changes = checkpoint(self.rows.differences(self._within(stored, scope), fresh))
-        return changes if self._within(changes, scope, last_rival, how="anti").isEmpty() else None
+        changes = checkpoint(self._differences(stored, reconciliation.matched(choosing, free, self.rules)))
+        running_on = self._within(changes.where(is_near_end), spans).where("NOT next_in_scope")
+        return changes if running_on.isEmpty() else None
 
 
 def _slice_start() -> Column:
     return whole_seconds(F.col("slice"))
 
 
-def _periods(first_span: int, last_span: int) -> range:
-    return range(first_span // SPANS_PER_PERIOD, last_span // SPANS_PER_PERIOD + 1)
+def _period(span: Column) -> Column:
+    return F.floor(span / SPANS_PER_PERIOD)
 
 
-def _around(touched: DataFrame, before: int, after: int) -> DataFrame:
-    """Return ``aircraft, span`` for the touched spans and so many on either side."""
-    spans = F.explode(F.sequence(F.col("span") - before, F.col("span") + after))
-    return touched.select(F.col("hex_code").alias("aircraft"), spans.alias("span")).distinct()
+def _surroundings(touched: DataFrame, reach: int) -> tuple[DataFrame, list[int]]:
+    """Return each ``aircraft, span`` that has to be read for the touched ones, and the periods they lie in.
+
+    Derived again, or ``in_scope``, are the spans from one before a touched one to ``reach`` after it.
+    One more on either side gives them their context.
+    """
+    shifted = touched.withColumn("shift", F.explode(F.sequence(F.lit(-2), F.lit(reach + 1))))
+    shift = F.col("shift")
+    spans = checkpoint(
+        shifted.groupBy(F.col("hex_code").alias("aircraft"), (F.col("span") + shift).alias("span")).agg(
+            F.bool_or(shift.between(-1, reach)).alias("in_scope"), F.bool_or(shift < reach).alias("next_in_scope")
+        )
+    )
+    n_bytes, periods = spans.agg(F.sum(row_bytes(spans)), F.collect_set(_period(F.col("span")))).first()
+    return F.broadcast(spans) if fits_broadcast(n_bytes or 0) else spans, periods
