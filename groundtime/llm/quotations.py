@@ -19,7 +19,8 @@ _NO_MESSAGE = -1
 _CODE_FENCE = "```"
 _QUOTE_MARKS = r"\A {0,3}>[> ]*+"
 _ATTRIBUTION = r"(?imd)^[^\n]{0,200}\b(?:wrote|writes|schrieb|a écrit|escribió) ?: *\n++(?= {0,3}>)"
-_PASSAGE_END = r"(?<=[.!?])\s+|\n\s*\n"
+# A line break may end a passage or merely wrap it, so texts are cut both ways.
+_PASSAGE_ENDS = (r"[.!?]\s|\n", r"[.!?]\s|\n\s*\n")
 
 
 def thread_messages(
@@ -33,10 +34,10 @@ def thread_messages(
 ) -> DataFrame:
     """Link each message to the one it answers, and number the messages of a conversation in reply order.
 
-    A passage is a line or a sentence; case, punctuation and line wrapping don't count, and one with
-    fewer than ``min_passage_chars`` letters and digits links nothing. A message answers the earlier one
-    that it quotes at the shallowest level, then at the greatest length, then the latest. Without such a
-    link it answers the message before it. Reply order is depth first, siblings by turn.
+    A passage is a sentence or its part on one line; case, punctuation and line wrapping don't count,
+    and one with fewer than ``min_passage_chars`` letters and digits links nothing. A message answers the
+    earlier one that it quotes at the shallowest level, then at the greatest length, then the latest.
+    Without such a link it answers the message before it. Reply order is depth first, siblings by turn.
 
     Returns ``conv_id``, ``position`` from 0, ``turn``, ``role``, ``reply_to`` (a turn), ``quote_level``
     (of the link; null without one) and ``text`` without quotations and the lines that attribute them.
@@ -111,7 +112,7 @@ def _parse(keyed: DataFrame, min_passage_chars: int) -> DataFrame:
             return F.struct(level.alias("level"), F.xxhash64(passage).alias("hash"), F.length(passage).alias("chars"))
 
         bodies = F.transform(lines, lambda line: F.when(line["level"] == level, line["body"]).otherwise(""))
-        passages = F.concat(bodies, F.split(F.array_join(bodies, "\n"), _PASSAGE_END))
+        passages = F.array_union(*(F.split(F.array_join(bodies, "\n"), end) for end in _PASSAGE_ENDS))
         normalised = F.transform(passages, lambda raw: F.regexp_replace(F.lower(raw), r"[^\p{L}\p{N}]+", ""))
         telling = F.filter(F.array_distinct(normalised), lambda passage: F.length(passage) >= min_passage_chars)
         return F.transform(telling, hashed)
@@ -168,8 +169,11 @@ def _reply_order(tree: DataFrame) -> DataFrame:
     leaving = ranked.select("conv", stop("parent", rank + 1), stop("number", F.zeroifnull("n_replies")), F.lit(0))
     walk = stored(entering.union(leaving).toDF("conv", "stop", "earlier", "entered"))
     from_start = (F.col("earlier.message") == _NO_MESSAGE) & (F.col("earlier.replies_done") == 0)
+    counted = walk.where(from_start)
     while not (unfinished := walk.where(~from_start)).isEmpty():
-        doubled = unfinished.join(walk.toDF("conv", "earlier", "further", "more"), ["conv", "earlier"])
-        walk = stored(walk.where(from_start).union(doubled.select("conv", "stop", "further", F.expr("entered + more"))))
-    entered = walk.where("stop.replies_done = 0")
+        known = counted.union(unfinished).toDF("conv", "earlier", "further", "more")
+        doubled = unfinished.join(known, ["conv", "earlier"])
+        walk = stored(doubled.selectExpr("conv", "stop", "further AS earlier", "entered + more AS entered"))
+        counted = counted.union(walk.where(from_start))
+    entered = counted.where("stop.replies_done = 0")
     return entered.select("conv", F.col("stop.message").alias("number"), (F.col("entered") - 1).alias("position"))
