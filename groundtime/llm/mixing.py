@@ -21,6 +21,7 @@ SourceWeights = Callable[[DataFrame], DataFrame]
 """Adds the column ``weight`` to a table with one row per ``source``."""
 
 _QUALITY_RANGE = (1e-9, 1e9)
+_CAPITAL_DIGIT_OR_SYMBOL = "[!#-&*+/-9<->@-`{-~]"
 
 
 def word_count(text: Column) -> Column:
@@ -30,7 +31,7 @@ def word_count(text: Column) -> Column:
 
 def prose_weight(text: Column) -> Column:
     """Return a cheap quality weight from 0.05 to 1, which falls with the share of capitals, digits and symbols."""
-    unusual = F.try_divide(F.regexp_count(text, F.lit(r"[!#-&*+/-9<->@-`{-~]")), F.octet_length(text))
+    unusual = F.try_divide(F.regexp_count(text, F.lit(_CAPITAL_DIGIT_OR_SYMBOL)), F.octet_length(text))
     return F.greatest(1 - 4 * F.zeroifnull(unusual), F.lit(0.05))
 
 

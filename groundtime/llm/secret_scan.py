@@ -37,11 +37,11 @@ _HARMLESS_PATHS = r"\.lock|\.sum|changelog|docs?/|example|fixture|sample|test"
 _TOKEN = "[A-Za-z0-9_+/-]"
 _ASSIGNMENT = r"""[:=][ \t]?["']?"""
 _PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
-_ASSIGNED_VALUE = rf"""{_ASSIGNMENT}(?!//|-----)[!#-&(-+\--9<>-~]{{8,}}+=*+"""
-_LONG_TOKEN = (
-    rf"(?<!{_TOKEN})(?={_TOKEN}{{16}})(?=A[KS]IA|{_TOKEN}*?(?:[0-9]|[a-z][A-Z]))"
-    rf"{_TOKEN}++(?:\.{_TOKEN}{{16,}}+){{0,2}}=*+(?![^\s\p{{Punct}}&&[ -~]])"
-)
+# What follows a colon or equals sign, up to a quote or separator, unless it is the rest of a URL or a private key.
+_ASSIGNED_VALUE = rf"""{_ASSIGNMENT}(?!//|-----)[\p{{Graph}}&&[^"',:;=]]{{8,}}+=*+"""
+# Sixteen or more characters that are no plain word, with the further parts of a signed web token and any padding.
+_NO_WORD = rf"(?=A[KS]IA|{_TOKEN}*?(?:[0-9]|[a-z][A-Z]))"
+_LONG_TOKEN = rf"(?<!{_TOKEN})(?={_TOKEN}{{16}}){_NO_WORD}{_TOKEN}++(?:\.{_TOKEN}{{16,}}+){{0,2}}=*+"
 CANDIDATE = "|".join([_PRIVATE_KEY, _ASSIGNED_VALUE, _LONG_TOKEN])
 _CONTEXT_CHARS = 40
 

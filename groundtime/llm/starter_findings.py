@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundtime.llm.frames import stored
 from groundtime.llm.secret_scan import DICTIONARY, ISSUER_PREFIXES
 
 _SECRET_NAMES = "api_key apiKey token TOKEN access_token password DB_PASSWORD client_secret Bearer".split()
@@ -74,7 +75,7 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000) -> DataFrame:
     name = F.when(naming == 0, pick("name", _SECRET_NAMES)).when(naming == 1, pick("name", _HARMLESS_NAMES))
     assignment = F.coalesce(F.concat(name, pick("joint", _JOINTS)), F.lit(""))
     is_exposed = (naming == 0) | ((naming == 2) & path.isin(*_SECRET_PATHS))
-    return (
+    return stored(
         spark.range(n_findings, numPartitions=1)
         .withColumn("hexadecimal", F.sha2(F.col("id").cast("string"), 512))
         .withColumn("base64", F.left(F.base64(F.unhex(hexadecimal)), F.lit(76)))

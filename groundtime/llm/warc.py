@@ -170,13 +170,13 @@ def _page_record(date: str, id: object, url: str, payload: bytes, original: dict
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     if not original:
         return headers, http + payload
-    reference = {
+    link = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": record_id(original["id"]),
         "WARC-Refers-To-Target-URI": escaped(original["url"]),
         "WARC-Refers-To-Date": date,
     }
-    return headers | reference, http
+    return headers | link, http
 
 
 def _read_files(
