@@ -67,7 +67,7 @@ def remove_repeats(
     found = (
         places.join(repeated, _PIECE)
         .groupBy("doc")
-        .agg(F.collect_list(F.array(F.col("at") + F.col("start"), F.col("at") + F.col("stop"))).alias("found"))
+        .agg(F.collect_set(F.array(F.col("at") + F.col("start"), F.col("at") + F.col("stop"))).alias("found"))
     )
     schema = f"doc {doc_type}, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
     cut = texts.join(stored(found), "doc", "left").mapInArrow(_cut_spans, schema)
@@ -91,21 +91,17 @@ def _distinct_pieces(texts: DataFrame, places: DataFrame, max_anchor_pieces: int
 
 def _repeated_in_pieces(pieces: DataFrame, min_bytes: int, shard_pieces: int) -> DataFrame:
     """Return the stretches, from ``start`` to ``stop``, that repeated windows cover in each piece."""
-    starts = F.sequence(F.lit(1), F.length("content") - min_bytes + 1)
-    each_window = F.posexplode(F.transform(starts, lambda start: F.substring("content", start, min_bytes)))
-    windows = pieces.where("crowded").select(*_PIECE, "copies", each_window.alias("shift", "content"))
-    windows = windows.withColumn("window", F.xxhash64("content"))
-    distinct_windows = windows.groupBy("anchor", "window", "content").agg(F.sum("copies").alias("copies"))
-
-    whole = pieces.where("not crowded").select(F.col("anchor").alias("shard_key"), *_PIECE, "copies", "content")
-    dealt_out = distinct_windows.select("window", "anchor", "window", "copies", "content")
-    shards = whole.union(dealt_out).repartition(shuffle_tasks(pieces.sparkSession), "shard_key")
+    shards = pieces.where("not crowded").drop("crowded").repartition(shuffle_tasks(pieces.sparkSession), "anchor")
     search = partial(_search_shards, min_bytes=min_bytes, shard_pieces=shard_pieces)
-    schema = "anchor long, digest long, start int, stop int"
-    spans = stored(shards.sortWithinPartitions("shard_key").mapInArrow(search, schema))
+    spans = shards.sortWithinPartitions("anchor").mapInArrow(search, "anchor long, digest long, start int, stop int")
 
-    repeated_windows = windows.join(spans.withColumnRenamed("digest", "window"), ["anchor", "window"], "left_semi")
-    return spans.union(repeated_windows.select(*_PIECE, "shift", F.col("shift") + min_bytes))
+    # A crowded anchor would overfill its shard. Its pieces are cut into single windows, which repeat only as copies.
+    starts = F.explode(F.sequence(F.lit(0), F.length("content") - min_bytes))
+    window = F.unhex(F.sha1(F.substring("content", F.col("start") + 1, min_bytes))).alias("window")
+    windows = pieces.where("crowded").withColumn("start", starts).select(*_PIECE, "copies", "start", window)
+    copied = windows.groupBy("anchor", "window").agg(F.sum("copies").alias("n")).where("n > 1")
+    repeated = windows.join(stored(copied), ["anchor", "window"], "left_semi")
+    return stored(spans.union(repeated.select(*_PIECE, "start", F.col("start") + min_bytes)))
 
 
 def _locate_pieces(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -157,8 +153,8 @@ def _pieces(data: bytes, min_bytes: int) -> tuple[np.ndarray, ...]:
 
 
 def _search_shards(batches: Iterable[pa.RecordBatch], min_bytes: int, shard_pieces: int) -> Iterator[pa.RecordBatch]:
-    for shard in whole_groups(batches, "shard_key", shard_pieces):
-        keys, copied = shard["shard_key"].to_numpy(), shard["copies"].to_numpy() > 1
+    for shard in whole_groups(batches, "anchor", shard_pieces):
+        keys, copied = shard["anchor"].to_numpy(), shard["copies"].to_numpy() > 1
         # A piece with copies is repeated throughout. It is sorted only where other pieces may repeat parts of it.
         sorted_rows = np.flatnonzero(np.isin(keys, keys[~copied]))
         rows, starts, stops = _repeated_stretches(shard["content"].take(sorted_rows).to_pylist(), min_bytes)
