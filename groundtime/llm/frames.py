@@ -37,6 +37,11 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(named(name).cast("string"), F.lit(""))
 
 
+def readable_text(name: str) -> Column:
+    """Like :func:`text_or_empty`, with bytes that are no UTF-8, which Python would refuse, replaced."""
+    return F.make_valid_utf8(text_or_empty(name))
+
+
 def document_key(id_col: str, text_col: str) -> Column:
     """Return a join key that is never null and tells apart different texts under one id, or under none."""
     return F.struct(named(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("version"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundtime.llm.frames import text_or_empty
+from groundtime.llm.frames import readable_text
 
 # The most frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -103,7 +103,7 @@ def extract_main_text(pages: DataFrame, *, html_col: str = "html", rules: BlockR
     def extract(documents: pa.Array) -> pa.Array:
         return pa.array([main_text(html.as_py(), rules) for html in documents], pa.string())
 
-    return pages.withColumn("text", extract(text_or_empty(html_col)))
+    return pages.withColumn("text", extract(readable_text(html_col)))
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:

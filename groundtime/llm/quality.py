@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from groundtime.functions.values import named
 from groundtime.llm.crf import ChainModel
-from groundtime.llm.frames import places_in_runs, stored, text_or_empty
+from groundtime.llm.frames import places_in_runs, readable_text, stored
 
 LINE_FEATURES = (
     "is_line",
@@ -78,7 +78,7 @@ class QualityModel:
         def line_values(texts: pa.Array) -> pa.Array:
             return pa.array([_describe_lines(text)[1].ravel() for text in texts.to_pylist()], pa.list_(pa.float64()))
 
-        texts = docs.select(named(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+        texts = docs.select(named(id_col).alias("id"), readable_text(text_col).alias("text"))
         # Were an id on many rows, the sample would have no bound.
         examples = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
         examples = stored(examples.select("id", "label", line_values("text").alias("values")))
@@ -104,7 +104,7 @@ class QualityModel:
             starts = range(0, len(texts), _DOCUMENTS_AT_ONCE)
             return pa.concat_arrays([self._judge(texts[at : at + _DOCUMENTS_AT_ONCE].to_pylist()) for at in starts])
 
-        judged = judge(text_or_empty(text_col))
+        judged = judge(readable_text(text_col))
         return docs.withColumns({"score": judged["score"], "line_scores": judged["line_scores"]})
 
     def keep(self, docs: DataFrame, min_score: float, *, text_col: str = "text") -> DataFrame:

@@ -87,6 +87,7 @@ def test_odd_rows(spark):
     expected = [(1, ""), (None, ""), (2, "\n\n".join([FIRST] * 5000)), (3, FIRST), (3, FIRST)]
     assert_rows(extract_main_text(pages).drop("html"), expected)
     assert extract_main_text(pages.limit(0)).count() == 0
+    assert_rows(extract_main_text(spark.sql("SELECT '<main>a' || string(x'ff') AS html")).drop("html"), [("a�",)])
 
 
 def test_the_job_returns_each_pages_article(spark, small_tables):
