@@ -72,10 +72,15 @@ def drop_near_duplicates(
     Exactly one row of a group stays, also where rows or ids repeat.
     """
     groups = _groups(docs, id_col, text_col, shingle_words, max_distance)
-    firsts = groups.where(F.col("doc") == F.col("first")).select("doc")
+    verdicts = groups.groupBy("doc", (F.col("doc") == F.col("first")).alias("stays")).agg(F.count("*").alias("n"))
+    exceptions = Lookup.of(verdicts.where("NOT stays OR n > 1").drop("n"), "doc")
     rows = docs.select(document_key(id_col, text_col).alias("doc"), F.struct("*").alias("row"))
-    one_row = F.min_by("row", F.to_json("row")).alias("row")
-    return rows.join(firsts, "doc", "left_semi").groupBy("doc").agg(one_row).select("row.*")
+    rows = exceptions.attach(rows, F.col("doc"), {"stays": "stays"}, ["doc"])
+    kept = rows.where("stays IS NULL").select("row")
+    # Only rows that share both id and text have to meet in order to leave one of them.
+    if not exceptions.table.where("stays").isEmpty():
+        kept = kept.union(rows.where("stays").groupBy("doc").agg(F.min_by("row", F.to_json("row"))).drop("doc"))
+    return kept.select("row.*")
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, block_rows: int = 256) -> DataFrame:
