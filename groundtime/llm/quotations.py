@@ -31,6 +31,7 @@ def thread_messages(
     role_col: str = "role",
     text_col: str = "text",
     min_passage_chars: int = 8,
+    row_messages: int = 1024,
 ) -> DataFrame:
     """Link each message to the one it answers, and number the messages of a conversation in reply order.
 
@@ -38,6 +39,8 @@ def thread_messages(
     and one with fewer than ``min_passage_chars`` letters and digits links nothing. A message answers the
     earlier one that it quotes at the shallowest level, then at the greatest length, then the latest.
     Without such a link it answers the message before it. Reply order is depth first, siblings by turn.
+    A conversation of up to ``row_messages`` is put in order within one row, which holds no texts, and a
+    longer one across tasks. The limit doesn't change the result.
 
     Returns ``conv_id``, ``position`` from 0, ``turn``, ``role``, ``reply_to`` (a turn), ``quote_level``
     (of the link; null without one) and ``text`` without quotations and the lines that attribute them.
@@ -55,26 +58,16 @@ def thread_messages(
         text.alias("text"),
     )
     parsed = stored(_parse(keyed, min_passage_chars))
-    numbered = stored(with_position(parsed.select(_MESSAGE).distinct(), ["message"], "number", partition_by=["conv"]))
-
-    links = _strongest_links(parsed).join(numbered.toDF("conv", "original", "parent"), ["conv", "original"])
-    tree = numbered.join(links, _MESSAGE, "left").withColumn("parent", F.coalesce("parent", F.col("number") - 1))
-    tree = stored(tree.drop("original"))
-    answered = numbered.select("conv", F.col("number").alias("parent"), F.col("message.turn").alias("reply_to"))
-    placed = tree.join(answered, ["conv", "parent"], "left").join(_reply_order(tree), ["conv", "number"], "left")
+    outline = stored(parsed.select(_MESSAGE).distinct().join(_strongest_links(parsed), _MESSAGE, "left"))
+    long = stored(outline.groupBy("conv").count().where(F.col("count") > row_messages))
+    placed = _place_within_rows(outline.join(long, "conv", "left_anti"))
+    if not long.isEmpty():
+        placed = placed.unionByName(_place_across_tasks(outline.join(long, "conv", "left_semi")))
     return (
         parsed.select(*_MESSAGE, "role", "text")
         .dropDuplicates(_MESSAGE)
         .join(placed, _MESSAGE)
-        .select(
-            F.col("conv.id").alias("conv_id"),
-            F.coalesce("position", "number").alias("position"),
-            "message.turn",
-            "role",
-            "reply_to",
-            "quote_level",
-            "text",
-        )
+        .selectExpr("conv.id AS conv_id", "position", "message.turn", "role", "reply_to", "quote_level", "text")
     )
 
 
@@ -145,12 +138,59 @@ def _strongest_links(parsed: DataFrame) -> DataFrame:
     return chosen.select(*_MESSAGE, "link.original", (-F.col("link.nearness")).alias("quote_level"))
 
 
+def _place_within_rows(outline: DataFrame) -> DataFrame:
+    """Return each message's ``position``, ``reply_to`` and ``quote_level``, for conversations of bounded length.
+
+    The walk through a reply tree is an array with two stops per message, on entering and on leaving it.
+    Each reply puts its stops just before the one that leaves its parent.
+    """
+    entries, parents = F.col("entries"), F.col("parents")
+
+    def parent_of(entry: Column, number: Column) -> Column:
+        return (F.coalesce(F.array_position("keys", entry["original"]), number) - 1).cast("int")
+
+    def leaving(number: Column) -> Column:
+        return -number - 2
+
+    def with_reply(walk: Column, number: Column) -> Column:
+        at = F.array_position(walk, leaving(parents[number])).cast("int")
+        return F.concat(F.slice(walk, 1, at - 1), F.array(number, leaving(number)), F.slice(walk, at, F.size(walk)))
+
+    walk = F.aggregate(F.sequence(F.lit(0), F.size(entries) - 1), F.array(leaving(F.lit(_NO_MESSAGE))), with_reply)
+    entered = F.posexplode_outer(F.filter(walk, lambda stop: stop >= 0))
+    return (
+        outline.groupBy("conv")
+        .agg(F.sort_array(F.collect_list(F.struct("message", "original", "quote_level"))).alias("entries"))
+        .withColumn("keys", entries["message"])
+        .withColumn("parents", F.transform(entries, parent_of))
+        .select("*", entered.alias("position", "number"))
+        .selectExpr(
+            "conv",
+            "keys[number] AS message",
+            "bigint(position) AS position",
+            "get(keys, parents[number]).turn AS reply_to",
+            "entries[number].quote_level AS quote_level",
+        )
+    )
+
+
+def _place_across_tasks(outline: DataFrame) -> DataFrame:
+    """Like :func:`_place_within_rows`, by joins that gather no conversation in one task."""
+    numbered = stored(with_position(outline, ["message"], "number", partition_by=["conv"]))
+    originals = numbered.selectExpr("conv", "message AS original", "number AS parent")
+    tree = numbered.join(originals, ["conv", "original"], "left").drop("original")
+    tree = stored(tree.withColumn("parent", F.coalesce("parent", F.col("number") - 1)))
+    answered = numbered.selectExpr("conv", "number AS parent", "message.turn AS reply_to")
+    placed = tree.join(answered, ["conv", "parent"], "left").join(_reply_order(tree), ["conv", "number"], "left")
+    return placed.select(*_MESSAGE, F.coalesce("position", "number").alias("position"), "reply_to", "quote_level")
+
+
 def _reply_order(tree: DataFrame) -> DataFrame:
     """Return the depth-first ``position`` of each message ``number`` in the conversations that branch.
 
     A walk through the tree stops at a message on entering it and after each of its replies. Every stop
     knows the one before it, and pointer doubling counts the messages entered up to there (Tarjan and
-    Vishkin's Euler tour). It takes logarithmically many joins and gathers no conversation in one task.
+    Vishkin's Euler tour), in logarithmically many joins.
     """
 
     def stop(message: Column | str, replies_done: Column) -> Column:

@@ -4,6 +4,7 @@ import random
 import textwrap
 
 import pandas as pd
+import pytest
 
 from groundtime.llm import jobs
 from groundtime.llm.quotations import format_chats, thread_messages
@@ -47,7 +48,8 @@ def test_nested_rewrapped_and_partial_quotations_link_to_their_originals(spark):
     )
 
 
-def test_random_reply_trees_come_out_depth_first(spark):
+@pytest.mark.parametrize("row_messages", [2, 60], ids=["across tasks", "within rows"])
+def test_random_reply_trees_come_out_depth_first(spark, row_messages):
     rng, rows, expected = random.Random(0), [], []
     for conv, size in enumerate([1, 2, 9, 60]):
         parents = [None, *(rng.choice([0, turn - 1, rng.randrange(turn)]) for turn in range(1, size))]
@@ -61,15 +63,17 @@ def test_random_reply_trees_come_out_depth_first(spark):
             waiting += [reply for reply in reversed(range(size)) if parents[reply] == turn]
         expected += [(conv, position, turn, parents[turn], own[turn]) for position, turn in enumerate(order)]
     rng.shuffle(rows)
-    assert_rows(thread_messages(small_frame(spark, rows, MESSAGES)).drop("role", "quote_level"), expected)
+    threaded = thread_messages(small_frame(spark, rows, MESSAGES), row_messages=row_messages)
+    assert_rows(threaded.drop("role", "quote_level"), expected)
 
 
-def test_odd_rows_and_long_conversations_in_parts(spark):
+@pytest.mark.parametrize("row_messages", [0, 3], ids=["across tasks", "within rows"])
+def test_odd_rows_and_long_conversations_in_parts(spark, row_messages):
     long = prose(50_000, "long")
     rows = [(None, 5, "user", long), (None, None, None, f"{quote(long)}\nLast."), (None, 7, "assistant", None)]
     rows += [(1, 0, "user", "Hi"), (1, 0, "user", "Hi"), (2, 0, "user", "Same turn"), (2, 0, "user", "")]
     messages = small_frame(spark, rows, MESSAGES).selectExpr("*", "1 AS position", "2 AS lines")
-    chats = format_chats(thread_messages(messages), template="%s: %s|", part_messages=2)
+    chats = format_chats(thread_messages(messages, row_messages=row_messages), template="%s: %s|", part_messages=2)
     assert_rows(
         chats.select("conv_id", "part", "turns.reply_to", "text"),
         [
