@@ -14,18 +14,19 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from typing import BinaryIO
 from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from groundtime.functions.values import named
 from groundtime.llm.frames import stored, text_or_empty
-from groundtime.llm.warc_records import Gap, payload_digest, record_bytes, salvage
+from groundtime.llm.warc_records import Gap, first_cut, payload_digest, record_bytes, salvage
 from groundtime.operators.lookup import Lookup
 from groundtime.session import shuffle_tasks
 from groundtime.sources.files import exists, list_names, require_path
@@ -93,21 +94,26 @@ class Archives:
     content: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, max_record_bytes: int = 1 << 30) -> Archives:
+    def read(
+        cls, spark: SparkSession, folder: str, max_record_bytes: int = 1 << 30, section_bytes: int = 1 << 30
+    ) -> Archives:
         """Read the files that a folder's manifest names, or without one all ``.warc`` and ``.warc.gz`` files below it.
 
-        Each file is streamed by one task. Damage costs only the records it touches; empty files and
-        folders give no rows.
+        A task streams one file, or about ``section_bytes`` of a larger one, which takes a further pass to
+        find the cuts. A gzip member is never cut. Damage costs only the records it touches; empty files
+        and folders give no rows.
         """
+        if section_bytes < 1:
+            raise ValueError("section_bytes must be positive")
         if exists(spark, f"{require_path(spark, folder)}/{MANIFEST}"):
-            names = spark.read.schema("name string").parquet(f"{folder}/{MANIFEST}/files")
-            paths = names.select(F.concat(F.lit(f"{folder}/"), "name").alias("path"))
+            names = spark.read.schema("name string, n_bytes long").parquet(f"{folder}/{MANIFEST}/files")
+            files = names.select(F.concat(F.lit(f"{folder}/"), "name").alias("path"), "n_bytes")
         else:
             options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{warc,warc.gz}"}
-            paths = spark.read.load(folder, "binaryFile", **options).select("path")
+            files = spark.read.load(folder, "binaryFile", **options).selectExpr("path", "length AS n_bytes")
         schema = StructType.fromDDL(_CONTENT)
         read = partial(_read_files, schema=to_arrow_schema(schema), max_record_bytes=max_record_bytes)
-        return cls(paths.repartition(shuffle_tasks(spark)).mapInArrow(read, schema))
+        return cls(_spread(_sections(files, section_bytes, max_record_bytes), section_bytes).mapInArrow(read, schema))
 
     def without_payloads(self) -> Archives:
         """Read the files once, now, and keep everything but the payloads, which give way to ``payload_bytes``."""
@@ -132,6 +138,11 @@ def _locate(location: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(location)
 
 
+def _open(location: str) -> BinaryIO:
+    store, path = _locate(location)
+    return io.BufferedReader(store.open_input_file(path), _BATCH_BYTES)
+
+
 def _write_files(
     batches: Iterable[pa.RecordBatch], folder: str, date: str, gzip_level: int | None, file_bytes: int
 ) -> Iterator[pa.RecordBatch]:
@@ -179,14 +190,47 @@ def _page_record(date: str, id: object, url: str, payload: bytes, original: dict
     return headers | link, http
 
 
+def _spread(ranges: DataFrame, task_bytes: int) -> DataFrame:
+    """Deal byte ranges to all cores, and to more tasks where each would get over ``task_bytes``."""
+    n_ranges, n_bytes = ranges.selectExpr("count(*)", "zeroifnull(sum(stop - start))").first()
+    n_tasks = max(shuffle_tasks(ranges.sparkSession), -(-n_bytes // task_bytes))
+    return ranges.repartition(min(n_tasks, n_ranges) or 1)
+
+
+def _sections(files: DataFrame, section_bytes: int, max_record_bytes: int) -> DataFrame:
+    """Cut each file into sections, from ``start`` to ``stop``, at the ends of intact records. No gap is cut in two."""
+
+    def find_cuts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, start, stop in (row.values() for batch in batches for row in batch.to_pylist()):
+            with _open(path) as file:
+                if cut := first_cut(file, start, stop, max_record_bytes):
+                    yield pa.record_batch({"path": [path], "start": [start], "cut": [cut]})
+
+    whole = files.selectExpr("path", "0L AS start", "n_bytes AS stop", "true AS is_last")
+    large = files.where(F.col("n_bytes") > section_bytes)
+    if large.isEmpty():
+        return whole
+    step = F.lit(section_bytes).cast("long")
+    ranges = large.select("path", F.explode(F.sequence(F.lit(0), F.col("n_bytes") - step - 1, step)).alias("start"))
+    ranges = _spread(ranges.withColumn("stop", F.col("start") + step), section_bytes)
+    cuts = ranges.mapInArrow(find_cuts, "path string, start long, cut long")
+
+    # A search that starts inside an archived archive finds its records. The cut behind the outer one overrules them.
+    in_file = Window.partitionBy("path").orderBy("start")
+    cuts = cuts.select("path", F.max("cut").over(in_file).alias("start"))
+    edges = cuts.union(whole.select("path", F.explode(F.array("start", "stop")))).distinct()
+    following = {"stop": F.lead("start").over(in_file), "is_last": F.lead("start", 2).over(in_file).isNull()}
+    return stored(edges.withColumns(following).where("stop is not null"))
+
+
 def _read_files(
     batches: Iterable[pa.RecordBatch], schema: pa.Schema, max_record_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     rows, n_bytes = [], 0
-    for location in (path for batch in batches for path in batch["path"].to_pylist()):
-        store, path = _locate(location)
-        with io.BufferedReader(store.open_input_file(path), _BATCH_BYTES) as file:
-            for found in salvage(file, max_record_bytes):
+    for location, start, stop, is_last in (row.values() for batch in batches for row in batch.to_pylist()):
+        with _open(location) as file:
+            # Damage may have changed a file's length since the manifest was written.
+            for found in salvage(file, max_record_bytes, start, None if is_last else stop):
                 if isinstance(found, Gap):
                     logging.getLogger(__name__).warning("Quarantined %s in %s", found, location)
                     details = {"gap_bytes": found.length, "reason": found.reason}

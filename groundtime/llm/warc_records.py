@@ -7,6 +7,7 @@ import hashlib
 import io
 import re
 import zlib
+from collections import deque
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
@@ -54,15 +55,18 @@ def record_bytes(headers: Mapping[str, str | None], block: bytes, gzip_level: in
     return record if gzip_level is None else zlib.compress(record, gzip_level, _GZIP_WINDOW)
 
 
-def salvage(file: BinaryIO, max_record_bytes: int = 1 << 30) -> Iterator[Record | Gap]:
+def salvage(
+    file: BinaryIO, max_record_bytes: int = 1 << 30, start: int = 0, stop: int | None = None
+) -> Iterator[Record | Gap]:
     """Yield a file's intact records and the gaps between them, holding one record in memory at a time.
 
     A record must pass the gzip checksum, if it is compressed, and have a version line, well-formed
     headers, the stated length, the closing blank line and the stated digests. After a failure, reading
-    goes on at the next gzip member or version line at which all checks pass.
+    goes on at the next gzip member or version line at which all checks pass. ``start`` and ``stop``
+    limit it to the section between two offsets that :func:`first_cut` has found.
     """
-    size, at, damage = file.seek(0, io.SEEK_END), 0, None
-    while at < size:
+    stop, at, damage = file.seek(0, io.SEEK_END) if stop is None else stop, start, None
+    while at < stop:
         try:
             for record in _records_at(file, at, max_record_bytes):
                 if damage:
@@ -72,17 +76,31 @@ def salvage(file: BinaryIO, max_record_bytes: int = 1 << 30) -> Iterator[Record
             at = file.tell()
         except _Damaged as failure:
             damage = damage or Gap(at, 0, str(failure))
-            at = _next_start(file, at + 1, size)
+            at = _next_start(file, at + 1, stop)
     if damage:
-        yield damage._replace(length=size - damage.offset)
+        yield damage._replace(length=stop - damage.offset)
 
 
-def _next_start(file: BinaryIO, start: int, size: int) -> int:
-    for at in range(start, size, _SEARCH_BYTES):
+def first_cut(file: BinaryIO, start: int, stop: int, max_record_bytes: int = 1 << 30) -> int | None:
+    """Read on from ``start`` and return the end of the intact record or member that reaches ``stop``, if one does."""
+    at = start
+    while at < stop:
+        try:
+            deque(_records_at(file, at, max_record_bytes), maxlen=0)
+        except _Damaged:
+            at = _next_start(file, at + 1, stop)
+        else:
+            if (at := file.tell()) >= stop:
+                return at
+    return None
+
+
+def _next_start(file: BinaryIO, start: int, stop: int) -> int:
+    for at in range(start, stop, _SEARCH_BYTES):
         file.seek(at)
         if found := _RECORD_START.search(file.read(_SEARCH_BYTES + _LONGEST_START)):
             return at + found.start()
-    return size
+    return stop
 
 
 def _records_at(file: BinaryIO, at: int, max_record_bytes: int) -> Iterator[Record]:

@@ -106,6 +106,28 @@ def test_a_folder_of_foreign_archives_is_salvaged(spark, tmp_path):
     assert_rows(archives.gaps.select("offset", "gap_bytes"), [(len(parts[0]), len(parts[1]) - 9)])
 
 
+def test_large_files_read_in_sections_give_the_same_records_and_gaps(spark, tmp_path):
+    expected = []
+    for name, level in [("plain.warc", None), ("packed.warc.gz", 6), ("stored.warc.gz", 0)]:
+        small = [part for part in records(level) if len(part) < 1000]
+        nested = record_bytes({"WARC-Type": "resource", "WARC-Record-ID": "<urn:test:n>"}, b"".join(small * 12), level)
+        data = b"".join([b"junk", *small * 5, nested, small[1][:-7], *small, bytes(9000), *small * 6, small[0][:40]])
+        (tmp_path / name).write_bytes(data)
+        for found in salvage(io.BufferedReader(io.BytesIO(data))):
+            expected.append((name, found.offset, getattr(found, "payload", None), getattr(found, "length", None)))
+    content = Archives.read(spark, str(tmp_path), section_bytes=4000).content
+    assert_rows(content.selectExpr("substring_index(path, '/', -1)", "offset", "payload", "gap_bytes"), expected)
+    assert content.selectExpr("spark_partition_id()").distinct().count() > 3
+
+
+def test_a_file_that_grew_after_the_manifest_was_written_is_read_to_its_end(spark, tmp_path):
+    pages = small_frame(spark, [(1, "u", "one"), (2, "u", "two")], PAGES).coalesce(1)
+    file = tmp_path / write_archives(pages, str(tmp_path)).first().name
+    file.write_bytes(bytes(5000) + file.read_bytes())
+    content = Archives.read(spark, str(tmp_path)).content
+    assert_rows(content.selectExpr("string(payload)", "gap_bytes"), [(None, 5000), ("one", None), ("two", None)])
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [lookup.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
 def test_the_job_equals_its_sql_on_pages_with_many_copies(spark, tmp_path, monkeypatch, max_broadcast_bytes):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
