@@ -79,7 +79,8 @@ class Block(NamedTuple):
     """A run of text between block-level tags.
 
     ``heading`` is its level, ``article`` numbers the enclosing article or main element, and ``container``
-    the nearest element that groups blocks. Each is 0 where there is none.
+    the nearest element that groups blocks. ``wrapper`` numbers the nearest element that makes the block
+    furniture, if that is a form or merely named like furniture. Each is 0 where there is none.
     """
 
     text: str
@@ -88,6 +89,7 @@ class Block(NamedTuple):
     is_furniture: bool = False
     article: int = 0
     container: int = 0
+    wrapper: int = 0
 
 
 def extract_main_text(pages: DataFrame, *, html_col: str = "html", rules: BlockRules = BlockRules()) -> DataFrame:
@@ -108,7 +110,7 @@ def extract_main_text(pages: DataFrame, *, html_col: str = "html", rules: BlockR
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """Return the main text of one page."""
-    blocks, has_article = _with_article(_BlockReader.read(html), rules)
+    blocks, has_article = _with_article(_unwrapped(_BlockReader.read(html)), rules)
     labels = inherit_labels(blocks, [classify(block, rules, has_article) for block in blocks])
     return "\n\n".join(block.text for block, label in zip(blocks, labels, strict=True) if label == GOOD)
 
@@ -158,6 +160,21 @@ def inherit_labels(blocks: Sequence[Block], labels: Sequence[str]) -> list[str]:
     return list(map(settle, blocks, labels, nearest(order), reversed(nearest(order[::-1])))) if blocks else []
 
 
+def _unwrapped(blocks: list[Block]) -> list[Block]:
+    """Take back the furniture mark of an element that is really the page's frame, such as a form around all of it.
+
+    It holds most of the text and a top heading, on a page that shows no article or top heading elsewhere.
+    """
+    if any(block.article or block.heading == 1 for block in blocks if not block.is_furniture):
+        return blocks
+    lengths: Counter[int] = Counter()
+    for block in blocks:
+        lengths[block.wrapper] += len(block.text)
+    titled = {block.wrapper for block in blocks if block.heading == 1} - {0}
+    frames = {wrapper for wrapper, length in lengths.most_common(1) if 2 * length > lengths.total()} & titled
+    return [block._replace(is_furniture=False) if block.wrapper in frames else block for block in blocks]
+
+
 def _with_article(blocks: list[Block], rules: BlockRules) -> tuple[list[Block], bool]:
     """Settle which blocks lie in the article, and tell whether that is sure enough to reject all others.
 
@@ -188,6 +205,7 @@ class _Element(NamedTuple):
     is_furniture: bool = False
     article: int = 0
     container: int = 0
+    wrapper: int = 0
 
 
 class _BlockReader(HTMLParser):
@@ -246,6 +264,7 @@ class _BlockReader(HTMLParser):
         is_furniture = is_marked or (tag in _FURNITURE_TAGS and not (tag == "header" and self._open_tags["article"]))
         opens_article = is_main or tag == "article"
         self._n_elements += 1
+        wrapper = self._n_elements if tag == "form" or tag not in _FURNITURE_TAGS else 0
         return _Element(
             tag,
             is_unseen=parent.is_unseen or is_hidden or tag in _UNSEEN_TAGS or (is_marked and tag not in _BLOCK_TAGS),
@@ -254,12 +273,13 @@ class _BlockReader(HTMLParser):
             is_furniture=is_furniture or (parent.is_furniture and not is_main),
             article=self._n_elements if opens_article else parent.article,
             container=self._n_elements if tag in _CONTAINER_TAGS else parent.container,
+            wrapper=wrapper if is_furniture else parent.wrapper,
         )
 
     def _end_block(self) -> None:
         inside = self._open[-1]
         if text := " ".join("".join(self._parts).split()):
-            place = (inside.heading, inside.is_furniture, inside.article, inside.container)
+            place = (inside.heading, inside.is_furniture, inside.article, inside.container, inside.wrapper)
             self._blocks.append(Block(text, self._link_chars / len(text), *place))
         self._parts, self._link_chars, self._after_break = [], 0, False
 

@@ -64,6 +64,14 @@ def test_the_part_with_the_title_is_told_from_unnamed_notices_and_comments(tag):
     assert main_text(page).split("\n\n") == ["Title", FIRST, KEYWORDS, MEDIUM, "The end."]
 
 
+@pytest.mark.parametrize("frame", ["form", 'div class="layout-sidebar-left"', 'article class="post comments-open"'])
+def test_a_frame_that_looks_like_furniture_keeps_its_article(frame):
+    inside = f'<nav>{MEDIUM}</nav><h1>Title</h1><p>{FIRST}<p>{SECOND}<div class="comments">{MEDIUM}</div>'
+    assert main_text(f"<{frame}>{inside}").split("\n\n") == ["Title", FIRST, SECOND]
+    assert main_text(f"<main>Brief.</main><{frame}>{inside}") == "Brief."
+    assert main_text(f"<{frame}><p>{FIRST}") == main_text(f"<aside>{inside}") == ""
+
+
 def test_references_white_space_breaks_and_unclosed_tags():
     page = "<main><p> a&amp;b &lt;i&gt;\n\t&#233;&nbsp;&#x1F600; un<b>broken<br>line<br> <br>next"
     page += "<ul><li>one<li>two<!-- x -->"
