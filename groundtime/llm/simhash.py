@@ -6,14 +6,15 @@ pairs that reach this minimum have their bits compared.
 
 One index over a corpus would have just 2,048 lists, and its tally would be quadratic. But a pair with
 enough shared bytes has half of them within the upper or the lower four. So the index is partitioned
-into *cells*, one for each choice and value of such bytes, and every link lies inside some cell.
+into *cells*, one for each choice and value of such bytes, and every link lies inside some cell. A
+crowded cell is split again by further bytes, which keeps the work linear as the corpus grows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import combinations, islice, repeat
+from functools import partial, reduce
+from itertools import combinations, count, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from groundtime.session import shuffle_tasks
 
 HASH_SEED = 42
 _BYTES = 8
+_BYTE_MASKS = np.array([0xFF << 8 * position for position in range(_BYTES)], np.uint64).view(np.int64)
 _SHINGLES_AT_ONCE = 65_535
 _ROWS_PER_TALLY = 2048
 
@@ -86,18 +88,10 @@ def drop_near_duplicates(
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, block_rows: int = 256) -> DataFrame:
     """Return links ``a``, ``b`` that connect the distinct values of ``fingerprint`` as all close pairs would.
 
-    A cell of more than ``block_rows`` fingerprints is cut into blocks of about that size, and each two
-    blocks are indexed by themselves. Tasks return a spanning forest of the links they verify.
+    Each two blocks of one of the :func:`index_cells` are indexed by themselves, so no tally covers much
+    more than twice ``block_rows`` fingerprints. Tasks return a spanning forest of the links they verify.
     """
-    if not 0 <= max_distance <= _BYTES - 2:
-        raise ValueError(f"max_distance must be from 0 to {_BYTES - 2}")
-    entries = fingerprints.select("fingerprint", F.explode(F.lit(_cell_masks(max_distance))).alias("mask"))
-    entries = entries.withColumn("cell", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
-    sizes = entries.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    crowded = Lookup.of(sizes.where("blocks > 1"), "cell")
-    entries = crowded.attach(entries, F.col("cell"), {"blocks": "blocks"}, ["fingerprint"])
-
-    blocks = F.coalesce("blocks", F.lit(1))
+    entries, blocks = index_cells(fingerprints, max_distance, block_rows), F.col("blocks")
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
     entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     tile = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))
@@ -106,6 +100,31 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, block_rows
     return tiles.mapInArrow(partial(_link_tiles, max_distance=max_distance), "a long, b long")
 
 
+def index_cells(fingerprints: DataFrame, max_distance: int = 3, block_rows: int = 256) -> DataFrame:
+    """Return each ``fingerprint`` with every ``cell`` it lies in, and that cell's ``mask`` and number of ``blocks``.
+
+    A close pair agrees in one of any ``max_distance + 1`` bytes. A cell that would take more blocks of
+    ``block_rows`` than that is therefore replaced by finer ones, which each fix one of as many further
+    bytes. Cells always fix fewer bytes than a close pair shares, so that it still meets in a list.
+    """
+    if not 0 <= max_distance <= _BYTES - 2:
+        raise ValueError(f"max_distance must be from 0 to {_BYTES - 2}")
+    masks, settled = _cell_masks(max_distance), []
+    entries = fingerprints.select("fingerprint", F.explode(F.lit(masks)).alias("mask"))
+    mask, is_overfull = F.col("mask"), F.col("blocks") > max_distance + 1
+    free_bytes = F.filter(F.lit(_BYTE_MASKS), lambda byte: byte.bitwiseAND(mask) == 0)
+    finer = F.explode(F.transform(F.slice(free_bytes, 1, max_distance + 1), lambda byte: byte.bitwiseOR(mask)))
+    for n_fixed in count(np.count_nonzero(masks[:1].view(np.uint8))):
+        entries = entries.withColumn("cell", F.xxhash64(mask, F.col("fingerprint").bitwiseAND(mask)))
+        sizes = entries.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+        crowded = Lookup.of(sizes.where("blocks > 1"), "cell")
+        entries = crowded.attach(entries, F.col("cell"), {"blocks": "blocks"}, ["fingerprint"]).fillna({"blocks": 1})
+        if n_fixed + 1 >= _BYTES - max_distance or not crowded.n_bytes or crowded.table.where(is_overfull).isEmpty():
+            return reduce(DataFrame.union, settled, entries)
+        settled.append(entries.where(~is_overfull))
+        entries = stored(entries.where(is_overfull).select("fingerprint", finer.alias("mask")).distinct())
+
+
 def _groups(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_distance: int) -> DataFrame:
     """Return each row's key ``doc``, its ``fingerprint`` and the key ``first`` of its group's first document."""
     if shingle_words < 1:
@@ -129,7 +148,7 @@ def _cell_masks(max_distance: int) -> np.ndarray:
     """Return bit masks of whole bytes, on at least one of which any two close fingerprints agree."""
     in_one_half = (_BYTES - max_distance + 1) // 2
     choices = [chosen for half in (range(4), range(4, 8)) for chosen in combinations(half, in_one_half)]
-    return np.array([sum(0xFF << 8 * position for position in chosen) for chosen in choices], np.uint64).view(np.int64)
+    return np.bitwise_or.reduce(_BYTE_MASKS[np.array(choices)], axis=1)
 
 
 def _link_tiles(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:

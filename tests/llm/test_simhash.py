@@ -10,7 +10,13 @@ from xxhash import xxh64_intdigest
 
 from groundtime.llm import jobs
 from groundtime.llm.components import connected_components
-from groundtime.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_links, near_duplicate_groups
+from groundtime.llm.simhash import (
+    drop_near_duplicates,
+    fingerprint,
+    fingerprint_links,
+    index_cells,
+    near_duplicate_groups,
+)
 from groundtime.session import small_frame
 from tests.helpers import assert_rows
 from tests.llm.texts import prose
@@ -81,3 +87,17 @@ def test_the_job_equals_comparing_all_pairs(spark, tiny_tables):
     )
     assert len(set(roots.values())) < len(roots)
     assert_rows(jobs.simhash_groups(spark, tiny_tables), [(doc, f"{prints[doc]:016x}", roots[doc]) for doc in prints])
+
+
+def test_crowded_cells_are_split_without_losing_a_link(spark):
+    rng = random.Random(3)
+    # All share their three lowest bytes, as thousands do in a corpus of billions, and some share four or five.
+    originals = [rng.getrandbits(63) >> shared << shared for shared in [24] * 1200 + [32] * 200 + [40] * 40]
+    copies = [value ^ sum(1 << 8 * at + rng.randrange(7) for at in rng.sample(range(3, 8), 3)) for value in originals]
+    values = sorted({*originals, *copies})
+    prints = small_frame(spark, [(value,) for value in values], "fingerprint long")
+    assert index_cells(prints, block_rows=8).selectExpr("sum(blocks)").first()[0] < 25 * len(values)
+
+    close = {(a, b) for at, a in enumerate(values) for b in values[:at] if (a ^ b).bit_count() <= 3}
+    found = {(max(link), min(link)) for link in fingerprint_links(prints, block_rows=8).collect()}
+    assert found == close
