@@ -37,12 +37,15 @@ _HARMLESS_PATHS = r"\.lock|\.sum|changelog|docs?/|example|fixture|sample|test"
 _TOKEN = "[A-Za-z0-9_+/-]"
 _ASSIGNMENT = r"""[:=][ \t]?["']?"""
 _PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+# The password between the user and the host of a URL. Looking back comes last, as it is the slow part.
+_URL_USER = r"://[^\s:/@]{0,32}:"
+_URL_PASSWORD = rf""":(?=[^\s/@"']{{4,256}}+@)(?<={_URL_USER})[^@]++"""
 # What follows a colon or equals sign, up to a quote or separator, unless it is the rest of a URL or a private key.
 _ASSIGNED_VALUE = rf"""{_ASSIGNMENT}(?!//|-----)[\p{{Graph}}&&[^"',:;=]]{{8,}}+=*+"""
 # Sixteen or more characters that are no plain word, with the further parts of a signed web token and any padding.
 _NO_WORD = rf"(?=A[KS]IA|{_TOKEN}*?(?:[0-9]|[a-z][A-Z]))"
 _LONG_TOKEN = rf"(?<!{_TOKEN})(?={_TOKEN}{{16}}){_NO_WORD}{_TOKEN}++(?:\.{_TOKEN}{{16,}}+){{0,2}}=*+"
-CANDIDATE = "|".join([_PRIVATE_KEY, _ASSIGNED_VALUE, _LONG_TOKEN])
+CANDIDATE = "|".join([_PRIVATE_KEY, _URL_PASSWORD, _ASSIGNED_VALUE, _LONG_TOKEN])
 _CONTEXT_CHARS = 40
 
 
@@ -57,6 +60,7 @@ def candidate_features(value: Column, before: Column, after: Column, path: Colum
 
     dictionary = "|".join(sorted(DICTIONARY, key=len, reverse=True))
     around, directly = F.concat_ws(" ", before, after), r"(?: is)?[^a-z0-9]*\z"
+    is_url_password = before.rlike(rf"{_URL_USER}\z") & after.startswith("@")
     features = {
         "length": F.length(value),
         "class_changes": share("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"),
@@ -69,7 +73,7 @@ def candidate_features(value: Column, before: Column, after: Column, path: Colum
         "issuer_prefix": value.rlike(rf"\A(?:-----BEGIN|{'|'.join(ISSUER_PREFIXES)})"),
         "secret_path": F.lower(path).rlike(_SECRET_PATHS),
         "harmless_path": F.lower(path).rlike(_HARMLESS_PATHS),
-        "named_secret": mentions(before, _SECRET_WORDS, directly),
+        "named_secret": mentions(before, _SECRET_WORDS, directly) | is_url_password,
         "named_harmless": mentions(before, _HARMLESS_WORDS, directly),
         "secret_word_near": mentions(around, _SECRET_WORDS),
         "harmless_word_near": mentions(around, _HARMLESS_WORDS),
