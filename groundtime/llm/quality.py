@@ -7,6 +7,7 @@ words, so one model serves every language that is written with spaces.
 
 from __future__ import annotations
 
+import json
 import math
 import operator
 import string
@@ -16,12 +17,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groundtime.functions.values import named
 from groundtime.llm.crf import ChainModel
 from groundtime.llm.frames import places_in_runs, readable_text, stored
+from groundtime.sources.files import read_file, write_new_file
 
 LINE_FEATURES = (
     "is_line",
@@ -92,6 +94,19 @@ class QualityModel:
         line_labels = np.repeat(sample["label"].to_numpy(), lengths)
         return cls(ChainModel.fit(_with_neighbours(values, lengths), line_labels, lengths, penalty))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file, so that later runs can score without labels."""
+        parameters = {"weights": self.chain.weights.tolist(), "transitions": self.chain.transitions.tolist()}
+        write_new_file(spark, path, json.dumps({"features": LINE_FEATURES, **parameters}).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """Read a saved model. One that was fitted on other features is an error."""
+        saved = json.loads(read_file(spark, path))
+        if tuple(saved["features"]) != LINE_FEATURES:
+            raise ValueError(f"The model in {path} was fitted on other line features")
+        return cls(ChainModel(np.array(saved["weights"]), np.array(saved["transitions"])))
+
     def score(self, docs: DataFrame, *, text_col: str = "text") -> DataFrame:
         """Add ``line_scores``, the chance of each non-blank line to be good, and their length-weighted mean ``score``.
 

@@ -7,16 +7,18 @@ words. The fitted trees become one SQL expression, so a scan uses DataFrame oper
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groundtime.llm.frames import document_key, stored, text_or_empty
 from groundtime.session import output_folder
+from groundtime.sources.files import read_file, write_new_file
 
 # How the tokens of widely used services, and private keys, begin.
 ISSUER_PREFIXES = tuple("AKIA ASIA AIza eyJ ghp_ gho_ github_pat_ glpat- sk_live_ sk- xoxb- xoxp-".split())
@@ -125,6 +127,15 @@ class SecretScanner:
             trees[tree][node.id] = node
         return cls(f"({' + '.join(_tree_sql(trees[tree], 0, list(features)) for tree in sorted(trees))}) / {n_trees}")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the forest and its threshold to a new JSON file, so that later runs can scan without training."""
+        write_new_file(spark, path, json.dumps(asdict(self)).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SecretScanner:
+        """Read a saved scanner. The file holds SQL that every scan runs, so load only one that you trust."""
+        return cls(**json.loads(read_file(spark, path)))
+
     def find(
         self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None
     ) -> DataFrame:
