@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundtime.llm.collocations import GROUP_SUFFIXES, PhraseRule, mine_collocations
 from groundtime.llm.contamination import OverlapRule, find_overlaps
-from groundtime.llm.frames import stored
+from groundtime.llm.frames import stored, text_or_empty
 from groundtime.llm.html_text import BlockRules, extract_main_text
+from groundtime.llm.line_dedup import LineRule, drop_common_lines
 from groundtime.llm.mixing import cyclic_weights, plan_mix, prose_weight, word_count
 from groundtime.llm.quality import QualityModel
 from groundtime.llm.quotations import format_chats, thread_messages
 from groundtime.llm.repeats import remove_repeats
+from groundtime.llm.resampling import Draw, HashedNgrams, ImportanceModel
 from groundtime.llm.secret_scan import SecretScanner
 from groundtime.llm.simhash import near_duplicate_groups
 from groundtime.llm.starter_findings import starter_findings
@@ -139,6 +142,28 @@ def simhash_groups(spark: SparkSession, data_dir: str, *, shingle_words: int = 3
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def target_resample(
+    spark: SparkSession, data_dir: str, *, ngrams: HashedNgrams = HashedNgrams(), draw: Draw = Draw()
+) -> DataFrame:
+    """Weigh every document by how much it reads like the benchmark, and rank those drawn by that weight."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    return ImportanceModel.fit(docs, BENCHMARK.read(spark, data_dir), ngrams).rank(docs, draw).drop("n_words")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str, *, rule: LineRule = LineRule()) -> DataFrame:
+    """Take out the lines that many documents share, and report how many each loses and what is left."""
+    kept = drop_common_lines(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"), rule)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(text_or_empty("text"), 256).alias("kept_sha256"))
+
+
+def top_collocations(
+    spark: SparkSession, data_dir: str, *, rule: PhraseRule = PhraseRule(), group_suffixes: int = GROUP_SUFFIXES
+) -> DataFrame:
+    """List each language's firmest phrases, with counts of the phrase (a), its two parts (l, r) and all words (n)."""
+    phrases = mine_collocations(DOCUMENTS.read(spark, data_dir), rule, group_suffixes=group_suffixes)
+    return phrases.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "lang_words": "n"})
+
+
 def fit_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
     """Fit the quality model on the folder's labels, apart from the held-out ones."""
     return QualityModel.fit(docs, LABELS.read(spark, data_dir).where(~_is_held_out()))

@@ -29,3 +29,49 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scores
 QUALIFY rank <= 5
 """
+
+_FOLDED_TEXT = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+DEDUPLICATED_LINES = rf"""
+WITH split AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines, string_split({_FOLDED_TEXT}, chr(10)) AS folded
+    FROM documents),
+lines AS (
+    SELECT doc_id, generate_subscripts(lines, 1) AS position, unnest(lines) AS line,
+           regexp_replace(unnest(folded), '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS key
+    FROM split),
+judged AS (SELECT *, key != '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS dropped FROM lines)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT dropped), '')) AS kept_sha256
+FROM judged
+GROUP BY doc_id
+"""
+
+TOP_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           regexp_extract_all(unnest(regexp_split_to_array({_FOLDED_TEXT}, '[.,;:!?\n-\r]')), '[^ \t]+') AS words
+    FROM documents),
+counts AS (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest(flatten([[words[i:i + k] FOR i IN range(1, len(words) - k + 1)] FOR k IN range(3)]))
+          FROM pieces) runs(lang, words)
+    GROUP BY ALL),
+sizes AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang),
+candidates AS (SELECT lang, words, f AS a FROM counts WHERE len(words) > 1 AND f >= 10),
+holders AS (SELECT lang, unnest([words[1:2], words[2:3]]) AS words, a FROM candidates WHERE len(words) = 3),
+cuts AS (
+    SELECT *, unnest(range(1, len(c.words))) AS k
+    FROM candidates c ANTI JOIN holders h ON h.lang = c.lang AND h.words = c.words AND 100 * h.a >= 50 * c.a),
+weakest AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, a, head.f AS l, tail.f AS r,
+           (1000000::HUGEINT * a * a // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest JOIN sizes USING (lang)
+QUALIFY rank <= 2000
+"""
