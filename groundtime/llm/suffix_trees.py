@@ -29,10 +29,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundtime.llm.frames import stored
-from groundtime.session import shuffle_tasks
+from groundtime.session import parallelism, shuffle_tasks
 
 MAX_CELLS = 1 << 22
-_CELLS_PER_GROUP, _BYTES_PER_WORD = 64, 6
+_CELLS_PER_GROUP, _CELLS_PER_BLOCK, _GROUPS_PER_TASK, _BYTES_PER_WORD = 64, 1024, 8, 6
 _PASSAGE_BYTES = 1 << 22
 _GROWS = -1
 
@@ -41,6 +41,7 @@ _END = b"."
 _PIECE_ENDS = b",;:!?\n\v\f\r"
 _FOLD = bytes.maketrans(_PIECE_ENDS + b"\t", _END * len(_PIECE_ENDS) + b" ").lower()
 
+_LOADS = "block long, loads binary"
 _PACK = "group int, prefix_words int, lang string, words binary, totals array<long>"
 _NODE = "lang string, phrase binary, n_words int, count long"
 
@@ -113,11 +114,11 @@ class PrefixGroups:
     @classmethod
     def plan(cls, texts: DataFrame, depth: int, group_suffixes: int) -> PrefixGroups:
         """Count the prefixes, one pass for each length that is needed, and pack them into groups within the budget."""
-        n_tasks, n_bytes = shuffle_tasks(texts.sparkSession), texts.agg(F.sum(F.length("text"))).first()[0] or 0
-        expected_groups = max(n_bytes // (_BYTES_PER_WORD * group_suffixes), n_tasks)
+        n_cores, n_bytes = parallelism(texts.sparkSession), texts.agg(F.sum(F.length("text"))).first()[0] or 0
+        expected_groups = max(n_bytes // (_BYTES_PER_WORD * group_suffixes), n_cores)
         plan = cls(depth, min(_CELLS_PER_GROUP * expected_groups, MAX_CELLS))
         loads = plan._next_loads(texts)
-        budget = min(group_suffixes, int(loads.sum()) // n_tasks + 1)
+        budget = min(group_suffixes, int(loads.sum()) // n_cores + 1)
         while True:
             plan, growing = plan._with_level(loads, budget), int(loads[loads > budget].sum())
             if not growing or len(plan.levels) >= depth - 1:
@@ -148,10 +149,17 @@ class PrefixGroups:
                 for groups, cell in zip(shared.value, shorter, strict=True):
                     has_grown &= groups[cell] == _GROWS
                 loads += np.bincount(cells[has_grown], minlength=n_cells)
-            yield pa.record_batch({"cell": np.flatnonzero(loads), "load": loads[loads > 0]})
+            blocks = [block.tobytes() for block in np.split(loads, range(_CELLS_PER_BLOCK, n_cells, _CELLS_PER_BLOCK))]
+            yield pa.record_batch({"block": range(len(blocks)), "loads": blocks})
 
-        summed = texts.mapInArrow(tally, "cell long, load long").groupBy("cell").sum("load").toArrow()
-        return np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), n_cells).astype(np.int64)
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = defaultdict(int)
+            for tallied in (row for batch in batches for row in batch.to_pylist()):
+                sums[tallied["block"]] += np.frombuffer(tallied["loads"], np.int64)
+            return (pa.record_batch({"block": [block], "loads": [loads.tobytes()]}) for block, loads in sums.items())
+
+        summed = texts.mapInArrow(tally, _LOADS).repartition("block").mapInArrow(add_up, _LOADS).collect()
+        return np.frombuffer(b"".join(row.loads for row in sorted(summed)) or bytes(8 * n_cells), np.int64)
 
     def _with_level(self, loads: np.ndarray, budget: int) -> PrefixGroups:
         """Fill one group after another with the cells that fit, largest first."""
@@ -182,7 +190,8 @@ def node_totals(texts: DataFrame, depth: int, min_count: int, group_suffixes: in
     def build(packs: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_subtree_nodes(packs, depth, min_count))
 
-    n_tasks = min(plan.n_groups + plan.leaf_groups, shuffle_tasks(spark, per_core=4))
+    n_groups = plan.n_groups + plan.leaf_groups
+    n_tasks = max(min(n_groups, shuffle_tasks(spark)), n_groups // _GROUPS_PER_TASK)
     packs = texts.mapInArrow(deal, _PACK).withColumn("task", F.col("group") % n_tasks)
     nodes = packs.repartitionById(n_tasks, "task").groupBy("task", "group", "lang").applyInArrow(build, _NODE)
     summed = nodes.groupBy("lang", F.col("phrase").cast("string"), "n_words").agg(F.sum("count").alias("count"))
