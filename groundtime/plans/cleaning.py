@@ -23,7 +23,8 @@ from groundtime.sources.catalog import (
     WEATHER_REPORTS,
     read_all,
 )
-from groundtime.sources.deliveries import MAX_COLUMNS, Delivery
+from groundtime.sources.csv_records import MAX_COLUMNS
+from groundtime.sources.deliveries import Delivery
 from groundtime.sources.stages import load_stage, save_stage
 
 
@@ -116,6 +117,17 @@ def ingest_radar_csv(
     return save_delivery(RADAR_FILES.read(spark, data_dir, max_columns), "radar_delivery", output_dir)
 
 
+def ingest_plans_csv(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Load the CSV file or folder ``flight_plans.csv``, whose records may span lines, into a typed table.
+
+    No plan is lost or merged with another: a quote inside a bare field is text, and an enclosed field that never
+    closes is an error. Text comes back as written, and unknown columns are kept as text. The table is saved as
+    ``flight_plans.parquet``, so that ``output_dir`` can serve other jobs as their data folder.
+    """
+    plans = FLIGHT_PLANS.read_csv(spark, f"{data_dir}/{FLIGHT_PLANS.name}.csv", infer_numbers=False)
+    return save_stage(plans, f"{output_folder(spark, output_dir)}/{FLIGHT_PLANS.name}.parquet")
+
+
 def load_monthly_features(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, max_columns: int = MAX_COLUMNS
 ) -> DataFrame:

@@ -17,10 +17,24 @@ from groundtime.sources.changelog import KeyedTable
 from groundtime.sources.stages import resume_stage
 from groundtime.streaming.live_tables import OBSERVATION_SCHEMA, LiveConfirmedTurnarounds, observations
 
+STORE_PERIOD_S = 28 * 86_400
+
 
 def transponder_store(spark: SparkSession, path: str) -> KeyedTable:
     """Open the lasting table of transponder turnarounds, which also records the run that added each."""
-    return KeyedTable(spark, path, f"{adsb.TURNAROUND_SCHEMA}, run_no int", ["hex_code", "start_time"])
+    period = F.floor(F.col("start_time") / STORE_PERIOD_S)
+    return KeyedTable(spark, path, f"{adsb.TURNAROUND_SCHEMA}, run_no int", ["hex_code", "start_time"], period)
+
+
+def add_to_adsb_store(
+    spark: SparkSession, data_dir: str, store_dir: str, *, rules: TurnaroundRules = DEFAULT_RULES
+) -> DataFrame:
+    """Add the turnarounds in one delivery of transponder messages to a lasting table, and return the new ones.
+
+    Only the stored rows from the delivery's own span of time are read. Runs are numbered from 1.
+    """
+    store, found = transponder_store(spark, store_dir), adsb.turnarounds(ground_pings(spark, data_dir), rules)
+    return store.insert_new(found.withColumn("run_no", F.lit(store.changes.version() + 1)))
 
 
 def adsb_store_insert_new(

@@ -15,7 +15,8 @@ from groundtime.operators.columns import union_labelled
 from groundtime.plans.cleaning import Feeds
 from groundtime.session import checkpoint, concurrently, output_folder
 from groundtime.sources.catalog import ADSB_MESSAGES, AIRPORTS, RADAR_PLOTS, read_all
-from groundtime.sources.stages import is_complete, resume_stage, save_stage
+from groundtime.sources.stages import resume_stage, save_stage
+from groundtime.sources.versions import whole_copy
 
 STAGES = ("clean_adsb", "plan_features", "adsb_turnarounds", "turnarounds")
 
@@ -128,7 +129,7 @@ def resume_turnarounds(
 
 def stages_done(spark: SparkSession, output_dir: str) -> dict[str, bool]:
     """Tell for each stage of the data processing whether ``output_dir`` holds it complete."""
-    return {stage: is_complete(spark, f"{output_dir}/{stage}") for stage in STAGES}
+    return {stage: whole_copy(spark, f"{output_dir}/{stage}") is not None for stage in STAGES}
 
 
 def process_feeds(

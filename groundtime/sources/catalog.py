@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 from groundtime.functions.values import quoted
 from groundtime.operators.columns import require_columns
 from groundtime.session import concurrently, output_folder
+from groundtime.sources.csv_records import MAX_COLUMNS
 from groundtime.sources.csv_tables import scan_csv
-from groundtime.sources.deliveries import MAX_COLUMNS, Delivery, parse_lines, scan_csv_dir
+from groundtime.sources.deliveries import Delivery, parse_lines, scan_csv_dir
 from groundtime.sources.files import exists, require_path
 from groundtime.sources.stages import save_stage
 
@@ -56,21 +57,28 @@ class Table:
     multi_line: bool = False
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Read ``<name>.parquet``, or else ``<name>.csv``, from ``data_dir`` and check its columns.
-
-        CSV rows that need a ``row_id`` are numbered in file order. The numbers depend on how Spark
-        splits the file, so they are fixed for this run in a Parquet copy in the shared folder.
-        """
+        """Read ``<name>.parquet``, or else ``<name>.csv``, from ``data_dir`` and check its columns."""
         stem = f"{data_dir}/{self.name}"
         if exists(spark, f"{stem}.parquet"):
-            table = spark.read.parquet(f"{stem}.parquet")
-        elif exists(spark, f"{stem}.csv"):
-            table = scan_csv(spark, f"{stem}.csv", self.schema, rename=column_name, multi_line=self.multi_line)
-            if ROW_ID not in (*table.columns, *self.optional):
-                numbered = table.select(F.monotonically_increasing_id().alias(ROW_ID), "*")
-                table = save_stage(numbered, f"{output_folder(spark)}/{self.name}")
-        else:
-            raise FileNotFoundError(f"Neither {self.name}.parquet nor {self.name}.csv is in {data_dir}")
+            return self._checked(spark.read.parquet(f"{stem}.parquet"))
+        if exists(spark, f"{stem}.csv"):
+            return self.read_csv(spark, f"{stem}.csv")
+        raise FileNotFoundError(f"Neither {self.name}.parquet nor {self.name}.csv is in {data_dir}")
+
+    def read_csv(self, spark: SparkSession, path: str, *, infer_numbers: bool = True) -> DataFrame:
+        """Read the table from a CSV file, or a folder of them, and check its columns.
+
+        Rows that need a ``row_id`` are numbered in file order. Unless the table is ``multi_line``, the numbers
+        depend on how Spark splits the file, so they are fixed for this run in a Parquet copy in the shared folder.
+        """
+        options = {"multi_line": self.multi_line, "index": ROW_ID, "infer_numbers": infer_numbers}
+        table = scan_csv(spark, path, self.schema, rename=column_name, **options)
+        if ROW_ID not in (*table.columns, *self.optional):
+            numbered = table.select(F.monotonically_increasing_id().alias(ROW_ID), "*")
+            table = save_stage(numbered, f"{output_folder(spark)}/{self.name}")
+        return self._checked(table)
+
+    def _checked(self, table: DataFrame) -> DataFrame:
         required = [name for name in StructType.fromDDL(self.schema).names if name not in self.optional]
         return require_columns(table, required, self.name)
 

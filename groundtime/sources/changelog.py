@@ -10,14 +10,17 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.operators.rows import dedup_first
-from groundtime.session import small_frame
+from groundtime.session import checkpoint, small_frame
 from groundtime.sources.files import list_names
-from groundtime.sources.stages import is_complete, write_stage
+from groundtime.sources.stages import write_stage
+from groundtime.sources.versions import is_complete
 
 COMMITS_PER_DIGEST = 16
 
@@ -79,9 +82,10 @@ class AppendLog:
             folders.append(self._folder("digest" if digested else "commit", up_to))
             up_to -= span if digested else 1
         if periods is not None:
+            # Files directly in a folder were written before the table had periods, and may hold any.
             wanted = {f"period={period}" for period in periods}
             listed = ((folder, name) for folder in folders for name in list_names(self.spark, folder))
-            folders = [f"{folder}/{name}" for folder, name in listed if name in wanted]
+            folders = [f"{folder}/{name}" for folder, name in listed if name in wanted or name.startswith("part-")]
         return self._scan(folders)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
@@ -114,9 +118,20 @@ class KeyedTable:
         """Return the current rows, or those of some periods. ``only`` may select by key before changes are merged."""
         return self._latest(only(self.changes.read(periods))).where("change != 'delete'").drop("change", "version")
 
-    def insert_new(self, rows: DataFrame) -> None:
-        """Insert the rows whose key is not stored yet, and leave stored rows as they are."""
-        self.commit(rows.join(self.read(), self.key, "left_anti").withColumn("change", F.lit("insert")))
+    def insert_new(self, rows: DataFrame) -> DataFrame:
+        """Insert and return the rows whose key is not stored yet, and leave stored rows as they are.
+
+        Of rows that share a key the smallest counts, and rows with a null in their key are skipped. Only the
+        periods of the incoming keys are opened, and the range of these keys is pushed down into their files.
+        An insert therefore costs the same however much history the table has.
+        """
+        incoming, period = checkpoint(dedup_first(rows, self.key, rows.columns)), self.changes.period
+        ranges = (F.array(F.min(name), F.max(name)) for name in self.key)
+        periods, *limits = incoming.agg(F.collect_set(F.lit(0) if period is None else period), *ranges).first()
+        in_range = reduce(and_, (F.col(name).between(*ends) for name, ends in zip(self.key, limits, strict=True)))
+        stored = self.read(periods, lambda changes: changes.where(in_range))
+        new = incoming.join(stored, self.key, "left_anti").withColumn("change", F.lit("insert"))
+        return self.commit(new).drop("change", "version")
 
     def replace(self, outdated: DataFrame, fresh: DataFrame) -> None:
         """Turn ``outdated``, a part of :meth:`read`, into ``fresh``."""
@@ -131,9 +146,9 @@ class KeyedTable:
         change = F.expr("CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END")
         return compared.where("old IS DISTINCT FROM new").select(*self.key, "new.*", change.alias("change"))
 
-    def commit(self, changes: DataFrame) -> None:
-        """Apply rows like those of :meth:`differences`, all or none."""
-        self.changes.append(changes.withColumn("version", F.lit(self.changes.version() + 1).cast("long")))
+    def commit(self, changes: DataFrame) -> DataFrame:
+        """Apply rows like those of :meth:`differences`, all or none, and return them as stored."""
+        return self.changes.append(changes.withColumn("version", F.lit(self.changes.version() + 1).cast("long")))
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         return dedup_first(changes, self.key, [-F.col("version")])

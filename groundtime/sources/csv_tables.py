@@ -5,64 +5,42 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from groundtime.functions.values import named, null_if_missing, parse_number
-from groundtime.session import checkpoint
+from groundtime.sources.csv_records import read_table
 from groundtime.sources.files import read_file, require_path, write_new_file
-from groundtime.sources.stages import require_replaceable
+from groundtime.sources.versions import replacing, require_whole_copy
 
 # RFC 4180 quoting, with white space kept as part of a field.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _SCHEMA_FILE = "_schema.json"
+_POSITION = "_position_in_files"
 
 
 def _has_text(schema: StructType) -> bool:
     return any(field.dataType == StringType() for field in schema)
 
 
+def _without_missing_tokens(df: DataFrame) -> DataFrame:
+    return df.withColumns({name: null_if_missing(named(name)) for name, kind in df.dtypes if kind == "string"})
+
+
 def _typed(name: str, data_type: DataType) -> Column:
     text = named(name)
     complaint = F.raise_error(F.concat(F.lit(f"Column {name} holds no {data_type.simpleString()}: "), text))
     return F.coalesce(text.try_cast(data_type), F.when(text.isNotNull(), complaint))
 
 
-def _records(spark: SparkSession, path: str) -> DataFrame:
-    """Join the lines of CSV files into records: ``file``, ascending ``number`` and ``text``.
-
-    A line break ends a record where the quotes before it are even in number. Each split of a file
-    counts its own quotes and record ends, and only these counts are added up across the file.
-    """
-    text = spark.read.text(path, lineSep="\n").withColumn("serial", F.monotonically_increasing_id())
-    lines = text.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS split", "serial", "value")
-    in_split = Window.partitionBy("file", "split").orderBy("serial")
-    in_file = Window.partitionBy("file").orderBy("split")
-    lines = checkpoint(lines.withColumn("parity", F.sum(F.regexp_count("value", F.lit('"'))).over(in_split) % 2))
-
-    def earlier(count: Column, window: WindowSpec) -> Column:
-        return F.sum(count).over(window) - count
-
-    counts = ("max_by(parity, serial) AS quotes", "sum(parity) AS odd", "sum(1 - parity) AS even")
-    splits = lines.groupBy("file", "split").agg(*map(F.expr, counts))
-    splits = splits.withColumn("open", earlier(F.col("quotes"), in_file) % 2)
-    splits = splits.withColumn("first", earlier(F.expr("if(open = 1, odd, even)"), in_file))
-    number = F.col("first") + earlier(F.expr("int(parity = open)"), in_split)
-    in_order = F.sort_array(F.collect_list(F.struct("split", "serial", "value")))["value"]
-    records = lines.join(splits, ["file", "split"]).withColumn("number", number).groupBy("file", "number")
-    return records.agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("text")).where("text != ''")
-
-
-def _read_multi_line(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files whose fields hold line breaks, in file order. Spark's reader would give each a single task."""
-    schema = spark.read.csv(path, multiLine=True, **_DIALECT).schema
-    records = checkpoint(_records(spark, path))
-    headers = records.groupBy("file").agg(F.min("number").alias("number"))
-    options = {name: str(value) for name, value in _DIALECT.items()}
-    fields = F.from_csv("text", schema.toDDL(), options)
-    body = records.join(headers, ["file", "number"], "left_anti")
-    return body.orderBy("file", "number").select(F.inline(F.array(fields)))
+def _read_multi_line(spark: SparkSession, path: str, rename: Callable[[str], str], index: str | None) -> DataFrame:
+    rows = read_table(spark, path, _POSITION)
+    if index is None:
+        return rows.orderBy(_POSITION).drop(_POSITION)
+    if index in map(rename, rows.columns):
+        return rows.drop(_POSITION)
+    return rows.withColumnRenamed(_POSITION, index)
 
 
 def scan_csv(
@@ -72,20 +50,26 @@ def scan_csv(
     *,
     rename: Callable[[str], str] = str,
     multi_line: bool = False,
+    index: str | None = None,
+    infer_numbers: bool = True,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, finding the columns by name.
 
     Header names go through ``rename`` first. Columns named in ``schema`` get their declared type,
-    so an address like ``300E17`` stays text, and a value that doesn't fit fails the job. Any other
-    column is a number if all its values are, which takes one more pass. Tokens such as ``NA`` are
-    null. Set ``multi_line`` only if fields hold line breaks: finding their records takes shuffles.
+    so an address like ``300E17`` stays text, and a value that doesn't fit fails the job. With
+    ``infer_numbers``, any other column is a number if all its values are, which takes one more pass.
+    Tokens such as ``NA`` are null.
+
+    Set ``multi_line`` if fields hold line breaks, or the files' headers differ; see ``csv_records``. The rows are
+    then sorted into file order, unless an ``index`` column keeps that order. Where the files have no such column,
+    it numbers the rows from 0.
     """
     path = require_path(spark, path)
-    raw = _read_multi_line(spark, path) if multi_line else spark.read.csv(path, **_DIALECT)
-    texts = raw.select(*(null_if_missing(named(name)).alias(rename(name)) for name in raw.columns))
+    raw = _read_multi_line(spark, path, rename, index) if multi_line else spark.read.csv(path, **_DIALECT)
+    texts = _without_missing_tokens(raw).toDF(*map(rename, raw.columns))
     types = {field.name: field.dataType for field in StructType.fromDDL(schema)} if schema else {}
-    undeclared = [name for name in texts.columns if name not in types]
-    if undeclared:
+    undeclared = [name for name, kind in texts.dtypes if kind == "string" and name not in types]
+    if undeclared and infer_numbers:
         checks = [F.count(named(name)) == F.count(parse_number(named(name))) for name in undeclared]
         types |= {name: DoubleType() for name, numeric in zip(undeclared, texts.agg(*checks).first()) if numeric}
     return texts.withColumns(
@@ -100,9 +84,9 @@ def write_csv(df: DataFrame, path: str, index: str | None = None) -> None:
     """
     spark = df.sparkSession
     ordered = df.select(*map(named, sorted(df.columns, key=lambda name: name != index)))
-    path = require_replaceable(spark, path)
-    ordered.write.csv(path, mode="overwrite", quoteAll=_has_text(df.schema), lineSep="\n", **_DIALECT)
-    write_new_file(spark, f"{path}/{_SCHEMA_FILE}", ordered.schema.json().encode())
+    with replacing(spark, path) as folder:
+        write_new_file(spark, f"{folder}/{_SCHEMA_FILE}", ordered.schema.json().encode())
+        ordered.write.csv(folder, mode="append", quoteAll=_has_text(df.schema), lineSep="\n", **_DIALECT)
 
 
 def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -110,8 +94,9 @@ def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Numbers and text come back unchanged, except that empty text and tokens such as ``NA`` are null.
     """
-    schema = StructType.fromJson(json.loads(read_file(spark, f"{require_path(spark, path)}/{_SCHEMA_FILE}")))
+    folder = require_whole_copy(spark, path)
+    schema = StructType.fromJson(json.loads(read_file(spark, f"{folder}/{_SCHEMA_FILE}")))
     table = spark.read.csv(
-        str(path), schema, enforceSchema=False, mode="FAILFAST", multiLine=_has_text(schema), lineSep="\n", **_DIALECT
+        folder, schema, enforceSchema=False, mode="FAILFAST", multiLine=_has_text(schema), lineSep="\n", **_DIALECT
     )
-    return table.withColumns({name: null_if_missing(named(name)) for name, kind in table.dtypes if kind == "string"})
+    return _without_missing_tokens(table)

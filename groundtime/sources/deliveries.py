@@ -19,11 +19,10 @@ from groundtime.operators.columns import computed_once
 from groundtime.operators.lookup import Lookup
 from groundtime.operators.rows import dedup_first, repeat_rows, select_subset
 from groundtime.session import checkpoint
+from groundtime.sources.csv_records import MAX_COLUMNS
 from groundtime.sources.files import absolute_path, require_path
 from groundtime.sources.stages import save_stage
 
-MAX_COLUMNS = 2000
-
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"[^,]*+|[^,]*+),'
 
 

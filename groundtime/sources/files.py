@@ -63,6 +63,21 @@ def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"Could not finish writing {path}")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another name, going on from where an earlier attempt stopped. Nothing is deleted."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if not file_system.exists(old):
+        return
+    if file_system.isDirectory(new):
+        for name in list_names(spark, source):
+            move(spark, f"{source}/{name}", f"{target}/{name}")
+    elif not file_system.exists(new) and not file_system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+    elif file_system.exists(old):
+        # A store that moves by copying had stopped in between. The spare copy gets a name that readers skip.
+        move(spark, source, f"{old.getParent()}/_spare_{uuid.uuid4().hex}")
+
+
 def read_file(spark: SparkSession, path: str) -> bytes:
     """Return the content of a small file."""
     file_system, location = _locate(spark, require_path(spark, path))

@@ -10,35 +10,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from groundtime.sources.files import exists, list_names, read_file, require_path, write_new_file
+from groundtime.sources.files import exists, list_names, read_file, write_new_file
+from groundtime.sources.versions import earlier_copies, replacing, require_whole_copy, whole_copy
 
 log = logging.getLogger(__name__)
 
-COMPLETE_MARKER = "_SUCCESS"
-
-_SPARK_OUTPUT_PREFIXES = ("part-", "_", ".part-", "._", ".spark-staging-")
-
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Tell whether a write to ``path`` ran to its end. The marker is written last."""
-    return exists(spark, f"{path}/{COMPLETE_MARKER}")
-
-
-def require_complete(spark: SparkSession, path: str) -> str:
-    """Return ``path``, or raise ``FileNotFoundError`` if it is missing or only half written."""
-    if not is_complete(spark, require_path(spark, path)):
-        raise FileNotFoundError(f"The table at {path} was never finished")
-    return str(path)
-
-
-def require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Return ``path`` if it is free or holds only a table's files, so a wrong path costs no data."""
-    own = _SPARK_OUTPUT_PREFIXES + tuple(f"{column}=" for column in partition_by)
-    foreign = [name for name in list_names(spark, path) if not name.startswith(own)]
-    if foreign:
-        raise FileExistsError(f"{path} is not a table and will not be replaced; it holds {foreign[0]}")
-    return str(path)
-
 
 def write_stage(
     df: DataFrame,
@@ -47,18 +23,14 @@ def write_stage(
     settings: Mapping[str, Any] | None = None,
     rows_per_file: int | None = None,
 ) -> None:
-    """Save ``df`` in place of the table's old copy.
+    """Save ``df`` in place of the table's old copy, which stays readable until the new one is whole.
 
     The ``settings`` it was made with go into the files' schema, where :func:`load_stage` can check them.
     """
-    spark = df.sparkSession
-    path = require_replaceable(spark, path, partition_by)
     stamped = df.withMetadata(df.columns[0], {"settings": dict(settings)}) if settings else df
-    writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    (writer.option("maxRecordsPerFile", rows_per_file) if rows_per_file else writer).parquet(path)
-    # Clusters may be set up not to mark finished writes.
-    if not is_complete(spark, path):
-        write_new_file(spark, f"{path}/{COMPLETE_MARKER}", b"")
+    writer = stamped.write.mode("append").partitionBy(*partition_by)
+    with replacing(df.sparkSession, path, partition_by) as folder:
+        (writer.option("maxRecordsPerFile", rows_per_file) if rows_per_file else writer).parquet(folder)
     log.info("Saved %s", path)
 
 
@@ -70,7 +42,7 @@ def save_stage(df: DataFrame, path: str, partition_by: Sequence[str] = (), **opt
 
 def load_stage(spark: SparkSession, path: str, schema: str, settings: Mapping[str, Any] | None = None) -> DataFrame:
     """Read a saved stage. It is an error if it is missing or unfinished, or has other columns or ``settings``."""
-    expected, path = StructType.fromDDL(schema), require_complete(spark, path)
+    expected, path = StructType.fromDDL(schema), require_whole_copy(spark, path)
     # A partitioned table without rows has no file that could tell its schema.
     has_files = any(not name.startswith(("_", ".")) for name in list_names(spark, path))
     found = spark.read.parquet(path).schema if has_files else expected
@@ -90,12 +62,19 @@ def resume_stage(
     settings: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Read the stage at ``path`` if it is complete. Otherwise compute and save it."""
-    if is_complete(spark, path):
+    if whole_copy(spark, path):
         log.info("Reusing %s", path)
         return load_stage(spark, path, schema, settings)
     return save_stage(compute(), path, partition_by, settings=settings)
 
 
+def previous_stage(spark: SparkSession, path: str) -> DataFrame:
+    """Read the copy of a stage that was last replaced. Saving it to ``path`` again undoes that run."""
+    if not (copies := earlier_copies(spark, path)):
+        raise FileNotFoundError(f"The stage at {path} has no earlier copy")
+    return spark.read.parquet(copies[-1])
+
+
 def pin_settings(spark: SparkSession, folder: str, settings: Mapping[str, Any]) -> None:
     """Record the settings that a folder's content is made with, and refuse any other later.
 

@@ -82,9 +82,21 @@ def linked_tables(source: str, target: Path, without: tuple[str, ...] = ()) -> s
     return str(target)
 
 
+@contextmanager
+def configured(spark, settings: dict):
+    """Change some of the session's settings for the length of the block."""
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 @contextmanager
 def measured(spark):
-    """Count the ``jobs`` that run inside the block, and list the rows that each stage ``read`` from storage."""
+    """Count the block's ``jobs``, and list the rows that each stage ``read`` from storage and ``shuffled``."""
     context, work = spark.sparkContext._jsc.sc(), SimpleNamespace()
     scheduler = context.dagScheduler()
     first_job, first_stage = scheduler.numTotalJobs(), scheduler.nextStageId()
@@ -92,7 +104,9 @@ def measured(spark):
     context.listenerBus().waitUntilEmpty()
     stages = range(first_stage, scheduler.nextStageId())
     work.jobs = scheduler.numTotalJobs() - first_job
-    work.read = [context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages]
+    attempts = [context.statusStore().lastStageAttempt(stage) for stage in stages]
+    work.read = [attempt.inputRecords() for attempt in attempts]
+    work.shuffled = [attempt.shuffleWriteRecords() for attempt in attempts]
 
 
 def r2(predictions: pd.DataFrame) -> float:
