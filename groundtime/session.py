@@ -88,6 +88,12 @@ def shuffle_tasks(spark: SparkSession, per_core: int = 1) -> int:
     return max(per_core * parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def on_all_cores(df: DataFrame) -> DataFrame:
+    """Spread a stored table that has fewer partitions than the cluster has cores. A larger one stays where it is."""
+    cores = parallelism(df.sparkSession)
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
