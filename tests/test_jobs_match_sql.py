@@ -15,6 +15,8 @@ from groundtime.plans import (
     features_sql,
     flights,
     flights_sql,
+    history,
+    history_sql,
     samples,
     samples_sql,
     stores,
@@ -79,6 +81,7 @@ JOBS_AND_SQL = [
     (features.label_decode, features_sql.DECODED_LABELS),
     (features.fit_scalers, features_sql.FITTED_SCALERS),
     (features.scale_measures, features_sql.SCALED_MEASURES),
+    (history.aircraft_history, history_sql.AIRCRAFT_HISTORY),
     (evaluation.score_saved_network, evaluation_sql.TEST_PREDICTIONS),
     (evaluation.validation_report, evaluation_sql.VALIDATION_REPORT),
     (evaluation.regression_metrics, evaluation_sql.REGRESSION_METRICS),
