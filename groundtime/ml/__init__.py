@@ -4,11 +4,8 @@ A fitted model's ``predict`` takes a DataFrame with an array column ``features``
 other columns with ``predicted_s``.
 """
 
-import sys
-
-from pyspark import cloudpickle
+from groundtime.session import ship_with_tasks
 
 FEATURES = "features"
 
-# The NumPy code that tasks run travels with them, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)

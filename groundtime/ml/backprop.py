@@ -11,12 +11,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The customary constants of batch normalisation and Adam.
-NORM_EPSILON, NORM_MOMENTUM = 1e-5, 0.1
-ADAM_BETAS, ADAM_EPSILON = (0.9, 0.999), 1e-8
+from groundtime.ml.objectives import VALUES_PER_CHUNK, Adam, GradientDescent, HuberLoss, Loss, Optimiser, squared_loss
 
-# Arrays are worked through in pieces of this size, which stay in the CPU cache.
-_VALUES_PER_CHUNK = 2**15
+# The customary constants of batch normalisation.
+NORM_EPSILON, NORM_MOMENTUM = 1e-5, 0.1
 
 
 @dataclass(frozen=True)
@@ -24,26 +22,26 @@ class Optimisation:
     """How weights are updated.
 
     Attributes:
-        loss: ``huber``, with ``huber_delta``, or ``mse``.
-        optimiser: ``adam`` or plain ``sgd``.
+        loss: ``huber``, with ``huber_delta``, or ``mse``, or a ``Loss`` of your own.
+        optimiser: ``adam`` or plain ``sgd``, or an ``Optimiser`` of your own.
         batch_size: Rows per step. None takes one exact ``sgd`` step per epoch, over all rows.
         dropout: The rate for each hidden layer in turn; layers beyond it have none.
         freeze_norm: Keep the normalisation as it is, instead of learning it from the batches.
     """
 
-    loss: str = "huber"
+    loss: str | Loss = "huber"
     huber_delta: float = 1.0
-    optimiser: str = "adam"
+    optimiser: str | Optimiser = "adam"
     learning_rate: float = 0.001
     batch_size: int | None = 64
     dropout: tuple[float, ...] = ()
     freeze_norm: bool = False
 
     def __post_init__(self) -> None:
-        if self.loss not in ("huber", "mse"):
-            raise ValueError(f"Unknown loss {self.loss!r}; choose huber or mse")
-        if self.optimiser not in ("adam", "sgd"):
-            raise ValueError(f"Unknown optimiser {self.optimiser!r}; choose adam or sgd")
+        if self.loss not in ("huber", "mse") and not callable(self.loss):
+            raise ValueError(f"Unknown loss {self.loss!r}; choose huber, mse or a function")
+        if self.optimiser not in ("adam", "sgd") and not {"step", "n_slots"} <= set(dir(self.optimiser)):
+            raise ValueError(f"Unknown optimiser {self.optimiser!r}; choose adam, sgd or one with step and n_slots")
         if self.batch_size is None and not (self.optimiser == "sgd" and self.freeze_norm):
             raise ValueError("A step over all rows needs the sgd optimiser and frozen normalisation")
         if self.batch_size is not None and self.batch_size < 1:
@@ -56,12 +54,15 @@ class Optimisation:
         """Single precision is plenty for noisy batches; exact gradients get double."""
         return np.float64 if self.batch_size is None else np.float32
 
-    def losses(self, error: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return each error's loss and the loss's derivative."""
-        if self.loss == "mse":
-            return error * error, 2 * error
-        clipped = np.clip(error, -self.huber_delta, self.huber_delta)
-        return clipped * (error - clipped / 2), clipped
+    @property
+    def losses(self) -> Loss:
+        """The loss as a function."""
+        return HuberLoss(self.huber_delta) if self.loss == "huber" else squared_loss if self.loss == "mse" else self.loss
+
+    @property
+    def update_rule(self) -> Optimiser:
+        """The optimiser as an object."""
+        return Adam() if self.optimiser == "adam" else GradientDescent() if self.optimiser == "sgd" else self.optimiser
 
 
 def _views(vector: np.ndarray, shapes: Sequence[tuple[int, ...]]) -> list[np.ndarray]:
@@ -73,16 +74,17 @@ class State:
     """Named views of one flat vector, so that averaging trained copies is a single weighted mean.
 
     The vector holds ``weights`` (per layer: weight, bias, gain, shift; then the output's weight and
-    bias), ``norms`` (per layer: running mean and variance), Adam's two moments and its step count.
+    bias), ``norms`` (per layer: running mean and variance), the optimiser's ``slots`` and its step count.
     """
 
     def __init__(self, widths: Sequence[int], vector: np.ndarray):
         self.shapes = [s for before, width in pairwise(widths) for s in ((width, before), (width,), (width,), (width,))]
         self.shapes += [(widths[-1],), (1,)]
         size = sum(map(prod, self.shapes))
-        layout = [(size,), (2 * sum(widths[1:]),), (size,), (size,), (1,)]
+        n_norms = 2 * sum(widths[1:])
+        layout = [(size,), (n_norms,), ((len(vector) - n_norms - 1) // size - 1, size), (1,)]
         self.vector = vector
-        self.flat_weights, norms, self.momentum, self.spread, self.steps = _views(vector, layout)
+        self.flat_weights, norms, self.slots, self.steps = _views(vector, layout)
         self.weights = _views(self.flat_weights, self.shapes)
         self.layers = list(batched(self.weights[:-2], 4))
         self.norms = _views(norms, [(2, width) for width in widths[1:]])
@@ -94,9 +96,9 @@ class State:
         return flat, _views(flat, self.shapes)
 
     @staticmethod
-    def pack(weights: Sequence[np.ndarray], norms: Sequence[np.ndarray]) -> np.ndarray:
+    def pack(weights: Sequence[np.ndarray], norms: Sequence[np.ndarray], n_slots: int) -> np.ndarray:
         """Return the vector for these arrays and an optimiser that has not taken a step."""
-        optimiser = np.zeros(2 * sum(np.size(array) for array in weights) + 1)
+        optimiser = np.zeros(n_slots * sum(np.size(array) for array in weights) + 1)
         return np.concatenate([*map(np.ravel, [*weights, *norms]), optimiser])
 
 
@@ -112,7 +114,7 @@ def fold(state: State, slopes: Sequence[float]) -> list[tuple[np.ndarray, np.nda
 def forward(folded: Sequence[tuple[np.ndarray, np.ndarray, float]], x: np.ndarray) -> np.ndarray:
     """Return the output for each row, without dropout."""
     output = np.empty(len(x))
-    step = max(_VALUES_PER_CHUNK // max(len(bias) for _, bias, _ in folded), 128)
+    step = max(VALUES_PER_CHUNK // max(len(bias) for _, bias, _ in folded), 128)
     for start in range(0, len(x), step):
         h = x[start : start + step]
         for weight, bias, slope in folded:
@@ -171,7 +173,7 @@ def gradient(
     """Return a batch's mean loss and its gradient. Unless frozen, the running statistics move too."""
     n, (hidden, passages) = len(y), _through_hidden_layers(state, slopes, x, how, rng)
     out_weight, out_bias = state.weights[-2:]
-    losses, d_output = how.losses(hidden @ out_weight + out_bias - y)
+    losses, d_output = how.losses(hidden @ out_weight + out_bias, y)
     d_output = d_output / n
 
     flat, pieces = state.gradient_buffer
@@ -191,28 +193,6 @@ def gradient(
     return float(losses.mean()), flat
 
 
-def _descend(state: State, slope: np.ndarray, how: Optimisation) -> None:
-    """Take one step down the gradient ``slope``, which is overwritten."""
-    if how.optimiser == "sgd":
-        state.flat_weights -= how.learning_rate * slope
-        return
-    # The moments are kept as decayed sums; dividing by the sums of their weights makes them unbiased means.
-    state.steps += 1
-    total1, total2 = ((1 - beta ** float(state.steps[0])) / (1 - beta) for beta in ADAM_BETAS)
-    for start in range(0, len(slope), _VALUES_PER_CHUNK):
-        chunk = slice(start, start + _VALUES_PER_CHUNK)
-        step, momentum, spread = slope[chunk], state.momentum[chunk], state.spread[chunk]
-        momentum *= ADAM_BETAS[0]
-        momentum += step
-        spread *= ADAM_BETAS[1]
-        spread += np.square(step, out=step)
-        np.sqrt(spread, out=step)
-        step += ADAM_EPSILON * total2**0.5
-        np.divide(momentum, step, out=step)
-        step *= how.learning_rate * total2**0.5 / total1
-        state.flat_weights[chunk] -= step
-
-
 def train_block(
     state: State, slopes: Sequence[float], x: np.ndarray, y: np.ndarray, how: Optimisation, rng: np.random.Generator
 ) -> list[float]:
@@ -220,10 +200,11 @@ def train_block(
 
     Less than half a batch left over joins the last one: on its own it would normalise badly.
     """
-    size, losses = how.batch_size, []
+    size, optimiser, losses = how.batch_size, how.update_rule, []
     batches = np.split(rng.permutation(len(y)), range(size, len(y) - (size - 1) // 2, size)) if size else [slice(None)]
     for rows in batches:
         loss, slope = gradient(state, slopes, x[rows], y[rows], how, rng)
-        _descend(state, slope, how)
+        state.steps += 1
+        optimiser.step(state.flat_weights, slope, state.slots, how.learning_rate, float(state.steps[0]))
         losses.append(loss)
     return losses

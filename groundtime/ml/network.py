@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType
 from groundtime.functions.values import quoted
 from groundtime.ml import FEATURES
 from groundtime.ml.backprop import NORM_EPSILON, State, fold, forward
+from groundtime.ml.objectives import Adam
 from groundtime.ml.scaling import Scale
 from groundtime.operators.columns import require_columns
 from groundtime.operators.metrics import PREDICTED
@@ -85,11 +86,11 @@ class Network:
         """Each hidden layer's activation slope below zero."""
         return [layer.slope for layer in self.layers]
 
-    def to_vector(self) -> np.ndarray:
-        """Return the training :class:`State` vector that starts from these weights."""
+    def to_vector(self, n_slots: int = Adam.n_slots) -> np.ndarray:
+        """Return the training :class:`State` vector that starts from these weights, with room for an optimiser."""
         weights = [a for layer in self.layers for a in (layer.weight, layer.bias, layer.norm_gain, layer.norm_shift)]
         norms = [a for layer in self.layers for a in (layer.norm_mean, layer.norm_var)]
-        return State.pack([*weights, self.out_weight, self.out_bias], norms)
+        return State.pack([*weights, self.out_weight, self.out_bias], norms, n_slots)
 
     def with_vector(self, vector: np.ndarray) -> Network:
         """Return a network of the same shape with the weights of a training state."""
@@ -160,3 +161,19 @@ class Network:
         layers = [(list(layer.weight), *layer[1:]) for layer in self.layers]
         row = (int(now.timestamp() * 1e6), now, inputs, layers, self.out_weight, self.out_bias, *self.label_scale)
         save_stage(small_frame(spark, [row], SAVED_NETWORKS.schema), path)
+
+
+@dataclass(frozen=True)
+class Architecture:
+    """The units of each hidden block, and the slope of its activation below zero."""
+
+    widths: tuple[int, ...]
+    slopes: tuple[float, ...]
+
+    def build(self, scaler: Mapping[str, Scale], label_scale: Scale, seed: int) -> Network:
+        """Return an untrained network that reads the scaler's features."""
+        rounded = {name: scale.rounded() for name, scale in scaler.items()}
+        return Network.untrained(rounded, label_scale.rounded(), self.widths, self.slopes, seed)
+
+
+FOUR_BLOCKS = Architecture((512, 256, 128, 64), (LEAKY_RELU, LEAKY_RELU, LEAKY_RELU, RELU))

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groundtime.ml import FEATURES, importance
 from groundtime.ml.clustering import DEFAULT_CLUSTERS, cluster_rows
-from groundtime.ml.network import LEAKY_RELU, RELU, Network
+from groundtime.ml.network import FOUR_BLOCKS, LEAKY_RELU, RELU, Architecture, Network
 from groundtime.ml.preparation import DEFAULT_PREPARATION, TARGET, Preparation
 from groundtime.ml.scaling import Scale, scale_columns
 from groundtime.ml.shapley import shapley_values
-from groundtime.ml.training import Training
+from groundtime.ml.training import STANDARD_TRAINING, Training
 from groundtime.operators.metrics import PREDICTED, metric_names
 from groundtime.operators.shuffling import DEFAULT_SEED, assign_batches
 from groundtime.plans.evaluation import labelled, newest_network
-from groundtime.plans.networks import FOUR_BLOCKS, STANDARD_TRAINING, Architecture, PreparedRows, save_and_validate
+from groundtime.plans.networks import PreparedRows, save_and_validate
 from groundtime.plans.samples import IS_TEST, both_splits
 from groundtime.session import concurrently, output_folder, timestamped
 from groundtime.sources.catalog import MODEL_TEST, ROW_ID

@@ -1,8 +1 @@
 """Reading inputs and writing results, on any file system that Spark can reach."""
-
-from pyspark import cloudpickle
-
-from groundtime.sources import quote_states
-
-# The code that tasks run travels with them, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(quote_states)

@@ -19,6 +19,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from groundtime.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 _QUOTE, _COMMA, _CR, _LF = b'",\r\n'
 
 _OUTCOME = "struct<begins: boolean, ends: boolean, n_records: long>"
