@@ -16,6 +16,7 @@ from types import ModuleType
 from typing import Any
 
 from groundtime.plans import (
+    cautious,
     cleaning,
     datasets,
     deployment,
@@ -25,16 +26,18 @@ from groundtime.plans import (
     features,
     flights,
     forests,
+    history,
     networks,
     samples,
     stores,
+    tuning,
     turnarounds,
 )
 from groundtime.session import build_session
 from groundtime.streaming import jobs as streams
 
 _PROCESSING = (cleaning, flights, turnarounds, stores, diagnostics, datasets)
-_MODELLING = (samples, features, forests, networks, evaluation, explanations, deployment)
+_MODELLING = (samples, features, history, forests, networks, cautious, tuning, evaluation, explanations, deployment)
 _MODULES = (*_PROCESSING, *_MODELLING, streams)
 
 

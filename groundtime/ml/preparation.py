@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import Literal
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -177,17 +177,28 @@ class FeatureModel:
         )
         return cls(recipe, vocabulary, names)
 
-    def transform(self, df: DataFrame) -> DataFrame:
+    def transform(self, df: DataFrame, pass_through: Sequence[str] = ()) -> DataFrame:
         """Return ``split`` and ``row_id``, the target as it is and as ``tt_s``, and the gap-filled features.
 
-        Rows to be scored need neither a split nor a target.
+        Rows to be scored need neither a split nor a target, nor the further columns to ``pass_through``.
         """
         encoded = self.vocabulary.encode(self.recipe.expand(df), self.recipe.codes, [ROW_ID])
-        carried: list[Column | str] = [name for name in (SPLIT, ROW_ID, TARGET) if name in df.columns]
+        carried = [named(name) for name in dict.fromkeys((SPLIT, ROW_ID, TARGET, *pass_through)) if name in df.columns]
         if TARGET in df.columns:
             carried.append(nan_to_null(F.col(TARGET).cast("double")).alias(LABEL))
         return fill_missing(encoded.select(*carried, *map(named, self.names)), self.names)
 
+    def save(self, path: str) -> dict[str, Any]:
+        """Write the vocabulary below ``path``, and return the rest as a summary that fits into JSON."""
+        save_stage(self.vocabulary.table, f"{path}/vocabulary")
+        return {"recipe": asdict(self.recipe), "features": list(self.names)}
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, summary: Mapping[str, Any]) -> FeatureModel:
+        """Put together what :meth:`save` wrote and returned."""
+        vocabulary = Vocabulary.of(load_stage(spark, f"{path}/vocabulary", VOCABULARY_SCHEMA))
+        return cls(Recipe(**summary["recipe"]), vocabulary, summary["features"])
+
 
 @dataclass(frozen=True)
 class Transforms:
@@ -228,24 +239,17 @@ class Transforms:
 
     def save(self, folder: str) -> str:
         """Save under a new timestamped name in ``folder``, beside earlier versions, and return the path."""
-        vocabulary, path = self.features.vocabulary.table, f"{folder}/{timestamped('transforms')}"
-        save_stage(vocabulary, f"{path}/vocabulary")
-        fitted = {
-            "recipe": asdict(self.features.recipe),
-            "features": list(self.features.names),
-            "feature_scaler": self.feature_scaler,
-            "label_scale": self.label_scale,
-        }
-        write_new_file(vocabulary.sparkSession, f"{path}/transforms.json", json.dumps(fitted, indent=1).encode())
+        spark, path = self.features.vocabulary.table.sparkSession, f"{folder}/{timestamped('transforms')}"
+        fitted = self.features.save(path) | {"feature_scaler": self.feature_scaler, "label_scale": self.label_scale}
+        write_new_file(spark, f"{path}/transforms.json", json.dumps(fitted, indent=1).encode())
         return path
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Transforms:
         """Load one saved version."""
         fitted = json.loads(read_file(spark, f"{path}/transforms.json"))
-        vocabulary = Vocabulary.of(load_stage(spark, f"{path}/vocabulary", VOCABULARY_SCHEMA))
         return cls(
-            FeatureModel(Recipe(**fitted["recipe"]), vocabulary, fitted["features"]),
+            FeatureModel.load(spark, path, fitted),
             {name: Scale(*scale) for name, scale in fitted["feature_scaler"].items()},
             Scale(*fitted["label_scale"]),
         )

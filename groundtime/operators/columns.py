@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
-from groundtime.functions.values import named, nan_to_null
+from groundtime.functions.values import named, nan_to_null, quoted
 
 UNKNOWN = "Unknown"
 FLOATING = ("double", "float")
@@ -66,7 +66,7 @@ def without_nan(df: DataFrame) -> DataFrame:
 
 def fill_missing(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Fill the gaps of the named columns, or of all: text with ``Unknown`` and numbers with 0."""
-    subset = None if names is None else list(names)
+    subset = None if names is None else list(map(quoted, names))
     return df.fillna(UNKNOWN, subset).fillna(0, subset)
 
 
