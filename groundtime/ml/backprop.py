@@ -57,12 +57,14 @@ class Optimisation:
     @property
     def losses(self) -> Loss:
         """The loss as a function."""
-        return HuberLoss(self.huber_delta) if self.loss == "huber" else squared_loss if self.loss == "mse" else self.loss
+        by_name = {"huber": HuberLoss(self.huber_delta), "mse": squared_loss}
+        return by_name[self.loss] if isinstance(self.loss, str) else self.loss
 
     @property
     def update_rule(self) -> Optimiser:
         """The optimiser as an object."""
-        return Adam() if self.optimiser == "adam" else GradientDescent() if self.optimiser == "sgd" else self.optimiser
+        by_name = {"adam": Adam(), "sgd": GradientDescent()}
+        return by_name[self.optimiser] if isinstance(self.optimiser, str) else self.optimiser
 
 
 def _views(vector: np.ndarray, shapes: Sequence[tuple[int, ...]]) -> list[np.ndarray]:

@@ -40,11 +40,12 @@ def marked_features(df: DataFrame) -> list[str]:
 
 
 def _with_marks(df: DataFrame, names: Collection[str]) -> DataFrame:
-    return df.select([named(n).alias(n, metadata={_FEATURE_MARK: True}) if n in names else named(n) for n in df.columns])
+    marked = {name: named(name).alias(name, metadata={_FEATURE_MARK: True}) for name in names}
+    return df.select([marked.get(name, named(name)) for name in df.columns])
 
 
 class _EncoderParams(Params):
-    passThrough = param("passThrough", "columns that are carried along and give no feature", TypeConverters.toListString)
+    passThrough = param("passThrough", "columns that are kept and give no feature", TypeConverters.toListString)
     leaveOut = param("leaveOut", "columns that are dropped and give no feature", TypeConverters.toListString)
     minFilled = param("minFilled", "the share of training rows in which a feature needs values", TypeConverters.toFloat)
 

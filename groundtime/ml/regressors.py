@@ -66,7 +66,8 @@ class _Regressor(_Columns, Estimator, DefaultParamsReadable, DefaultParamsWritab
             raise ValueError("There are no labelled rows to learn from")
         resolved = self.copy({self.inputCols: self.getInputCols() or marked_features(dataset)})
         identity, label = F.struct(*self.getOrDefault(self.idCols)), named(self.getLabelCol()).cast("double")
-        return resolved._fit_rows(labelled.select(identity.alias(_ID), label.alias(_LABEL), *resolved._inputs(labelled)))
+        rows = labelled.select(identity.alias(_ID), label.alias(_LABEL), *resolved._inputs(labelled))
+        return resolved._fit_rows(rows)
 
     @abstractmethod
     def _fit_rows(self, rows: DataFrame) -> _RegressionModel:

@@ -50,10 +50,8 @@ class HeavyBall:
         weights -= rate * velocity
 
 
-CAUTIOUS_TRAINING = replace(
-    STANDARD_TRAINING,
-    optimisation=replace(STANDARD_TRAINING.optimisation, loss=QuantileLoss(), optimiser=HeavyBall(), learning_rate=0.01),
-)
+_OBJECTIVE = {"loss": QuantileLoss(), "optimiser": HeavyBall(), "learning_rate": 0.01}
+CAUTIOUS_TRAINING = replace(STANDARD_TRAINING, optimisation=replace(STANDARD_TRAINING.optimisation, **_OBJECTIVE))
 
 
 def train_custom_objective(

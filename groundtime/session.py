@@ -5,8 +5,9 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from threading import Lock
 from typing import Any
@@ -33,7 +34,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_shared_folder_lock = Lock()
+_shared_folder_lock, _settings_lock = Lock(), Lock()
+_settings_before: dict[tuple[SparkSession, str], list[str]] = {}
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -47,6 +49,19 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Switch a setting on within the block. Of blocks that overlap in time, the last restores what the first found."""
+    with _settings_lock:
+        _settings_before.setdefault((spark, setting), []).append(spark.conf.get(setting))
+        spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(setting, _settings_before[spark, setting].pop())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -64,7 +64,8 @@ def read_table(spark: SparkSession, path: str, position: str) -> DataFrame:
     names = _column_names(headers, path)
     places = F.transform(F.lit(names), lambda name: F.array_position("names", name).cast("int") - 1)
     layouts = Lookup.of(headers.select("file", places.alias("places"), F.size("names").alias("width")), "file")
-    body = layouts.attach(records.where("number > 0"), F.col("file"), {"places": "places", "width": "width"}, ["number"])
+    wanted = {name: name for name in ("places", "width")}
+    body = layouts.attach(records.where("number > 0"), F.col("file"), wanted, ["number"])
 
     complaint = F.format_string("Record %d of %s has more fields than the header", F.col("number") + 1, "file")
     by_name = F.transform("places", lambda place: F.get("fields", place))

@@ -32,6 +32,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath().rstrip("/")
 
 
+def with_scheme(spark: SparkSession, path: str) -> str:
+    """Return ``path`` in full. One without a scheme lies on the cluster's default file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names inside a folder, or none if it doesn't exist."""
     file_system, location = _locate(spark, folder)

@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 from groundtime.session import build_session
+from tests.helpers import imported_by
 from tests.odd_rows import ODD_ROWS, write_with_odd_rows
 
 
@@ -27,6 +29,19 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def executors_without_the_package(monkeypatch):
+    """Fail a test that sends code to tasks which they could run only with this package installed."""
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(serializer, task):
+        pickled = dumps(serializer, task)
+        assert not [name for name in imported_by(pickled) if name.startswith("groundtime")]
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep small shuffles in several partitions, as large ones would be."""

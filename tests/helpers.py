@@ -1,6 +1,7 @@
 """Comparing results, and plain Python versions of the rules to compare them with."""
 
 import math
+import pickletools
 from collections import defaultdict
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -109,6 +110,19 @@ def measured(spark):
     work.shuffled = [attempt.shuffleWriteRecords() for attempt in attempts]
 
 
+def imported_by(pickled: bytes) -> list[str]:
+    """Return the full names of all that loading a pickle would import."""
+    pushed, memo, names = [], [], []
+    for code, argument, _ in pickletools.genops(pickled):
+        if code.name == "STACK_GLOBAL":
+            names.append(".".join(pushed[-2:]))
+        if code.name == "MEMOIZE":
+            memo.append(pushed[-1])
+        elif code.name != "FRAME":
+            pushed.append(memo[argument] if code.name.endswith("BINGET") else argument)
+    return names
+
+
 def r2(predictions: pd.DataFrame) -> float:
     return 1 - np.mean((predictions.true_s - predictions.predicted_s) ** 2) / np.var(predictions.true_s)
 

@@ -49,7 +49,8 @@ def test_an_aircrafts_record_by_hand(spark):
         (6, "A", "junk", "09:00:00", 9e9),
         *[(7, "A", "08:00:00", "09:00:00", odd) for odd in (None, float("nan"), float("-inf"))],
     ]
-    asked = [("A", "10:00:00"), ("A", "10:00:01.5"), ("a", "11:00:00"), (None, "11:00:00"), ("A", None), ("A", "09:00:00")]
+    asked = [("A", "10:00:00"), ("A", "10:00:01.5"), ("a", "11:00:00"), (None, "11:00:00")]
+    asked += [("A", None), ("A", "09:00:00")]
     schema = "row_id long, mode_s_hex string, start_datetime string, end_datetime string, turnaroundtime_s double"
     found = with_aircraft_history(
         small_frame(spark, [(n, key, at(start), None, None) for n, (key, start) in enumerate(asked)], schema),

@@ -106,11 +106,13 @@ def test_larger_tables_are_merged_more_often_up_to_a_limit():
 
 def test_most_aircraft_meet_the_cautious_estimate(spark, odd_tables, tmp_path):
     predictions = cautious.train_custom_objective(spark, odd_tables, output_dir=str(tmp_path))
-    assert_matches_sql(predictions.selectExpr("split", "row_id", "true_s tt_s"), samples_sql.TRIMMED_TARGETS, odd_tables)
+    targets = predictions.selectExpr("split", "row_id", "true_s AS tt_s")
+    assert_matches_sql(targets, samples_sql.TRIMMED_TARGETS, odd_tables)
     rows = predictions.toPandas()
     constant = np.percentile(rows.true_s[rows.split == "train"], 90)
     for _, split in rows.groupby("split"):
-        own, plain = (np.maximum(0.9 * e, -0.1 * e) for e in (split.true_s - split.predicted_s, split.true_s - constant))
+        errors = split.true_s - split.predicted_s, split.true_s - constant
+        own, plain = (np.maximum(0.9 * error, -0.1 * error) for error in errors)
         assert list(split.loss_s) == pytest.approx(list(own)) and own.mean() < 0.75 * plain.mean()
         assert 0.65 <= (split.true_s <= split.predicted_s).mean() <= 0.99
     history = pd.read_parquet(tmp_path / "reports/network/loss_history")
