@@ -112,12 +112,14 @@ class QualityModel:
 
         Every row and every line is scored, and nothing is shuffled. A null, empty or blank text has
         no lines and scores 0. Other columns pass through, except that these two names are replaced.
+        An empty table gives no rows.
         """
+        chain = self.chain
 
         @F.arrow_udf("score double, line_scores array<double>")
         def judge(texts: pa.Array) -> pa.Array:
             starts = range(0, len(texts), _DOCUMENTS_AT_ONCE)
-            return pa.concat_arrays([self._judge(texts[at : at + _DOCUMENTS_AT_ONCE].to_pylist()) for at in starts])
+            return pa.concat_arrays([_judge(chain, texts[at : at + _DOCUMENTS_AT_ONCE].to_pylist()) for at in starts])
 
         judged = judge(readable_text(text_col))
         return docs.withColumns({"score": judged["score"], "line_scores": judged["line_scores"]})
@@ -127,15 +129,16 @@ class QualityModel:
         rows = docs.select(F.struct("*").alias("row"), named(text_col).alias("text"))
         return self.score(rows).where(F.col("score") >= min_score).select("row.*")
 
-    def _judge(self, texts: Sequence[str]) -> pa.StructArray:
-        widths, values = zip(*map(_describe_lines, texts), strict=True)
-        lengths, widths = np.array([len(lines) for lines in widths]), np.concatenate(widths)
-        good = self.chain.marginals(_with_neighbours(np.concatenate(values), lengths), lengths)
-        document = np.repeat(np.arange(len(texts)), lengths)
-        good_chars, all_chars = (np.bincount(document, weights, len(texts)) for weights in (good * widths, widths))
-        line_scores = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), good)
-        scores = good_chars / np.maximum(all_chars, 1)
-        return pa.StructArray.from_arrays([scores, line_scores], ["score", "line_scores"])
+
+def _judge(chain: ChainModel, texts: Sequence[str]) -> pa.StructArray:
+    widths, values = zip(*map(_describe_lines, texts), strict=True)
+    lengths, widths = np.array([len(lines) for lines in widths]), np.concatenate(widths)
+    good = chain.marginals(_with_neighbours(np.concatenate(values), lengths), lengths)
+    document = np.repeat(np.arange(len(texts)), lengths)
+    good_chars, all_chars = (np.bincount(document, weights, len(texts)) for weights in (good * widths, widths))
+    line_scores = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), good)
+    scores = good_chars / np.maximum(all_chars, 1)
+    return pa.StructArray.from_arrays([scores, line_scores], ["score", "line_scores"])
 
 
 def _describe_lines(text: str) -> tuple[np.ndarray, np.ndarray]:

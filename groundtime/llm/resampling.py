@@ -54,20 +54,6 @@ class HashedNgrams:
             by_length.append(list(map(crc32, words[last:], spaced)))
         return list(map(mod, chain.from_iterable(by_length), repeat(self.n_buckets)))
 
-    def count(self, texts: DataFrame, text_col: str = "text") -> Counter[int]:
-        """Count the features of all texts by bucket. Each task passes on one row per bucket at most."""
-
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts: Counter[int] = Counter()
-            for batch in batches:
-                for text in batch[0]:
-                    counts.update(self.buckets(split_words(text.as_py())))
-            if counts:
-                yield pa.record_batch({"bucket": list(counts), "count": list(counts.values())})
-
-        tallies = texts.select(_utf8(text_col)).mapInArrow(tally, "bucket long, count long")
-        return Counter(dict(tallies.groupBy("bucket").sum("count").collect()))
-
 
 @dataclass(frozen=True)
 class Draw:
@@ -104,7 +90,7 @@ class ImportanceModel:
         cls, docs: DataFrame, target: DataFrame, ngrams: HashedNgrams = HashedNgrams(), *, text_col: str = "text"
     ) -> ImportanceModel:
         """Count both tables, adding one to every bucket. An empty table thus stands for even probabilities."""
-        counting = (partial(ngrams.count, texts, text_col) for texts in (docs, target))
+        counting = (partial(count_features, texts, ngrams, text_col) for texts in (docs, target))
         raw, wanted = concurrently(docs.sparkSession, *counting)
         raw_total, wanted_total = (float(counts.total() + ngrams.n_buckets) for counts in (raw, wanted))
         ratios = ((wanted[k] + 1) * raw_total / ((raw[k] + 1) * wanted_total) for k in range(ngrams.n_buckets))
@@ -153,6 +139,21 @@ class ImportanceModel:
         return with_position(scored, order, "rank", start=1).withColumn("rank", F.when(rank <= n_drawn, rank))
 
 
+def count_features(texts: DataFrame, ngrams: HashedNgrams, text_col: str = "text") -> Counter[int]:
+    """Count the features of all texts by bucket. Each task passes on one row per bucket at most."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[int] = Counter()
+        for batch in batches:
+            for text in batch[0]:
+                counts.update(ngrams.buckets(split_words(text.as_py())))
+        if counts:
+            yield pa.record_batch({"bucket": list(counts), "count": list(counts.values())})
+
+    tallies = texts.select(_utf8(text_col)).mapInArrow(tally, "bucket long, count long")
+    return Counter(dict(tallies.groupBy("bucket").sum("count").collect()))
+
+
 def split_words(text: bytes) -> list[bytes]:
     """Return the runs of ASCII letters, digits and non-ASCII characters in UTF-8, with A to Z lower-cased."""
     return text.translate(_FOLD).split()

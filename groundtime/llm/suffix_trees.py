@@ -111,20 +111,6 @@ class PrefixGroups:
     n_groups: int = 0
     leaf_groups: int = 1
 
-    @classmethod
-    def plan(cls, texts: DataFrame, depth: int, group_suffixes: int) -> PrefixGroups:
-        """Count the prefixes, one pass for each length that is needed, and pack them into groups within the budget."""
-        n_cores, n_bytes = parallelism(texts.sparkSession), texts.agg(F.sum(F.length("text"))).first()[0] or 0
-        expected_groups = max(n_bytes // (_BYTES_PER_WORD * group_suffixes), n_cores)
-        plan = cls(depth, min(_CELLS_PER_GROUP * expected_groups, MAX_CELLS))
-        loads = plan._next_loads(texts)
-        budget = min(group_suffixes, int(loads.sum()) // n_cores + 1)
-        while True:
-            plan, growing = plan._with_level(loads, budget), int(loads[loads > budget].sum())
-            if not growing or len(plan.levels) >= depth - 1:
-                return replace(plan, leaf_groups=max(math.ceil(2 * growing / budget), 1))
-            loads = plan._next_loads(texts)
-
     def route(self, lang: str, suffixes: Suffixes) -> tuple[np.ndarray, np.ndarray]:
         """Return each suffix's group, and the number of words in the prefix that it is grouped by."""
         hashes = list(suffixes.prefix_hashes(lang))
@@ -136,32 +122,7 @@ class PrefixGroups:
             group[fits], prefix_words[fits] = planned[fits], level + 1
         return group, prefix_words
 
-    def _next_loads(self, texts: DataFrame) -> np.ndarray:
-        """Count, by cell, the suffixes under the prefixes that are one word longer than those planned so far."""
-        shared = texts.sparkSession.sparkContext.broadcast(self.levels)
-        n_cells, n_words = self.n_cells, len(self.levels) + 1
-
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            loads = np.zeros(n_cells, np.int64)
-            for lang, suffixes in _suffixes(batches, n_words):
-                *shorter, cells = (hashes % n_cells for hashes in suffixes.prefix_hashes(lang))
-                has_grown = np.ones(len(cells), bool)
-                for groups, cell in zip(shared.value, shorter, strict=True):
-                    has_grown &= groups[cell] == _GROWS
-                loads += np.bincount(cells[has_grown], minlength=n_cells)
-            blocks = [block.tobytes() for block in np.split(loads, range(_CELLS_PER_BLOCK, n_cells, _CELLS_PER_BLOCK))]
-            yield pa.record_batch({"block": range(len(blocks)), "loads": blocks})
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = defaultdict(int)
-            for tallied in (row for batch in batches for row in batch.to_pylist()):
-                sums[tallied["block"]] += np.frombuffer(tallied["loads"], np.int64)
-            return (pa.record_batch({"block": [block], "loads": [loads.tobytes()]}) for block, loads in sums.items())
-
-        summed = texts.mapInArrow(tally, _LOADS).repartition("block").mapInArrow(add_up, _LOADS).collect()
-        return np.frombuffer(b"".join(row.loads for row in sorted(summed)) or bytes(8 * n_cells), np.int64)
-
-    def _with_level(self, loads: np.ndarray, budget: int) -> PrefixGroups:
+    def with_level(self, loads: np.ndarray, budget: int) -> PrefixGroups:
         """Fill one group after another with the cells that fit, largest first."""
         fitting = np.flatnonzero(loads <= budget)
         fitting = fitting[np.argsort(-loads[fitting], kind="stable")]
@@ -174,6 +135,20 @@ class PrefixGroups:
         return replace(self, levels=(*self.levels, groups), n_groups=n_groups)
 
 
+def plan_groups(texts: DataFrame, depth: int, group_suffixes: int) -> PrefixGroups:
+    """Count the prefixes, one pass for each length that is needed, and pack them into groups within the budget."""
+    n_cores, n_bytes = parallelism(texts.sparkSession), texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    expected_groups = max(n_bytes // (_BYTES_PER_WORD * group_suffixes), n_cores)
+    plan = PrefixGroups(depth, min(_CELLS_PER_GROUP * expected_groups, MAX_CELLS))
+    loads = _next_loads(texts, plan)
+    budget = min(group_suffixes, int(loads.sum()) // n_cores + 1)
+    while True:
+        plan, growing = plan.with_level(loads, budget), int(loads[loads > budget].sum())
+        if not growing or len(plan.levels) >= depth - 1:
+            return replace(plan, leaf_groups=max(math.ceil(2 * growing / budget), 1))
+        loads = _next_loads(texts, plan)
+
+
 def node_totals(texts: DataFrame, depth: int, min_count: int, group_suffixes: int) -> DataFrame:
     """Return ``lang, phrase, n_words, count`` for the root and all nodes with ``min_count`` in each language's tree.
 
@@ -181,7 +156,7 @@ def node_totals(texts: DataFrame, depth: int, min_count: int, group_suffixes: in
     about ``group_suffixes`` suffixes.
     """
     spark = texts.sparkSession
-    plan = PrefixGroups.plan(texts, depth, group_suffixes)
+    plan = plan_groups(texts, depth, group_suffixes)
     levels, outline = spark.sparkContext.broadcast(plan.levels), replace(plan, levels=())
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,6 +173,32 @@ def node_totals(texts: DataFrame, depth: int, min_count: int, group_suffixes: in
     return stored(summed.where((F.col("count") >= min_count) | (F.col("n_words") == 0)))
 
 
+def _next_loads(texts: DataFrame, plan: PrefixGroups) -> np.ndarray:
+    """Count, by cell, the suffixes under the prefixes that are one word longer than those planned so far."""
+    shared = texts.sparkSession.sparkContext.broadcast(plan.levels)
+    n_cells, n_words = plan.n_cells, len(plan.levels) + 1
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loads = np.zeros(n_cells, np.int64)
+        for lang, suffixes in _suffixes(batches, n_words):
+            *shorter, cells = (hashes % n_cells for hashes in suffixes.prefix_hashes(lang))
+            has_grown = np.ones(len(cells), bool)
+            for groups, cell in zip(shared.value, shorter, strict=True):
+                has_grown &= groups[cell] == _GROWS
+            loads += np.bincount(cells[has_grown], minlength=n_cells)
+        blocks = [block.tobytes() for block in np.split(loads, range(_CELLS_PER_BLOCK, n_cells, _CELLS_PER_BLOCK))]
+        yield pa.record_batch({"block": range(len(blocks)), "loads": blocks})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(int)
+        for tallied in (row for batch in batches for row in batch.to_pylist()):
+            sums[tallied["block"]] += np.frombuffer(tallied["loads"], np.int64)
+        return (pa.record_batch({"block": [block], "loads": [loads.tobytes()]}) for block, loads in sums.items())
+
+    summed = texts.mapInArrow(tally, _LOADS).repartition("block").mapInArrow(add_up, _LOADS).collect()
+    return np.frombuffer(b"".join(row.loads for row in sorted(summed)) or bytes(8 * n_cells), np.int64)
+
+
 def _suffixes(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[tuple[str, Suffixes]]:
     """Yield, a passage of one language at a time, the first ``depth`` words of every suffix of every piece."""
     next_words = re.compile(rb"(?: +[^ ]+){0,%d}" % (depth - 1))

@@ -10,7 +10,7 @@ import pytest
 
 from groundtime.llm import collocations, jobs, jobs_sql, suffix_trees
 from groundtime.llm.collocations import PhraseRule, count_phrases, mine_collocations
-from groundtime.llm.suffix_trees import PrefixGroups
+from groundtime.llm.suffix_trees import plan_groups
 from groundtime.operators import lookup
 from groundtime.session import small_frame
 from tests.helpers import assert_matches_sql, assert_rows
@@ -69,7 +69,7 @@ def test_counts_depend_neither_on_the_budget_nor_on_where_passages_end(spark, mo
 
 def test_frequent_prefixes_grow_until_every_group_fits_the_budget(spark):
     texts = small_frame(spark, skewed_rows(), DOCS).selectExpr("'en' AS lang", "binary(text) AS text")
-    plan = PrefixGroups.plan(texts, 3, 600)
+    plan = plan_groups(texts, 3, 600)
     [(lang, suffixes)] = suffix_trees._suffixes(texts.toArrow().to_batches(), 3)
     group, prefix_words = plan.route(lang, suffixes)
     assert set(prefix_words) == {1, 2, 3}
