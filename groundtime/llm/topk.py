@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +20,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundtime.functions.values import named
-from groundtime.llm.frames import places_in_runs, stored
+from groundtime.llm.frames import stored
 from groundtime.session import parallelism
 
-_NO_SCORE = np.iinfo(np.int64).min
-_MAX_SQUARED_NORM = 2.0**62
-_QUERIES_AT_ONCE, _CANDIDATES_AT_ONCE, _COMPONENTS_AT_ONCE = 256, 1024, 1 << 18
+_LONG = np.iinfo(np.int64)
+# Bounds are raised by this share of the product of the norms, which is far more than rounding can take away.
+_ROUNDING = 1e-9
+_FOUND = "query_id long, vec_id long, score long, overflow long"
 
 
 def quantise(vector: Column, scale: int) -> Column:
-    """Return ``floor(scale * x)`` for each component, and null for one that is not finite or too large for a long."""
+    """Return ``floor(scale * x)`` for each component, as a double since it may exceed a long. Null if not finite."""
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.transform(scaled, lambda x: F.when(F.abs(x) < _MAX_SQUARED_NORM, F.floor(x)))
+    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**53, F.floor(x)).when(F.abs(x) < math.inf, x))
 
 
 def top_inner_products(
@@ -41,19 +43,20 @@ def top_inner_products(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     skip_own_id: bool = True,
-    segment_lengths: Sequence[int] = (16, 4, 2),
+    segment_lengths: Sequence[int] = (16, 4),
     query_block: int = 8192,
     candidate_block: int = 32_768,
 ) -> DataFrame:
     """Return each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Ids are integers and vectors are arrays of integers, so scores are exact; ties go to the smaller
+    Ids are integers and vectors are arrays of whole numbers of any size, so scores are exact; ties go to the smaller
     id. Both tables are cut into blocks of about the given numbers of rows, and one task searches one
     block of candidates for one block of queries. Nothing is broadcast.
 
-    A row takes no part if its id, its vector or a component is null, or if its squared norm reaches
-    2**62. A shorter vector is filled up with zeros. Of rows with one id, the smallest vector counts.
-    Other columns are ignored. With fewer than ``k`` candidates a query gets all, and with none no row.
+    A row takes no part if its id, its vector or a component is null or not finite. It is an error if a
+    score that would be returned doesn't fit a long. A shorter vector is filled up with zeros. Of rows with one
+    id, the smallest vector counts. Other columns are ignored. With fewer than ``k`` candidates a query gets
+    all, and with none no row.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -71,9 +74,11 @@ def top_inner_products(
 
     tiles = in_tiles(queries, "row", rows, "column", columns)
     tiles = tiles.cogroup(in_tiles(candidates, "column", columns, "row", rows))
-    found = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id"))
+    best = tiles.applyInArrow(search, _FOUND).withColumn("rank", rank).where(F.col("rank") <= k)
+    complaint = F.raise_error(F.format_string("The score of vectors %d and %d exceeds a long", "query_id", "vec_id"))
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(complaint)
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def summarise(vectors: np.ndarray, segment_length: int) -> np.ndarray:
@@ -84,73 +89,76 @@ def summarise(vectors: np.ndarray, segment_length: int) -> np.ndarray:
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    vectors = rows.select(named(id_col).cast("long").alias("id"), named(vector_col).cast("array<long>").alias("vector"))
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = vectors.where(F.isnotnull("id") & (squared_norm < _MAX_SQUARED_NORM))
-    return usable.groupBy("id").agg(F.min("vector").alias("vector"))
+    vectors = rows.select(named(id_col).cast("long").alias("id"), named(vector_col).alias("vector"))
+    complaint = F.raise_error("Components must be whole numbers; quantise the vectors first")
+    is_whole = F.forall("vector", lambda x: F.when(x % 1 == 0, True).when(F.abs(x) < math.inf, complaint))
+    return vectors.where(F.isnotnull("id") & is_whole).groupBy("id").agg(F.min("vector").alias("vector"))
+
+
+class _Vectors(NamedTuple):
+    """The vectors of a tile, with their norms and their summaries from coarse to fine."""
+
+    whole: np.ndarray
+    norms: np.ndarray
+    levels: Sequence[np.ndarray]
+
+    @classmethod
+    def of(cls, whole: np.ndarray, segment_lengths: Sequence[int]) -> _Vectors:
+        norms = np.linalg.norm(whole, axis=1)
+        allowance = math.sqrt(_ROUNDING) * norms
+        return cls(whole, norms, [np.column_stack([summarise(whole, n), allowance]) for n in segment_lengths])
+
+    def one(self, place: int) -> _Vectors:
+        return _Vectors(self.whole[place], self.norms[place], [level[place] for level in self.levels])
 
 
 def _search_tile(
     queries: pa.Table, candidates: pa.Table, k: int, segment_lengths: Sequence[int], skip_own_id: bool
 ) -> pa.Table:
-    query_ids, ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
-    both = pa.concat_tables([queries.select(["vector"]), candidates.select(["vector"])])
-    asking, offered = np.split(_matrix(both), [len(queries)])
-    summaries = {length: summarise(offered, length) for length in segment_lengths}
-    scores, places = np.full((len(asking), k), _NO_SCORE), np.zeros((len(asking), k), np.int64)
-    for start in range(0, len(asking), _QUERIES_AT_ONCE):
-        some = slice(start, start + _QUERIES_AT_ONCE)
-        levels = [(summarise(asking[some], length), summary) for length, summary in summaries.items()]
-        allowed = (query_ids[some, None] != ids) | (not skip_own_id)
-        scores[some], places[some] = _best(asking[some], offered, levels, allowed, k)
-    query, _ = filled = np.nonzero(scores != _NO_SCORE)
-    return pa.table({"query_id": query_ids[query], "vec_id": ids[places[filled]], "score": scores[filled]})
-
-
-def _best(
-    asking: np.ndarray,
-    offered: np.ndarray,
-    levels: Sequence[tuple[np.ndarray, np.ndarray]],
-    allowed: np.ndarray,
-    k: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Return each query's ``k`` best scores and their places among the candidates.
-
-    Candidates come in growing batches. A pair is scored only if its bound beats the query's ``k``-th
-    score so far at every level; a tie would lose to the earlier candidate.
+    ids, found = candidates["id"].to_numpy(), []
+    width = max(pc.max(pc.list_value_length(rows["vector"])).as_py() or 0 for rows in (queries, candidates))
+    asking, offered = (_Vectors.of(_matrix(rows, width), segment_lengths) for rows in (queries, candidates))
+    for number, query_id in enumerate(queries["id"].to_pylist()):
+        allowed = np.flatnonzero((ids != query_id) | (not skip_own_id))
+        for place, score in _best(asking.one(number), offered, allowed, k):
+            clipped = min(max(score, _LONG.min), _LONG.max)
+            found.append((query_id, ids[place], clipped, (score > clipped) - (score < clipped)))
+    return pa.table(list(np.array(found, np.int64).reshape(-1, 4).T), ["query_id", "vec_id", "score", "overflow"])
+
+
+def _best(query: _Vectors, offered: _Vectors, places: np.ndarray, k: int) -> list[tuple[int, int]]:
+    """Return the ``k`` best of the candidates at these ascending places, with their scores.
+
+    At each level, the few with the highest bounds are scored exactly, which sets a score to reach. Only
+    candidates whose bound reaches it go on to the next level, and after the last to exact scoring.
     """
-    scores, places = np.full((len(asking), k), _NO_SCORE), np.zeros((len(asking), k), np.int64)
-    rounding = 1e-9 * np.linalg.norm(asking, axis=1) * np.abs(offered).sum(axis=1).max(initial=0)
-    start = 0
-    while start < len(offered):
-        stop = min(start + min(max(start, 2 * k), _CANDIDATES_AT_ONCE), len(offered))
-        columns, alive = np.arange(start, stop), allowed[:, start:stop]
-        to_beat = (scores[:, -1] + 0.5 - rounding)[:, None]
-        for of_queries, of_candidates in levels:
-            alive = alive & (of_queries @ of_candidates[columns].T > to_beat)
-            wanted = alive.any(axis=0)
-            columns, alive = columns[wanted], alive[:, wanted]
-
-        query, place = alive.nonzero()
-        exact = _exact_products(asking, offered, query, place := columns[place])
-        better = exact > scores[query, -1]
-        query = np.append(np.repeat(np.arange(len(asking)), k), query[better])
-        exact, place = np.append(scores, exact[better]), np.append(places, place[better])
-        order = np.lexsort((place, ~exact, query))[places_in_runs(np.bincount(query)) < k]
-        scores, places, start = exact[order].reshape(-1, k), place[order].reshape(-1, k), stop
-    return scores, places
-
-
-def _exact_products(asking: np.ndarray, offered: np.ndarray, query: np.ndarray, place: np.ndarray) -> np.ndarray:
-    products, step = np.empty(len(query), np.int64), _COMPONENTS_AT_ONCE // max(asking.shape[1], 1) + 1
-    for start in range(0, len(query), step):
-        some = slice(start, start + step)
-        products[some] = np.einsum("ij,ij->i", asking[query[some]], offered[place[some]])
-    return products
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    lengths = pc.list_value_length(rows["vector"]).to_numpy()
-    matrix = np.zeros((len(rows), lengths.max(initial=0)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
+    to_reach, n_probes = -math.inf, 4 * k
+    for of_query, of_candidates in zip(query.levels, offered.levels, strict=True):
+        if len(places) > n_probes:
+            bounds = _products(of_candidates, places, of_query)
+            probed = _exact_scores(query, offered, places[np.argpartition(bounds, -n_probes)[-n_probes:]])
+            to_reach = max(to_reach, float(np.sort(probed)[-k]))
+            places = places[bounds >= to_reach]
+    scores = _exact_scores(query, offered, places)
+    leading = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else np.arange(len(scores))
+    return [(places[at], int(scores[at])) for at in leading[np.argsort(-scores[leading], kind="stable")[:k]]]
+
+
+def _exact_scores(query: _Vectors, offered: _Vectors, places: np.ndarray) -> np.ndarray:
+    """Machine arithmetic is exact while no sum can pass 2**53. Larger pairs are scored with Python's integers."""
+    scores = _products(offered.whole, places, query.whole)
+    if len(large := np.flatnonzero(offered.norms[places] * query.norms >= 2.0**52)):
+        scores = scores.astype(object)
+        scores[large] = [math.sumprod(map(int, offered.whole[at]), map(int, query.whole)) for at in places[large]]
+    return scores
+
+
+def _products(matrix: np.ndarray, places: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    return matrix.take(places, axis=0) @ vector
+
+
+def _matrix(rows: pa.Table, width: int) -> np.ndarray:
+    lengths, values = pc.list_value_length(rows["vector"]).to_numpy(), pc.list_flatten(rows["vector"]).to_numpy()
+    matrix = np.zeros((len(rows), width), np.promote_types(values.dtype, np.int64))
+    matrix[np.arange(width) < lengths[:, None]] = values
     return matrix

@@ -1,7 +1,10 @@
 """Pruned top-k search against scoring every pair."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from groundtime.llm import jobs, jobs_sql, topk
@@ -29,13 +32,21 @@ def test_finer_summaries_bound_the_distance_ever_more_tightly():
     assert bounds[-1] == pytest.approx(np.square(a - b).sum(axis=1))
 
 
-def test_few_pairs_of_clustered_vectors_are_scored_exactly(monkeypatch):
-    rng, scored, exact = np.random.default_rng(1), [], topk._exact_products
-    vectors = rng.integers(-99, 99, (20, 32))[rng.integers(0, 20, 5000)] + rng.integers(-9, 9, (5000, 32))
-    monkeypatch.setattr(topk, "_exact_products", lambda *given: scored.append(len(given[2])) or exact(*given))
-    levels = [(summarise(vectors[:50], length), summarise(vectors, length)) for length in (16, 4, 2)]
-    scores, _ = topk._best(vectors[:50], vectors, levels, np.ones((50, 5000), bool), 5)
-    assert (scores == -np.sort(-vectors[:50] @ vectors.T)[:, :5]).all() and sum(scored) < 0.1 * 50 * 5000
+def test_clustered_vectors_take_fewer_multiplications_than_scoring_every_pair(monkeypatch):
+    rng, pairs, products = np.random.default_rng(1), Counter(), topk._products
+    vectors = rng.integers(-99, 99, (20, 64))[rng.integers(0, 20, 5000)] + rng.integers(-9, 9, (5000, 64))
+
+    def counted(matrix, places, vector):
+        pairs[len(vector)] += len(places)
+        return products(matrix, places, vector)
+
+    monkeypatch.setattr(topk, "_products", counted)
+    offered = topk._Vectors.of(vectors, (16, 4))
+    scores = [[score for _, score in topk._best(offered.one(at), offered, np.arange(5000), 5)] for at in range(50)]
+    assert (scores == -np.sort(-vectors[:50] @ vectors.T)[:, :5]).all()
+    coarse, fine, exact = (pairs[width] / (50 * 5000) for width in sorted(pairs))
+    assert coarse == 1 and fine < 0.6 and exact < 0.1
+    assert sum(width * n_pairs for width, n_pairs in pairs.items()) < 0.6 * 64 * 50 * 5000
 
 
 @pytest.mark.parametrize("blocks", [{}, {"query_block": 7, "candidate_block": 50}], ids=["few tiles", "many tiles"])
@@ -51,16 +62,27 @@ def test_search_is_exact_with_many_ties_and_copies(spark, blocks):
 
 def test_odd_rows(spark):
     usable = [(1, [2**30 + 1, 2**30]), (2, [2**30, 2**30 + 1]), (3, []), (4, [-5]), (5, [0, 0, 7]), (6, [2**30, 2**30])]
-    unusable = [(4, [-5]), (4, [9]), (None, [1]), (7, None), (8, [1, None]), (9, [2**31])]
+    unusable = [(4, [-5]), (4, [9]), (None, [1]), (7, None), (8, [1, None])]
+    usable.append((9, [2**31]))
     table = small_frame(spark, usable + unusable, VECTORS).selectExpr("*", "1 AS score", "2 AS row")
     assert_rows(top_inner_products(table, table, 9), plain_search(usable, usable, 9))
     assert_rows(top_inner_products(table, table.limit(0), 2), [])
     assert_rows(top_inner_products(table.limit(0), table, 2), [])
 
 
+def test_large_vectors_take_part_and_only_a_returned_score_must_fit(spark):
+    vectors = [[1.0, 1.0], [1e7, 0.0], [2.0, 2.0], [1e30, -1e30], [-1e30, 0.0]]
+    table = small_frame(spark, enumerate(vectors), "vec_id long, v array<float>")
+    table = table.select("vec_id", quantise(F.col("v"), 256).alias("embedding"))
+    found = top_inner_products(table.where("vec_id = 0"), table, 3)
+    assert_rows(found, [(0, 1, 1, 10**7 * 256**2), (0, 2, 2, 4 * 256**2), (0, 3, 3, 0)])
+    with pytest.raises(PySparkException, match="0 and 4 exceeds a long"):
+        top_inner_products(table.where("vec_id = 0"), table, 4).collect()
+
+
 def test_quantising_rounds_down_and_blanks_what_is_not_finite(spark):
-    table = small_frame(spark, [([0.5, -0.001, float("nan"), float("-inf"), None, 1e30],)], "v array<float>")
-    assert table.select(quantise(F.col("v"), 256)).first()[0] == [128, -1, None, None, None, None]
+    table = small_frame(spark, [([0.5, -0.001, float("nan"), float("-inf"), None, 2.0**99],)], "v array<float>")
+    assert table.select(quantise(F.col("v"), 256)).first()[0] == [128, -1, None, None, None, 2**107]
 
 
 def test_the_job_equals_its_sql(spark, tiny_tables):
