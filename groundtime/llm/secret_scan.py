@@ -11,7 +11,7 @@ import json
 from collections import defaultdict
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,18 +36,33 @@ _HARMLESS_WORDS = "build|checksum|commit|digest|etag|example|hash|id|integrity|m
 _SECRET_PATHS = r"\.env|\.pem|conf|credential|deploy|secret|settings"
 _HARMLESS_PATHS = r"\.lock|\.sum|changelog|docs?/|example|fixture|sample|test"
 
-_TOKEN = "[A-Za-z0-9_+/-]"
-_ASSIGNMENT = r"""[:=][ \t]?["']?"""
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
-# The password between the user and the host of a URL. Looking back comes last, as it is the slow part.
-_URL_USER = r"://[^\s:/@]{0,32}:"
-_URL_PASSWORD = rf""":(?=[^\s/@"']{{4,256}}+@)(?<={_URL_USER})[^@]++"""
-# What follows a colon or equals sign, up to a quote or separator, unless it is the rest of a URL or a private key.
-_ASSIGNED_VALUE = rf"""{_ASSIGNMENT}(?!//|-----)[\p{{Graph}}&&[^"',:;=]]{{8,}}+=*+"""
+# No pattern limits the length of what it proposes. What introduces a value, its *lead*, is matched with it.
+_TOKEN, _BASE64, _BREAK = "[A-Za-z0-9_+/-]", "[A-Za-z0-9+/=]", r"(?:\s|\\+[nr])"
+_SECRET_NAME = f"(?i:{_SECRET_WORDS})"
+_ASSIGNMENT, _NAME_END = r"(?>=>|:=|[:=])[ \t]*+", r"""["']?\]?[ \t]*+"""
+# A value may also follow its name after a mere space, unless it is an ordinary word or a further name.
+_SPACED = rf"[ \t]++(?:is:?[ \t]++)?+(?!\p{{L}}\p{{Ll}}*+[.,;:!?]?(?!\S)|[\w-]*{_SECRET_NAME}\b)"
+_NAMED = rf"{_SECRET_NAME}(?>{_NAME_END}{_ASSIGNMENT}|{_SPACED})"
+_URL_USER = r"://[^\s:/@]*+:"
+_LEAD = rf"""\A(?:{_URL_USER}|(?:{_NAMED}|{_ASSIGNMENT})["']?)"""
+
+# A private key runs to its end line or, if that is missing, through its headers and all its lines of base64.
+_WHOLE_KEY = r"(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]++-----"
+_LAST_LINE = rf"""{_BREAK}++{_BASE64}++(?![^\r\n\\"'])"""
+_CUT_KEY = rf"(?:{_BREAK}*+(?:{_BASE64}{{16,}}+|(?:Proc-Type|DEK-Info|Version|Comment):[^\r\n\\]*+))*+(?:{_LAST_LINE})?"
+_PRIVATE_KEY = rf"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----(?:{_WHOLE_KEY}|{_CUT_KEY})"
+_URL_PASSWORD = rf"""{_URL_USER}[^\s/"']+(?=@)"""
+# Under a secret's name, all up to the closing quote or to white space is proposed. Under any other name a value ends
+# at the first separator, so that it hides no candidate within it. Neither takes the start of a URL or private key.
+_ELSEWHERE = r"""(?!["']?(?:\w*+:?//|-----))"""
+_WHOLE_VALUE = r"""(?:"(?:[^"\\\n]++|\\.)++|'(?:[^'\\\n]++|\\.)++|(?![\[{])[^\s"']*[^\s"',;])"""
+_NAMED_VALUE = f"{_NAMED}{_ELSEWHERE}{_WHOLE_VALUE}"
+_NO_NAME = rf"(?!(?<={_SECRET_NAME}){_NAME_END}[:=])"
+_ASSIGNED_VALUE = rf"""{_ASSIGNMENT}{_ELSEWHERE}["']?[\p{{Graph}}&&[^"',:;=]]++{_NO_NAME}=*+"""
 # Sixteen or more characters that are no plain word, with the further parts of a signed web token and any padding.
 _NO_WORD = rf"(?=A[KS]IA|{_TOKEN}*?(?:[0-9]|[a-z][A-Z]))"
-_LONG_TOKEN = rf"(?<!{_TOKEN})(?={_TOKEN}{{16}}){_NO_WORD}{_TOKEN}++(?:\.{_TOKEN}{{16,}}+){{0,2}}=*+"
-CANDIDATE = "|".join([_PRIVATE_KEY, _URL_PASSWORD, _ASSIGNED_VALUE, _LONG_TOKEN])
+_LONG_TOKEN = rf"(?<!{_TOKEN})(?={_TOKEN}{{16}}){_NO_WORD}{_TOKEN}++{_NO_NAME}(?:\.{_TOKEN}{{16,}}+){{0,2}}=*+"
+CANDIDATE = "|".join([_PRIVATE_KEY, _URL_PASSWORD, _NAMED_VALUE, _ASSIGNED_VALUE, _LONG_TOKEN])
 _CONTEXT_CHARS = 40
 
 
@@ -71,8 +86,10 @@ def candidate_features(value: Column, before: Column, after: Column, path: Colum
         "digits": share("[0-9]"),
         "hex_digits": share("[0-9A-Fa-f]"),
         "separators": share(r"[-_./]"),
+        "lower_case_words": share("[a-z ]"),
         "dictionary_coverage": 1 - F.length(F.regexp_replace(F.lower(value), dictionary, "")) / F.length(value),
         "issuer_prefix": value.rlike(rf"\A(?:-----BEGIN|{'|'.join(ISSUER_PREFIXES)})"),
+        "quoted": before.rlike("[\"']\\z"),
         "secret_path": F.lower(path).rlike(_SECRET_PATHS),
         "harmless_path": F.lower(path).rlike(_HARMLESS_PATHS),
         "named_secret": mentions(before, _SECRET_WORDS, directly) | is_url_password,
@@ -120,12 +137,8 @@ class SecretScanner:
             maxMemoryInMB=64,
             seed=seed,
         )
-        folder = output_folder(spark)
-        classifier.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(sample)).save(folder)
-        trees: dict[int, dict[int, Row]] = defaultdict(dict)
-        for tree, node in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData").collect():
-            trees[tree][node.id] = node
-        return cls(f"({' + '.join(_tree_sql(trees[tree], 0, list(features)) for tree in sorted(trees))}) / {n_trees}")
+        model = classifier.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(sample))
+        return cls(_forest_sql(spark, model, list(features)))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the forest and its threshold to a new JSON file, so that later runs can scan without training."""
@@ -179,11 +192,12 @@ class SecretScanner:
         gaps = F.col("gaps")
 
         def candidate(match: Column, number: Column) -> Column:
-            lead = F.regexp_extract(match, rf"\A{_ASSIGNMENT}", 0)
+            lead = F.regexp_extract(match, _LEAD, 0)
+            preceding = F.concat_ws("", F.get(gaps, number - 1), F.get("matches", number - 1), gaps[number])
             return F.struct(
                 lead.alias("lead"),
                 F.substr(match, F.length(lead) + 1).alias("value"),
-                F.concat(F.right(gaps[number], F.lit(_CONTEXT_CHARS)), lead).alias("before"),
+                F.concat(F.right(preceding, F.lit(_CONTEXT_CHARS)), lead).alias("before"),
                 gaps[number + 1].alias("following"),
                 (F.length(gaps[number]) + F.length(match)).alias("advance"),
             )
@@ -202,6 +216,15 @@ class SecretScanner:
         )
 
 
+def _forest_sql(spark: SparkSession, model: RandomForestClassificationModel, features: list[str]) -> str:
+    """Python can reach a model's nodes only through its saved form."""
+    model.save(folder := output_folder(spark))
+    trees: dict[int, dict[int, Row]] = defaultdict(dict)
+    for tree, node in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData").collect():
+        trees[tree][node.id] = node
+    return f"({' + '.join(_tree_sql(trees[tree], 0, features) for tree in sorted(trees))}) / {len(trees)}"
+
+
 def _tree_sql(nodes: dict[int, Row], at: int, features: list[str]) -> str:
     node = nodes[at]
     if node.leftChild < 0:

@@ -16,7 +16,8 @@ from groundtime.llm.secret_scan import DICTIONARY, ISSUER_PREFIXES
 
 _SECRET_NAMES = "api_key apiKey token TOKEN access_token password DB_PASSWORD client_secret Bearer".split()
 _HARMLESS_NAMES = "commit sha256 md5 checksum etag request_id uuid version integrity ID".split()
-_JOINTS = (' = "', "=", ": ", '": "', " ", " is ")
+_JOINTS = (' = "', "=", ": ", '": "', " ", " is ", "' => '", " =   ")
+_PLAIN_VALUES = "true false null None yes no 0 1 42 8080 3.14 MIT utf-8 Bearer required patience".split()
 _SECRET_PATHS = (".env", "config/production.yml", "deploy/credentials.json", "app/settings.py")
 _PLAIN_PATHS = ("", "", "blog", "forum", "src/main.py", "notes.txt")
 _HARMLESS_PATHS = ("package.lock", "docs/setup.md", "tests/test_login.py")
@@ -55,6 +56,9 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000) -> DataFrame:
         F.left(base62, number("length", 16, 48)),
         F.left(base64, F.lit(40)),
         F.concat(F.left(base62, number("length", 6, 12)), pick("symbol", "!#$%&*@"), number("digits", 10, 999)),
+        F.concat(F.left(letters, number("length", 3, 8)), number("digits", 1, 99)),
+        F.concat(F.left(base62, number("length", 2, 5)), number("digits", 0, 9), pick("symbol", ("", *"!#$%&*@"))),
+        F.concat(F.left(base62, number("length", 3, 9)), pick("symbol", ";,:= "), F.right(hexadecimal, F.lit(6))),
     )
     harmless = one_of(
         words("_", "value"),
@@ -66,6 +70,9 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000) -> DataFrame:
         F.concat(words("/", "value"), F.lit("/"), number("digits", 1, 99_999)),
         F.left(F.translate(hexadecimal, "abcdef", ""), number("length", 10, 20)),
         F.concat(F.left(letters, number("length", 4, 14)), F.initcap(F.right(letters, number("digits", 4, 12)))),
+        pick("plain", _PLAIN_VALUES),
+        F.left(letters, number("length", 1, 12)),
+        F.initcap(words(" ", "value")),
     )
 
     def prose(purpose: str) -> Column:
