@@ -1,27 +1,32 @@
 """Finding benchmark passages in training documents by spaced-seed hashing, in DataFrame operations alone.
 
 A *seed* is the hash of the tokens that a fixed mask selects from a stretch of text; the positions it
-ignores may differ. Seeds of test items and documents are joined. Each hit proposes an alignment of an
-item with a document, and the tokens along it are then compared. The masks are lossless: however the
-allowed substitutions fall in a window, some mask fits between them (Kucherov, Noé and Roytberg,
-"Multiseed Lossless Filtration", 2005).
+ignores may differ. Seeds of documents are joined to those of the test items' windows, and the tokens
+around each hit are compared with the window. The masks are lossless: however the allowed substitutions
+fall in a window, some mask fits between them (Kucherov, Noé and Roytberg, "Multiseed Lossless
+Filtration", 2005). Equal windows are indexed once, so repetitive text, such as a table of zeros, costs
+no more per token than any other overlap.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundtime.llm.frames import document_key, stored, text_or_empty
-from groundtime.operators.lookup import Lookup, fits_broadcast, row_bytes
+from groundtime.llm.frames import UNSPACED_SCRIPTS, document_key, stored, text_or_empty
+from groundtime.operators.lookup import Lookup
 
 # The seed filter is a table of at most this many 64-bit words, which bounds its broadcast.
 _FILTER_WORDS = 1 << 21
 
+_LETTER_OR_DIGIT = r"\p{L}\p{M}\p{N}"
+_TOKEN = rf"[a-z[{_LETTER_OR_DIGIT}&&[^{UNSPACED_SCRIPTS}]]]+|[{_LETTER_OR_DIGIT}]"
+
 
 def _selected(mask: str) -> list[int]:
     return [position for position, mark in enumerate(mask) if mark == "1"]
@@ -31,26 +36,30 @@ def _selected(mask: str) -> list[int]:
 class OverlapRule:
     """An overlap is ``window`` aligned tokens of which at most ``max_substitutions`` differ.
 
-    In ``masks``, 1 selects a position and 0 ignores it. An item shorter than the window overlaps
-    where it occurs unchanged, provided it has ``min_tokens``; a shorter one proves nothing.
+    In ``masks``, 1 selects a position and 0 ignores it. An item shorter than the window, however short,
+    overlaps where it occurs unchanged.
     """
 
     window: int = 13
     max_substitutions: int = 2
-    min_tokens: int = 8
     masks: tuple[str, ...] = ("1111111", "111010111", "111000010111")
 
     def __post_init__(self) -> None:
+        if self.window > 63:
+            raise ValueError("A window may have at most 63 tokens")
+        placed = [{shift + position for position in _selected(mask)} for mask, shift in self.placements]
         for changed in combinations(range(self.window), self.max_substitutions):
-            placements = (
-                {shift + position for position in _selected(mask)}
-                for mask in self.masks
-                for shift in range(self.window - len(mask) + 1)
-            )
-            if not any(placement.isdisjoint(changed) for placement in placements):
+            if not any(positions.isdisjoint(changed) for positions in placed):
                 raise ValueError(f"The masks would miss a window with substitutions at {changed}")
-        if self.min_tokens < min(map(len, self.masks)):
-            raise ValueError("No mask fits into an item of min_tokens tokens")
+
+    @property
+    def placements(self) -> list[tuple[str, int]]:
+        """Every mask with every shift at which it fits into a window."""
+        return [(mask, shift) for mask in self.masks for shift in range(self.window - len(mask) + 1)]
+
+    def opening_mask(self, n_tokens: int) -> str:
+        """Return the mask that finds an item shorter than the window by its start."""
+        return next((mask for mask in self.masks if len(mask) <= n_tokens), "1" * n_tokens)
 
 
 def find_overlaps(
@@ -62,19 +71,32 @@ def find_overlaps(
     item_col: str = "item_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Return one row for each alignment of a test item with a document that holds an overlap.
+    """Return, for each document and test item, the maximal spans of the document that their overlaps cover.
 
-    Tokens are lower-cased runs of letters and digits, compared by their 64-bit hashes. The columns are
-    ``doc_id``, ``item_id``, ``doc_token`` and ``item_token`` (where the first overlap starts, from 0),
-    ``n_tokens`` (from there to the end of the last one), ``n_matching`` (the equal ones among them)
-    and ``item_tokens``.
+    Tokens are lower-cased runs of letters and digits, or single characters in scripts without spaces, and are
+    compared by their 64-bit hashes. The columns are ``doc_id``, ``item_id``, ``doc_token`` (the span's start,
+    from 0), ``item_token`` (the first place in the item that overlaps there), ``n_tokens``, ``n_matching``
+    (the span's tokens that are equal in some overlap) and ``item_tokens``.
 
-    Null and empty texts overlap nothing, and texts may be of any length. Null ids are reported as
-    null. Rows that repeat in id and text are reported once. Other columns are ignored; if either table
+    Null and empty texts overlap nothing, and texts may be of any length and repetitive. Null ids are reported
+    as null. Rows that repeat in id and text are reported once. Other columns are ignored; if either table
     is empty, so is the result.
     """
-    overlaps = _overlaps(docs, items, rule, id_col, item_col, text_col)
-    return overlaps.select(F.col("doc.id").alias("doc_id"), F.col("item.id").alias("item_id"), *overlaps.columns[2:])
+    offset, position = F.col("offset"), F.col("start") + F.col("offset")
+    each = _overlaps(docs, items, rule, id_col, item_col, text_col).withColumn("offset", _each_below(F.col("width")))
+    covered = each.groupBy("doc", "item", "item_tokens", position.alias("position")).agg(
+        F.max(F.bit_get("equal", offset)).alias("is_equal"), F.min(F.when(offset == 0, F.col("first"))).alias("first")
+    )
+    span = F.col("position") - F.row_number().over(Window.partitionBy("doc", "item").orderBy("position"))
+    spans = covered.withColumn("span", span).groupBy("doc", "item", "item_tokens", "span")
+    measures = {
+        "doc_token": F.min("position"),
+        "item_token": F.min_by("first", "position"),
+        "n_tokens": F.count("*"),
+        "n_matching": F.sum("is_equal"),
+    }
+    measured = spans.agg(*(measure.cast("int").alias(name) for name, measure in measures.items()))
+    return measured.selectExpr("doc.id AS doc_id", "item.id AS item_id", *measures, "item_tokens")
 
 
 def drop_contaminated(
@@ -85,9 +107,14 @@ def drop_contaminated(
     id_col: str = "doc_id",
     item_col: str = "item_id",
     text_col: str = "text",
+    min_item_tokens: int = 3,
 ) -> DataFrame:
-    """Keep, with all their columns, the rows for which :func:`find_overlaps` finds nothing."""
-    contaminated = Lookup.of(_overlaps(docs, items, rule, id_col, item_col, text_col).select("doc").distinct(), "doc")
+    """Keep, with all their columns, the rows for which :func:`find_overlaps` finds nothing.
+
+    Items with fewer than ``min_item_tokens`` are reported there but drop no row, as any text may hold a "yes".
+    """
+    overlaps = _overlaps(docs, items, rule, id_col, item_col, text_col).where(F.col("item_tokens") >= min_item_tokens)
+    contaminated = Lookup.of(overlaps.select("doc").distinct(), "doc")
     rows = docs.select(document_key(id_col, text_col).alias("doc"), F.struct("*").alias("row"))
     return contaminated.attach(rows, F.col("doc"), {"found": "doc"}, ["doc"]).where("found is null").select("row.*")
 
@@ -95,87 +122,73 @@ def drop_contaminated(
 def _overlaps(
     docs: DataFrame, items: DataFrame, rule: OverlapRule, id_col: str, item_col: str, text_col: str
 ) -> DataFrame:
-    texts = docs.select(document_key(id_col, text_col).alias("doc"), text_or_empty(text_col).alias("text"))
-    tests = items.select(document_key(item_col, text_col), _tokens(text_or_empty(text_col))).toDF("item", "tokens")
-    tests = Lookup.of(tests.distinct().where(F.size("tokens") >= rule.min_tokens), "item")
-
-    sized = F.struct(F.col("item").alias("key"), F.size("tokens").alias("length"))
-    test_seeds = stored(_seeds(tests.table.withColumn("item", sized), "item", rule).withColumnRenamed("at", "item_at"))
-    hits = _join_seeds(_seeds(texts.select("doc", _tokens(F.col("text")).alias("tokens")), "doc", rule), test_seeds)
-    alignments = hits.select("doc", "item", (F.col("at") - F.col("item_at")).alias("offset")).distinct()
-    proposed = Lookup.of(alignments.groupBy("doc").agg(F.collect_list(F.struct("item", "offset")).alias("all")), "doc")
-
-    # Only documents with hits are cut into tokens again, and only the aligned stretches travel on.
-    suspects = proposed.attach(texts, F.col("doc"), {"alignments": "all"}, ["doc"]).where("alignments is not null")
-    suspects = suspects.groupBy("doc").agg(F.first("text").alias("text"), F.first("alignments").alias("alignments"))
-    aligned = suspects.select("doc", _tokens(F.col("text")).alias("tokens"), "alignments")
-    aligned = aligned.select("doc", "tokens", F.inline("alignments"))
-    start, skipped = F.greatest("offset", F.lit(0)), F.greatest(-F.col("offset"), F.lit(0))
-    stretch = F.slice("tokens", start + 1, F.col("item.length") - skipped)
-    aligned = aligned.select("doc", F.col("item.key").alias("item"), "offset", stretch.alias("stretch"))
-    aligned = tests.attach(aligned, F.col("item"), {"expected": "tokens"}, ["doc", "offset"])
-    return _verify(aligned.withColumns({"start": start, "skipped": skipped}), rule)
-
-
-def _tokens(text: Column) -> Column:
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.transform(words, lambda word: F.xxhash64(word))
-
-
-def _seeds(tokenised: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
-    """Return the ``seed`` of every mask at every position ``at`` of each text."""
-    tokens, at = F.col("tokens"), F.col("at")
-    seeds = [
-        F.when(at + len(mask) <= F.size(tokens), F.xxhash64(F.lit(number), *(tokens[at + k] for k in _selected(mask))))
-        for number, mask in enumerate(rule.masks)
-    ]
-    # The outer form keeps Spark from cutting each text into tokens once more, just to filter out empty ones.
-    positions = tokenised.select(key, tokens, F.posexplode_outer(tokens).alias("at", "token"))
-    return positions.select(key, at, F.explode_outer(F.array(seeds)).alias("seed"))
+    """Return each ``start`` in a document that overlaps a window of an item, and as bits which tokens are ``equal``."""
+    holders = stored(_item_windows(_tokenised(items, item_col, text_col, "item").distinct(), rule))
+    short = [row.width for row in holders.select("width").distinct().collect() if row.width < rule.window]
+    windows = Lookup.of(holders.select("window", "width", "tokens").dropDuplicates(["window"]), "window")
+    index = Lookup.of(_seed_index(windows.table, rule, short), "seed")
+
+    masks = list(dict.fromkeys([*rule.masks, *map(rule.opening_mask, short)]))
+    hits = stored(_likely_hits(_tokenised(docs, id_col, text_col, "doc"), index.table, masks, rule))
+    proposed = index.attach(hits, F.col("seed"), {"places": "places"}, ["doc", "at"]).select("*", F.inline("places"))
+    proposed = proposed.selectExpr("doc", "at - shift AS start", "nearby_start", "nearby", "window").where("start >= 0")
+    compared = windows.attach(proposed, F.col("window"), {"tokens": "tokens"}, ["doc", "start"])
+
+    found = (F.get("nearby", F.expr(f"start - nearby_start + {k}")) == F.get("tokens", k) for k in range(rule.window))
+    equal = sum(F.when(is_equal, 1 << k).otherwise(0).cast("long") for k, is_equal in enumerate(found))
+    width = F.size("tokens")
+    needed = F.when(width < rule.window, width).otherwise(rule.window - rule.max_substitutions)
+    fits = F.col("start") + width <= F.col("nearby_start") + F.size("nearby")
+    verified = compared.withColumn("equal", equal).where(fits & (F.bit_count("equal") >= needed))
+    return stored(verified.select("doc", "start", "window", "equal").distinct()).join(holders.drop("tokens"), "window")
+
+
+def _each_below(limit: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), limit - 1))
+
 
+def _tokenised(rows: DataFrame, id_col: str, text_col: str, key: str) -> DataFrame:
+    words = F.regexp_extract_all(F.lower(text_or_empty(text_col)), F.lit(_TOKEN), 0)
+    return rows.select(document_key(id_col, text_col), F.transform(words, lambda w: F.xxhash64(w))).toDF(key, "tokens")
 
-def _join_seeds(corpus_seeds: DataFrame, test_seeds: DataFrame) -> DataFrame:
-    """Join on ``seed``. If the test seeds are too many to broadcast, a Bloom filter spares most of the shuffle."""
-    if fits_broadcast(test_seeds.agg(F.sum(row_bytes(test_seeds))).first()[0] or 0):
-        return corpus_seeds.join(F.broadcast(test_seeds), "seed")
+
+def _seed(mask: str, at: Column) -> Column:
+    tokens = F.col("tokens")
+    return F.when(at + len(mask) <= F.size(tokens), F.xxhash64(F.lit(mask), *(tokens[at + k] for k in _selected(mask))))
+
+
+def _item_windows(items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Return each item's different windows with the ``first`` place of each. A shorter item is its own window."""
+    length = F.size("tokens")
+    sized = items.withColumns({"item_tokens": length, "width": F.least(length, F.lit(rule.window))}).where(length > 0)
+    each = sized.withColumn("at", _each_below(length - F.col("width") + 1))
+    windows = each.groupBy("item", "item_tokens", "width", F.expr("slice(tokens, at + 1, width) AS tokens"))
+    return windows.agg(F.min("at").alias("first")).withColumn("window", F.xxhash64("tokens"))
+
+
+def _seed_index(windows: DataFrame, rule: OverlapRule, short_widths: Sequence[int]) -> DataFrame:
+    """Return each ``seed`` with its ``places``: the windows that hold it, and at which shift."""
+    placements = [(rule.window, *placement) for placement in rule.placements]
+    placements += [(width, rule.opening_mask(width), 0) for width in short_widths]
+    seeds = (
+        F.struct(F.when(F.col("width") == width, _seed(mask, F.lit(shift))).alias("seed"), F.lit(shift).alias("shift"))
+        for width, mask, shift in placements
+    )
+    placed = windows.select("window", F.inline(F.array(*seeds))).where("seed is not null")
+    return placed.groupBy("seed").agg(F.collect_list(F.struct("window", "shift")).alias("places"))
+
+
+def _likely_hits(docs: DataFrame, index: DataFrame, masks: Sequence[str], rule: OverlapRule) -> DataFrame:
+    """Return the documents' seeds that pass a Bloom filter of the index, each with the tokens ``nearby``."""
     word = F.pmod(F.shiftright("seed", 24), F.lit(_FILTER_WORDS))
     bits = reduce(Column.bitwiseOR, (F.expr(f"shiftleft(1L, int(shiftright(seed, {6 * k}) & 63))") for k in range(4)))
-    bloom = test_seeds.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-    passes = (word == bloom.word) & (bloom.bits.bitwiseAND(bits) == bits)
-    likely = corpus_seeds.join(F.broadcast(bloom), passes, "left_semi")
-    return likely.join(test_seeds.hint("merge"), "seed")
-
-
-def _verify(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Compare each ``stretch`` of a document with the ``expected`` tokens and keep those that hold an overlap."""
-    n_aligned, item_tokens = F.size("stretch"), F.size("expected")
-    is_short = item_tokens < rule.window
-    equal = F.zip_with("stretch", F.slice("expected", F.col("skipped") + 1, n_aligned), lambda a, b: a == b)
-    compared = aligned.withColumns(
-        {
-            "equal": equal,
-            "width": F.least(item_tokens, F.lit(rule.window)),
-            "needed": F.when(is_short, item_tokens).otherwise(rule.window - rule.max_substitutions),
-        }
-    ).where(n_aligned >= F.col("width"))
-
-    def n_equal(first: Column, length: Column) -> Column:
-        return F.size(F.array_remove(F.slice("equal", first + 1, length), False))
-
-    width = F.col("width")
-    windows = F.filter(F.sequence(F.lit(0), F.size("equal") - width), lambda k: n_equal(k, width) >= F.col("needed"))
-    first = F.array_min("windows")
-    length = F.array_max("windows") + width - first
-    return (
-        compared.withColumn("windows", F.explode(F.array(windows)))
-        .where(F.size("windows") > 0)
-        .select(
-            "doc",
-            "item",
-            (F.col("start") + first).alias("doc_token"),
-            (F.col("skipped") + first).alias("item_token"),
-            length.alias("n_tokens"),
-            n_equal(first, length).alias("n_matching"),
-            item_tokens.alias("item_tokens"),
-        )
-    )
+    bloom = index.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+
+    at = F.col("at")
+    # The outer form keeps Spark from cutting each text into tokens once more, just to filter out empty ones.
+    positions = docs.select("doc", "tokens", F.posexplode_outer("tokens").alias("at", "token"))
+    seeds = positions.withColumn("seed", F.explode_outer(F.array(*(_seed(mask, at) for mask in masks))))
+    likely = seeds.join(F.broadcast(bloom), (word == bloom.word) & (bloom.bits.bitwiseAND(bits) == bits), "left_semi")
+    start = F.greatest(at - max(shift for _, shift in rule.placements), F.lit(0))
+    nearby = F.slice("tokens", start + 1, at - start + rule.window)
+    return likely.select("doc", at, "seed", start.alias("nearby_start"), nearby.alias("nearby"))

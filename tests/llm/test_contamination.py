@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, groupby, product
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +11,7 @@ from groundtime.llm import jobs
 from groundtime.llm.contamination import OverlapRule, drop_contaminated, find_overlaps
 from groundtime.operators import lookup
 from groundtime.session import small_frame
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, measured
 from tests.llm.texts import prose, words
 
 DOCS, ITEMS = "doc_id long, text string", "item_id long, text string"
@@ -24,13 +24,15 @@ def tokens(text):
 def plain_overlaps(docs, items):
     for doc_id, doc in ((doc_id, tokens(text)) for doc_id, text in docs):
         for item_id, item in ((item_id, tokens(text)) for item_id, text in items):
-            width, needed = (13, 11) if len(item) >= 13 else (len(item), max(len(item), 8))
-            for offset in range(-len(item), len(doc)):
-                start, skipped = max(offset, 0), max(-offset, 0)
-                equal = [a == b for a, b in zip(doc[start:], item[skipped:], strict=False)]
-                if found := [at for at in range(len(equal) - width + 1) if sum(equal[at : at + width]) >= needed]:
-                    span = equal[found[0] : found[-1] + width]
-                    yield doc_id, item_id, start + found[0], skipped + found[0], len(span), sum(span), len(item)
+            width, needed = (13, 11) if len(item) >= 13 else (len(item), max(len(item), 1))
+            first, is_equal = {}, {}
+            for start, place in product(range(len(doc) - width + 1), range(len(item) - width + 1)):
+                if sum(equal := [doc[start + k] == item[place + k] for k in range(width)]) >= needed:
+                    first.setdefault(start, place)
+                    is_equal |= {start + k: equal[k] or is_equal.get(start + k, False) for k in range(width)}
+            for _, run in groupby(enumerate(sorted(is_equal)), key=lambda pair: pair[1] - pair[0]):
+                span = [position for _, position in run]
+                yield doc_id, item_id, span[0], first[span[0]], len(span), sum(map(is_equal.get, span)), len(item)
 
 
 def test_any_two_substitutions_in_a_window_are_tolerated_and_no_three(spark):
@@ -53,6 +55,26 @@ def test_overlaps_equal_those_of_all_alignments(spark, monkeypatch, max_broadcas
     assert_rows(find_overlaps(small_frame(spark, docs, DOCS), small_frame(spark, items, ITEMS)), expected)
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    short, chinese = "Which river flows through the old town?", "下列哪一条河流经过这座古老的城市并且最终注入北方的大海"
+    items = small_frame(spark, [(1, short), (2, chinese), (3, "Quite so"), (4, "?!")], ITEMS)
+    texts = [f"Ask: {short.upper()}", short.replace("old", "new"), f"问题3{chinese.replace('北', '南')}吗", "Not quite so."]
+    docs = small_frame(spark, enumerate(texts), DOCS)
+    assert_rows(find_overlaps(docs, items), [(0, 1, 1, 0, 7, 7, 7), (2, 2, 3, 0, 27, 26, 27), (3, 3, 1, 0, 2, 2, 2)])
+    assert_rows(drop_contaminated(docs, items).select("doc_id"), [(1,), (3,)])
+
+
+def test_repetitive_text_gives_one_span_for_work_that_ignores_the_items_length(spark):
+    def rows_moved(doc_tokens, item_tokens):
+        docs = small_frame(spark, [(1, "0 " * doc_tokens)], DOCS)
+        items = small_frame(spark, [(2, "0 " * item_tokens)], ITEMS)
+        with measured(spark) as work:
+            assert_rows(find_overlaps(docs, items), [(1, 2, 0, 0, doc_tokens, doc_tokens, item_tokens)])
+        return sum(work.read) + sum(work.shuffled)
+
+    assert rows_moved(50_000, 1000) == pytest.approx(10 * rows_moved(5000, 100), rel=0.05)
+
+
 def test_only_contaminated_rows_go_however_odd_the_rows_are(spark):
     question = prose(30, "question")
     items = small_frame(spark, [(1, question), (1, question), (None, question), (2, None), (3, "too short")], ITEMS)
@@ -74,7 +96,7 @@ def test_empty_tables(spark):
     assert_rows(find_overlaps(small_frame(spark, [], DOCS), small_frame(spark, rows, ITEMS)), [])
 
 
-@pytest.mark.parametrize("wrong", [{"masks": ("1111111",)}, {"max_substitutions": 3}, {"min_tokens": 5}])
+@pytest.mark.parametrize("wrong", [{"masks": ("1111111",)}, {"max_substitutions": 3}])
 def test_a_rule_whose_masks_would_miss_overlaps_is_refused(wrong):
     with pytest.raises(ValueError, match="mask"):
         OverlapRule(**wrong)
