@@ -3,7 +3,8 @@
 A page is cut into blocks at block-level tags. The first pass decides each block that its stop-word
 density, length and link density make clear. In the second, the ambiguous ones take their label from
 the nearest decided blocks. The scheme follows Pomikálek, "Removing Boilerplate and Duplicate Content
-from Web Corpora" (2011), and also trusts what a page's own markup says about its parts.
+from Web Corpora" (2011). Between the passes, the page's markup moves a label towards ambiguous, so that the
+neighbours decide. Only an element that plainly declares itself a menu, an advert or the like is rejected for that.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundtime.llm.frames import readable_text
+from groundtime.llm.frames import UNSPACED_SCRIPTS, readable_text
 
 # The most frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -48,12 +49,20 @@ _CONTAINER_TAGS = frozenset("div section td".split())
 _HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 _CLOSED_BY_SIBLING = frozenset("a dd dt li p td th tr".split())
 
-# Words in a class, id or ARIA role that mark an element as no part of the article.
+# Words in a class, id or ARIA role: those that mean furniture, those that may, and those that only describe layout.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice popup promo
-    related replies reply search share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement breadcrumb breadcrumbs comments complementary consent contentinfo cookie cookies
+    footer masthead nav navbar newsletter popup promo replies sidebar sponsored subscribe""".split()
 )
+_DOUBTFUL_WORDS = frozenset(
+    "alert banner comment dialog menu modal navigation notice related reply search share social sponsor widget".split()
+)
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box button buttons container content form icons inner item items js
+    left link links list main page panel post posts right section site slot stories text top wrap wrapper""".split()
+)
+_SENTENCE_END = re.compile("[.!?。！？।؟][\"'”’»)」]*$")
+_UNSPACED, _BEYOND_LATIN = re.compile(f"[{UNSPACED_SCRIPTS}]"), re.compile(r"[^\W\0-\u024f\u1e00-\u1eff]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_NAME = re.compile(r"\b(?:category|has|no|tag|with)-\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -64,7 +73,7 @@ GOOD, BAD, SHORT, NEARLY_GOOD = "good", "bad", "short", "nearly good"
 
 @dataclass(frozen=True)
 class BlockRules:
-    """The limits of the first pass. Lengths are in characters."""
+    """The limits of the first pass. Lengths are in characters, and one of a script without spaces counts as three."""
 
     max_link_density: float = 0.2
     max_article_link_density: float = 0.6
@@ -80,7 +89,8 @@ class Block(NamedTuple):
 
     ``heading`` is its level, ``article`` numbers the enclosing article or main element, and ``container``
     the nearest element that groups blocks. ``wrapper`` numbers the nearest element that makes the block
-    furniture, if that is a form or merely named like furniture. Each is 0 where there is none.
+    furniture, if that is a form or merely named like furniture. Each is 0 where there is none. A block
+    ``is_doubtful`` inside an element whose name may or may not mean furniture.
     """
 
     text: str
@@ -90,6 +100,7 @@ class Block(NamedTuple):
     article: int = 0
     container: int = 0
     wrapper: int = 0
+    is_doubtful: bool = False
 
 
 def extract_main_text(pages: DataFrame, *, html_col: str = "html", rules: BlockRules = BlockRules()) -> DataFrame:
@@ -98,7 +109,7 @@ def extract_main_text(pages: DataFrame, *, html_col: str = "html", rules: BlockR
     Character references are decoded and white space inside a block becomes one space. Pages of any
     length are read whole, broken markup as far as it goes. Null or empty HTML, and a page without a
     good block, give the empty text. Each row stands alone, so repeated rows stay and nothing is
-    shuffled. Other columns pass through, except that one named ``text`` is replaced.
+    shuffled. Other columns pass through, except that one named ``text`` is replaced. No rows give no rows.
     """
 
     @F.arrow_udf("string")
@@ -110,24 +121,55 @@ def extract_main_text(pages: DataFrame, *, html_col: str = "html", rules: BlockR
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """Return the main text of one page."""
-    blocks, has_article = _with_article(_unwrapped(_BlockReader.read(html)), rules)
-    labels = inherit_labels(blocks, [classify(block, rules, has_article) for block in blocks])
+    blocks = _unwrapped(_BlockReader.read(html))
+    labels = [classify(block, rules) for block in blocks]
+    if not {GOOD, NEARLY_GOOD} & {label for block, label in zip(blocks, labels, strict=True) if not block.is_furniture}:
+        labels = [classify(block, rules, knows_language=False) for block in blocks]
+    blocks, has_article = _with_article(blocks, labels)
+    weighed = [weigh_markup(block, label, has_article, rules) for block, label in zip(blocks, labels, strict=True)]
+    labels = inherit_labels(blocks, weighed)
     return "\n\n".join(block.text for block, label in zip(blocks, labels, strict=True) if label == GOOD)
 
 
-def classify(block: Block, rules: BlockRules, page_has_article: bool = False) -> str:
-    """First pass: label a block by itself. Inside an article, a lack of stop words only makes it ambiguous."""
-    if block.is_furniture or (page_has_article and not block.article):
-        return BAD
-    if block.link_density > (rules.max_article_link_density if block.article else rules.max_link_density):
+def classify(block: Block, rules: BlockRules, *, knows_language: bool = True) -> str:
+    """First pass: label a block by its links, its length and its stop words.
+
+    In another script, or a language that the stop words don't cover, ending like a sentence stands in for them.
+    """
+    text = block.text
+    if block.link_density > rules.max_link_density:
         return BAD
-    if len(block.text) < rules.short_length:
+    is_other_script = not text.isascii() and 2 * len(_BEYOND_LATIN.findall(text)) > len(text)
+    length = len(text) + 2 * len(_UNSPACED.findall(text)) if is_other_script else len(text)
+    if length < rules.short_length:
         return SHORT
-    words = block.text.lower().split()
+    words = text.lower().split()
     stop_density = sum(word.strip(string.punctuation) in rules.stop_words for word in words) / len(words)
-    if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
+    if (is_other_script or not knows_language) and _is_sentence(text):
+        stop_density = 1
+    if stop_density >= rules.high_stop_density and length >= rules.long_length:
         return GOOD
-    return NEARLY_GOOD if stop_density >= rules.low_stop_density or block.article else BAD
+    return NEARLY_GOOD if stop_density >= rules.low_stop_density else BAD
+
+
+def weigh_markup(block: Block, label: str, page_has_article: bool, rules: BlockRules) -> str:
+    """Where the markup contradicts the first pass, leave the block to its neighbours.
+
+    That goes for a good block outside the article and a bad one inside it. There, a block of links stays bad unless
+    it is a heading or a sentence, and in a doubtful element even then.
+    """
+    if block.is_furniture:
+        return BAD
+    if not block.article:
+        if page_has_article:
+            return SHORT if label == GOOD and not block.heading else BAD
+        return NEARLY_GOOD if label == GOOD and block.is_doubtful else label
+    if label != BAD:
+        return label
+    if block.is_doubtful:
+        return BAD if block.link_density > rules.max_link_density else SHORT
+    is_text = block.link_density <= rules.max_article_link_density or block.heading or _is_sentence(block.text)
+    return SHORT if is_text else BAD
 
 
 def inherit_labels(blocks: Sequence[Block], labels: Sequence[str]) -> list[str]:
@@ -160,22 +202,30 @@ def inherit_labels(blocks: Sequence[Block], labels: Sequence[str]) -> list[str]:
     return list(map(settle, blocks, labels, nearest(order), reversed(nearest(order[::-1])))) if blocks else []
 
 
+def _is_sentence(text: str) -> bool:
+    return bool(_SENTENCE_END.search(text[-4:]))
+
+
 def _unwrapped(blocks: list[Block]) -> list[Block]:
     """Take back the furniture mark of an element that is really the page's frame, such as a form around all of it.
 
-    It holds most of the text and a top heading, on a page that shows no article or top heading elsewhere.
+    It holds most of the text, on a page that shows no article or top heading elsewhere. It also holds a top heading
+    or, if there is no heading elsewhere at all, an article with any heading.
     """
-    if any(block.article or block.heading == 1 for block in blocks if not block.is_furniture):
+    content = [block for block in blocks if not block.is_furniture]
+    if any(block.article or block.heading == 1 for block in content):
         return blocks
     lengths: Counter[int] = Counter()
     for block in blocks:
         lengths[block.wrapper] += len(block.text)
-    titled = {block.wrapper for block in blocks if block.heading == 1} - {0}
+    is_untitled = not any(block.heading for block in content)
+    titles = (block for block in blocks if block.heading == 1 or (block.heading and block.article and is_untitled))
+    titled = {block.wrapper for block in titles} - {0}
     frames = {wrapper for wrapper, length in lengths.most_common(1) if 2 * length > lengths.total()} & titled
     return [block._replace(is_furniture=False) if block.wrapper in frames else block for block in blocks]
 
 
-def _with_article(blocks: list[Block], rules: BlockRules) -> tuple[list[Block], bool]:
+def _with_article(blocks: list[Block], labels: Sequence[str]) -> tuple[list[Block], bool]:
     """Settle which blocks lie in the article, and tell whether that is sure enough to reject all others.
 
     Of several marked articles, the longest and those with a top heading count. If the markup names
@@ -185,8 +235,9 @@ def _with_article(blocks: list[Block], rules: BlockRules) -> tuple[list[Block],
     is_marked = any(block.article for block in content)
     part = attrgetter("article" if is_marked else "container")
     lengths: Counter[int] = Counter()
-    for block in content:
-        if block.article if is_marked else (block.heading == 1 or classify(block, rules) in (GOOD, NEARLY_GOOD)):
+    for block, label in zip(blocks, labels, strict=True):
+        counts = block.article if is_marked else block.heading == 1 or label in (GOOD, NEARLY_GOOD)
+        if counts and not block.is_furniture:
             lengths[part(block)] += len(block.text)
     longest = {number for number, _ in lengths.most_common(1)} - {0}
     titled = {part(block) for block in content if block.heading == 1} - {0}
@@ -206,6 +257,7 @@ class _Element(NamedTuple):
     article: int = 0
     container: int = 0
     wrapper: int = 0
+    is_doubtful: bool = False
 
 
 class _BlockReader(HTMLParser):
@@ -259,9 +311,11 @@ class _BlockReader(HTMLParser):
     def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
         parent = self._open[-1]
         is_main = tag == "main" or attrs.get("role") == "main"
-        is_marked = bool(attrs) and not is_main and tag not in ("html", "body") and _is_named_furniture(attrs)
+        is_code = self._open_tags["pre"] or self._open_tags["code"]
+        has_name = attrs and not (is_main or is_code or tag in ("html", "body"))
+        is_marked, is_doubtful = _named_like_furniture(tag, attrs) if has_name else (False, False)
         is_hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
-        is_furniture = is_marked or (tag in _FURNITURE_TAGS and not (tag == "header" and self._open_tags["article"]))
+        is_furniture = is_marked or (tag in _FURNITURE_TAGS and not (tag == "header" and parent.article))
         opens_article = is_main or tag == "article"
         self._n_elements += 1
         wrapper = self._n_elements if tag == "form" or tag not in _FURNITURE_TAGS else 0
@@ -274,16 +328,28 @@ class _BlockReader(HTMLParser):
             article=self._n_elements if opens_article else parent.article,
             container=self._n_elements if tag in _CONTAINER_TAGS else parent.container,
             wrapper=wrapper if is_furniture else parent.wrapper,
+            is_doubtful=(is_doubtful and tag in _BLOCK_TAGS) or (parent.is_doubtful and not opens_article),
         )
 
     def _end_block(self) -> None:
         inside = self._open[-1]
         if text := " ".join("".join(self._parts).split()):
             place = (inside.heading, inside.is_furniture, inside.article, inside.container, inside.wrapper)
-            self._blocks.append(Block(text, self._link_chars / len(text), *place))
+            self._blocks.append(Block(text, self._link_chars / len(text), *place, inside.is_doubtful))
         self._parts, self._link_chars, self._after_break = [], 0, False
 
 
-def _is_named_furniture(attrs: dict[str, str | None]) -> bool:
-    names = " ".join(filter(None, map(attrs.get, ("class", "id", "role"))))
-    return any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(_STATE_NAME.sub("", names)))
+def _named_like_furniture(tag: str, attrs: dict[str, str | None]) -> tuple[bool, bool]:
+    """Tell whether an element's names mark it as furniture, or else whether they at least raise a doubt.
+
+    A name marks it if it says nothing else, as ``related-posts`` does but ``related-work`` doesn't. In a block's class,
+    one sure word is enough. An id may spell out a title, and that of a heading always does.
+    """
+    is_marked = is_doubtful = False
+    for attribute in ("class", "role") if tag in _HEADING_LEVELS else ("class", "role", "id"):
+        for name in _STATE_NAME.sub("", attrs.get(attribute) or "").split():
+            words = set(map(str.lower, _NAME_WORD.findall(name)))
+            if telling := (words & _FURNITURE_WORDS) | (words & _DOUBTFUL_WORDS):
+                is_sure = attribute == "class" and tag in _BLOCK_TAGS and not telling <= _DOUBTFUL_WORDS
+                is_marked, is_doubtful = is_marked or is_sure or words - telling <= _LAYOUT_WORDS, True
+    return is_marked, is_doubtful and not is_marked

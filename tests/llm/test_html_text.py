@@ -14,6 +14,7 @@ from groundtime.llm.html_text import (
     GOOD,
     NEARLY_GOOD,
     SHORT,
+    STOP_WORDS,
     Block,
     BlockRules,
     classify,
@@ -45,6 +46,60 @@ def test_without_telling_markup_short_blocks_follow_their_neighbours():
     assert main_text(page).split("\n\n") == ["Title", FIRST, "Between.", SECOND, MEDIUM]
 
 
+def plain_two_passes(blocks):
+    def first_pass(text, is_link):
+        stop_words = [word for word in text.lower().replace(".", "").split() if word in STOP_WORDS]
+        density = len(stop_words) / len(text.split())
+        if is_link or len(text) < 70:
+            return BAD if is_link else SHORT
+        return GOOD if density >= 0.2 and len(text) >= 140 else NEARLY_GOOD if density >= 0.15 else BAD
+
+    labels = [BAD, *(first_pass(*block) for block in blocks), BAD]
+    for at, (text, _) in enumerate(blocks, start=1):
+        nearest = [next(label for label in side if label in (GOOD, BAD)) for side in (labels[at::-1], labels[at:])]
+        if nearest.count(GOOD) >= (1 if labels[at] == NEARLY_GOOD else 2):
+            yield text
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(st.sampled_from([FIRST, MEDIUM, KEYWORDS, "Read on"]), st.sampled_from([0, 0, 0, 1]))))
+def test_bare_paragraphs_are_judged_as_by_two_plain_passes(blocks):
+    page = "".join(f'<p><a href="/">{text}</a>' if is_link else f"<p>{text}" for text, is_link in blocks)
+    assert main_text(page) == "\n\n".join(plain_two_passes(blocks))
+
+
+@pytest.mark.parametrize(
+    "switched_off",
+    [{"max_link_density": 1}, {"short_length": 0, "long_length": 0}, {"low_stop_density": 0, "high_stop_density": 0}],
+    ids=["links", "length", "stop words"],
+)
+def test_each_rule_is_needed(switched_off):
+    page = f'<p><a href="/">{SECOND}</a><p>{FIRST}<p>{KEYWORDS}<p>Back to the top'
+    assert main_text(page) == FIRST != main_text(page, BlockRules(**switched_off))
+
+
+def test_names_and_links_that_only_resemble_furniture_cost_no_text():
+    page = f"""<main><header><h1><a href="/">Title</a></h1></header><p>{FIRST}
+        <section id="related-work"><h2 id="search">Search</h2><p>{SECOND}<p>{KEYWORDS}</section>
+        <pre><code>x <span class="comment"># one</span></code></pre><p>y <span class="hljs-comment"># two</span>
+        <p>See <a href="/">the whole report of the working group</a>.<p>{MEDIUM}
+        <div class="related-reading"><a href="/">Another story.</a></div><div class="related-posts">{FIRST}</div>"""
+    expected = ["Title", FIRST, "Search", SECOND, KEYWORDS, "x # one", "y # two"]
+    assert main_text(page).split("\n\n") == [*expected, "See the whole report of the working group.", MEDIUM]
+    framed = f'<div class="content-sidebar-wrap"><article><h2>Title</h2><p>{FIRST}</article><aside>{MEDIUM}</aside>'
+    assert main_text(framed).split("\n\n") == ["Title", FIRST]
+
+
+@pytest.mark.parametrize(
+    "sentence",
+    ["Самолёт стоит у трапа уже сорок минут. ", "飛行機は駐機場に止まっています。", "Samolot stoi przy bramce już godzinę. "],
+)
+def test_prose_in_a_language_without_stop_words_is_kept(sentence):
+    paragraph, list_of_words = (sentence * 5).strip(), re.sub("[.。]", " |", sentence * 5)
+    page = f"<p>{list_of_words}<p>{paragraph}<p>Short<p>{paragraph}"
+    assert main_text(page).split("\n\n") == [paragraph, "Short", paragraph]
+
+
 def test_furniture_goes_inside_and_outside_the_article():
     page = f"""<title>Site</title><style>p {{}}</style><body class="with-sidebar"><header>{FIRST}</header>
         <div class="cookieNotice">{FIRST}</div><article class="post tag-ads"><header><h1>Title</h1></header>
