@@ -3,26 +3,31 @@
 A *window* is a string of the minimum length. Its *anchor* is the smallest hash of the short strings
 inside it, so equal windows have equal anchors wherever they stand. A *piece* is the stretch of a
 document that consecutive windows with one anchor cover. Sharding the pieces by anchor therefore brings
-all occurrences of any window into one small suffix array, and no shard is compared with another.
+all occurrences of any window into one small suffix array, and no shard is compared with another. The
+pieces of an anchor that would overfill a shard are cut again, by anchors over longer strings.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_128_digest
 
 from groundtime.llm.frames import document_key, places_in_runs, stored, text_or_empty, whole_groups
 from groundtime.llm.suffix_array import permuted_common_prefixes, suffix_array
 from groundtime.session import shuffle_tasks
 
-_PIECE = ["anchor", "digest"]
+# A piece is known by its anchor and the two halves of a 128-bit digest of its bytes.
+_PIECE = ["anchor", "digest", "check"]
+_PIECE_SCHEMA = ", ".join(f"{name} long" for name in _PIECE)
 _WINDOWS_AT_ONCE = 1 << 16
 _SEPARATOR = 1
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -42,8 +47,8 @@ def remove_repeats(
 
     All occurrences go, also overlapping ones within a document. Matches never cross documents. A
     suffix array is built over about ``shard_pieces`` pieces. An anchor with more than
-    ``max_anchor_pieces`` different pieces, as at the edge of a very common passage, is dealt out
-    window by window. Neither size changes the result.
+    ``max_anchor_pieces`` different pieces, as at the edge of a very common passage, is spread
+    over further shards. Neither size changes the result.
 
     Returns per input row ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed runs, as byte offsets
     ``start`` and ``stop``) and ``kept`` (the remaining bytes; a cut may fall inside a character).
@@ -55,29 +60,47 @@ def remove_repeats(
         raise ValueError("min_bytes must be positive")
     texts = docs.select(document_key(id_col, text_col), text_or_empty(text_col).cast("binary")).toDF("doc", "data")
     doc_type = texts.schema["doc"].dataType.simpleString()
-
-    locate = partial(_locate_pieces, min_bytes=min_bytes)
-    schema = f"doc {doc_type}, anchor long, digest long, at int, length int, recurs boolean"
-    places = stored(texts.mapInArrow(locate, schema))
-    # A window whose anchor occurs once has no equal, so most of a corpus needs no sorting.
-    shared = places.groupBy("anchor").agg(F.expr("count(*) > 1 OR any(recurs) AS twice")).where("twice")
-    places = stored(places.drop("recurs").join(stored(shared.select("anchor")), "anchor", "left_semi"))
-
-    repeated = _repeated_in_pieces(_distinct_pieces(texts, places, max_anchor_pieces), min_bytes, shard_pieces)
-    found = (
-        places.join(repeated, _PIECE)
-        .groupBy("doc")
-        .agg(F.collect_set(F.array(F.col("at") + F.col("start"), F.col("at") + F.col("stop"))).alias("found"))
-    )
+    search = _Search(min_bytes, shard_pieces, max_anchor_pieces)
+    stretches = search.repeated(texts.withColumn("copies", F.lit(1)), 1 << max(min_bytes.bit_length() - 2, 0))
+    found = stretches.groupBy("doc").agg(F.collect_set(F.array("start", "stop")).alias("found"))
     schema = f"doc {doc_type}, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
     cut = texts.join(stored(found), "doc", "left").mapInArrow(_cut_spans, schema)
     return cut.select(F.col("doc.id").alias("doc_id"), "n_bytes", "spans", "kept")
 
 
-def _distinct_pieces(texts: DataFrame, places: DataFrame, max_anchor_pieces: int) -> DataFrame:
+class _Search(NamedTuple):
+    """The sizes that :func:`remove_repeats` was given."""
+
+    min_bytes: int
+    shard_pieces: int
+    max_anchor_pieces: int
+
+    def repeated(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
+        """Return ``doc``, ``start`` and ``stop`` of what repeated windows cover in texts with numbers of ``copies``."""
+        locate = partial(_locate_pieces, min_bytes=self.min_bytes, anchor_bytes=anchor_bytes)
+        carried = f"doc {texts.schema['doc'].dataType.simpleString()}, copies int"
+        places = stored(texts.mapInArrow(locate, f"{carried}, {_PIECE_SCHEMA}, at int, length int, recurs boolean"))
+        # A window whose anchor occurs once has no equal, so most of a corpus needs no sorting.
+        shared = places.groupBy("anchor").agg(F.expr("sum(copies) > 1 OR any(recurs) AS twice")).where("twice")
+        places = stored(places.drop("recurs").join(stored(shared.select("anchor")), "anchor", "left_semi"))
+
+        # An anchor over whole windows has one piece, and can't be divided any further.
+        pieces = _distinct_pieces(texts, places, self.max_anchor_pieces if anchor_bytes < self.min_bytes else math.inf)
+        shards = pieces.where("not crowded").drop("crowded").repartition(shuffle_tasks(texts.sparkSession), "anchor")
+        search = partial(_search_shards, min_bytes=self.min_bytes, shard_pieces=self.shard_pieces)
+        spans = shards.sortWithinPartitions("anchor").mapInArrow(search, f"{_PIECE_SCHEMA}, start int, stop int")
+        if not (crowded := pieces.where("crowded")).isEmpty():
+            as_texts = crowded.select(F.struct(_PIECE), "content", F.expr("int(least(copies, 2))"))
+            longer = self.min_bytes - (self.min_bytes - anchor_bytes) // 8
+            finer = self.repeated(as_texts.toDF("doc", "data", "copies"), longer)
+            spans = spans.union(finer.select("doc.*", "start", "stop"))
+        return places.join(stored(spans), _PIECE).selectExpr("doc", "at + start AS start", "at + stop AS stop")
+
+
+def _distinct_pieces(texts: DataFrame, places: DataFrame, max_anchor_pieces: float) -> DataFrame:
     """Fetch the bytes of each different piece once, with its number of copies and whether its anchor is crowded."""
     first = F.min(F.struct("doc", "at", "length"))
-    pieces = stored(places.groupBy(*_PIECE).agg(F.count("*").alias("copies"), first.alias("first")))
+    pieces = stored(places.groupBy(*_PIECE).agg(F.sum("copies").alias("copies"), first.alias("first")))
     crowded = pieces.groupBy("anchor").agg((F.count("*") > max_anchor_pieces).alias("crowded")).where("crowded")
     wanted = (
         pieces.join(stored(crowded), "anchor", "left")
@@ -89,50 +112,37 @@ def _distinct_pieces(texts: DataFrame, places: DataFrame, max_anchor_pieces: int
     return stored(fetched.select(*_PIECE, "copies", F.isnotnull("crowded").alias("crowded"), content.alias("content")))
 
 
-def _repeated_in_pieces(pieces: DataFrame, min_bytes: int, shard_pieces: int) -> DataFrame:
-    """Return the stretches, from ``start`` to ``stop``, that repeated windows cover in each piece."""
-    shards = pieces.where("not crowded").drop("crowded").repartition(shuffle_tasks(pieces.sparkSession), "anchor")
-    search = partial(_search_shards, min_bytes=min_bytes, shard_pieces=shard_pieces)
-    spans = shards.sortWithinPartitions("anchor").mapInArrow(search, "anchor long, digest long, start int, stop int")
-
-    # A crowded anchor would overfill its shard. Its pieces are cut into single windows, which repeat only as copies.
-    starts = F.explode(F.sequence(F.lit(0), F.length("content") - min_bytes))
-    window = F.unhex(F.sha1(F.substring("content", F.col("start") + 1, min_bytes))).alias("window")
-    windows = pieces.where("crowded").withColumn("start", starts).select(*_PIECE, "copies", "start", window)
-    copied = windows.groupBy("anchor", "window").agg(F.sum("copies").alias("n")).where("n > 1")
-    repeated = windows.join(stored(copied), ["anchor", "window"], "left_semi")
-    return stored(spans.union(repeated.select(*_PIECE, "start", F.col("start") + min_bytes)))
-
-
-def _locate_pieces(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+def _locate_pieces(batches: Iterable[pa.RecordBatch], min_bytes: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
+    types = dict.fromkeys(_PIECE, np.int64) | {"at": np.int32, "length": np.int32, "recurs": bool}
     for batch in batches:
         rows, parts = [], []
         for row, value in enumerate(batch["data"]):
             data = value.as_py()
             for at in range(0, len(data) - min_bytes + 1, _WINDOWS_AT_ONCE):
                 stretch = data[at : at + _WINDOWS_AT_ONCE + min_bytes - 1]
-                anchors, starts, stops, recurs = _pieces(stretch, min_bytes)
-                digests = [xxh3_64_intdigest(stretch[piece]) for piece in map(slice, starts.tolist(), stops.tolist())]
-                parts.append((anchors, np.array(digests, np.uint64), starts + at, stops - starts, recurs))
+                anchors, starts, stops, recurs = _pieces(stretch, min_bytes, anchor_bytes)
+                digests = [xxh3_128_digest(stretch[piece]) for piece in map(slice, starts.tolist(), stops.tolist())]
+                halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+                parts.append((anchors, *halves, starts + at, stops - starts, recurs))
                 rows.extend([row] * len(anchors))
         if rows:
-            types = {"anchor": np.int64, "digest": np.int64, "at": np.int32, "length": np.int32, "recurs": bool}
             columns = map(np.ndarray.astype, map(np.concatenate, zip(*parts, strict=True)), types.values())
-            yield pa.record_batch([batch["doc"].take(rows), *columns], ["doc", *types])
+            carried = batch.select(["doc", "copies"]).take(rows)
+            yield pa.record_batch([*carried.columns, *columns], [*carried.column_names, *types])
 
 
-def _pieces(data: bytes, min_bytes: int) -> tuple[np.ndarray, ...]:
+def _pieces(data: bytes, min_bytes: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
     """Return each piece's anchor, start and stop, and whether the anchor occurs in the text more than once.
 
     It can do so within a single piece, whose windows may then repeat each other.
     """
-    width = 8 if min_bytes >= 16 else 1
+    width = 8 if anchor_bytes >= 8 else 1
     hashes = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=1).astype(np.uint64)
-    while 4 * width <= min_bytes:
-        mixed = hashes[:-width] * _ODD_MULTIPLIER
+    while step := min(width, anchor_bytes - width):
+        mixed = hashes[:-step] * _ODD_MULTIPLIER
         mixed ^= mixed >> np.uint64(29)
-        mixed += hashes[width:]
-        hashes, width = mixed, 2 * width
+        mixed += hashes[step:]
+        hashes, width = mixed, width + step
     hashes *= _ODD_MULTIPLIER
 
     per_window = min_bytes - width + 1
