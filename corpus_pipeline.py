@@ -40,7 +40,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it, with its ``size`` and ``epoch``. Those without words go."""
+    """Return each document as often as the mix takes it, with its ``size`` and ``epoch``. Those without words go.
+
+    Columns with these two names are replaced, and any named ``source_size``, ``target`` or ``copies`` are dropped.
+    """
     text = F.col("text")
     weights = cyclic_weights(jobs.SOURCE_WEIGHT_CYCLE)
     return repeat_documents(plan_mix(docs, weights, size=word_count(text), quality=prose_weight(text)))

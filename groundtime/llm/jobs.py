@@ -45,9 +45,12 @@ def page_main_text(spark: SparkSession, data_dir: str, *, rules: BlockRules = Bl
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def threaded_chats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every conversation as a chat transcript, in reply order and without quotations."""
-    return format_chats(thread_messages(CONVERSATIONS.read(spark, data_dir)))
+def threaded_chats(
+    spark: SparkSession, data_dir: str, *, min_passage_chars: int = 1, part_messages: int = 256
+) -> DataFrame:
+    """Write every conversation as a chat transcript, in reply order, without quotations and in parts if it is long."""
+    threaded = thread_messages(CONVERSATIONS.read(spark, data_dir), min_passage_chars=min_passage_chars)
+    return format_chats(threaded, part_messages=part_messages)
 
 
 def archived_pages(
@@ -55,13 +58,15 @@ def archived_pages(
 ) -> DataFrame:
     """Archive all pages as WARC files, and list what reading them back yields for each page.
 
-    Bytes that could not be read are listed in ``quarantine/archive_gaps``.
+    Bytes that could not be read are listed in ``quarantine/archive_gaps``. It is an error if a page is missing.
     """
     output = output_folder(spark, output_dir)
     folder = f"{output}/{timestamped('archives')}"
-    write_archives(PAGES.read(spark, data_dir), folder, min_revisit_bytes=min_revisit_bytes)
+    files = write_archives(PAGES.read(spark, data_dir), folder, min_revisit_bytes=min_revisit_bytes)
     archives = Archives.read(spark, folder).without_payloads()
     save_stage(archives.gaps, f"{output}/quarantine/archive_gaps")
+    if n_missing := files.agg(F.zeroifnull(F.sum("n_records"))).first()[0] - archives.records.count():
+        raise OSError(f"{n_missing} pages could not be read back; see {output}/quarantine/archive_gaps")
 
     headers = F.col("headers")
     records = archives.records.select(
@@ -90,11 +95,9 @@ def source_mix(
 ) -> DataFrame:
     """Mix the sources, weighted 1, 2 and 3 in turn, and report how many words of each document the mix takes."""
     text = F.col("text")
-    docs = DOCUMENTS.read(spark, data_dir)
     measures = word_count(text).alias("size"), prose_weight(text).alias("quality")
-    measured = stored(docs.select("doc_id", "source", *measures))
     plan = plan_mix(
-        measured,
+        DOCUMENTS.read(spark, data_dir).select("doc_id", "source", *measures),
         cyclic_weights(SOURCE_WEIGHT_CYCLE),
         size=F.col("size"),
         quality=F.col("quality"),

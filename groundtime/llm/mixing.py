@@ -68,8 +68,8 @@ def plan_mix(
     Null is a source like any other. A null or negative size is 0, and such a row is never taken. A
     quality that is null, NaN or not positive puts a row last in line. Rows whose keys tie, as repeated
     rows do, are taken or left together. Other columns pass through, except that these four names are
-    replaced; no rows give no rows. ``docs`` is read twice, and shuffled only if the sources are too
-    many to broadcast.
+    replaced; no rows give no rows. The rows are measured and stored once, and shuffled only if the
+    sources are too many to broadcast.
     """
     least, most = _QUALITY_RANGE
     measured = docs.select(
@@ -79,9 +79,10 @@ def plan_mix(
         F.least(F.greatest(F.nanvl(quality.cast("double"), F.lit(least)), F.lit(least)), F.lit(most)).alias("quality"),
     )
     draw = F.xxhash64(F.lit(seed), F.col("row")[id_col], "size")
-    keyed = measured.withColumn("key", -F.log((F.shiftrightunsigned(draw, 12) + 0.5) / 2**52) / F.col("quality"))
+    key = -F.log((F.shiftrightunsigned(draw, 12) + 0.5) / 2**52) / F.col("quality")
+    keyed = stored(measured.withColumn("key", key))
 
-    entries = stored(keyed.drop("row"))
+    entries = keyed.drop("row")
     totals = entries.groupBy("group").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("n_docs"), F.avg("quality").alias("mean_quality")
     )
@@ -100,7 +101,10 @@ def plan_mix(
 
 
 def repeat_documents(plan: DataFrame) -> DataFrame:
-    """Turn a :func:`plan_mix` into the mix itself: each row ``copies`` times, with its ``epoch`` from 0."""
+    """Turn a :func:`plan_mix` into the mix itself: each row ``copies`` times, with its ``epoch`` from 0.
+
+    A column already named ``epoch`` is replaced, and the plan's ``source_size``, ``target`` and ``copies`` go.
+    """
     epochs = F.explode(F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1)))
     return plan.withColumn("epoch", epochs).drop("source_size", "target", "copies")
 

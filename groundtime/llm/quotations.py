@@ -30,7 +30,7 @@ def thread_messages(
     turn_col: str = "turn",
     role_col: str = "role",
     text_col: str = "text",
-    min_passage_chars: int = 8,
+    min_passage_chars: int = 1,
     row_messages: int = 1024,
 ) -> DataFrame:
     """Link each message to the one it answers, and number the messages of a conversation in reply order.

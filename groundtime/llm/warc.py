@@ -1,7 +1,7 @@
 """Writing pages to WARC archives, and reading archives back past any damage.
 
 Tasks open the files themselves through PyArrow, so a folder may be on any store that it reaches: a
-shared mount, HDFS, S3 or GCS.
+shared mount, HDFS, S3, GCS or Azure, under the scheme that Spark knows it by. Any other is refused.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from typing import BinaryIO
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import SplitResult, quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -26,14 +26,16 @@ from pyspark.sql.types import StructType
 
 from groundtime.functions.values import named
 from groundtime.llm.frames import stored, text_or_empty
-from groundtime.llm.warc_records import Gap, first_cut, payload_digest, record_bytes, salvage
+from groundtime.llm.warc_records import MAX_RECORD_BYTES, Gap, first_cut, payload_digest, record_bytes, salvage
 from groundtime.operators.lookup import Lookup
 from groundtime.session import shuffle_tasks
-from groundtime.sources.files import exists, list_names, require_path
+from groundtime.sources.files import exists, list_names, require_path, with_scheme
 
 MANIFEST = "_manifest"
 PAGE_ID_HEADER = "Page-ID"
 
+# Hadoop's schemes, and PyArrow's for the same stores.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"} | {same: same for same in "file hdfs viewfs s3 gs abfs abfss".split()}
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 _BATCH_BYTES = 1 << 22
@@ -67,6 +69,7 @@ def write_archives(
     ignored; no rows give no files.
     """
     spark = pages.sparkSession
+    folder = _reachable(spark, folder)
     if list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     rows = pages.select(
@@ -95,7 +98,7 @@ class Archives:
 
     @classmethod
     def read(
-        cls, spark: SparkSession, folder: str, max_record_bytes: int = 1 << 30, section_bytes: int = 1 << 30
+        cls, spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES, section_bytes: int = 1 << 30
     ) -> Archives:
         """Read the files that a folder's manifest names, or without one all ``.warc`` and ``.warc.gz`` files below it.
 
@@ -105,6 +108,7 @@ class Archives:
         """
         if section_bytes < 1:
             raise ValueError("section_bytes must be positive")
+        folder = _reachable(spark, folder)
         if exists(spark, f"{require_path(spark, folder)}/{MANIFEST}"):
             names = spark.read.schema("name string, n_bytes long").parquet(f"{folder}/{MANIFEST}/files")
             files = names.select(F.concat(F.lit(f"{folder}/"), "name").alias("path"), "n_bytes")
@@ -131,11 +135,26 @@ class Archives:
         return self.content.where("reason is not null").select("path", "offset", "gap_bytes", "reason")
 
 
-def _locate(location: str) -> tuple[FileSystem, str]:
+def _reachable(spark: SparkSession, folder: str) -> str:
+    """Name the store that Spark means by a path without a scheme, and fail now if tasks couldn't open it."""
+    if not urlsplit(folder).scheme and not (named_store := with_scheme(spark, folder)).startswith("file:"):
+        folder = named_store
+    _arrow_uri(folder)
+    return folder
+
+
+def _arrow_uri(location: str) -> SplitResult:
     parts = urlsplit(location)
+    if parts.scheme and parts.scheme not in _SCHEMES:
+        raise ValueError(f"Tasks can't open {location}; archives must be on one of {', '.join(_SCHEMES)}")
+    return parts._replace(scheme=_SCHEMES.get(parts.scheme, ""))
+
+
+def _locate(location: str) -> tuple[FileSystem, str]:
+    parts = _arrow_uri(location)
     if parts.scheme in ("", "file"):
         return LocalFileSystem(), unquote(parts.path) if parts.scheme else location
-    return FileSystem.from_uri(location)
+    return FileSystem.from_uri(parts.geturl())
 
 
 def _open(location: str) -> BinaryIO:

@@ -11,13 +11,15 @@ from collections import deque
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
+# No value that Spark can hold is longer.
+MAX_RECORD_BYTES = 1 << 31
+
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d{1,2}\r\n")
 _RECORD_START = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
 _BLANK_LINE = b"\r\n\r\n"
 _LONGEST_START = 16
-_MAX_HEADER_BYTES = 1 << 22
 _SEARCH_BYTES = 1 << 16
 _INFLATE_BYTES = 1 << 12
 
@@ -39,7 +41,9 @@ class Gap(NamedTuple):
 
 
 class _Damaged(Exception):
-    """A check failed."""
+    """A check failed. If a gzip member had given intact records by then, the damage lies from ``since`` on."""
+
+    since: int | None = None
 
 
 def payload_digest(data: bytes) -> str:
@@ -56,14 +60,15 @@ def record_bytes(headers: Mapping[str, str | None], block: bytes, gzip_level: in
 
 
 def salvage(
-    file: BinaryIO, max_record_bytes: int = 1 << 30, start: int = 0, stop: int | None = None
+    file: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES, start: int = 0, stop: int | None = None
 ) -> Iterator[Record | Gap]:
     """Yield a file's intact records and the gaps between them, holding one record in memory at a time.
 
     A record must pass the gzip checksum, if it is compressed, and have a version line, well-formed
     headers, the stated length, the closing blank line and the stated digests. After a failure, reading
     goes on at the next gzip member or version line at which all checks pass. ``start`` and ``stop``
-    limit it to the section between two offsets that :func:`first_cut` has found.
+    limit it to the section between two offsets that :func:`first_cut` has found. Within a member that holds
+    many records, a gap starts with the few kilobytes from which the first lost record would have been inflated.
     """
     stop, at, damage = file.seek(0, io.SEEK_END) if stop is None else stop, start, None
     while at < stop:
@@ -75,13 +80,14 @@ def salvage(
                 yield record
             at = file.tell()
         except _Damaged as failure:
+            at = failure.since or at
             damage = damage or Gap(at, 0, str(failure))
             at = _next_start(file, at + 1, stop)
     if damage:
         yield damage._replace(length=stop - damage.offset)
 
 
-def first_cut(file: BinaryIO, start: int, stop: int, max_record_bytes: int = 1 << 30) -> int | None:
+def first_cut(file: BinaryIO, start: int, stop: int, max_record_bytes: int = MAX_RECORD_BYTES) -> int | None:
     """Read on from ``start`` and return the end of the intact record or member that reaches ``stop``, if one does."""
     at = start
     while at < stop:
@@ -111,18 +117,22 @@ def _records_at(file: BinaryIO, at: int, max_record_bytes: int) -> Iterator[Reco
     if not is_member:
         yield _read_record(file, at, max_record_bytes)
         return
-    member, more = io.BufferedReader(_GzipMember(file)), True
+    member, more, since = io.BufferedReader(inflating := _GzipMember(file)), True, None
     while more:
-        record = _read_record(member, at, max_record_bytes)
-        # Looking ahead reaches the member's checksum before its last record is given out.
-        more = bool(member.peek(1))
+        try:
+            record = _read_record(member, at, max_record_bytes)
+            # Looking ahead reaches the member's checksum before its last record is given out.
+            more, since = bool(member.peek(1)), inflating.last_read_from
+        except _Damaged as failure:
+            failure.since = since
+            raise
         yield record
 
 
 def _read_record(stream: BinaryIO, offset: int, max_record_bytes: int) -> Record:
     if not _VERSION_LINE.fullmatch(stream.readline(_LONGEST_START)):
         raise _Damaged("no version line")
-    headers, room = {}, _MAX_HEADER_BYTES
+    headers, room = {}, max_record_bytes
     while (line := stream.readline(room)) != b"\r\n":
         name, colon, value = line.decode(errors="replace").partition(":")
         name, room = name.lower(), room - len(line)
@@ -163,12 +173,13 @@ class _GzipMember(io.RawIOBase):
 
     def __init__(self, file: BinaryIO) -> None:
         self._file, self._inflater = file, zlib.decompressobj(_GZIP_WINDOW)
+        self.last_read_from = file.tell()
 
     def readable(self) -> bool:
         return True
 
     def readinto(self, buffer: memoryview) -> int:
-        data = b""
+        data, self.last_read_from = b"", self._file.tell() - len(self._inflater.unconsumed_tail)
         while not data and not self._inflater.eof:
             packed = self._inflater.unconsumed_tail or self._file.read(_INFLATE_BYTES)
             try:

@@ -4,10 +4,11 @@ import hashlib
 
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from groundtime.session import small_frame
-from tests.helpers import linked_tables, write_rows
+from tests.helpers import assert_rows, linked_tables, write_rows
 from tests.llm.texts import prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, row int, doc int"
@@ -52,3 +53,17 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, tiny_tables, tm
 def test_no_documents_pass_through_every_stage(spark, tiny_tables):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, small_frame(spark, [], SCHEMA), tiny_tables).count() == 0
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [("near_dedup", [1, 3]), ("decontamination", [1, 2, 3, 3]), ("secrets", [1, 2, 3, 3]), ("mixing", [3, 3])],
+)
+def test_each_later_stage_takes_null_texts_repeated_rows_and_clashing_columns(spark, tiny_tables, name, kept):
+    texts = {1: None, 2: "", 3: prose(60, "twice")}
+    docs = small_frame(spark, [(n, texts[n], None, None, None, "mine", 1, 2) for n in (1, 2, 3, 3)], SCHEMA)
+    docs = docs.selectExpr("*", *(f"'mine' AS {column}" for column in ("epoch", "target", "key", "fingerprint")))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, tiny_tables)
+    epoch = 0 if name == "mixing" else "mine"
+    assert_rows(result.select("doc_id", "text", "key", "epoch"), [(n, texts[n], "mine", epoch) for n in kept])
+    assert set(result.columns) ^ set(docs.columns) == ({"size", "target"} if name == "mixing" else set())

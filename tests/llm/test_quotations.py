@@ -9,7 +9,7 @@ import pytest
 from groundtime.llm import jobs
 from groundtime.llm.quotations import format_chats, thread_messages
 from groundtime.session import small_frame
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, write_rows
 from tests.llm.texts import prose
 
 MESSAGES = "conv_id long, turn long, role string, text string"
@@ -85,6 +85,27 @@ def test_odd_rows_and_long_conversations_in_parts(spark, row_messages):
     )
 
 
+def test_a_short_quotation_links_to_the_message_that_wrote_it(spark):
+    texts = ["Why not?", "It costs too much.", "> Why not?\nIt would take a year."]
+    messages = small_frame(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)], MESSAGES)
+    links = thread_messages(messages).select("turn", "reply_to", "quote_level")
+    assert_rows(links, [(0, None, None), (1, 0, None), (2, 0, 1)])
+
+
+def test_the_job_links_and_removes_quotations_that_were_added_to_the_sample(spark, tiny_tables, tmp_path):
+    rng, rows, expected = random.Random(0), [], []
+    for conv_id, chat in pd.read_parquet(f"{tiny_tables}/conversations.parquet").groupby("conv_id"):
+        texts = []
+        for turn, role, own in sorted(zip(chat.turn, chat.role, chat.text, strict=True)):
+            parent = rng.randrange(turn) if turn else None
+            texts.append(own if parent is None else f"Earlier, somebody wrote:\n{quote(texts[parent])}\n\n{own}")
+            rows.append({"conv_id": conv_id, "turn": turn, "role": role, "text": texts[-1]})
+            expected.append((conv_id, turn, parent, f"<|{role}|>\n{own}<|end|>\n"))
+    write_rows(tmp_path / "conversations.parquet", rows, MESSAGES)
+    chats = jobs.threaded_chats(spark, str(tmp_path), part_messages=1)
+    assert_rows(chats.selectExpr("conv_id", "turns[0].turn", "turns[0].reply_to", "text"), expected)
+
+
 def test_no_rows_give_no_rows(spark):
     assert format_chats(thread_messages(small_frame(spark, [], MESSAGES))).count() == 0
 

@@ -1,14 +1,17 @@
 """Archives written and read back. The pages, and all damage to the files, are made up for these tests."""
 
+import base64
 import gzip
+import hashlib
 import io
 import random
 import shutil
 from itertools import accumulate
 
+import pyarrow.parquet as pq
 import pytest
 
-from groundtime.llm import jobs, jobs_sql
+from groundtime.llm import jobs, jobs_sql, warc
 from groundtime.llm.warc import Archives, write_archives
 from groundtime.llm.warc_records import Gap, Record, record_bytes, salvage
 from groundtime.operators import lookup
@@ -70,6 +73,23 @@ def test_a_file_compressed_as_a_whole_and_an_empty_file():
     assert read(b"") == ([], [])
 
 
+def test_a_cut_off_file_that_was_compressed_as_a_whole_quarantines_only_its_end():
+    payloads = [random.Random(number).randbytes(5000) for number in range(100)]
+    headers = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:test:0>"}
+    whole = gzip.compress(b"".join(record_bytes(headers, payload, None) for payload in payloads))
+    size = len(whole) * 905 // 1000
+    found, [gap] = read(whole[:size])
+    assert found == payloads[:90] and gap.offset + gap.length == size and 0.88 < gap.offset / len(whole) <= 0.9
+
+
+def test_sparks_schemes_are_translated_and_unknown_ones_refused_at_once(spark):
+    assert warc._arrow_uri("s3a://bucket/crawl/a.warc.gz").geturl() == "s3://bucket/crawl/a.warc.gz"
+    with pytest.raises(ValueError, match="can't open"):
+        write_archives(small_frame(spark, [], PAGES), "ftp://example.com/crawl")
+    with pytest.raises(ValueError, match="can't open"):
+        Archives.read(spark, "ftp://example.com/crawl")
+
+
 def test_odd_rows_come_back_and_files_of_lost_attempts_are_ignored(spark, tmp_path):
     long, folder = "<p>Größe 😀\r\n\r\n" * 300_000, tmp_path / "with space"
     rows = [
@@ -138,6 +158,28 @@ def test_the_job_equals_its_sql_on_pages_with_many_copies(spark, tmp_path, monke
     assert_matches_sql(jobs.archived_pages(spark, str(tmp_path)), jobs_sql.ARCHIVED_PAGES, str(tmp_path))
 
 
+def test_the_job_equals_a_plain_listing_of_the_pages(spark, small_tables):
+    pages = {row["page_id"]: row["html"].encode() for row in pq.read_table(f"{small_tables}/pages.parquet").to_pylist()}
+    responses, expected = {payload: page for page, payload in sorted(pages.items())}, []
+    for page, payload in pages.items():
+        link = ("response", None) if responses[payload] == page else ("revisit", responses[payload])
+        expected.append((page, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *link))
+    assert_rows(jobs.archived_pages(spark, small_tables), expected)
+
+
+def test_the_job_fails_rather_than_omit_a_page(spark, tiny_tables, tmp_path, monkeypatch):
+    def write_and_damage(*given, **options):
+        files = write_archives(*given, **options)
+        archive = next(tmp_path.glob("*/*.warc.gz"))
+        archive.write_bytes(archive.read_bytes()[:-5])
+        return files
+
+    monkeypatch.setattr(jobs, "write_archives", write_and_damage)
+    with pytest.raises(OSError, match="1 pages could not be read back"):
+        jobs.archived_pages(spark, tiny_tables, output_dir=str(tmp_path))
+    assert pq.read_table(tmp_path / "quarantine/archive_gaps")["reason"].to_pylist() == ["truncated gzip member"]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_rows(tmp_path / "pages.parquet", [], PAGES)
     assert jobs.archived_pages(spark, str(tmp_path)).count() == 0
