@@ -3,7 +3,7 @@
 Spark's own reader gives each such file a single task, because a line can't be understood without all the quotes
 before it. Here every split is read once, for both states that it may start in. That makes a split a function from
 state to state, and composing these along a file tells which of the two readings holds. Only the splits' summaries
-and the few records that were read in parts are shuffled.
+and the records at the edges of each block of lines are shuffled.
 
 The dialect is that of Python's ``csv`` module. A double quote opens a field only as its first character, and is
 doubled inside it. Anywhere else it is text. LF, CR LF and CR end a record, but files are split only at LF.
@@ -11,88 +11,92 @@ doubled inside it. Anywhere else it is text. LF, CR LF and CR end a record, but
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from groundtime.operators.columns import computed_once
 from groundtime.operators.lookup import Lookup
-from groundtime.session import checkpoint, output_folder
-from groundtime.sources.quote_states import PIECE_SCHEMA, cut_into_pieces
-from groundtime.sources.stages import save_stage
+from groundtime.session import checkpoint
+from groundtime.sources.quote_states import BLOCK_SCHEMA, Records, read_both_ways
 
 MAX_COLUMNS = 2000
 
-_FIELD_AND_COMMA = r'(?:"((?:[^"]++|"")*+)")?([^,]*+),'
-
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Return each record's ``file``, its ``number`` there from 0, its ``position`` in all files, and its ``fields``.
+def read_table(spark: SparkSession, path: str, position: str) -> DataFrame:
+    """Return the rows of CSV files as text, numbered from 0 in column ``position`` through the files in name order.
 
-    Blank lines are no records. Positions count from 0 through the files in name order, passing over each file's
-    first record. An enclosed field that never closes is an error.
+    Each file has a header of its own. A column that a file lacks is null, as are a short record's last fields, and
+    blank lines are skipped. An enclosed field that never closes is an error, and a record with more fields than
+    its header fails the job. Blank and repeated names get their place added, as in Spark's own reader.
     """
-    text = spark.read.text(path, lineSep="\n")
-    lines = text.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS split", "binary(value) line")
-    # Saved, because a second scan might be split differently, for instance after executors were lost.
-    pieces = save_stage(lines.mapInArrow(cut_into_pieces, PIECE_SCHEMA), output_folder(spark))
-    splits = Lookup.of(_composed_splits(pieces), "key")
-    if unclosed := splits.table.where("unclosed IS NOT NULL").orderBy("key").first():
-        raise ValueError(f"An enclosed field in record {unclosed.unclosed} of {unclosed.key.file} never closes")
+    edges, middles = _whole_records(spark, path)
 
-    known = ("starts_inside", "records_before", "rows_in_earlier_files")
-    pieces = splits.attach(pieces, F.struct("file", "split"), {name: name for name in known}, ["piece"])
-    outcome, number = _true_outcome(), F.col("number")
-    pieces = pieces.withColumn("number", F.col("records_before") + outcome["n_records"] - 1)
-    pieces = pieces.withColumns({"position": F.col("rows_in_earlier_files") + number - 1, "text": _readable("text")})
+    def header(texts: pa.Array) -> pa.Array:
+        parsed = (Records.parse(text.as_py()) for text in texts)
+        return pa.array([record.values[: record.size[0]].to_pylist() for record in parsed], pa.list_(pa.string()))
 
-    record, is_whole = ["file", "number", "position"], outcome["begins"] & outcome["ends"]
-    in_order = F.sort_array(F.collect_list(F.struct("split", "piece", "text")))["text"]
-    mended = pieces.where(~is_whole).groupBy(*record).agg(F.array_join(in_order, "").alias("text"))
-    records = pieces.where(is_whole).select(*record, "text").union(mended)
-    records = records.withColumn("text", F.rtrim("text", F.lit("\r\n"))).where("text != ''")
-    return computed_once(records, fields=_fields(F.col("text"))).drop("text")
+    headers = edges.where("number = 0").select("file", F.arrow_udf(header, "array<string>")("text").alias("names"))
+    headers = checkpoint(headers.withColumn("names", _unique_names(F.col("names"))))
+    names = _column_names(headers, path)
+    places = F.transform(F.lit(names), lambda name: F.array_position("names", name) - 1)
+    layouts = Lookup.of(headers.select("file", places.alias("places"), F.size("names").alias("width")), "file")
+    body, wanted = middles.union(edges.where("number > 0")), {name: name for name in ("places", "width")}
+    return _parsed(layouts.attach(body, F.col("file"), wanted, ["number"]), len(names)).toDF(position, *names)
 
 
-def read_table(spark: SparkSession, path: str, position: str) -> DataFrame:
-    """Return the rows of CSV files as text, numbered in column ``position``. Each file has a header of its own.
+def _whole_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Return the records at the blocks' edges, put together and one to a row, and the runs of records between them.
 
-    A column that a file lacks is null, as are a short record's last fields. A record with more fields than
-    its header fails the job. Blank and repeated names get their place added, as in Spark's own reader.
+    Both have ``file`` and ``text``, with the first record's ``number`` in its file and the ``rows_before`` that file.
     """
-    records = read_records(spark, path)
-    headers = checkpoint(records.where("number = 0").select("file", _unique_names(F.col("fields")).alias("names")))
-    names = _column_names(headers, path)
-    places = F.transform(F.lit(names), lambda name: F.array_position("names", name).cast("int") - 1)
-    layouts = Lookup.of(headers.select("file", places.alias("places"), F.size("names").alias("width")), "file")
-    wanted = {name: name for name in ("places", "width")}
-    body = layouts.attach(records.where("number > 0"), F.col("file"), wanted, ["number"])
+    text = spark.read.text(path, lineSep="\n")
+    lines = text.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS split", "binary(value) line")
+    # Kept, because a second scan might be split differently, for instance after executors were lost.
+    blocks = checkpoint(lines.mapInArrow(read_both_ways, from_arrow_schema(BLOCK_SCHEMA)))
+    splits = Lookup.of(_composed_splits(blocks), "key")
+    if unclosed := splits.table.where("unclosed IS NOT NULL").orderBy("key").first():
+        raise ValueError(f"An enclosed field in record {unclosed.unclosed} of {unclosed.key.file} never closes")
 
-    complaint = F.format_string("Record %d of %s has more fields than the header", F.col("number") + 1, "file")
-    by_name = F.transform("places", lambda place: F.get("fields", place))
-    checked = F.when(F.size("fields") > F.col("width"), F.raise_error(complaint)).otherwise(by_name)
-    columns = (F.col("texts")[place].alias(name) for place, name in enumerate(names))
-    return computed_once(body, texts=checked).select(F.col("position").alias(position), *columns)
+    known = {name: name for name in ("starts_inside", "records_before", "rows_before")}
+    blocks, reading = splits.attach(blocks, F.struct("file", "split"), known, ["block"]), _true_reading()
+    first, cuts = F.col("records_before") + reading["n_before"], [reading["cuts"][at] for at in range(3)]
+    numbers = (first - 1, first, first + 1, first + reading["n_records"] - 1)
+    continued, opening, middle, closing = (
+        F.struct(number.alias("number"), F.substring("text", start + 1, stop - start).alias("text"))
+        for number, (start, stop) in zip(numbers, pairwise([F.lit(0), *cuts, F.length("text")]), strict=True)
+    )
+    parts = blocks.select("file", "rows_before", "split", "block", F.inline(F.array(continued, opening, closing)))
+    in_order = F.sort_array(F.collect_list(F.struct("split", "block", F.col("text").cast("string").alias("part"))))
+    records = parts.where("length(text) > 0").groupBy("file", "rows_before", "number")
+    edges = checkpoint(records.agg(F.array_join(in_order["part"], "").cast("binary").alias("text")))
+    return edges, blocks.select("file", "rows_before", F.inline(F.array(middle)))
 
 
-def _true_outcome() -> Column:
+def _true_reading() -> Column:
     return F.when(F.col("starts_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
 
 
-def _composed_splits(pieces: DataFrame) -> DataFrame:
+def _composed_splits(blocks: DataFrame) -> DataFrame:
     """Work out the state that each split starts in, and how many records come before it.
 
     A split whose two readings end alike settles the state; any other keeps or flips it. The state after a split
     is therefore the parity of the flips since the last one that settled it. These windows see one row per split.
     """
-    last_pieces = (F.max_by(name, "piece").alias(name) for name in ("from_outside", "from_inside"))
-    splits, in_file = pieces.groupBy("file", "split").agg(*last_pieces), Window.partitionBy("file").orderBy("split")
-    flip, settles = F.expr("int(NOT from_outside.ends)"), F.expr("from_outside.ends = from_inside.ends")
+    last_blocks = (F.max_by(name, "block").alias(name) for name in ("from_outside", "from_inside"))
+    splits, in_file = blocks.groupBy("file", "split").agg(*last_blocks), Window.partitionBy("file").orderBy("split")
+    flip = F.expr("int(from_outside.ends_inside)")
+    settles = F.expr("from_outside.ends_inside = from_inside.ends_inside")
     splits = splits.withColumn("flips", F.sum(flip).over(in_file))
     forgotten = F.zeroifnull(F.max(F.when(settles, F.col("flips") - flip)).over(in_file))
     splits = splits.withColumn("ends_inside", (F.col("flips") - forgotten) % 2 == 1)
     splits = splits.withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
 
-    n_records = _true_outcome()["n_records"]
+    n_records = _true_reading()["n_before"] + _true_reading()["n_records"]
     so_far, is_last = F.sum(n_records).over(in_file), F.isnull(F.lead("split").over(in_file))
     splits = splits.withColumns({"records_before": so_far - n_records, "file_records": F.when(is_last, so_far)})
     earlier = Window.orderBy("file", "split").rowsBetween(Window.unboundedPreceding, -1)
@@ -100,20 +104,25 @@ def _composed_splits(pieces: DataFrame) -> DataFrame:
         F.struct("file", "split").alias("key"),
         "starts_inside",
         "records_before",
-        F.zeroifnull(F.expr("sum(greatest(file_records - 1, 0))").over(earlier)).alias("rows_in_earlier_files"),
+        F.zeroifnull(F.expr("sum(greatest(file_records - 1, 0))").over(earlier)).alias("rows_before"),
         F.expr("if(ends_inside, file_records, NULL) AS unclosed"),
     )
 
 
-def _readable(name: str) -> Column:
-    return F.make_valid_utf8(F.col(name).cast("string"))
+def _parsed(runs: DataFrame, n_columns: int) -> DataFrame:
+    """Split runs of records into rows: their position, and then the fields at their file's ``places``."""
+    fields = [f"field_{number}" for number in range(n_columns)]
 
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for [run] in (batch[at : at + 1].to_pylist() for batch in batches for at in range(len(batch))):
+            records = Records.parse(run["text"])
+            numbers = run["number"] + np.arange(len(records.size))
+            if len(too_long := numbers[records.size > run["width"]]):
+                raise ValueError(f"Record {too_long[0] + 1} of {run['file']} has more fields than the header")
+            columns = [run["rows_before"] + numbers - 1, *map(records.column, run["places"])]
+            yield pa.record_batch(columns, ["position", *fields])
 
-def _fields(record: Column) -> Column:
-    """Split a record into values. Each is an enclosed part, with its quotes undoubled, and then any bare text."""
-    parts = (F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), group) for group in (1, 2))
-    values = F.zip_with(*parts, lambda inner, bare: F.concat(F.replace(inner, F.lit('""'), F.lit('"')), bare))
-    return F.when(record.startswith('"') | record.contains(',"'), values).otherwise(F.split(record, ","))
+    return runs.mapInArrow(parse, ", ".join(["position long", *(f"{name} string" for name in fields)]))
 
 
 def _unique_names(header: Column) -> Column:

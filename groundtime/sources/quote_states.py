@@ -12,8 +12,8 @@ A task can't know the state at the start of its split, so it follows both. They
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import pairwise
+from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,70 +25,99 @@ ship_with_tasks(__name__)
 
 _QUOTE, _COMMA, _CR, _LF = b'",\r\n'
 
-_OUTCOME = "struct<begins: boolean, ends: boolean, n_records: long>"
-PIECE_SCHEMA = f"file string, split long, piece long, text binary, from_outside {_OUTCOME}, from_inside {_OUTCOME}"
-
-
-def enclosed(text: np.ndarray, places: np.ndarray, at_start: np.ndarray) -> np.ndarray:
-    """Tell, for each state ``at_start`` of some whole lines, whether each of the places lies in an enclosed field."""
-    quotes = np.flatnonzero(text == _QUOTE)
-    runs = np.flatnonzero(np.diff(quotes, prepend=-2) > 1)
-    odd_runs = quotes[runs[np.diff(runs, append=len(quotes)) % 2 == 1]]
-    # Before the first byte, the index wraps round to the last line's line feed.
-    flips = np.isin(text[odd_runs - 1], (_COMMA, _CR, _LF))
-    n_flips = np.append(0, np.cumsum(flips))
-    settled_at = np.maximum.accumulate(np.append(0, np.where(flips, 0, np.arange(1, len(flips) + 1))))
-    passed = np.searchsorted(odd_runs, places)
-    is_flipped = (n_flips[passed] - n_flips[settled_at[passed]]) % 2 == 1
-    return is_flipped ^ (at_start[:, None] & (settled_at[passed] == 0))
-
-
-@dataclass
-class _Split:
-    """How far a split has been read, supposing that it starts outside and inside an enclosed field."""
-
-    file: str
-    start: int
-    n_pieces: int = 0
-    is_inside: np.ndarray = field(default_factory=lambda: np.array([False, True]))
-    n_records: np.ndarray = field(default_factory=lambda: np.zeros(2, np.int64))
-
-    def read(self, lines: pa.Array) -> pa.RecordBatch:
-        """Go on through some lines, and cut them wherever a record may end."""
-        joined = b"\n".join([*lines.to_numpy(zero_copy_only=False), b""])
-        text = np.frombuffer(joined, np.uint8)
-        breaks = np.flatnonzero((text == _LF) | ((text == _CR) & (np.roll(text, -1) != _LF)))
-        inside = enclosed(text, breaks, self.is_inside)
-        is_cut = np.append(~inside.all(axis=0)[:-1], True)
-        bounds, ends = np.append(0, breaks[is_cut] + 1).astype(np.int32), ~inside[:, is_cut]
-
-        begins = np.column_stack([~self.is_inside, ends[:, :-1]])
-        is_blank = np.isin(text[bounds[:-1]], (_CR, _LF))
-        n_records = self.n_records[:, None] + np.cumsum(begins & ~is_blank, axis=1)
-        n = len(is_blank)
-        columns = [
-            pa.repeat(self.file, n),
-            np.full(n, self.start),
-            self.n_pieces + np.arange(n),
-            pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(bounds), pa.py_buffer(joined)]),
-            *(pa.StructArray.from_arrays(one, ["begins", "ends", "n_records"]) for one in zip(begins, ends, n_records)),
-        ]
-        self.n_pieces, self.is_inside, self.n_records = self.n_pieces + n, inside[:, -1], n_records[:, -1]
-        return pa.record_batch(columns, ["file", "split", "piece", "text", "from_outside", "from_inside"])
-
-
-def cut_into_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn a task's ``file, split, line`` rows, in the order read, into *pieces*: records or parts of one.
-
-    For either state at the start of its split, a piece tells whether it ``begins`` and ``ends`` between two
-    records, and how many records the split has started up to it. A blank line starts none.
+_LONG = pa.int64()
+_READING = pa.struct({"n_before": _LONG, "n_records": _LONG, "cuts": pa.list_(_LONG), "ends_inside": pa.bool_()})
+_PLACE = {"file": pa.string(), "split": _LONG, "block": _LONG}
+BLOCK_SCHEMA = pa.schema(_PLACE | {"text": pa.binary(), "from_outside": _READING, "from_inside": _READING})
+
+
+class Quotes:
+    """The runs of double quotes in some whole lines, and the states that they lead to."""
+
+    def __init__(self, lines: bytes):
+        self.text = np.frombuffer(lines, np.uint8)
+        quotes = np.flatnonzero(self.text == _QUOTE)
+        runs = np.flatnonzero(np.diff(quotes, prepend=-2) > 1)
+        self._starts, self._lengths = quotes[runs], np.diff(runs, append=len(quotes))
+        # Before the first byte, the index wraps round to the last line's end.
+        self._follows_delimiter = np.isin(self.text[self._starts - 1], (_COMMA, _CR, _LF))
+        is_odd = self._lengths % 2 == 1
+        n_flips = np.append(0, np.cumsum(is_odd & self._follows_delimiter))
+        settling = np.append(False, is_odd & ~self._follows_delimiter)
+        settled_at = np.maximum.accumulate(settling * np.arange(len(settling)))
+        self._is_flipped, self._is_unsettled = (n_flips - n_flips[settled_at]) % 2 == 1, settled_at == 0
+
+    def enclosed(self, places: np.ndarray, starts_inside: bool = False) -> np.ndarray:
+        """Tell whether an enclosed field is open just before each of the places."""
+        passed = np.searchsorted(self._starts, places)
+        return self._is_flipped[passed] ^ (starts_inside & self._is_unsettled[passed])
+
+    def markup(self) -> np.ndarray:
+        """Return, for whole records, the places of the quotes that are no text: they enclose or double another."""
+        is_inside = self.enclosed(self._starts)
+        n_text = np.where(is_inside | self._follows_delimiter, (self._lengths - 1 + is_inside) // 2, self._lengths)
+        counts = self._lengths - n_text
+        return np.repeat(self._starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+
+
+class Records(NamedTuple):
+    """The ``values`` of all fields, with the place of each record's ``first`` and its ``size`` in fields."""
+
+    values: pa.Array
+    first: np.ndarray
+    size: np.ndarray
+
+    @classmethod
+    def parse(cls, whole_records: bytes) -> Records:
+        """Split text into records of fields. Blank lines are none, and bytes that are no UTF-8 are replaced."""
+        quotes = Quotes(whole_records.decode(errors="replace").encode())
+        text, markup = quotes.text, quotes.markup()
+        delimiters = np.flatnonzero((text == _COMMA) | (text == _CR) | (text == _LF))
+        ends = delimiters[~quotes.enclosed(delimiters)]
+        offsets = np.append(0, ends - np.arange(len(ends)) - np.searchsorted(markup, ends)).astype(np.int32)
+        content = np.delete(text, np.append(ends, markup))
+        values = pa.Array.from_buffers(pa.string(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+
+        last = np.flatnonzero(text[ends] != _COMMA)
+        size, has_text = np.diff(last, prepend=-1), np.diff(ends[last], prepend=-1) > 1
+        return cls(values, (last + 1 - size)[has_text], size[has_text])
+
+    def column(self, place: int) -> pa.Array:
+        """Return every record's field at a place from 0, or null where it has none."""
+        return self.values.take(pa.array(self.first + place, mask=(place >= self.size) | (place < 0)))
+
+
+class _Reading(NamedTuple):
+    """What a block of lines holds, if its split starts in a given state.
+
+    ``n_records`` start in it, after ``n_before`` in the split. ``cuts`` are where the first, second and last of
+    them start, or the block's end if there are too few. Between the last two cuts lie whole records only.
     """
-    split = None
+
+    n_before: int = 0
+    n_records: int = 0
+    cuts: tuple[int, ...] = ()
+    ends_inside: bool = False
+
+    def continued(self, quotes: Quotes, breaks: np.ndarray) -> _Reading:
+        text, inside = quotes.text, quotes.enclosed(np.append(0, breaks), self.ends_inside)
+        line_starts = np.append(0, breaks[:-1] + 1)
+        starts = line_starts[~inside[:-1] & (line_starts < breaks)]
+        cuts = [*starts[:2].tolist(), *starts[1:][-1:].tolist(), *[len(text)] * 3][:3]
+        return _Reading(self.n_before + self.n_records, len(starts), tuple(cuts), bool(inside[-1]))
+
+
+def read_both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join a task's ``file, split, line`` rows, in the order read, into blocks that each have both their readings."""
+    split, readings, numbers = None, {}, count()
     for batch in filter(len, batches):
         files, starts = batch["file"], batch["split"]
         changes = pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(starts[1:], starts[:-1]))
         for first, stop in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
-            place = files[first].as_py(), starts[first].as_py()
-            if split is None or place != (split.file, split.start):
-                split = _Split(*place)
-            yield split.read(batch["line"][first:stop])
+            if (place := {"file": files[first].as_py(), "split": starts[first].as_py()}) != split:
+                split, readings = place, {"from_outside": _Reading(), "from_inside": _Reading(ends_inside=True)}
+            lines = b"\n".join([*batch["line"][first:stop].to_numpy(zero_copy_only=False), b""])
+            quotes = Quotes(lines)
+            breaks = np.flatnonzero((quotes.text == _CR) | (quotes.text == _LF))
+            readings = {name: reading.continued(quotes, breaks) for name, reading in readings.items()}
+            yield pa.RecordBatch.from_pylist([split | readings | {"block": next(numbers), "text": lines}], BLOCK_SCHEMA)

@@ -15,9 +15,9 @@ from pyspark.errors import PySparkException
 from groundtime.functions.values import MISSING_TOKENS
 from groundtime.operators import lookup
 from groundtime.plans import cleaning
-from groundtime.sources.csv_records import read_records
+from groundtime.sources.csv_records import read_table
 from groundtime.sources.csv_tables import scan_csv
-from groundtime.sources.quote_states import enclosed
+from groundtime.sources.quote_states import Quotes, Records
 from tests.helpers import assert_rows, configured, measured
 
 SPLIT_BYTES, BATCH_ROWS = "spark.sql.files.maxPartitionBytes", "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -39,25 +39,31 @@ def random_text(seed, n_tokens, tokens):
 @settings(max_examples=2000, deadline=None, database=None, derandomize=True)
 @given(st.text('""",a\n\r', max_size=14))
 def test_the_state_machine_agrees_with_pythons_from_either_state(text):
-    lines = np.frombuffer(f"{text}\n".encode(), np.uint8)
-    states = enclosed(lines, np.array([len(text)]), np.array([False, True]))
-    assert states.ravel().tolist() == [ends_inside(text), ends_inside(f'"open\n{text}')]
+    states = [Quotes(f"{text}\n".encode()).enclosed(np.array(len(text)), start) for start in (False, True)]
+    assert states == [ends_inside(text), ends_inside(f'"open\n{text}')]
 
 
-@pytest.mark.parametrize("split_bytes, batch_rows", [(17, 10_000), (130, 3), (1 << 27, 10_000)])
+@settings(max_examples=2000, deadline=None, database=None, derandomize=True)
+@given(st.text('""",a\n\r', max_size=14).filter(lambda text: not ends_inside(text)))
+def test_whole_records_are_split_into_the_same_fields_as_by_python(text):
+    values, first, size = Records.parse(f"{text}\n".encode())
+    found = [values.slice(*record).to_pylist() for record in zip(first, size, strict=True)]
+    assert found == plain_records(text)
+
+
+@pytest.mark.parametrize("split_bytes, batch_rows", [(61, 10_000), (130, 3), (1 << 27, 10_000)])
 def test_records_equal_pythons_at_any_split_size(spark, tmp_path, split_bytes, batch_rows):
     anything = ['"', '"', '""', ',"', '",', ",", "a", "é ", '5" gap', "\\", "\n", "\n", "\r\n", "\r"]
     never_settling = ['\n"\n', ',",', "a", "\n", "\n"]
     texts = [*(random_text(seed, 150, anything) for seed in range(5)), random_text(5, 150, never_settling), "", "\n"]
+    header = ",".join(f"c{number}" for number in range(24))
     for number, text in enumerate(texts):
-        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+        (tmp_path / f"{number}.csv").write_bytes(f"\n{header}\n{text}".encode() if text else b"")
     with configured(spark, {SPLIT_BYTES: split_bytes, BATCH_ROWS: batch_rows}):
-        records = read_records(spark, str(tmp_path))
-    found = sorted(records.selectExpr("int(left(right(file, 5), 1))", "number", "fields", "position").collect())
-    expected = [(file, *record) for file, text in enumerate(texts) for record in enumerate(plain_records(text))]
-    assert [record[:3] for record in found] == expected
-    positions = [record.position for record in found if record.number > 0]
-    assert positions == list(range(len(positions))) and len(positions) > 100
+        rows = read_table(spark, str(tmp_path), "position")
+    expected = [(*fields, *[None] * (24 - len(fields))) for text in texts for fields in plain_records(text)]
+    assert sorted(rows.collect()) == [(position, *fields) for position, fields in enumerate(expected)]
+    assert len(expected) > 100
 
 
 def test_a_stray_quote_costs_no_rows_and_whole_records_are_not_shuffled(spark, tmp_path):
