@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundtime.llm.frames import UNSPACED_SCRIPTS, document_key, stored, text_or_empty
+from groundtime.operators.columns import computed_once
 from groundtime.operators.lookup import Lookup
 
 # The seed filter is a table of at most this many 64-bit words, which bounds its broadcast.
@@ -134,12 +135,12 @@ def _overlaps(
     proposed = proposed.selectExpr("doc", "at - shift AS start", "nearby_start", "nearby", "window").where("start >= 0")
     compared = windows.attach(proposed, F.col("window"), {"tokens": "tokens"}, ["doc", "start"])
 
-    found = (F.get("nearby", F.expr(f"start - nearby_start + {k}")) == F.get("tokens", k) for k in range(rule.window))
-    equal = sum(F.when(is_equal, 1 << k).otherwise(0).cast("long") for k, is_equal in enumerate(found))
+    compared = computed_once(compared, found=F.expr("slice(nearby, start - nearby_start + 1, size(tokens))"))
+    bits = (f"if(get(found, {k}) = get(tokens, {k}), {1 << k}L, 0L)" for k in range(rule.window))
     width = F.size("tokens")
     needed = F.when(width < rule.window, width).otherwise(rule.window - rule.max_substitutions)
-    fits = F.col("start") + width <= F.col("nearby_start") + F.size("nearby")
-    verified = compared.withColumn("equal", equal).where(fits & (F.bit_count("equal") >= needed))
+    compared = computed_once(compared.where(F.size("found") == width), equal=F.expr(" | ".join(bits)))
+    verified = compared.where(F.bit_count("equal") >= needed)
     return stored(verified.select("doc", "start", "window", "equal").distinct()).join(holders.drop("tokens"), "window")
 
 
