@@ -62,7 +62,10 @@ _ASSIGNED_VALUE = rf"""{_ASSIGNMENT}{_ELSEWHERE}["']?[\p{{Graph}}&&[^"',:;=]]++{
 # Sixteen or more characters that are no plain word, with the further parts of a signed web token and any padding.
 _NO_WORD = rf"(?=A[KS]IA|{_TOKEN}*?(?:[0-9]|[a-z][A-Z]))"
 _LONG_TOKEN = rf"(?<!{_TOKEN})(?={_TOKEN}{{16}}){_NO_WORD}{_TOKEN}++{_NO_NAME}(?:\.{_TOKEN}{{16,}}+){{0,2}}=*+"
-CANDIDATE = "|".join([_PRIVATE_KEY, _URL_PASSWORD, _NAMED_VALUE, _ASSIGNED_VALUE, _LONG_TOKEN])
+# A look at the next one or two characters spares trying most of the patterns at most places.
+_NAME_STARTS = ["".join(sorted({word[at] for word in _SECRET_WORDS.split("|")})) for at in (0, 1)]
+_BEFORE_NAME = "(?=%s)" % "".join(f"[{letters}{letters.upper()}]" for letters in _NAME_STARTS)
+CANDIDATE = f"(?=[-:=])(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_ASSIGNED_VALUE})|{_BEFORE_NAME}{_NAMED_VALUE}|{_LONG_TOKEN}"
 _CONTEXT_CHARS = 40
 
 
