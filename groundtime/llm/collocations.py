@@ -14,7 +14,7 @@ from groundtime.operators.lookup import Lookup
 from groundtime.operators.ordering import with_position
 
 UNKNOWN_LANGUAGE = "und"
-GROUP_SUFFIXES = 1 << 20
+GROUP_SUFFIXES = 1 << 19
 
 # Counts of sixteen digits can be squared and scaled to millionths within the 38 digits of a decimal.
 _EXACT = "decimal(16, 0)"

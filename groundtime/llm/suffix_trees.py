@@ -33,7 +33,7 @@ from groundtime.session import parallelism, shuffle_tasks
 
 MAX_CELLS = 1 << 22
 _CELLS_PER_GROUP, _CELLS_PER_BLOCK, _GROUPS_PER_TASK, _BYTES_PER_WORD = 64, 1024, 8, 6
-_PASSAGE_BYTES = 1 << 22
+_PASSAGE_BYTES = 1 << 21
 _GROWS = -1
 
 # No word holds a full stop, so one stands for the end of a piece, and fills up the suffixes that end early.
