@@ -1,10 +1,12 @@
 """The Spark session and the input tables that the tests share."""
 
 import os
+import pickle
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 
 from groundtime.session import build_session
@@ -31,15 +33,16 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(autouse=True)
 def executors_without_the_package(monkeypatch):
-    """Fail a test that sends code to tasks which they could run only with this package installed."""
+    """Fail a test that sends code or data to tasks which they could load only with this package installed."""
     dumps = CloudPickleSerializer.dumps
 
-    def checked(serializer, task):
-        pickled = dumps(serializer, task)
+    def checked(pickled):
         assert not [name for name in imported_by(pickled) if name.startswith("groundtime")]
         return pickled
 
-    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", lambda serializer, task: checked(dumps(serializer, task)))
+    dump = Broadcast.dump
+    monkeypatch.setattr(Broadcast, "dump", lambda *given: checked(pickle.dumps(given[1])) and dump(*given))
 
 
 @pytest.fixture
