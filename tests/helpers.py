@@ -3,7 +3,7 @@
 import math
 import pickletools
 from collections import defaultdict
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from itertools import pairwise
 from pathlib import Path
@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -105,7 +106,12 @@ def measured(spark):
     context.listenerBus().waitUntilEmpty()
     stages = range(first_stage, scheduler.nextStageId())
     work.jobs = scheduler.numTotalJobs() - first_job
-    attempts = [context.statusStore().lastStageAttempt(stage) for stage in stages]
+    attempts = []
+    for stage in stages:
+        # In a long session Spark soon forgets the stages that it skipped, which did no work.
+        with suppress(Py4JJavaError):
+            attempts.append(context.statusStore().lastStageAttempt(stage))
+    assert len(attempts) >= work.jobs
     work.read = [attempt.inputRecords() for attempt in attempts]
     work.shuffled = [attempt.shuffleWriteRecords() for attempt in attempts]
 

@@ -34,6 +34,8 @@ NETWORK = {
     "label_centre": 1000,
     "label_divisor": 1000,
 }
+# It always predicts 2500 seconds.
+OLDER_NETWORK = NETWORK | {"network_id": 0, "out_weight": [0], "out_bias": 1.5}
 PLANS = [(1, "BAW12", "M", "EGZQ", "LFPG"), (2, "BAWX", "C", "EGZQ", "EGLL"), (3, "bawX", "C", "egzq", None)]
 PLANS += [(4, None, "C", "", "EGZQ"), (5, "VIPER", "M", "KJFK", "EGZQ")]
 
@@ -45,7 +47,7 @@ def tables(tmp_path_factory):
         schema = MODEL_TRAIN.with_numbers(COLUMNS[-2:]).schema
         write_rows(folder / f"{name}.parquet", [dict(zip(COLUMNS, row, strict=True)) for row in rows], schema)
     plans = [dict(zip(("row_id", "callsign", "milcivil", "origin", "dest"), row, strict=True)) for row in PLANS]
-    for table, rows in ((SAVED_NETWORKS, [NETWORK]), (FLIGHT_PLANS, plans), (AIRPORTS, [])):
+    for table, rows in ((SAVED_NETWORKS, [NETWORK, OLDER_NETWORK]), (FLIGHT_PLANS, plans), (AIRPORTS, [])):
         write_rows(folder / f"{table.name}.parquet", rows, table.schema)
     return str(folder)
 
@@ -62,6 +64,19 @@ def test_the_curve_and_the_head_skip_unlabelled_rows_and_break_ties_by_id(spark,
     assert_rows(evaluation.error_table_head(spark, tables, n_rows=2), head)
 
 
+def test_networks_are_ranked_by_their_mean_error_and_missing_kinds_are_unknown(spark, tables):
+    mae, rmse = (100 + 1000 + 2000) / 3, 1_670_000**0.5
+    expected = [(0, 3, 1000 / 3, 1000 / 3**0.5, -0.5, 1), (1, 3, mae, rmse, -6.515, 2)]
+    assert_rows(evaluation.compare_saved_networks(spark, tables), expected)
+    by_kind = evaluation.errors_by_flight_kind(spark, tables)
+    assert_rows(by_kind, [("Unknown", "Unknown", "Unknown", 3, 6500 / 3, -2900 / 3, mae, rmse)])
+
+
+def test_callsigns_are_told_apart_as_written(spark, tables):
+    others = [(callsign, False, callsign[:3], 1) for callsign in ("BAWX", "bawX", "VIPER")]
+    assert_rows(flights.partition_callsigns(spark, tables), [("BAW12", True, "BAW", 1), *others])
+
+
 def test_features_take_their_codes_and_their_sparsity_from_train(spark, tables):
     shown = (
         "row_id", "hex", "seats", "gust_kts", "start_month", "start_hour_sin", "start_minute_sin", "start_second_cos"
