@@ -17,7 +17,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 from zlib import crc32
 
@@ -52,11 +52,6 @@ class Suffixes(NamedTuple):
     words: pa.Array
     symbols: np.ndarray
 
-    @property
-    def end(self) -> int:
-        """The symbol that follows the last word of a piece."""
-        return self.words.index(_END).as_py()
-
     def spelt(self) -> pa.Array:
         """Return each suffix with its words joined by spaces."""
         return pc.binary_join_element_wise(*map(self.words.take, self.symbols), b" ")
@@ -162,8 +157,10 @@ def node_totals(texts: DataFrame, depth: int, min_count: int, group_suffixes: in
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_packs(lang, suffixes, outline, levels) for lang, suffixes in _suffixes(batches, depth))
 
-    def build(packs: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_subtree_nodes(packs, depth, min_count))
+    def build(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(packs)
+        tree = _group_tree(chain([first], packs), depth, group_suffixes)
+        yield from _frequent_nodes(tree, first["lang"][0], first["prefix_words"][0].as_py(), min_count)
 
     n_groups = plan.n_groups + plan.leaf_groups
     n_tasks = max(min(n_groups, shuffle_tasks(spark)), n_groups // _GROUPS_PER_TASK)
@@ -254,19 +251,32 @@ def _packs(lang: str, suffixes: Suffixes, outline: PrefixGroups, levels: Broadca
     )
 
 
-def _subtree_nodes(packs: pa.Table, depth: int, min_count: int) -> Iterator[pa.RecordBatch]:
-    """Build a group's subtrees and yield their frequent nodes.
+def _group_tree(packs: Iterable[pa.RecordBatch], depth: int, budget: int) -> SuffixTree:
+    """Build a group's subtrees. A very frequent leaf comes from every passage, so leaves are merged as they pile up."""
+    words, totals = [], []
 
-    A node above the group's prefixes has further leaves in other groups, so its share is passed on however small.
-    """
-    encoded = _encode(packs["words"].combine_chunks())
-    suffixes = Suffixes(encoded.dictionary, encoded.indices.to_numpy().reshape(-1, depth).T)
-    tree = SuffixTree(suffixes, pc.list_flatten(packs["totals"]).to_numpy())
-    for n_words in range(depth + 1):
+    def built() -> SuffixTree:
+        encoded = _encode(pa.concat_arrays(words))
+        symbols = encoded.indices.to_numpy().reshape(-1, depth).T
+        return SuffixTree(Suffixes(encoded.dictionary, symbols), np.concatenate(totals))
+
+    for batch in packs:
+        if sum(map(len, totals[1:])) > budget:
+            so_far = built()
+            words, totals = [so_far.paths(depth).spelt()], [so_far.leaf_totals]
+        words.append(batch["words"])
+        totals.append(batch["totals"].flatten().to_numpy())
+    return built()
+
+
+def _frequent_nodes(tree: SuffixTree, lang: pa.Scalar, prefix_words: int, min_count: int) -> Iterator[pa.RecordBatch]:
+    """A node above the group's prefixes has further leaves in other groups, so its share is passed on however small."""
+    end = tree.words.index(_END).as_py()
+    for n_words in range(len(tree.levels) + 1):
         totals, phrases = tree.totals(n_words), pa.array([b""])
         if n_words:
-            enough = min_count if n_words >= packs["prefix_words"][0].as_py() else 1
-            nodes = np.flatnonzero((totals >= enough) & (tree.levels[n_words - 1][1] != suffixes.end))
+            enough = min_count if n_words >= prefix_words else 1
+            nodes = np.flatnonzero((totals >= enough) & (tree.levels[n_words - 1][1] != end))
             totals, phrases = totals[nodes], tree.paths(n_words, nodes).spelt()
-        lang, lengths = pa.repeat(packs["lang"][0], len(totals)), np.full(len(totals), n_words, np.int32)
-        yield pa.record_batch({"lang": lang, "phrase": phrases, "n_words": lengths, "count": totals})
+        langs, lengths = pa.repeat(lang, len(totals)), np.full(len(totals), n_words, np.int32)
+        yield pa.record_batch({"lang": langs, "phrase": phrases, "n_words": lengths, "count": totals})

@@ -13,7 +13,7 @@ from groundtime.llm.collocations import PhraseRule, count_phrases, mine_collocat
 from groundtime.llm.suffix_trees import plan_groups
 from groundtime.operators import lookup
 from groundtime.session import small_frame
-from tests.helpers import assert_matches_sql, assert_rows
+from tests.helpers import assert_matches_sql, assert_rows, configured
 
 DOCS = "lang string, text string"
 
@@ -79,6 +79,20 @@ def test_frequent_prefixes_grow_until_every_group_fits_the_budget(spark):
     assert np.bincount(leaves[0]).max() <= 600
 
 
+def test_a_leaf_that_every_passage_holds_is_merged_within_the_budget(spark, monkeypatch):
+    encode = suffix_trees._encode
+
+    def bounded(texts):
+        assert len(encoded := encode(texts)) < 3 * 100
+        return encoded
+
+    monkeypatch.setattr(suffix_trees, "_encode", bounded)
+    monkeypatch.setattr(suffix_trees, "_PASSAGE_BYTES", 30)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 20}):
+        counts = count_phrases(small_frame(spark, [("en", "ha " * 5000)], DOCS), 3, 1, group_suffixes=50)
+    assert_rows(counts.select("phrase", "count"), [("", 5000), ("ha", 5000), ("ha ha", 4999), ("ha ha ha", 4998)])
+
+
 @pytest.mark.parametrize(
     "rule, max_broadcast_bytes",
     [(PhraseRule(min_count=3, top=40), lookup.MAX_BROADCAST_BYTES), (PhraseRule(4, 4, 30, None), 0)],
