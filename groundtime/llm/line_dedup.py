@@ -69,7 +69,7 @@ def drop_common_lines(
     """
     bitmaps = Lookup.of(keep_bitmaps(docs, rule, id_col=id_col, text_col=text_col), "doc")
     rows = docs.select(document_key(id_col, text_col).alias("doc"), F.struct("*").alias("row"))
-    rows = bitmaps.attach(rows, F.col("doc"), {"keep": "keep", "n_dropped": "n_dropped"}, ["row"])
+    rows = bitmaps.attach(rows, F.col("doc"), {"keep": "keep", "n_dropped": "n_dropped"}, ["doc"])
 
     row = F.col("row")
     text, is_changed = row[text_col], F.isnotnull("keep")

@@ -114,7 +114,7 @@ class ImportanceModel:
         """Keep, with all their columns, the rows that :meth:`rank` draws and any that repeat them in id and text."""
         drawn = self._ranked(docs, draw, id_col, text_col).where("rank is not null").select("doc").distinct()
         rows = docs.select(document_key(id_col, text_col).alias("doc"), F.struct("*").alias("row"))
-        marked = Lookup.of(drawn, "doc").attach(rows, F.col("doc"), {"drawn": "doc"}, ["row"])
+        marked = Lookup.of(drawn, "doc").attach(rows, F.col("doc"), {"drawn": "doc"}, ["doc"])
         return marked.where("drawn is not null").select("row.*")
 
     def _ranked(self, docs: DataFrame, draw: Draw, id_col: str, text_col: str) -> DataFrame:

@@ -51,7 +51,8 @@ def test_neither_stripes_nor_the_kind_of_join_change_the_result(spark, monkeypat
     assert 1 <= line_dedup._crowded_hashes(line_dedup._line_hashes(docs, rule, "doc_id", "text"), 8).count() < 12
     monkeypatch.setattr(line_dedup, "_MAX_CROWDED", 0)
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
-    assert_rows(drop_common_lines(docs, rule), plain_dedup(rows, rule))
+    with_map = docs.selectExpr("*", "map('a', 1) AS tags")
+    assert_rows(drop_common_lines(with_map, rule).drop("tags"), plain_dedup(rows, rule))
 
 
 def test_a_crowded_line_stays_if_too_few_documents_hold_it(spark):
