@@ -111,7 +111,7 @@ def measured(spark):
         # In a long session Spark soon forgets the stages that it skipped, which did no work.
         with suppress(Py4JJavaError):
             attempts.append(context.statusStore().lastStageAttempt(stage))
-    assert len(attempts) >= work.jobs
+    assert attempts
     work.read = [attempt.inputRecords() for attempt in attempts]
     work.shuffled = [attempt.shuffleWriteRecords() for attempt in attempts]
 
