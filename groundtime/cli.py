@@ -32,13 +32,14 @@ from groundtime.plans import (
     stores,
     tuning,
     turnarounds,
+    uncertainty,
 )
 from groundtime.session import build_session
 from groundtime.streaming import jobs as streams
 
 _PROCESSING = (cleaning, flights, turnarounds, stores, diagnostics, datasets)
 _MODELLING = (samples, features, history, forests, networks, cautious, tuning, evaluation, explanations, deployment)
-_MODULES = (*_PROCESSING, *_MODELLING, streams)
+_MODULES = (*_PROCESSING, *_MODELLING, uncertainty, streams)
 
 
 def available_jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable]:
