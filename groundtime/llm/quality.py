@@ -12,7 +12,7 @@ import math
 import operator
 import string
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,12 +64,16 @@ class QualityModel:
         max_documents: int = 4000,
         max_lines: int = 100_000,
         penalty: float = 0.1,
+        splice: bool = True,
     ) -> QualityModel:
         """Learn from documents labelled 1 (good) or 0 (bad), whose lines take the document's label.
 
         The fit uses a sample, drawn by a hash of the id, of at most ``max_documents`` labelled ids and
         ``max_lines`` lines. Rows with a null id or with any other label teach nothing, and an id with
         both labels counts as bad. Without any example, every text with a line scores one half.
+
+        Such documents never show a change of label. With ``splice``, the good and bad ones of the sample are
+        therefore also paired, one set into the other, so that the field learns to find junk within prose.
         """
         known = labels.select(named(id_col).alias("id"), named(label_col).cast("int").alias("label"))
         known = known.where("id is not null and label in (0, 1)").groupBy("id").agg(F.min("label").alias("label"))
@@ -83,7 +87,8 @@ class QualityModel:
         texts = docs.select(named(id_col).alias("id"), readable_text(text_col).alias("text"))
         # Were an id on many rows, the sample would have no bound.
         examples = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
-        examples = stored(examples.select("id", "label", line_values("text").alias("values")))
+        described = line_values("text").alias("values"), F.length("text").alias("chars")
+        examples = stored(examples.select("id", "label", *described))
         sizes = examples.select("id", (F.size("values") / len(LINE_FEATURES)).alias("lines"))
         so_far = F.sum("lines").over(Window.orderBy(draw, "id"))
         sizes = sizes.where(F.col("lines") <= max_lines).withColumn("fits", so_far <= max_lines).where("fits")
@@ -91,7 +96,11 @@ class QualityModel:
 
         lengths = sample["lines"].to_numpy().astype(np.int64)
         values = sample["values"].combine_chunks().flatten().to_numpy().reshape(-1, len(LINE_FEATURES))
-        line_labels = np.repeat(sample["label"].to_numpy(), lengths)
+        chains = values, np.repeat(sample["label"].to_numpy(), lengths), lengths
+        if splice:
+            mixed = _spliced(values, lengths, sample["label"].to_numpy(), sample["chars"].to_numpy().astype(float))
+            chains = map(np.concatenate, zip(chains, *mixed, strict=True))
+        values, line_labels, lengths = chains
         return cls(ChainModel.fit(_with_neighbours(values, lengths), line_labels, lengths, penalty))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -141,6 +150,23 @@ def _judge(chain: ChainModel, texts: Sequence[str]) -> pa.StructArray:
     return pa.StructArray.from_arrays([scores, line_scores], ["score", "line_scores"])
 
 
+def _spliced(
+    values: np.ndarray, lengths: np.ndarray, labels: np.ndarray, chars: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, list[int]]]:
+    """Yield the line features, line labels and length of documents that have one of the other label set into them.
+
+    Each document is used once at most, so they have no more lines than the originals.
+    """
+    lines, line_labels = np.split(np.arange(len(values)), np.cumsum(lengths)), np.repeat(labels, lengths)
+    line_chars, rng = np.repeat(chars, lengths), np.random.default_rng(0)
+    good, bad = (rng.permutation(np.flatnonzero((labels == label) & (lengths > 0))) for label in (1, 0))
+    for host, guest in map(rng.permutation, zip(good, bad, strict=False)):
+        order = np.insert(lines[host], rng.integers(lengths[host] + 1), lines[guest])
+        mixed = values[order]
+        mixed[:, LINE_FEATURES.index("share_of_document")] *= line_chars[order] / (chars[host] + 1 + chars[guest])
+        yield mixed, line_labels[order], [len(order)]
+
+
 def _describe_lines(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Return the length and the :data:`LINE_FEATURES` of each non-blank line."""
     lines = [line for line in map(str.strip, text.splitlines()) if line]
