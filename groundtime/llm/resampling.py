@@ -8,28 +8,32 @@ sample without replacement (Xie and others, "Data Selection for Language Models
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, repeat
+from itertools import chain, islice, repeat
 from operator import mod
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.llm.frames import document_key, stored, text_or_empty
 from groundtime.operators.lookup import Lookup
 from groundtime.operators.ordering import with_position
 from groundtime.session import concurrently
+from groundtime.sources.files import read_file, write_new_file
 
 # Gains, weights and scores are whole thousandths of a natural logarithm, so their sums are exact in any order.
 _UNIT = 1000
 # The buckets' counts are gathered and their gains broadcast, which this limit keeps small.
 MAX_BUCKETS = 1 << 22
+# Words and checksums take some thirty times the memory of their text, so only this much of it is split at a time.
+_PASSAGE_BYTES = 1 << 16
 
 # Lower-cases A to Z, keeps digits and every byte of a longer UTF-8 sequence, and makes all else a space.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
@@ -46,13 +50,26 @@ class HashedNgrams:
         if self.max_words < 1 or not 1 <= self.n_buckets <= MAX_BUCKETS:
             raise ValueError(f"max_words must be positive, and n_buckets from 1 to {MAX_BUCKETS}")
 
-    def buckets(self, words: Sequence[bytes]) -> list[int]:
-        """Return the bucket of every run, as if its words were joined by single spaces."""
+    def passages(self, text: bytes, passage_bytes: int = _PASSAGE_BYTES) -> Iterator[tuple[int, list[int]]]:
+        """Yield for one passage after another its number of words, and the buckets of the runs that end in it.
+
+        Words are the runs of ASCII letters, digits and non-ASCII characters in UTF-8, with A to Z lower-cased.
+        """
+        text, start, before = text.translate(_FOLD), 0, []
+        while start < len(text):
+            stop = text.find(b" ", start + passage_bytes) + 1 or len(text)
+            words = before + text[start:stop].split()
+            yield len(words) - len(before), self.buckets(words, len(before))
+            start, before = stop, words[max(len(words) - self.max_words + 1, 0) :]
+
+    def buckets(self, words: Sequence[bytes], n_seen: int = 0) -> list[int]:
+        """Return the bucket of every run that ends after ``n_seen`` words, as if it were joined by single spaces."""
         by_length = [list(map(crc32, words))]
         for last in range(1, self.max_words):
             spaced = map(crc32, repeat(b" "), by_length[-1])
             by_length.append(list(map(crc32, words[last:], spaced)))
-        return list(map(mod, chain.from_iterable(by_length), repeat(self.n_buckets)))
+        new = (islice(runs, max(n_seen - last, 0), None) for last, runs in enumerate(by_length))
+        return list(map(mod, chain.from_iterable(new), repeat(self.n_buckets)))
 
 
 @dataclass(frozen=True)
@@ -96,6 +113,16 @@ class ImportanceModel:
         ratios = ((wanted[k] + 1) * raw_total / ((raw[k] + 1) * wanted_total) for k in range(ngrams.n_buckets))
         return cls(ngrams, [math.floor(_UNIT * math.log(ratio)) for ratio in ratios])
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file, so that later deliveries are weighed alike without counting again."""
+        write_new_file(spark, path, json.dumps({"max_words": self.ngrams.max_words, "gains": self.gains}).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ImportanceModel:
+        """Read a saved model."""
+        saved = json.loads(read_file(spark, path))
+        return cls(HashedNgrams(saved["max_words"], len(saved["gains"])), saved["gains"])
+
     def rank(
         self, docs: DataFrame, draw: Draw = Draw(), *, id_col: str = "doc_id", text_col: str = "text"
     ) -> DataFrame:
@@ -122,8 +149,11 @@ class ImportanceModel:
         names = ["n_words", "n_features", "weight"]
 
         def measures(text: bytes) -> tuple[int, int, int]:
-            buckets = ngrams.buckets(words := split_words(text))
-            return len(words), len(buckets), sum(map(gains.value.__getitem__, buckets)) // max(len(buckets), 1)
+            n_words = n_features = total = 0
+            for more_words, buckets in ngrams.passages(text):
+                n_words, n_features = n_words + more_words, n_features + len(buckets)
+                total += sum(map(gains.value.__getitem__, buckets))
+            return n_words, n_features, total // max(n_features, 1)
 
         def weigh(texts: pa.Array) -> pa.Array:
             return pa.array([measures(text.as_py()) for text in texts], pa.struct(dict.fromkeys(names, pa.int64())))
@@ -146,7 +176,8 @@ def count_features(texts: DataFrame, ngrams: HashedNgrams, text_col: str = "text
         counts: Counter[int] = Counter()
         for batch in batches:
             for text in batch[0]:
-                counts.update(ngrams.buckets(split_words(text.as_py())))
+                for _, buckets in ngrams.passages(text.as_py()):
+                    counts.update(buckets)
         if counts:
             yield pa.record_batch({"bucket": list(counts), "count": list(counts.values())})
 
@@ -154,10 +185,5 @@ def count_features(texts: DataFrame, ngrams: HashedNgrams, text_col: str = "text
     return Counter(dict(tallies.groupBy("bucket").sum("count").collect()))
 
 
-def split_words(text: bytes) -> list[bytes]:
-    """Return the runs of ASCII letters, digits and non-ASCII characters in UTF-8, with A to Z lower-cased."""
-    return text.translate(_FOLD).split()
-
-
 def _utf8(text_col: str) -> Column:
     return text_or_empty(text_col).cast("binary").alias("text")

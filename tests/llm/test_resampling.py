@@ -3,6 +3,7 @@
 import hashlib
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -12,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from groundtime.llm import jobs
-from groundtime.llm.resampling import Draw, HashedNgrams, ImportanceModel, split_words
+from groundtime.llm.resampling import Draw, HashedNgrams, ImportanceModel
 from groundtime.session import small_frame
 from tests.helpers import assert_rows
 from tests.llm.texts import prose, words
@@ -50,7 +51,25 @@ def plain_ranking(docs, targets, percent=25):
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.text(st.characters(max_codepoint=0xFF) | st.sampled_from(" aZ語😀 İ")), st.integers(1, 4))
 def test_chained_checksums_equal_those_of_the_joined_words(text, max_words):
-    assert HashedNgrams(max_words, 97).buckets(split_words(text.encode())) == plain_buckets(text, max_words, 97)
+    passages = HashedNgrams(max_words, 97).passages(text.encode())
+    assert [bucket for _, buckets in passages for bucket in buckets] == plain_buckets(text, max_words, 97)
+
+
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(st.text("  ,aZé語", max_size=40), st.integers(1, 4), st.integers(1, 9))
+def test_cutting_a_text_into_passages_neither_loses_nor_repeats_a_run(text, max_words, passage_bytes):
+    passages = list(HashedNgrams(max_words).passages(text.encode(), passage_bytes))
+    assert sum(n_words for n_words, _ in passages) == len(plain_words(text))
+    assert sorted(bucket for _, buckets in passages for bucket in buckets) == sorted(plain_buckets(text, max_words))
+
+
+def test_a_very_long_text_takes_little_more_memory_than_itself():
+    text = b"many different passages " * 200_000
+    tracemalloc.start()
+    n_features = sum(len(buckets) for _, buckets in HashedNgrams().passages(text))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_features == 2 * 600_000 - 1 and peak < 2 * len(text)
 
 
 def test_odd_rows(spark, many_partitions):
@@ -81,6 +100,13 @@ def test_the_sample_leans_towards_the_target_and_keeps_all_columns(spark):
     assert_rows(model.resample(docs, Draw(10)), [row for row in rows if row[0] in drawn])
 
 
+def test_a_saved_model_comes_back_unchanged(spark, tmp_path):
+    docs = small_frame(spark, [(1, prose(30, 1)), (2, prose(30, 2))], DOCS)
+    model = ImportanceModel.fit(docs, docs.where("doc_id = 1"), HashedNgrams(3, 50))
+    model.save(spark, str(tmp_path / "gains.json"))
+    assert ImportanceModel.load(spark, str(tmp_path / "gains.json")) == model
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = small_frame(spark, [], DOCS)
     model = ImportanceModel.fit(docs, docs)
