@@ -10,7 +10,7 @@ two summaries is at least that of the vectors.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +26,7 @@ from groundtime.session import parallelism
 _LONG = np.iinfo(np.int64)
 # Bounds are raised by this share of the product of the norms, which is far more than rounding can take away.
 _ROUNDING = 1e-9
+_QUERIES_AT_ONCE, _NEARLY_ALL = 32, 0.8
 _FOUND = "query_id long, vec_id long, score long, overflow long"
 
 
@@ -96,20 +97,21 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 class _Vectors(NamedTuple):
-    """The vectors of a tile, with their norms and their summaries from coarse to fine."""
+    """The vectors of a tile, as given and as doubles, with their norms and their summaries from coarse to fine."""
 
     whole: np.ndarray
+    doubles: np.ndarray
     norms: np.ndarray
     levels: Sequence[np.ndarray]
 
     @classmethod
     def of(cls, whole: np.ndarray, segment_lengths: Sequence[int]) -> _Vectors:
-        norms = np.linalg.norm(whole, axis=1)
+        doubles, norms = whole.astype(float, copy=False), np.linalg.norm(whole, axis=1)
         allowance = math.sqrt(_ROUNDING) * norms
-        return cls(whole, norms, [np.column_stack([summarise(whole, n), allowance]) for n in segment_lengths])
+        return cls(whole, doubles, norms, [np.column_stack([summarise(whole, n), allowance]) for n in segment_lengths])
 
-    def one(self, place: int) -> _Vectors:
-        return _Vectors(self.whole[place], self.norms[place], [level[place] for level in self.levels])
+    def part(self, places: int | slice) -> _Vectors:
+        return _Vectors(*(field[places] for field in self[:-1]), [level[places] for level in self.levels])
 
 
 def _search_tile(
@@ -118,43 +120,57 @@ def _search_tile(
     ids, found = candidates["id"].to_numpy(), []
     width = max(pc.max(pc.list_value_length(rows["vector"])).as_py() or 0 for rows in (queries, candidates))
     asking, offered = (_Vectors.of(_matrix(rows, width), segment_lengths) for rows in (queries, candidates))
-    for number, query_id in enumerate(queries["id"].to_pylist()):
-        allowed = np.flatnonzero((ids != query_id) | (not skip_own_id))
-        for place, score in _best(asking.one(number), offered, allowed, k):
+    for group in (slice(first, first + _QUERIES_AT_ONCE) for first in range(0, len(queries), _QUERIES_AT_ONCE)):
+        query_ids = queries["id"][group].to_pylist()
+        allowed = [np.flatnonzero((ids != query_id) | (not skip_own_id)) for query_id in query_ids]
+        for number, place, score in _best(asking.part(group), offered, allowed, k):
             clipped = min(max(score, _LONG.min), _LONG.max)
-            found.append((query_id, ids[place], clipped, (score > clipped) - (score < clipped)))
+            found.append((query_ids[number], ids[place], clipped, (score > clipped) - (score < clipped)))
     return pa.table(list(np.array(found, np.int64).reshape(-1, 4).T), ["query_id", "vec_id", "score", "overflow"])
 
 
-def _best(query: _Vectors, offered: _Vectors, places: np.ndarray, k: int) -> list[tuple[int, int]]:
-    """Return the ``k`` best of the candidates at these ascending places, with their scores.
+def _best(queries: _Vectors, offered: _Vectors, places: list[np.ndarray], k: int) -> Iterator[tuple[int, int, int]]:
+    """Yield each query's number with the place and score of its ``k`` best candidates among its ascending ``places``.
 
     At each level, the few with the highest bounds are scored exactly, which sets a score to reach. Only
     candidates whose bound reaches it go on to the next level, and after the last to exact scoring.
     """
-    to_reach, n_probes = -math.inf, 4 * k
-    for of_query, of_candidates in zip(query.levels, offered.levels, strict=True):
-        if len(places) > n_probes:
-            bounds = _products(of_candidates, places, of_query)
-            probed = _exact_scores(query, offered, places[np.argpartition(bounds, -n_probes)[-n_probes:]])
-            to_reach = max(to_reach, float(np.sort(probed)[-k]))
-            places = places[bounds >= to_reach]
-    scores = _exact_scores(query, offered, places)
-    leading = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else np.arange(len(scores))
-    return [(places[at], int(scores[at])) for at in leading[np.argsort(-scores[leading], kind="stable")[:k]]]
-
-
-def _exact_scores(query: _Vectors, offered: _Vectors, places: np.ndarray) -> np.ndarray:
+    places, to_reach, n_probes = list(places), [-math.inf] * len(places), 4 * k
+    for of_queries, of_candidates in zip(queries.levels, offered.levels, strict=True):
+        for number, bounds in enumerate(_group_products(of_candidates, places, of_queries)):
+            if len(bounds) > n_probes:
+                query, probes = queries.part(number), places[number][np.argpartition(bounds, -n_probes)[-n_probes:]]
+                probed = _made_exact(_products(offered.doubles, probes, query.doubles), query, offered, probes)
+                to_reach[number] = max(to_reach[number], float(np.sort(probed)[-k]))
+                places[number] = places[number][bounds >= to_reach[number]]
+    for number, products in enumerate(_group_products(offered.doubles, places, queries.doubles)):
+        scores = _made_exact(products, queries.part(number), offered, places[number])
+        leading = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else np.arange(len(scores))
+        for at in leading[np.argsort(-scores[leading], kind="stable")[:k]]:
+            yield number, places[number][at], int(scores[at])
+
+
+def _made_exact(scores: np.ndarray, query: _Vectors, offered: _Vectors, places: np.ndarray) -> np.ndarray:
     """Machine arithmetic is exact while no sum can pass 2**53. Larger pairs are scored with Python's integers."""
-    scores = _products(offered.whole, places, query.whole)
-    if len(large := np.flatnonzero(offered.norms[places] * query.norms >= 2.0**52)):
+    if len(large := np.flatnonzero(offered.norms.take(places) * query.norms >= 2.0**52)):
         scores = scores.astype(object)
         scores[large] = [math.sumprod(map(int, offered.whole[at]), map(int, query.whole)) for at in places[large]]
     return scores
 
 
-def _products(matrix: np.ndarray, places: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    return matrix.take(places, axis=0) @ vector
+def _group_products(matrix: np.ndarray, places: Sequence[np.ndarray], vectors: np.ndarray) -> Iterator[np.ndarray]:
+    """Yield each vector's products with the rows at its places.
+
+    Vectors that still have nearly all rows share one matrix product, which is far quicker than picking theirs out.
+    """
+    unpruned = [number for number, own in enumerate(places) if len(own) >= _NEARLY_ALL * len(matrix)]
+    shared = dict(zip(unpruned, _products(matrix, slice(None), vectors[unpruned]), strict=True))
+    for number, own in enumerate(places):
+        yield shared[number].take(own) if number in shared else _products(matrix, own, vectors[number])
+
+
+def _products(matrix: np.ndarray, places: np.ndarray | slice, vectors: np.ndarray) -> np.ndarray:
+    return vectors @ matrix[places].T
 
 
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:

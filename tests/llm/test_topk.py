@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -36,19 +37,31 @@ def test_clustered_vectors_take_fewer_multiplications_than_scoring_every_pair(mo
     rng, pairs, products = np.random.default_rng(1), Counter(), topk._products
     vectors = rng.integers(-99, 99, (20, 64))[rng.integers(0, 20, 5000)] + rng.integers(-9, 9, (5000, 64))
 
-    def counted(matrix, places, vector):
-        pairs[len(vector)] += len(places)
-        return products(matrix, places, vector)
+    def counted(matrix, places, asking):
+        found = products(matrix, places, asking)
+        pairs[matrix.shape[1]] += found.size
+        return found
 
     monkeypatch.setattr(topk, "_products", counted)
     offered = topk._Vectors.of(vectors, (16, 4))
-    scores = [[score for _, score in topk._best(offered.one(at), offered, np.arange(5000), 5)] for at in range(50)]
-    assert (scores == -np.sort(-vectors[:50] @ vectors.T)[:, :5]).all()
+    scores = [score for *_, score in topk._best(offered.part(slice(50)), offered, [np.arange(5000)] * 50, 5)]
+    assert (np.reshape(scores, (50, 5)) == -np.sort(-vectors[:50] @ vectors.T)[:, :5]).all()
     coarse, fine, exact = (pairs[width] / (50 * 5000) for width in sorted(pairs))
     assert coarse == 1 and fine < 0.6 and exact < 0.1
     assert sum(width * n_pairs for width, n_pairs in pairs.items()) < 0.6 * 64 * 50 * 5000
 
 
+def test_pruned_and_unpruned_queries_of_one_tile_are_all_exact():
+    """Segment statistics rule out most candidates of the level vectors, and hardly any of the random ones."""
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(-99, 99, (900, 64))
+    vectors[::4] = rng.integers(-50, 50, (225, 1))
+    table = pa.table({"id": range(900), "vector": vectors.tolist()})
+    found, rows = topk._search_tile(table[:70], table, 5, (16, 4), True), list(enumerate(vectors.tolist()))
+    expected = [(query_id, vec_id, score, 0) for query_id, _, vec_id, score in plain_search(rows[:70], rows, 5)]
+    assert list(zip(*found.to_pydict().values(), strict=True)) == expected
+
+
 @pytest.mark.parametrize("blocks", [{}, {"query_block": 7, "candidate_block": 50}], ids=["few tiles", "many tiles"])
 def test_search_is_exact_with_many_ties_and_copies(spark, blocks):
     vectors = np.random.default_rng(2).integers(-2, 3, (300, 7))
