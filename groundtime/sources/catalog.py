@@ -54,7 +54,7 @@ class Table:
     name: str
     schema: str
     optional: tuple[str, ...] = ()
-    multi_line: bool = False
+    multi_line: bool | None = None
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read ``<name>.parquet``, or else ``<name>.csv``, from ``data_dir`` and check its columns."""
@@ -68,7 +68,7 @@ class Table:
     def read_csv(self, spark: SparkSession, path: str, *, infer_numbers: bool = True) -> DataFrame:
         """Read the table from a CSV file, or a folder of them, and check its columns.
 
-        Rows that need a ``row_id`` are numbered in file order. Unless the table is ``multi_line``, the numbers
+        Rows that need a ``row_id`` are numbered in file order. If the files are read line by line, the numbers
         depend on how Spark splits the file, so they are fixed for this run in a Parquet copy in the shared folder.
         """
         options = {"multi_line": self.multi_line, "index": ROW_ID, "infer_numbers": infer_numbers}

@@ -26,6 +26,32 @@ from groundtime.sources.quote_states import BLOCK_SCHEMA, Records, read_both_way
 
 MAX_COLUMNS = 2000
 
+_ENCLOSED_FIELD = r'"(?<![^,]")(?:[^"]++|"")*+"(?![^,])'
+
+
+def has_plain_lines(spark: SparkSession, path: str) -> bool:
+    """Tell whether reading the files line by line, as Spark's own reader does, gives their true records.
+
+    That needs one header in all files, no line with more fields than it, and quotes only around whole fields
+    that close on their line. It takes one pass within the JVM, which shuffles one row per split.
+    """
+    line, bare = F.col("value"), F.col("bare")
+    lines = spark.read.text(path).selectExpr("value", "_metadata.file_path AS file", "_metadata.file_block_start split")
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _ENCLOSED_FIELD, "")).otherwise(line)
+    lines = lines.where(F.trim(line) != "").withColumns({"bare": unquoted, "serial": F.monotonically_increasing_id()})
+    lines = lines.withColumn("commas", F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))))
+    splits = lines.groupBy("file", "split").agg(
+        F.struct(*(F.min_by(value, "serial") for value in (F.xxhash64(line), "commas"))).alias("first"),
+        F.max("commas").alias("widest"),
+        F.bool_or(bare.contains('"')).alias("has_loose_quote"),
+    )
+    files = splits.groupBy("file").agg(
+        F.min_by("first", "split").cast("struct<hash: long, commas: int>").alias("header"),
+        *(F.max(name).alias(name) for name in ("widest", "has_loose_quote")),
+    )
+    is_irregular = "min(header.hash) != max(header.hash) OR bool_or(has_loose_quote OR widest > header.commas)"
+    return not files.selectExpr(is_irregular).first()[0]
+
 
 def read_table(spark: SparkSession, path: str, position: str) -> DataFrame:
     """Return the rows of CSV files as text, numbered from 0 in column ``position`` through the files in name order.

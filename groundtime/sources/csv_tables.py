@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from groundtime.functions.values import named, null_if_missing, parse_number
-from groundtime.sources.csv_records import read_table
+from groundtime.sources.csv_records import has_plain_lines, read_table
 from groundtime.sources.files import read_file, require_path, write_new_file
 from groundtime.sources.versions import replacing, require_whole_copy
 
@@ -49,22 +49,25 @@ def scan_csv(
     schema: str | None = None,
     *,
     rename: Callable[[str], str] = str,
-    multi_line: bool = False,
+    multi_line: bool | None = None,
     index: str | None = None,
     infer_numbers: bool = True,
 ) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header, finding the columns by name.
+    """Read a CSV file, or a folder of them, finding the columns by name.
 
     Header names go through ``rename`` first. Columns named in ``schema`` get their declared type,
     so an address like ``300E17`` stays text, and a value that doesn't fit fails the job. With
     ``infer_numbers``, any other column is a number if all its values are, which takes one more pass.
     Tokens such as ``NA`` are null.
 
-    Set ``multi_line`` if fields hold line breaks, or the files' headers differ; see ``csv_records``. The rows are
-    then sorted into file order, unless an ``index`` column keeps that order. Where the files have no such column,
-    it numbers the rows from 0.
+    Files with line breaks in fields, stray quotes or differing headers need the ``multi_line`` reader of
+    ``csv_records``. Its rows are sorted into file order, unless an ``index`` column keeps that order. Where the files
+    have no such column, it numbers the rows from 0. By default a first pass over the lines chooses the reader.
+    Giving True or False spares that pass, but with False such files are misread without an error.
     """
     path = require_path(spark, path)
+    if multi_line is None:
+        multi_line = not has_plain_lines(spark, path)
     raw = _read_multi_line(spark, path, rename, index) if multi_line else spark.read.csv(path, **_DIALECT)
     texts = _without_missing_tokens(raw).toDF(*map(rename, raw.columns))
     types = {field.name: field.dataType for field in StructType.fromDDL(schema)} if schema else {}

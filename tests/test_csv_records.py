@@ -15,7 +15,7 @@ from pyspark.errors import PySparkException
 from groundtime.functions.values import MISSING_TOKENS
 from groundtime.operators import lookup
 from groundtime.plans import cleaning
-from groundtime.sources.csv_records import read_table
+from groundtime.sources.csv_records import has_plain_lines, read_table
 from groundtime.sources.csv_tables import scan_csv
 from groundtime.sources.quote_states import Quotes, Records
 from tests.helpers import assert_rows, configured, measured
@@ -114,3 +114,31 @@ def test_a_delivery_of_plans_comes_back_as_written(spark, odd_tables, tmp_path):
     assert cleaning.clean_plans(spark, str(tmp_path / "out")).count() == len(plans)
     with pytest.raises(FileNotFoundError):
         cleaning.ingest_plans_csv(spark, odd_tables)
+
+
+@pytest.mark.parametrize(
+    "files",
+    [
+        ['code,name\nEGZQ,"North\nField"\nEGZR,South\n'],
+        ["code,name\nEGZQ,North\n", "name,code\nSouth,EGZR\n"],
+        ['code,name\n"EG"ZQ,North\nEGZR,"a,""\n"\n'],
+    ],
+    ids=["line break in a field", "columns in another order", "text after a closing quote"],
+)
+def test_files_that_cannot_be_read_line_by_line_are_noticed(spark, tmp_path, files):
+    for number, text in enumerate(files):
+        (tmp_path / f"{number}.csv").write_text(text)
+    expected = [(row["code"], row["name"]) for text in files for row in csv.DictReader(io.StringIO(text))]
+    assert_rows(scan_csv(spark, str(tmp_path), "code string, name string"), expected)
+
+
+@pytest.mark.parametrize(
+    "last_line, is_plain",
+    [('"x, ""y""",""', True), ("short", True), ("", True), ("1,2,3", False), ('1,5" gap', False), ('1,"open', False)],
+)
+def test_only_well_formed_lines_are_left_to_sparks_own_reader(spark, tmp_path, last_line, is_plain):
+    (tmp_path / "a.csv").write_bytes(("﻿a,b\r\n" + "1,2\r\n" * 40).encode())
+    (tmp_path / "b.csv").write_text("\na,b\n" + '"3,4",5\n' * 40 + last_line)
+    (tmp_path / "c.csv").write_text("")
+    with configured(spark, {SPLIT_BYTES: 100}):
+        assert has_plain_lines(spark, str(tmp_path)) == is_plain
