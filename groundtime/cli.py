@@ -19,6 +19,7 @@ from groundtime.plans import (
     cautious,
     cleaning,
     datasets,
+    dependence,
     deployment,
     diagnostics,
     evaluation,
@@ -39,7 +40,7 @@ from groundtime.streaming import jobs as streams
 
 _PROCESSING = (cleaning, flights, turnarounds, stores, diagnostics, datasets)
 _MODELLING = (samples, features, history, forests, networks, cautious, tuning, evaluation, explanations, deployment)
-_MODULES = (*_PROCESSING, *_MODELLING, uncertainty, streams)
+_MODULES = (*_PROCESSING, *_MODELLING, uncertainty, dependence, streams)
 
 
 def available_jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable]:
