@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -18,8 +18,10 @@ from groundtime.feeds.flight_plans import HOME_PREFIX
 from groundtime.feeds.rules import DEFAULT_RULES, TurnaroundRules
 from groundtime.functions.times import parse_timestamp, utc_month
 from groundtime.functions.values import nan_to_null
+from groundtime.ml import FEATURES
+from groundtime.ml.forest import BROADCAST_BYTES, Forest
 from groundtime.ml.network import Network
-from groundtime.ml.preparation import TARGET
+from groundtime.ml.preparation import TARGET, Transforms
 from groundtime.operators.metrics import PREDICTED, TRUE
 from groundtime.sources.catalog import (
     ADSB_MESSAGES,
@@ -86,6 +88,10 @@ def _maintain(
     return RunningJob(_start(writer, output_dir, name, pace), table.read)
 
 
+def _start_month() -> Column:
+    return F.coalesce(utc_month(parse_timestamp(F.col("start_datetime"))), F.lit("unknown")).alias("start_month")
+
+
 def stream_clean_adsb(spark: SparkSession, adsb_dir: str, output_dir: str, *, pace: Pace = Pace()) -> RunningJob:
     """Clean transponder messages as they arrive and append the ground pings to a table."""
     messages = ADSB_MESSAGES.stream(spark, adsb_dir, pace.max_files_per_batch)
@@ -147,10 +153,41 @@ def stream_scoring(
     """Score arriving rows with the newest network in ``data_dir`` and keep its errors per month current."""
     network = Network.newest(SAVED_NETWORKS.read(spark, data_dir))
     table = MODEL_TEST.with_numbers(network.feature_names)
-    month = F.coalesce(utc_month(parse_timestamp(F.col("start_datetime"))), F.lit("unknown"))
     scored = network.transform(table.stream(spark, rows_dir, pace.max_files_per_batch)).select(
-        ROW_ID, month.alias("start_month"), nan_to_null(F.col(TARGET)).alias(TRUE), PREDICTED
+        ROW_ID, _start_month(), nan_to_null(F.col(TARGET)).alias(TRUE), PREDICTED
     )
     log = PredictionLog(spark, f"{output_dir}/live_predictions")
     query = _start(scored.writeStream.foreachBatch(log.add), output_dir, "live_predictions", pace)
     return RunningJob(query, log.errors)
+
+
+def stream_forest_scoring(
+    spark: SparkSession,
+    rows_dir: str,
+    model_dir: str,
+    output_dir: str,
+    *,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    pace: Pace = Pace(),
+) -> RunningJob:
+    """Score arriving raw rows with the newest forest in ``model_dir`` and keep its errors per month current.
+
+    A forest within ``broadcast_bytes`` goes to the executors once. A larger one is read again for every batch, so
+    it suits few, large batches. A restart takes up a newer forest, and leaves earlier predictions as they are.
+    """
+    forest = Forest.load_newest(spark, model_dir)
+    transforms = Transforms.load_newest(spark, forest.path)
+
+    def score(rows: DataFrame) -> DataFrame:
+        prepared = transforms.features.transform(rows, pass_through=["start_datetime"])
+        columns = ROW_ID, _start_month(), nan_to_null(F.col(TARGET)).alias(TRUE), FEATURES
+        return forest.predict(transforms.assemble(transforms.scale(prepared)).select(*columns), broadcast_bytes)
+
+    table = MODEL_TEST.with_numbers(transforms.features.recipe.measures.values())
+    arriving = table.stream(spark, rows_dir, pace.max_files_per_batch)
+    log = PredictionLog(spark, f"{output_dir}/live_forest_predictions")
+    if forest.is_one_projection(broadcast_bytes):
+        writer = score(arriving).writeStream.foreachBatch(log.add)
+    else:
+        writer = arriving.writeStream.foreachBatch(lambda batch, batch_id: log.add(score(batch), batch_id))
+    return RunningJob(_start(writer, output_dir, "live_forest_predictions", pace), log.errors)
