@@ -87,13 +87,17 @@ def linked_tables(source: str, target: Path, without: tuple[str, ...] = ()) -> s
 @contextmanager
 def configured(spark, settings: dict):
     """Change some of the session's settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager
