@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from threading import Lock
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
@@ -35,7 +36,7 @@ def held_out_predictions(
 
     Returns the candidate's name as ``model``, the ``fold``, and the given ``columns`` of its output.
     """
-    spark = rows.sparkSession
+    spark, scoring = rows.sparkSession, Lock()
 
     def predict_fold(fold: int) -> DataFrame:
         fitting, held_out = (rows.where(side).drop(FOLD) for side in (F.col(FOLD) != fold, F.col(FOLD) == fold))
@@ -43,7 +44,11 @@ def held_out_predictions(
         fitting, held_out = (checkpoint(features.transform(side)) for side in (fitting, held_out))
 
         def predict(candidate: Estimator) -> DataFrame:
-            return checkpoint(candidate.fit(fitting).transform(held_out).select(F.lit(fold).alias(FOLD), *columns))
+            model = candidate.fit(fitting)
+            # A model may be loaded into the driver to be broadcast, so only one at a time is made ready to score.
+            with scoring:
+                scored = model.transform(held_out)
+            return checkpoint(scored.select(F.lit(fold).alias(FOLD), *columns))
 
         predictions = concurrently(spark, *(partial(predict, candidate) for candidate in candidates.values()))
         return union_labelled(dict(zip(candidates, predictions, strict=True)), MODEL)
