@@ -108,11 +108,15 @@ class Network:
         return F.expr(f"array({', '.join(scale.sql(value) for value, (_, scale) in zip(filled, self.inputs))})")
 
     def prediction(self, features: Column) -> Column:
-        """Return the prediction in seconds for arrays of scaled inputs, computed on Arrow batches."""
+        """Return the prediction in seconds for arrays of scaled inputs, computed on Arrow batches.
+
+        Equal rows of a batch are scored once. Shuffling a feature with few values makes many of those.
+        """
         width, folded = len(self.inputs), fold(State(self.widths, self.to_vector()), self.slopes)
 
         def score(batch: pa.Array) -> pa.Array:
-            return pa.array(forward(folded, batch.flatten().to_numpy().reshape(len(batch), width)))
+            distinct, place = _distinct_rows(batch.flatten().to_numpy().reshape(len(batch), width))
+            return pa.array(forward(folded, distinct)[place])
 
         return self.label_scale.invert(F.arrow_udf(score, DoubleType())(features))
 
@@ -163,6 +167,17 @@ class Network:
         save_stage(small_frame(spark, [row], SAVED_NETWORKS.schema), path)
 
 
+def _distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the rows that differ in some bit, and each row's place among them."""
+    if matrix.size == 0:
+        return matrix, np.arange(len(matrix))
+    rows = pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), [None, pa.py_buffer(matrix)])
+    encoded = rows.dictionary_encode()
+    place, example = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.intp)
+    example[place] = np.arange(len(matrix))
+    return matrix[example], place
+
+
 @dataclass(frozen=True)
 class Architecture:
     """The units of each hidden block, and the slope of its activation below zero."""
