@@ -15,6 +15,8 @@ from groundtime.ml.objectives import VALUES_PER_CHUNK, Adam, GradientDescent, Hu
 
 # The customary constants of batch normalisation.
 NORM_EPSILON, NORM_MOMENTUM = 1e-5, 0.1
+# A matrix product first rearranges all of a layer's weights, so scoring gives it at least this many rows.
+ROWS_PER_PRODUCT = 1024
 
 
 @dataclass(frozen=True)
@@ -116,13 +118,14 @@ def fold(state: State, slopes: Sequence[float]) -> list[tuple[np.ndarray, np.nda
 def forward(folded: Sequence[tuple[np.ndarray, np.ndarray, float]], x: np.ndarray) -> np.ndarray:
     """Return the output for each row, without dropout."""
     output = np.empty(len(x))
-    step = max(VALUES_PER_CHUNK // max(len(bias) for _, bias, _ in folded), 128)
+    step = max(VALUES_PER_CHUNK // max(len(bias) for _, bias, _ in folded), ROWS_PER_PRODUCT)
     for start in range(0, len(x), step):
         h = x[start : start + step]
         for weight, bias, slope in folded:
             h = h @ weight
-            h += bias
-            (np.maximum if slope <= 1 else np.minimum)(h, h * slope, out=h)
+            for chunk in np.array_split(h, h.size // VALUES_PER_CHUNK or 1):
+                chunk += bias
+                (np.maximum if slope <= 1 else np.minimum)(chunk, chunk * slope, out=chunk)
         output[start : start + step] = h
     return output
 
