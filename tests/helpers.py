@@ -118,6 +118,7 @@ def measured(spark):
     assert attempts
     work.read = [attempt.inputRecords() for attempt in attempts]
     work.shuffled = [attempt.shuffleWriteRecords() for attempt in attempts]
+    work.shuffled_bytes = sum(attempt.shuffleWriteBytes() for attempt in attempts)
 
 
 def imported_by(pickled: bytes) -> list[str]:
