@@ -116,6 +116,7 @@ def measured(spark):
         with suppress(Py4JJavaError):
             attempts.append(context.statusStore().lastStageAttempt(stage))
     assert attempts
+    work.stages = [attempt.stageId() for attempt in attempts]
     work.read = [attempt.inputRecords() for attempt in attempts]
     work.shuffled = [attempt.shuffleWriteRecords() for attempt in attempts]
     work.shuffled_bytes = sum(attempt.shuffleWriteBytes() for attempt in attempts)
